@@ -1,0 +1,56 @@
+"""A table with one row per key, updated at the cost of the changes rather than of the table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gravamen.operators.dedup import last_per_key
+from gravamen.storage.table import VERSION_COLUMN, Table
+
+
+class KeyedTable:
+    """Upserts are appended as they come, and readers get the newest row of each key.
+
+    Once ``max_pending`` upserts have piled up they are folded into one folder, so the table is
+    rewritten once per that many batches and reading stays cheap.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_pending: int = 16
+    ) -> None:
+        self.keys = list(keys)
+        self.max_pending = max_pending
+        self.stored = Table(spark, path)
+
+    def exists(self) -> bool:
+        return self.stored.exists()
+
+    def read(self) -> DataFrame:
+        version = self.stored.version()
+        folders = list(version.folders.values())
+        base = self.stored.read_folders(version, folders[:1]).drop(VERSION_COLUMN)
+        if len(folders) == 1:
+            return base
+        pending = self.stored.read_folders(version, folders[1:])
+        untouched = base.join(pending.select(self.keys), self.keys, "left_anti")
+        if len(folders) > 2:
+            pending = last_per_key(pending, self.keys, [VERSION_COLUMN])
+        return pending.drop(VERSION_COLUMN).unionByName(untouched)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which must have unique non-null keys, the whole table."""
+        self.stored.replace(rows)
+
+    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Insert or replace ``rows``, which must have unique non-null keys, all at once.
+
+        Repeating the latest named batch, as a restarted stream does, changes nothing.
+        """
+        version = self.stored.version()
+        if batch is not None and batch == version.batch:
+            return
+        if len(version.folders) > self.max_pending:
+            self.stored.replace(self.read(), batch=version.batch)
+        self.stored.append(rows, batch or f"after version {version.number}")
