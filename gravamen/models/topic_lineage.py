@@ -21,9 +21,9 @@ from gravamen.storage.scratch import checkpoint
 def topic_flows(documents: DataFrame, previous: TopicModel, current: TopicModel) -> DataFrame:
     """How many narratives move from each previous topic to each current one.
 
-    The topic is null on the side of a model that knows none of the narrative's terms.
+    The topic is null on the side of a model in which no topic fits the narrative at all.
     """
-    main_topic = "IF(known_terms > 0, topic_id, NULL)"
+    main_topic = "IF(array_max(topic_weights) > 0, topic_id, NULL)"
     before = assign_topics(documents.selectExpr("words", "words AS kept"), previous)
     before = before.selectExpr("kept AS words", f"{main_topic} AS previous_topic_id")
     return (

@@ -22,15 +22,15 @@ class RunningSample:
     seed: int = DEFAULT_SEED
     key: str = "complaint_id"
 
-    def add(self, batch: DataFrame) -> None:
-        """Fold in a batch, reading nothing but it and the sample. Repeats change nothing."""
+    def add(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Fold in rows, reading nothing but them and the sample. Repeats change nothing."""
         if self.table.exists():
             stored = self.table.read()
-            sample = merge_samples(stored, batch, self.key, self.order, self.size, self.seed)
+            sample = merge_samples(stored, rows, self.key, self.order, self.size, self.seed)
         else:
-            complaints = first_per_key(batch, [self.key], self.order)
+            complaints = first_per_key(rows, [self.key], self.order)
             sample = sample_at_most(complaints, self.key, self.size, self.seed)
-        self.table.replace(sample)
+        self.table.replace(sample, batch=batch)
 
     def read(self) -> DataFrame:
         return self.table.read()

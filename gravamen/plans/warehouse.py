@@ -86,6 +86,16 @@ class Warehouse:
             return relation.build(*map(self.read, relation.inputs))
         return self.table(name).read()
 
+    def register(self) -> None:
+        """Let ``spark.sql`` find the sources, their views and the tables published so far."""
+        for name in (*self.sources, *RELATIONS):
+            if name in RELATIONS and RELATIONS[name].kind == "table":
+                available = self.table(name).exists()
+            else:
+                available = SOURCE_COLUMNS.keys() & with_dependencies([name]) <= self.sources.keys()
+            if available:
+                self.read(name).createOrReplaceTempView(name)
+
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 

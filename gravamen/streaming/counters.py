@@ -28,7 +28,7 @@ class _Counters(StreamingJob):
 
     def _count(self, rows: DataFrame, **aggregates: str) -> StreamingQuery:
         totals = rows.groupBy(*self.keys).agg(*named(**aggregates))
-        return self._start_batches(totals, self.table.upsert, mode="update")
+        return self._start_batches(totals, self.table.upsert, self.table.stored, mode="update")
 
 
 class DailyVolumeStream(_Counters):

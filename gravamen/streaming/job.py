@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gravamen.storage.table import Table
+
 # No job drops late rows, so state is never evicted. RocksDB keeps it on disk instead of on the
 # heap, and uploads only each batch's changes.
 STATE_SETTINGS = {
@@ -37,11 +39,25 @@ class StreamingJob:
             return writer.start()
 
     def _start_batches(
-        self, rows: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
+        self,
+        rows: DataFrame,
+        store: Callable[[DataFrame, str], None],
+        written_last: Table,
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Hand each micro-batch and its name to ``store``, which may get the last one twice."""
-        writer = rows.writeStream.outputMode(mode)
-        return self._start(writer.foreachBatch(lambda batch, number: store(batch, str(number))))
+        """Hand each micro-batch and its name to ``store``, until ``written_last`` shows that name.
+
+        After a crash Spark offers the last batch again, whether or not it was stored.
+        """
+
+        def store_once(batch: DataFrame, number: int) -> None:
+            if written_last.version().batch == str(number):
+                # Spark saves its own state only while a batch is computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                store(batch, str(number))
+
+        return self._start(rows.writeStream.outputMode(mode).foreachBatch(store_once))
 
 
 @contextmanager

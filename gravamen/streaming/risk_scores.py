@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,7 +40,7 @@ class RiskScoreStream(StreamingJob):
             "1L AS complaints",
             "CAST(untimely_response_flag AS BIGINT) AS untimely",
         )
-        return self._start_batches(marks, lambda rows, batch: self._store(rows, batch, card))
+        return self._start_batches(marks, partial(self._store, card=card), self.scores)
 
     def read(self) -> DataFrame:
         return self.scores.read()

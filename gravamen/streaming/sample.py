@@ -34,9 +34,9 @@ class SampleStream(StreamingJob):
         def store(arrived: DataFrame, batch: str) -> None:
             with BulkExport.of(arrived, ["complaint_id", "date_received"]).cached() as export:
                 self.unusable.append(export.verdicts().where("status != 'ok'"), batch)
-                sample.add(eligible_records(export.records(), period).select(*RECORD_INDEX))
+                sample.add(eligible_records(export.records(), period).select(*RECORD_INDEX), batch)
 
-        return self._start_batches(archives, store)
+        return self._start_batches(archives, store, self.table)
 
     def read(self) -> DataFrame:
         return self.table.read().select("complaint_id", "sample_key", *RECORD_ORDER, "received_month")

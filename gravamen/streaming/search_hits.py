@@ -37,7 +37,7 @@ class ComplaintStateStream(StreamingJob):
         return Table(self.spark, f"{self.folder}/unreadable")
 
     def start(self, responses: DataFrame) -> StreamingQuery:
-        return self._start_batches(distinct_responses(responses), self._store)
+        return self._start_batches(distinct_responses(responses), self._store, self.table.stored)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
