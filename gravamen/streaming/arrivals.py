@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gravamen.sources.tables import SCHEMAS, read_table, table_path
+from gravamen.storage.files import Folder
 from gravamen.storage.scratch import fresh_folder
 
 
@@ -24,13 +25,10 @@ def backfill(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -
     A table with enough files is streamed where it lies. One with fewer is first copied into
     several, since a file is the smallest thing that a stream can take.
     """
-    rows = read_table(spark, data_dir, table)
-    folder, files = table_path(data_dir, table), len(rows.inputFiles())
+    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    files = len(rows.inputFiles())
     if files < max(batches, 2):
-        folder, files = fresh_folder(spark, f"{table}-arrivals"), batches * _files_per_batch(rows)
-        rows.repartition(files, rows.columns[0]).write.parquet(folder)
-    return watch_folder(spark, folder, table, files // batches)
-
-
-def _files_per_batch(rows: DataFrame) -> int:
-    return max(rows.rdd.getNumPartitions(), 1)
+        folder, parts = fresh_folder(spark, "arrivals"), batches * max(rows.rdd.getNumPartitions(), 1)
+        rows.write.option("maxRecordsPerFile", -(-rows.count() // parts)).parquet(folder)
+        files = len(Folder(spark, folder).names())
+    return watch_folder(spark, folder, table, -(-files // batches))

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gravamen.storage.scratch import is_single_machine
 from gravamen.storage.table import Table
 
 # No job drops late rows, so state is never evicted. RocksDB keeps it on disk instead of on the
@@ -17,6 +18,15 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a local disk, Spark's default way of renaming starts several processes per checkpoint file.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -35,7 +45,7 @@ class StreamingJob:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _state_on_disk(self.spark):
+        with _stream_settings(self.spark):
             return writer.start()
 
     def _start_batches(
@@ -61,11 +71,12 @@ class StreamingJob:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open. A query copies them when it starts."""
+    settings = STATE_SETTINGS | (SINGLE_MACHINE_SETTINGS if is_single_machine(spark) else {})
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
