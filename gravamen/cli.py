@@ -185,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     add(load, space, snapshots).add_argument("--expected-rows", type=int)
     topics = add(features, space, snapshots, words)
     topics.add_argument("--topics", type=int, default=TopicSettings.topics, help="topics to learn")
-    topics.add_argument("--keep-model", action="store_true", help="use the saved topics as they are")
+    topics.add_argument("--keep-model", action="store_true", help="reuse the saved topics")
     topics.add_argument("--topic-name", type=_topic, action="append", default=[], metavar="ID=NAME")
     add(load_features, space).add_argument("--file", help="a headed feature CSV")
     add(build, space).add_argument("relations", nargs="*")

@@ -4,9 +4,13 @@ Warehouse layers trim plain spaces only. File intake strips all Unicode white sp
 exported IDs come padded with tabs and no-break spaces.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gravamen.functions.sql import identifier
+
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
@@ -35,12 +39,16 @@ def parse_flag(text: Column | str, true: str, false: str) -> Column:
     return F.when(word == true, True).when(word == false, False)
 
 
-def content_digest(*columns: Column | str) -> Column:
-    """A 32-byte SHA-256 that stands in for the values when rows are compared.
+def content_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A 32-byte SHA-256 that stands in for flat columns of ``df`` when rows are compared.
 
-    Null equals null and differs from every text. Instants are written in UTC to the
-    microsecond, so digests from different sessions agree.
+    Each value goes in behind its length, so no two contents give the same text and null differs
+    from every value. Instants go in as numbers, so the session's time zone plays no part.
     """
-    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    content = F.to_json(F.struct(*columns), {**options, "ignoreNullFields": "true"})
-    return F.unhex(F.sha2(content, 256))
+    kinds, parts = dict(df.dtypes), []
+    for name in columns:
+        column = identifier(name)
+        value = f"unix_micros({column})" if kinds[name] == "timestamp" else column
+        text = f"CAST({value} AS STRING)"
+        parts += [f"coalesce(CAST(octet_length({text}) AS STRING), 'null')", text]
+    return F.expr(f"unhex(sha2(concat_ws(':', {', '.join(parts)}), 256))")

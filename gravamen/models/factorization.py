@@ -7,7 +7,8 @@ ever gathered, and both half-steps are minimizations, so the error cannot rise.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -17,43 +18,46 @@ from gravamen.models.matrix import SparseRows, TermMatrix
 _MAX_SWEEPS = 2_000
 _SWEEP_TOLERANCE = 1e-10
 _ROTATION_STEPS = 200
+_RANDOM_STARTS = 7
+# A fit should reach 95% of the bound; the margin allows for the bound being estimated from below.
+_GOOD_SHARE = 0.955
 
 
-@dataclass(frozen=True)
+@dataclass
 class Factorization:
     """Unit-length topics, the squared error after each iteration, and why fitting stopped."""
 
     topics: np.ndarray
-    errors: tuple[float, ...]
-    stop_reason: str
+    errors: list[float] = field(default_factory=list)
+    stop_reason: str = "iteration limit"
 
 
 def factorize(
-    matrix: TermMatrix, start: Directions, count: int, max_iterations: int, tolerance: float
+    matrix: TermMatrix,
+    start: Directions,
+    count: int,
+    seed: int,
+    max_iterations: int,
+    tolerance: float,
 ) -> Factorization:
     """Fit ``count`` topics until an iteration explains less than ``tolerance`` more of X.
 
-    A matrix of lower rank leaves the surplus topics empty.
+    The directions bound what any topics can explain. A fit that ends well short of that bound
+    may have met a poor local minimum, so several random starts then share the iterations that
+    are left, and the best fit wins. A matrix of lower rank leaves the surplus topics empty.
     """
     topics = np.zeros((count, matrix.terms))
     if not len(start.singular_values):
-        return Factorization(topics, (), "empty vocabulary")
+        return Factorization(topics, stop_reason="empty vocabulary")
     topics[: len(start.singular_values)] = starting_topics(start)
+    (fit,) = _descend(matrix, [topics], start.total_squares, max_iterations, tolerance)
 
-    errors: list[float] = []
-    candidate = topics
-    for _ in range(max_iterations):
-        cross, gram = _amount_statistics(matrix, candidate)
-        explained = 2 * np.sum(cross * candidate) - np.sum(gram * (candidate @ candidate.T))
-        error = max(float(start.total_squares - explained), 0.0)
-        gain = errors[-1] - error if errors else np.inf
-        if gain >= 0:
-            topics = candidate
-            errors.append(error)
-        if gain <= tolerance * explained:
-            return Factorization(topics, tuple(errors), "converged")
-        candidate = _unit_rows(solve_non_negative(gram, cross, start=topics))
-    return Factorization(topics, tuple(errors), "iteration limit")
+    explained, left = start.total_squares - fit.errors[-1], max_iterations - len(fit.errors)
+    if explained >= _GOOD_SHARE * np.sum(start.singular_values**2) or not left:
+        return fit
+    draws = np.random.default_rng(seed).exponential(size=(_RANDOM_STARTS, *topics.shape)) ** 3
+    others = _descend(matrix, map(_unit_rows, draws), start.total_squares, left, tolerance)
+    return min(fit, *others, key=lambda it: it.errors[-1])
 
 
 def starting_topics(directions: Directions) -> np.ndarray:
@@ -101,16 +105,45 @@ def solve_non_negative(
     return solution
 
 
-def _amount_statistics(matrix: TermMatrix, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """WᵀX and WᵀW for the best W given ``topics``."""
+def _descend(
+    matrix: TermMatrix,
+    starts: Iterable[np.ndarray],
+    total_squares: float,
+    iterations: int,
+    tolerance: float,
+) -> list[Factorization]:
+    """Improve each start until it converges. All starts share each pass over the data."""
+    fits = [Factorization(topics) for topics in starts]
+    running = [(fit, fit.topics) for fit in fits]
+    while running and iterations:
+        statistics = _amount_statistics(matrix, [candidate for _, candidate in running])
+        tried, running, iterations = running, [], iterations - 1
+        for (fit, candidate), (cross, gram) in zip(tried, statistics):
+            explained = 2 * np.sum(cross * candidate) - np.sum(gram * (candidate @ candidate.T))
+            error = max(float(total_squares - explained), 0.0)
+            gain = fit.errors[-1] - error if fit.errors else np.inf
+            if gain >= 0:
+                fit.topics = candidate
+                fit.errors.append(error)
+            if gain <= tolerance * explained:
+                fit.stop_reason = "converged"
+            else:
+                running.append((fit, _unit_rows(solve_non_negative(gram, cross, fit.topics))))
+    return fits
+
+
+def _amount_statistics(
+    matrix: TermMatrix, candidates: list[np.ndarray]
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """WᵀX and WᵀW for the best W given each candidate set of topics."""
     terms = matrix.terms
 
     def statistic(rows: SparseRows) -> np.ndarray:
-        amounts = solve_non_negative(topics @ topics.T, rows.project(topics))
-        return np.hstack([rows.combine(amounts, terms), amounts @ amounts.T]).ravel()
+        best = (solve_non_negative(h @ h.T, rows.project(h)) for h in candidates)
+        return np.ravel([np.hstack([rows.combine(w, terms), w @ w.T]) for w in best])
 
-    total = matrix.sum(statistic).reshape(len(topics), -1)
-    return total[:, :terms], total[:, terms:]
+    totals = matrix.sum(statistic).reshape(len(candidates), len(candidates[0]), -1)
+    return [(total[:, :terms], total[:, terms:]) for total in totals]
 
 
 def _unit_rows(topics: np.ndarray) -> np.ndarray:

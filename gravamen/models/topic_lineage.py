@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gravamen.functions.sql import named
@@ -54,25 +54,10 @@ def carry_topic_names(
     ``needs_review``.
     """
     spark = documents.sparkSession
-    of_current, of_previous = Window.partitionBy("topic_id"), Window.partitionBy("previous_topic_id")
     flows = checkpoint(topic_flows(documents, previous, current))
-    similarities = small_frame(
-        spark,
-        [(*pair, float(cosine)) for pair, cosine in np.ndenumerate(_cosines(previous, current))],
-        "previous_topic_id int, topic_id int, term_similarity double",
-    )
-    shared = F.col("shared_narratives")
-    smaller_topic = F.least(F.sum(shared).over(of_current), F.sum(shared).over(of_previous))
-    links = (
-        flows.withColumn("share", shared / smaller_topic)
-        .join(F.broadcast(similarities), ["previous_topic_id", "topic_id"])
-        .where((F.col("share") >= min_share) & (F.col("term_similarity") >= min_similarity))
-        .withColumns({"sources": F.count("*").over(of_current), "heirs": F.count("*").over(of_previous)})
-    )
-    old = small_frame(
-        spark, enumerate(previous.names(previous_names)), "previous_topic_id int, previous_name string"
-    )
-    new = small_frame(spark, enumerate(current.names()), "topic_id int, topic_keywords string")
+    links = _links(flows, _cosines(previous, current), min_share, min_similarity)
+    old = _names(spark, previous, previous_names).toDF("previous_topic_id", "previous_name")
+    new = _names(spark, current).toDF("topic_id", "topic_keywords")
     sizes = flows.groupBy("topic_id").agg(*named(narratives="sum(shared_narratives)"))
     status = """CASE WHEN topic_id IS NULL THEN 'gone'
                      WHEN previous_topic_id IS NULL THEN 'new'
@@ -80,12 +65,8 @@ def carry_topic_names(
                      WHEN heirs > 1 THEN 'split'
                      ELSE 'continued' END"""
     return (
-        links.join(old.where(F.col("previous_topic_id").isin(_learned(previous))), "previous_topic_id", "full")
-        .join(
-            new.where(F.col("topic_id").isin(_learned(current))).join(sizes, "topic_id", "left"),
-            "topic_id",
-            "full",
-        )
+        links.join(old, "previous_topic_id", "full")
+        .join(new.join(sizes, "topic_id", "left"), "topic_id", "full")
         .withColumn("status", F.expr(status))
         .selectExpr(
             "topic_id",
@@ -102,9 +83,34 @@ def carry_topic_names(
     )
 
 
-def _learned(model: TopicModel) -> list[int]:
-    """The topics that aren't empty."""
-    return np.flatnonzero(model.topics.any(axis=1)).tolist()
+def _links(
+    flows: DataFrame, cosines: np.ndarray, min_share: float, min_similarity: float
+) -> DataFrame:
+    """The linked pairs, each with how many ``sources`` and ``heirs`` its two topics have."""
+    of_current = Window.partitionBy("topic_id")
+    of_previous = Window.partitionBy("previous_topic_id")
+    similarities = small_frame(
+        flows.sparkSession,
+        [(*pair, float(cosine)) for pair, cosine in np.ndenumerate(cosines)],
+        "previous_topic_id int, topic_id int, term_similarity double",
+    )
+    shared = F.col("shared_narratives")
+    smaller_topic = F.least(F.sum(shared).over(of_current), F.sum(shared).over(of_previous))
+    return (
+        flows.withColumn("share", shared / smaller_topic)
+        .join(F.broadcast(similarities), ["previous_topic_id", "topic_id"])
+        .where((F.col("share") >= min_share) & (F.col("term_similarity") >= min_similarity))
+        .withColumn("sources", F.count("*").over(of_current))
+        .withColumn("heirs", F.count("*").over(of_previous))
+    )
+
+
+def _names(
+    spark: SparkSession, model: TopicModel, chosen: Mapping[int, str] | None = None
+) -> DataFrame:
+    """The number and name of each topic that isn't empty."""
+    learned = [(i, name) for i, name in enumerate(model.names(chosen)) if model.topics[i].any()]
+    return small_frame(spark, learned, "topic_id int, name string")
 
 
 def _cosines(previous: TopicModel, current: TopicModel) -> np.ndarray:

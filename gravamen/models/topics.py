@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gravamen.errors import BadSettings
 from gravamen.functions.sql import literals, named
 from gravamen.models.directions import Directions, strongest_directions
 from gravamen.models.factorization import factorize, topic_amounts
@@ -18,6 +19,7 @@ from gravamen.models.matrix import SparseRows, TermMatrix
 from gravamen.operators.frames import small_frame
 from gravamen.operators.terms import Vocabulary, VocabularyLimits, build_vocabulary, tfidf_vectors
 from gravamen.storage.journal import Journal
+from gravamen.storage.scratch import checkpoint
 from gravamen.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -39,6 +41,10 @@ class TopicSettings:
     tolerance: float = 1e-4
     vocabulary: VocabularyLimits = VocabularyLimits()
 
+    def __post_init__(self) -> None:
+        if min(self.topics, self.max_iterations) < 1:
+            raise BadSettings("a fit needs at least one topic and one iteration")
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -93,19 +99,14 @@ def find_directions(
     documents: DataFrame, settings: TopicSettings = TopicSettings()
 ) -> tuple[Vocabulary, Directions]:
     """The vocabulary of ``documents`` and the strongest directions of their TF-IDF matrix."""
-    vocabulary, matrix = _term_matrix(documents, settings)
-    with matrix:
+    vocabulary, vectors = _vectorize(documents.select("words"), settings)
+    with TermMatrix(vectors, len(vocabulary.terms)) as matrix:
         return vocabulary, strongest_directions(matrix, settings.topics, settings.seed)
 
 
 def fit_topics(documents: DataFrame, settings: TopicSettings = TopicSettings()) -> TopicModel:
     """Learn a vocabulary and topics from all ``documents``, whose ``words`` are read twice."""
-    vocabulary, matrix = _term_matrix(documents, settings)
-    with matrix:
-        start = strongest_directions(matrix, settings.topics, settings.seed, _START_TOLERANCE)
-        fit = factorize(matrix, start, settings.topics, settings.max_iterations, settings.tolerance)
-    log.info("Topic fit stopped after %d iterations: %s", len(fit.errors), fit.stop_reason)
-    return TopicModel(vocabulary, fit.topics.round(_WEIGHT_DECIMALS), fit.errors, fit.stop_reason)
+    return _fit(*_vectorize(documents.select("words"), settings), settings)
 
 
 def assign_topics(documents: DataFrame, model: TopicModel) -> DataFrame:
@@ -114,26 +115,17 @@ def assign_topics(documents: DataFrame, model: TopicModel) -> DataFrame:
     Adds ``known_terms``, ``topic_weights``, ``topic_id`` (the heaviest topic, the lowest on ties)
     and ``unexplained_share``, which is null for a narrative without known terms.
     """
-    topics = model.topics
+    return _assign(tfidf_vectors(documents, model.vocabulary), model.topics)
 
-    @F.arrow_udf("topic_weights array<double>, topic_id int, unexplained_share double")
-    def topic_mix(term_indices: pa.Array, weights: pa.Array) -> pa.Array:
-        rows = SparseRows(term_indices, weights)
-        amounts, errors = topic_amounts(rows, topics)
-        offsets = np.arange(rows.count + 1, dtype=np.int32) * len(topics)
-        columns = {
-            "topic_weights": pa.ListArray.from_arrays(offsets, amounts.T.ravel()),
-            "topic_id": pa.array(amounts.argmax(axis=0), pa.int32()),
-            "unexplained_share": pa.array(errors.clip(0, 1), mask=rows.squared_norms() == 0),
-        }
-        return pa.StructArray.from_arrays(columns.values(), names=list(columns))
 
-    carried = [name for name in documents.columns if name != "words"]
-    return (
-        tfidf_vectors(documents, model.vocabulary)
-        .withColumn("mix", topic_mix("term_indices", "weights"))
-        .select(*carried, F.size("term_indices").alias("known_terms"), "mix.*")
-    )
+def fit_and_assign_topics(
+    documents: DataFrame, settings: TopicSettings = TopicSettings()
+) -> tuple[TopicModel, DataFrame]:
+    """:func:`fit_topics` and then :func:`assign_topics`, weighting the terms only once."""
+    vocabulary, vectors = _vectorize(documents, settings)
+    vectors = checkpoint(vectors.drop("frequencies"))
+    model = _fit(vocabulary, vectors, settings)
+    return model, _assign(vectors, model.topics)
 
 
 def name_topics(
@@ -161,23 +153,51 @@ def describe_topics(assigned: DataFrame, model: TopicModel, key: str) -> DataFra
         described,
         "topic_id int, topic_keywords string, keyword_weights array<double>",
     )
-    sizes = (
-        assigned.selectExpr(key, "topic_id AS main", "posexplode(topic_weights) AS (topic_id, weight)")
-        .groupBy("topic_id")
-        .agg(
-            *named(
-                narratives="count_if(topic_id = main)",
-                example_row_id=f"min_by({key}, struct(-weight, {key}))",
-            )
+    amounts = assigned.selectExpr(
+        key, "topic_id AS main_topic_id", "posexplode(topic_weights) AS (topic_id, weight)"
+    )
+    sizes = amounts.groupBy("topic_id").agg(
+        *named(
+            narratives="count_if(topic_id = main_topic_id)",
+            example_row_id=f"min_by({key}, struct(-weight, {key}))",
         )
     )
     return F.broadcast(descriptions).join(sizes, "topic_id")
 
 
-def _term_matrix(documents: DataFrame, settings: TopicSettings) -> tuple[Vocabulary, TermMatrix]:
-    words = documents.select("words")
-    vocabulary = Vocabulary.of(build_vocabulary(words, settings.vocabulary))
-    return vocabulary, TermMatrix(tfidf_vectors(words, vocabulary), len(vocabulary.terms))
+def _vectorize(documents: DataFrame, settings: TopicSettings) -> tuple[Vocabulary, DataFrame]:
+    vocabulary = Vocabulary.of(build_vocabulary(documents, settings.vocabulary))
+    return vocabulary, tfidf_vectors(documents, vocabulary)
+
+
+def _fit(vocabulary: Vocabulary, vectors: DataFrame, settings: TopicSettings) -> TopicModel:
+    count, seed = settings.topics, settings.seed
+    with TermMatrix(vectors, len(vocabulary.terms)) as matrix:
+        start = strongest_directions(matrix, count, seed, _START_TOLERANCE)
+        fit = factorize(matrix, start, count, seed, settings.max_iterations, settings.tolerance)
+    log.info("Topic fit stopped after %d iterations: %s", len(fit.errors), fit.stop_reason)
+    weights = fit.topics.round(_WEIGHT_DECIMALS)
+    return TopicModel(vocabulary, weights, tuple(fit.errors), fit.stop_reason)
+
+
+def _assign(vectors: DataFrame, topics: np.ndarray) -> DataFrame:
+    @F.arrow_udf("topic_weights array<double>, topic_id int, unexplained_share double")
+    def topic_mix(term_indices: pa.Array, weights: pa.Array) -> pa.Array:
+        rows = SparseRows(term_indices, weights)
+        amounts, errors = topic_amounts(rows, topics)
+        offsets = np.arange(rows.count + 1, dtype=np.int32) * len(topics)
+        columns = {
+            "topic_weights": pa.ListArray.from_arrays(offsets, amounts.T.ravel()),
+            "topic_id": pa.array(amounts.argmax(axis=0), pa.int32()),
+            "unexplained_share": pa.array(errors.clip(0, 1), mask=rows.squared_norms() == 0),
+        }
+        return pa.StructArray.from_arrays(columns.values(), names=list(columns))
+
+    return (
+        vectors.withColumn("mix", topic_mix("term_indices", "weights"))
+        .selectExpr("*", "size(term_indices) AS known_terms", "mix.*")
+        .drop("term_indices", "frequencies", "weights", "mix")
+    )
 
 
 def _fit_record(table: Table, version: int) -> str:

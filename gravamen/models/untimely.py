@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravamen.functions.sql import named
-from gravamen.operators.frames import small_frame
+from gravamen.operators.frames import small_frame, union_all
+from gravamen.operators.joins import lookup_join, size_of
 from gravamen.operators.ranking import with_totals
 from gravamen.storage.scratch import checkpoint
 from gravamen.storage.table import Table
@@ -57,13 +58,13 @@ class UntimelyModel:
             .agg(*named(complaints="count(*)", late="sum(untimely_response_flag)"))
         )
         base_rate = cells.selectExpr("sum(late) / sum(complaints)").first()[0] or 0.0
-        factors = small_frame(enriched.sparkSession, [(_BASE, "", base_rate)], _SCHEMA)
-        fitted: list[str] = []
+        learned = [small_frame(enriched.sparkSession, [(_BASE, "", base_rate)], _SCHEMA)]
+        rated = cells.withColumn("_rate", F.lit(base_rate))
         for stage in STAGES:
-            expected = _with_rate(cells, base_rate, factors, fitted)
-            factors = factors.unionByName(checkpoint(_shrunken_factors(expected, stage)))
-            fitted += stage
-        return cls(base_rate, factors)
+            learned.append(checkpoint(_shrunken_factors(rated, stage)))
+            if stage != STAGES[-1]:
+                rated = _apply_factors(rated, learned[-1], stage)
+        return cls(base_rate, union_all(learned))
 
     def save(self, path: str) -> None:
         Table(self.factors.sparkSession, path).replace(self.factors)
@@ -75,7 +76,8 @@ class UntimelyModel:
 
     def predict(self, enriched: DataFrame) -> DataFrame:
         """Add ``untimely_probability``, which is never null."""
-        rated = _with_rate(_with_inputs(enriched), self.base_rate, self.factors, list(INPUTS))
+        rated = _with_inputs(enriched).withColumn("_rate", F.lit(self.base_rate))
+        rated = _apply_factors(rated, self.factors, list(INPUTS))
         # Factors can multiply to more than 1. This leaves small rates alone and keeps the order.
         return rated.selectExpr(*enriched.columns, "tanh(_rate) AS untimely_probability")
 
@@ -111,18 +113,15 @@ def _with_inputs(enriched: DataFrame) -> DataFrame:
     return enriched.select("*", *named(**values))
 
 
-def _with_rate(
-    rows: DataFrame, base_rate: float, factors: DataFrame, inputs: Sequence[str]
-) -> DataFrame:
-    """Add ``_rate``. Spark broadcasts the factors of an input only once it has seen their size."""
+def _apply_factors(rated: DataFrame, factors: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Multiply ``_rate`` by the factor of each input's value."""
+    total = size_of(factors)
     for name in inputs:
         column = _input_column(name)
-        known = factors.where(f"input = '{name}'")
-        rows = rows.join(
-            known.selectExpr(f"value AS {column}", f"factor AS {column}_factor"), column, "left"
-        )
-    product = [f"{base_rate!r}D", *(f"coalesce({_input_column(n)}_factor, 1)" for n in inputs)]
-    return rows.withColumn("_rate", F.expr(" * ".join(product)))
+        known = factors.where(f"input = '{name}'").selectExpr(f"value AS {column}", "factor")
+        joined = lookup_join(rated, known, column, "left", total if total.fits_broadcast else None)
+        rated = joined.withColumn("_rate", F.expr("_rate * coalesce(factor, 1)")).drop("factor")
+    return rated
 
 
 def _shrunken_factors(cells: DataFrame, inputs: Sequence[str]) -> DataFrame:

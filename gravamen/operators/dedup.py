@@ -24,7 +24,8 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 def _pick(aggregate: str, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     others = ", ".join(identifier(name) for name in df.columns if name not in keys)
     ordering = ", ".join(map(identifier, order))
-    picked = df.groupBy(*keys).agg(*named(_row=f"{aggregate}(struct({others}), struct({ordering}))"))
+    row = f"{aggregate}(struct({others}), struct({ordering}))"
+    picked = df.groupBy(*keys).agg(*named(_row=row))
     return picked.selectExpr(
         *(identifier(name) if name in keys else f"_row.{identifier(name)}" for name in df.columns)
     )

@@ -7,14 +7,11 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gravamen.errors import MissingColumns
 
-MAX_BROADCAST_ROWS = 500_000
-
 
 def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> None:
     """Fail, naming every one of ``columns`` that ``df`` lacks."""
@@ -47,9 +44,3 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty relation with the given columns."""
     return spark.read.schema(schema).parquet()
-
-
-def broadcast_if_small(df: DataFrame, known_rows: int | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if there are few enough; otherwise the join shuffles."""
-    rows = df.count() if known_rows is None else known_rows
-    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gravamen.functions.numbers import rounded_mean, rounded_percent
 from gravamen.functions.sql import named
 from gravamen.operators.dedup import first_per_key
+from gravamen.operators.joins import lookup_join
 from gravamen.operators.ranking import period_change, volume_rank
 from gravamen.storage.scratch import checkpoint
 
@@ -92,12 +93,9 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
 
 
 def narrative_mart(features: DataFrame, fact: DataFrame) -> DataFrame:
-    """Staged narrative features with the keys of their complaint, once per fact row.
-
-    Features are unique per ID, so adaptive execution can split a much-repeated complaint.
-    """
+    """Staged narrative features with the keys of their complaint, once per fact row."""
     complaints = fact.selectExpr(*NARRATIVE_FACT_COLUMNS)
-    return narrative_mart_columns(complaints.join(features, "complaint_id"))
+    return narrative_mart_columns(lookup_join(complaints, features, "complaint_id"))
 
 
 def narrative_mart_columns(pairs: DataFrame, *carried: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gravamen.functions.sql import named
 from gravamen.functions.text import letter_tokens
-from gravamen.operators.frames import broadcast_if_small
+from gravamen.operators.joins import broadcast_if_small
 from gravamen.schemas import NARRATIVE
 
 # The published constants of the scoring rules.
@@ -62,7 +62,10 @@ def _cues(df: DataFrame, lexicon: DataFrame, key: str, text: str) -> DataFrame:
         (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!")))).alias("marks"),
     )
     tokens = narratives.select(
-        key, "has_lower_case", "marks", F.posexplode_outer(letter_tokens(text)).alias("place", "word")
+        key,
+        "has_lower_case",
+        "marks",
+        F.posexplode_outer(letter_tokens(text)).alias("place", "word"),
     ).withColumn("token", F.lower("word"))
     return (
         tokens.join(broadcast_if_small(lexicon), "token", "left")
@@ -93,8 +96,8 @@ def _with_valence(cues: DataFrame, key: str) -> DataFrame:
     capitals = f"IF(is_shouted, {CAPITALS_STEP}D, 0)"
     degree = "IF(back1.kind = 'degree' AND back1.place = place - 1, back1.weight, 0)"
     negation = " * ".join(
-        f"IF({name}.kind = 'negator' AND place - {name}.place <= {NEGATION_REACH}, {name}.weight, 1)"
-        for name in earlier
+        f"IF({it}.kind = 'negator' AND place - {it}.place <= {NEGATION_REACH}, {it}.weight, 1)"
+        for it in earlier
     )
     contrast = (
         f"CASE WHEN place < turn THEN {BEFORE_CONTRAST}D "

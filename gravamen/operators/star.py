@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from gravamen.functions.dates import date_key
 from gravamen.functions.keys import member_key, or_unknown, pair_key
@@ -48,10 +47,11 @@ FACT_COLUMNS = (
 
 def company_dimension(enriched: DataFrame) -> DataFrame:
     """One row per company, ignoring case, shown by its smallest spelling."""
-    # Distinct spellings come first: that is a hash aggregate, while a minimum of text sorts.
+    # A minimum of text sorts its input, so only distinct spellings reach it. Before a plain
+    # min, Spark would optimize the distinct away.
     spellings = enriched.select("company").where("company IS NOT NULL").distinct()
     return spellings.groupBy(member_key("company").alias("company_key")).agg(
-        *named(company_name="min(company)")
+        *named(company_name="min_by(company, company)")
     )
 
 

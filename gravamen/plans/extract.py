@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 
-from gravamen.operators.frames import broadcast_if_small
+from gravamen.operators.joins import broadcast_if_small
 from gravamen.operators.population import (
     RECORD_INDEX,
     RECORD_ORDER,
@@ -84,7 +84,7 @@ def extract_snapshot(
     gate = sample_gate(sample, size, period.count).first()
     enforce_sample_gate(gate, period.count, strict)
 
-    chosen = broadcast_if_small(sample.select(*RECORD_INDEX), known_rows=gate.total_rows)
+    chosen = broadcast_if_small(sample.select(*RECORD_INDEX))
     complaints = export.records().drop("complaint_id").join(chosen, list(RECORD_ORDER))
     # The sort samples its input first; the checkpoint spares it a second pass over the export.
     ordered = checkpoint(complaints).orderBy(*chronological_order())
@@ -99,7 +99,8 @@ def extract_population(
     summary = export.check(strict)
     eligible = eligible_records(export.records(), period)
     table = Table(archives.sparkSession, path, partition_by="received_month")
-    table.replace(first_records(eligible.select(*RECORD_ORDER, "received_month", *COMPLAINT_FIELDS)))
+    records = eligible.select(*RECORD_ORDER, "received_month", *COMPLAINT_FIELDS)
+    table.replace(first_records(records))
     report = PopulationReport(table, summary, table.count())
     log.info("Kept %d of %d records", report.kept, summary.records)
     return report

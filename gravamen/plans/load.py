@@ -79,7 +79,7 @@ class RawComplaints:
         return self.load_all(latest, expected_rows)[0]
 
     def load_all(self, files: DataFrame, expected_rows: int | None = None) -> list[LoadAttempt]:
-        """Try every snapshot in the order in which they were written, after checking all at once."""
+        """Check all snapshots at once, then try them in the order in which they were written."""
         checks = preload_gate(files, expected_rows).collect()
         attempts, rows = [], self.table.count()
         for check in sorted(checks, key=lambda it: (it.written_at, it.snapshot_name)):

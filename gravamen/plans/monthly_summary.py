@@ -68,7 +68,9 @@ def _company_counts(enriched: DataFrame, batch: str) -> DataFrame:
         .where("received_month IS NOT NULL")
         .groupBy(*_CELL, "company")
         .agg(
-            *named(complaints="count(*)", untimely="sum(untimely_response_flag)", batch=literal(batch))
+            *named(
+                complaints="count(*)", untimely="sum(untimely_response_flag)", batch=literal(batch)
+            )
         )
         .sortWithinPartitions("received_month")
     )

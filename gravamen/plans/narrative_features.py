@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from gravamen.errors import MissingColumns, MissingInput
 from gravamen.functions.dates import parse_date
-from gravamen.models.topics import TopicModel, TopicSettings, assign_topics, fit_topics, name_topics
+from gravamen.models.topics import (
+    TopicModel,
+    TopicSettings,
+    assign_topics,
+    fit_and_assign_topics,
+    name_topics,
+)
 from gravamen.operators.marts import topic_summary
 from gravamen.operators.narratives import clean_narratives, detect_urgency
 from gravamen.operators.sentiment import label_sentiment, score_sentiment
@@ -26,7 +32,7 @@ from gravamen.sources.snapshots import (
     missing_fields,
     snapshot_records,
 )
-from gravamen.sources.tables import spread
+from gravamen.sources.tables import task_count
 from gravamen.storage.scratch import scratch_table
 
 log = logging.getLogger(__name__)
@@ -65,12 +71,10 @@ def build_narrative_features(
     documents = prepare_documents(_latest_records(files), stop_words)
     if documents.isEmpty():
         raise MissingInput("the newest snapshot has no usable narrative")
-    model = model or fit_topics(documents, settings)
+    model, features = narrative_features(documents, lexicon, topic_names, settings, model)
+    features = scratch_table(features, "features")
     model.save(spark, f"{folder}/{MODEL_FOLDER}")
-
-    export = CsvExport(spark, f"{folder}/{FEATURES_EXPORT}")
-    features = scratch_table(narrative_features(documents, lexicon, model, topic_names), "features")
-    export.replace(features)
+    CsvExport(spark, f"{folder}/{FEATURES_EXPORT}").replace(features)
     CsvExport(spark, f"{folder}/{SUMMARY_EXPORT}").replace(topic_summary(stage_features(features)))
 
     report = FeatureReport(features, model, Counter(), Counter())
@@ -95,19 +99,26 @@ def prepare_documents(records: DataFrame, stop_words: DataFrame) -> DataFrame:
 def narrative_features(
     documents: DataFrame,
     lexicon: DataFrame,
-    model: TopicModel,
     topic_names: Mapping[int, str] | None = None,
-) -> DataFrame:
-    """The fourteen features of each prepared document. The one join moves no text."""
-    sentiment = label_sentiment(score_sentiment(documents, lexicon, "document_id"))
+    settings: TopicSettings = TopicSettings(),
+    model: TopicModel | None = None,
+) -> tuple[TopicModel, DataFrame]:
+    """The topic model, and the fourteen features of each prepared document.
+
+    The one join is on the unique document ID and moves no text.
+    """
     flagged = detect_urgency(documents).drop(NARRATIVE)
-    scored = assign_topics(flagged, model).join(sentiment, "document_id")
-    return (
-        name_topics(scored, model, topic_names)
+    if model:
+        assigned = assign_topics(flagged, model)
+    else:
+        model, assigned = fit_and_assign_topics(flagged, settings)
+    sentiment = label_sentiment(score_sentiment(documents, lexicon, "document_id"))
+    features = (
+        name_topics(assigned.join(sentiment, "document_id"), model, topic_names)
         .withColumn("date_received", parse_date("date_received"))
         .withColumn("month_start_date", F.trunc("date_received", "month"))
-        .selectExpr(*FEATURE_FIELDS)
     )
+    return model, features.selectExpr(*FEATURE_FIELDS)
 
 
 def _latest_records(files: DataFrame) -> DataFrame:
@@ -117,4 +128,5 @@ def _latest_records(files: DataFrame) -> DataFrame:
     if missing:
         raise MissingColumns(f"{name} lacks the columns {', '.join(missing)}")
     records = snapshot_records(latest, FIELDS_USED).where(f"{NARRATIVE} IS NOT NULL")
-    return spread(records, "file_id", "record_no").select(*FIELDS_USED)
+    # Files differ widely in size, and moving a narrative costs far less than analysing it.
+    return records.repartition(task_count(latest), "file_id", "record_no").select(*FIELDS_USED)

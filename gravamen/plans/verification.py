@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +27,16 @@ _RESULT_SCHEMA = (
 )
 
 
+class _Result(NamedTuple):
+    suite: str
+    relation_name: str
+    column_name: str | None
+    rule_name: str
+    violations: int
+    expected: int | None = None
+    actual: int | None = None
+
+
 @dataclass(frozen=True)
 class Verdict:
     """The stored result of every assertion that ran, and how many of them failed."""
@@ -63,12 +74,13 @@ def verify_warehouse(warehouse: Warehouse, suites: Sequence[str] = SUITE_NAMES)
 
     table = warehouse.table(RESULTS_TABLE)
     table.replace(small_frame(warehouse.spark, results, _RESULT_SCHEMA).coalesce(1))
-    failed = sum(violations > 0 for _, _, _, _, violations, _, _ in results)
-    log.log(logging.WARNING if failed else logging.INFO, "%d of %d assertions failed", failed, len(results))
+    failed = sum(result.violations > 0 for result in results)
+    level = logging.WARNING if failed else logging.INFO
+    log.log(level, "%d of %d assertions failed", failed, len(results))
     return Verdict(table.read(), len(results), failed)
 
 
-def _column_results(warehouse: Warehouse, suites: Sequence[str]) -> list[tuple]:
+def _column_results(warehouse: Warehouse, suites: Sequence[str]) -> list[_Result]:
     if not suites:
         return []
     owners, declared = zip(*((name, it) for name in suites for it in COLUMN_SUITES[name]))
@@ -78,12 +90,12 @@ def _column_results(warehouse: Warehouse, suites: Sequence[str]) -> list[tuple]:
     failed = [count.assertion_no for count in counts if count.violations]
     evidence = assertions.violating_rows(relations, declared, offences, failed)
     warehouse.table(VIOLATIONS_TABLE).replace(evidence)
-    return [(owners[number], *result, None, None) for number, *result in counts]
+    return [_Result(owners[number], *result) for number, *result in counts]
 
 
-def _reconciliation_results(warehouse: Warehouse) -> list[tuple]:
+def _reconciliation_results(warehouse: Warehouse) -> list[_Result]:
     relations = {name: warehouse.read(name) for name in reconciliation.RELATIONS_USED}
     return [
-        (RECONCILIATION_SUITE, name, None, "reconciliation", int(not passed), expected, actual)
-        for name, expected, actual, passed in reconciliation.reconcile_marts(relations).collect()
+        _Result(RECONCILIATION_SUITE, name, None, "reconciliation", int(not passed), *figures)
+        for name, *figures, passed in reconciliation.reconcile_marts(relations).collect()
     ]

@@ -62,7 +62,7 @@ RELATIONS = {
 
 
 class Warehouse:
-    """The relations stored below ``folder``, built from the source tables ``RAW`` and ``FEATURES``."""
+    """The relations stored below ``folder``, built from the sources ``RAW`` and ``FEATURES``."""
 
     def __init__(self, folder: str, sources: Sources) -> None:
         self.folder = str(folder).rstrip("/")
@@ -100,7 +100,7 @@ class Warehouse:
         return Table(self.spark, f"{self.folder}/{name}")
 
     def inventory(self, *names: str) -> DataFrame:
-        """The rows of each published relation, and the complaints it accounts for if it counts any."""
+        """The rows of each published relation and, for a mart, the complaints it accounts for."""
         zeros, entries = [], []
         for name in names or RELATIONS:
             rows, kind = self.read(name), RELATIONS[name].kind

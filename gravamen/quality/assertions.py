@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gravamen.functions.sql import identifier, literals, named
-from gravamen.operators.frames import broadcast_if_small, small_frame, union_all
+from gravamen.operators.frames import small_frame, union_all
+from gravamen.operators.joins import lookup_join, size_of
 
 _ANY_NUMBER = 2**63 - 1
 
@@ -102,16 +103,16 @@ def violating_rows(
     probes = defaultdict(list)
     for number in failed:
         probes[assertions[number].relation].append(_tested_value(number, assertions[number]))
-    known = broadcast_if_small(offences.selectExpr("assertion_no AS failed_no", "value AS bad"))
-    nothing = offences.limit(0).selectExpr("assertion_no", "value", "'' AS row_json")
-    rows = [
-        _probe(relations[name], found, "struct(*) AS tested_row")
-        .join(known, F.expr("assertion_no = failed_no AND value <=> bad"), "left_semi")
-        .selectExpr("assertion_no", "value", "to_json(tested_row) AS row_json")
-        for name, found in probes.items()
-    ]
+    offence = F.expr("concat_ws(':', assertion_no, value)")
+    known = offences.select(offence.alias("offence"))
+    size = size_of(known)
+    rows = [offences.limit(0).selectExpr("assertion_no", "value", "'' AS row_json")]
+    for name, found in probes.items():
+        suspects = _probe(relations[name], found, "struct(*) AS tested_row")
+        guilty = lookup_join(suspects.withColumn("offence", offence), known, "offence", size=size)
+        rows.append(guilty.selectExpr("assertion_no", "value", "to_json(tested_row) AS row_json"))
     labels = F.broadcast(_labels(offences, assertions))
-    return labels.join(union_all([nothing, *rows]), "assertion_no").drop("assertion_no")
+    return labels.join(union_all(rows), "assertion_no").drop("assertion_no")
 
 
 def row_violations(relations: Relations, assertions: Sequence[Assertion], key: str) -> DataFrame:

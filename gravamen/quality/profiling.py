@@ -11,7 +11,9 @@ from gravamen.functions.dates import parse_date
 from gravamen.functions.sql import identifier, literal, named
 from gravamen.functions.strings import content_digest
 from gravamen.operators.frames import union_all
-from gravamen.operators.staging import CONTENT_COLUMNS
+from gravamen.operators.joins import lookup_join
+from gravamen.operators.staging import CONTENT_COLUMNS, LINEAGE_COLUMNS
+from gravamen.storage.scratch import checkpoint
 
 _REQUIRED_FIELDS = ("complaint_id", "product", "issue", "company", "date_received", "timely")
 
@@ -51,7 +53,8 @@ def top_values(df: DataFrame, columns: Sequence[str], count: int = 10) -> DataFr
 
     Spark applies the rank limit in every task before the shuffle.
     """
-    order = Window.partitionBy("column_name").orderBy(F.desc("frequency"), F.asc_nulls_last("value"))
+    per_column = Window.partitionBy("column_name")
+    order = per_column.orderBy(F.desc("frequency"), F.asc_nulls_last("value"))
     ranked = value_counts(df, columns).withColumn("place", F.row_number().over(order))
     return ranked.where(F.col("place") <= count).drop("place")
 
@@ -119,21 +122,25 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def repeated_ids(staged: DataFrame) -> DataFrame:
     """Each complaint that was delivered more than once, with its loads and distinct versions.
 
-    Contents are compared by digest, so no narrative is shuffled.
+    A pass over the IDs alone finds the few that repeat. Their contents are compared by digest,
+    so no narrative is shuffled.
     """
-    deliveries = staged.where("complaint_id IS NOT NULL").select(
-        "complaint_id", "source_file", "ingested_at", content_digest(*CONTENT_COLUMNS).alias("content")
+    identified = staged.where("complaint_id IS NOT NULL")
+    repeated = checkpoint(
+        identified.groupBy("complaint_id").agg(*named(row_count="count(*)")).where("row_count > 1")
+    )
+    deliveries = identified.select(
+        "complaint_id", *LINEAGE_COLUMNS, content_digest(staged, CONTENT_COLUMNS).alias("content")
     )
     return (
-        deliveries.groupBy("complaint_id")
+        lookup_join(deliveries, repeated, "complaint_id")
+        .groupBy("complaint_id", "row_count")
         .agg(
             *named(
-                row_count="count(*)",
                 load_count="count(DISTINCT source_file)",
                 version_count="count(DISTINCT content)",
                 first_ingested_at="min(ingested_at)",
                 last_ingested_at="max(ingested_at)",
             )
         )
-        .where("row_count > 1")
     )

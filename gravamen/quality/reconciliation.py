@@ -22,6 +22,7 @@ def reconcile_marts(relations: Mapping[str, DataFrame]) -> DataFrame:
     """
     fact = relations["complaint_fact"]
     fact_rows = fact.agg(*named(total="count(*)"))
+    misplaced = misplaced_first_months(relations["monthly_trend"])
     entries = [
         small_frame(
             fact.sparkSession,
@@ -32,7 +33,7 @@ def reconcile_marts(relations: Mapping[str, DataFrame]) -> DataFrame:
         *(_entries(relations[name], name, actual="complaint_count") for name in TOTALLED_MARTS),
         _entries(relations["company_risk"], "company_risk_score", expected="1L"),
         _entries(relations["company_risk_score"], "company_risk_score", actual="1L"),
-        _entries(misplaced_first_months(relations["monthly_trend"]), "first_month_null", actual="1L"),
+        _entries(misplaced, "first_month_null", actual="1L"),
     ]
     return (
         union_all(entries)

@@ -43,7 +43,8 @@ def percent(part: str, whole: str) -> str:
 def _number(text: str) -> str:
     value = f"try_cast(trim({text}, ' ') AS DOUBLE)"
     form = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    return f"if(regexp_full_match(trim({text}, ' '), '{form}') AND isfinite({value}), {value}, NULL)"
+    is_number = f"regexp_full_match(trim({text}, ' '), '{form}') AND isfinite({value})"
+    return f"if({is_number}, {value}, NULL)"
 
 
 def _integer(text: str) -> str:

@@ -50,7 +50,8 @@ def extract_complaint_snapshot(
 ) -> DataFrame:
     """A uniform sample of the last twelve complete months, as read back from its CSV snapshot."""
     folder = fresh_folder(spark, "snapshots")
-    extract.extract_snapshot(inputs.archives(spark, data_dir), folder, CompleteMonths(run_date), size)
+    archives = inputs.archives(spark, data_dir)
+    extract.extract_snapshot(archives, folder, CompleteMonths(run_date), size)
     return snapshot_records(list_snapshot_files(spark, folder)).select(*COMPLAINT_FIELDS)
 
 

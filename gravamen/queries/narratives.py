@@ -46,7 +46,7 @@ def narrative_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def narrative_urgency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each usable narrative speaks of fraud, legal steps or other urgent harm, and which."""
+    """Whether each usable narrative speaks of fraud, legal steps or other urgent harm."""
     usable = narratives.usable_narratives(inputs.texts(spark, data_dir))
     return narratives.detect_urgency(usable).drop(NARRATIVE)
 

@@ -27,7 +27,7 @@ def executive_overview(
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Submission channels by use, timeliness, narratives and days until a complaint is passed on."""
+    """Submission channels by use, timeliness, narratives and routing delay."""
     return dashboard.channel_performance(inputs.enriched(spark, data_dir))
 
 
@@ -114,7 +114,7 @@ def approx_company_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_routing_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail of the days until complaints are passed on, by company, product and in all."""
+    """Median and tail of the routing delay in days, by company, by product and overall."""
     return estimates.routing_delay_quantiles(inputs.enriched(spark, data_dir))
 
 
@@ -128,7 +128,10 @@ def predict_untimely_response(
     predictions = UntimelyModel.load(spark, path).predict(enriched.where(is_new))
     scored = checkpoint(
         predictions.selectExpr(
-            "raw_row_id", "complaint_id", "NOT is_timely_response AS is_untimely", "untimely_probability"
+            "raw_row_id",
+            "complaint_id",
+            "NOT is_timely_response AS is_untimely",
+            "untimely_probability",
         )
     )
     quality = prediction_quality(scored).first().asDict()

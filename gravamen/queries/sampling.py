@@ -84,7 +84,8 @@ def merge_samples(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """A stored sample of the earlier loads after the later ones were merged into it."""
-    rows, is_earlier = drop_blank_ids(inputs.raw(spark, data_dir)), inputs.ingested_before(batch_from)
+    rows = drop_blank_ids(inputs.raw(spark, data_dir))
+    is_earlier = inputs.ingested_before(batch_from)
     sample = RunningSample(Table(spark, fresh_folder(spark, "sample")), ["raw_row_id"], size, seed)
     sample.add(rows.where(is_earlier).select("complaint_id", "raw_row_id"))
     before = sample.read().selectExpr("complaint_id", "true AS was_sampled")

@@ -45,19 +45,16 @@ def fit_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's keywords, size and most typical narrative, so that a person can name it."""
-    documents = _stored_documents(spark, data_dir)
-    model = topics.fit_topics(documents)
-    return topics.describe_topics(topics.assign_topics(documents, model), model, "raw_row_id")
+    model, assigned = topics.fit_and_assign_topics(_stored_documents(spark, data_dir))
+    return topics.describe_topics(assigned, model, "raw_row_id")
 
 
 def assign_topics(
     spark: SparkSession, data_dir: str, names: Mapping[int, str] | None = None
 ) -> DataFrame:
     """Every usable narrative's topic mix, its main topic and that topic's name."""
-    documents = _stored_documents(spark, data_dir)
-    model = topics.fit_topics(documents)
-    assigned = topics.name_topics(topics.assign_topics(documents, model), model, names)
-    return assigned.drop("unexplained_share", "topic_keywords")
+    model, assigned = topics.fit_and_assign_topics(_stored_documents(spark, data_dir))
+    return topics.name_topics(assigned, model, names).drop("unexplained_share", "topic_keywords")
 
 
 def apply_saved_topic_model(
@@ -77,7 +74,7 @@ def carry_topic_names(
     new_from: date = NEW_LOADS_FROM,
     reviewed_names: Mapping[int, str] | None = None,
 ) -> DataFrame:
-    """How the topics of the earlier loads map onto a refit on all loads, and the names that carry."""
+    """How the topics of the earlier loads map onto a refit on all loads, and which names carry."""
     documents = _stored_documents(spark, data_dir, "ingested_at")
     previous = topics.fit_topics(documents.where(inputs.ingested_before(new_from)))
     current = topics.fit_topics(documents)

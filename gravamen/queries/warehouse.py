@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravamen.operators import marts, scoring, staging, star
+from gravamen.operators.joins import lookup_join
 from gravamen.periods import CompleteMonths
 from gravamen.plans import relational
 from gravamen.plans.extract import SAMPLE_SIZE
@@ -190,4 +191,5 @@ def relational_round_trip(
         "raw_row_id", "complaint_id", "company", "complaint_what_happened", "ingested_at"
     )
     features = sources[FEATURES].selectExpr("complaint_id AS id", "sentiment_score", "topic_id")
-    return complaints.join(features, F.expr("trim(complaint_id) = id"), "left").drop("id")
+    keyed = complaints.withColumn("id", F.trim("complaint_id"))
+    return lookup_join(keyed, features, "id", "left").drop("id")

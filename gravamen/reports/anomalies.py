@@ -57,12 +57,12 @@ def emerging_issues(enriched: DataFrame, recent: CompleteMonths, min_lift: int =
             baseline_share_pct="try_divide(100 * baseline_count, baseline)",
         ),
     )
-    lifted = f"{_wide('recent_count')} * baseline >= {min_lift} * {_wide('baseline_count')} * recent"
+    now, before = f"{_wide('recent_count')} * baseline", f"{_wide('baseline_count')} * recent"
     return shares.select(
         "*",
         *named(
             lift="try_divide(recent_share_pct, baseline_share_pct)",
-            is_emerging=f"recent_count >= {MIN_CASES} AND {lifted}",
+            is_emerging=f"recent_count >= {MIN_CASES} AND {now} >= {min_lift} * {before}",
         ),
     ).drop("recent", "baseline")
 
@@ -79,7 +79,8 @@ def daily_volume_spikes(enriched: DataFrame, days: int = 28, min_score: int = 4)
         .groupBy(*_ENTITY, "received_date")
         .agg(*named(complaint_count="count(*)"))
     )
-    before = Window.partitionBy(*_ENTITY).orderBy(F.unix_date("received_date")).rangeBetween(-days, -1)
+    series = Window.partitionBy(*_ENTITY).orderBy(F.unix_date("received_date"))
+    before = series.rangeBetween(-days, -1)
     sums = {
         "total": F.sum("complaint_count").over(before),
         "squares": F.sum(F.expr(f"{_wide('complaint_count')} * complaint_count")).over(before),

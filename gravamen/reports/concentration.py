@@ -54,7 +54,8 @@ def product_issue_drivers(enriched: DataFrame, count: int = 5) -> DataFrame:
     )
     order = Window.partitionBy("product").orderBy(F.desc("complaint_count"), "issue")
     # Spark applies the rank limit in every task before the shuffle.
-    leading = issues.withColumn("driver_no", F.row_number().over(order)).where(f"driver_no <= {count}")
+    numbered = issues.withColumn("driver_no", F.row_number().over(order))
+    leading = numbered.where(F.col("driver_no") <= count)
     totals = issues.groupBy("product").agg(*named(total="sum(complaint_count)"))
     return (
         leading.withColumn("so_far", F.sum("complaint_count").over(order))

@@ -24,7 +24,7 @@ def product_monthly_growth(enriched: DataFrame) -> DataFrame:
     calendar = (
         span.select("product", "first", "last")
         .distinct()
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), month_index("last") - month_index("first"))))
+        .selectExpr("*", "explode(sequence(0, CAST(months_between(last, first) AS INT))) AS offset")
         .selectExpr("product", "add_months(first, offset) AS month_start_date")
     )
     months = calendar.join(counts, ["product", "month_start_date"], "left").fillna(0)
@@ -50,6 +50,7 @@ def company_monthly_pattern(enriched: DataFrame) -> DataFrame:
     counts = _monthly_counts(enriched, "company")
     ranked = volume_rank(counts, "complaint_count", "month_rank", by=month, total="month_total")
     series = _over_months("company", "month_start_date")
+    trailing = F.sum("complaint_count").over(series.rangeBetween(-2, 0))
     return ranked.select(
         "company",
         "month_start_date",
@@ -57,7 +58,7 @@ def company_monthly_pattern(enriched: DataFrame) -> DataFrame:
         *named(month_share_pct="100 * complaint_count / month_total"),
         "month_rank",
         _months_earlier("month_rank", 1, series).alias("previous_month_rank"),
-        F.sum("complaint_count").over(series.rangeBetween(-2, 0)).alias("trailing_three_month_count"),
+        trailing.alias("trailing_three_month_count"),
     )
 
 
@@ -72,7 +73,8 @@ def quarterly_risk_tier_moves(fact: DataFrame, card: ScoreCard = ScoreCard()) ->
         f"array_position(array({literals(card.tier_names)}), {tier})"
         for tier in ("risk_tier", "previous_risk_tier")
     )
-    move = f"CASE sign({step}) WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'same' ELSE 'new' END"
+    move = f"""CASE sign({step})
+        WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'same' ELSE 'new' END"""
     return (
         company_risk_score(quarters, card, by=["quarter_start_date"])
         .select(

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gravamen.errors import GateFailed
 from gravamen.functions.csv_text import null_if_missing
 from gravamen.functions.sql import named
-from gravamen.operators.frames import broadcast_if_small
+from gravamen.operators.joins import broadcast_if_small
 from gravamen.operators.ranking import number_rows
 from gravamen.schemas import COMPLAINT_FIELDS
 from gravamen.sources.landed import landed_files

@@ -29,10 +29,15 @@ def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataF
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
+def task_count(scan: DataFrame) -> int:
+    """How many tasks a scan's rows deserve: one per split, and at least one per core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a scan among all cores before costly per-row work, if it has too few splits.
 
     A large input has enough splits already and is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
+    tasks = task_count(scan)
+    return scan.repartition(tasks, key) if tasks > scan.rdd.getNumPartitions() else scan

@@ -28,7 +28,8 @@ def backfill(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     files = len(rows.inputFiles())
     if files < max(batches, 2):
-        folder, parts = fresh_folder(spark, "arrivals"), batches * max(rows.rdd.getNumPartitions(), 1)
+        folder = fresh_folder(spark, "arrivals")
+        parts = batches * max(rows.rdd.getNumPartitions(), 1)
         rows.write.option("maxRecordsPerFile", -(-rows.count() // parts)).parquet(folder)
         files = len(Folder(spark, folder).names())
     return watch_folder(spark, folder, table, -(-files // batches))

@@ -32,14 +32,24 @@ PAIR_COLUMNS = (
 
 
 class NarrativeMartStream(StreamingJob):
-    """Appends each delivery once its features are known, whichever of the two came first."""
+    """Appends each delivery once its features are known, whichever of the two came first.
+
+    This is a stream-stream join without a watermark, since either side may be late by any
+    amount. Only the paired columns wait in the state, not the narratives.
+    """
 
     def start(self, raw: DataFrame, feature_cells: DataFrame, salts: int = 4) -> StreamingQuery:
+        """Start pairing. ``salts`` must stay the same for the life of the job's folder.
+
+        Spark can't split a hot key of a stateful join by itself, so each complaint's deliveries
+        are spread over ``salts`` tasks, at the price of as many copies of each feature row.
+        """
         writer = _pairs(raw, feature_cells, salts).writeStream.format("parquet")
         return self._start(writer.option("path", f"{self.folder}/pairs"))
 
     def read(self) -> DataFrame:
-        schema = _pairs(no_rows(self.spark, RAW_COMPLAINTS), no_rows(self.spark, FEATURE_ROWS), 1).schema
+        nothing = no_rows(self.spark, RAW_COMPLAINTS), no_rows(self.spark, FEATURE_ROWS)
+        schema = _pairs(*nothing, salts=1).schema
         return self.spark.read.schema(schema).parquet(f"{self.folder}/pairs")
 
 

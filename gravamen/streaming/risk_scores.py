@@ -16,8 +16,9 @@ from gravamen.operators.star import with_dimension_keys
 from gravamen.storage.table import Table
 from gravamen.streaming.job import StreamingJob
 
+_REACH = {name: key for name, key in REACH.items() if key != "company_key"}
 # What is tallied per company: each spelling of its name, and each product, issue and state.
-_FACETS = {"name": "company"} | {name: key for name, key in REACH.items() if key != "company_key"}
+_FACETS = {"name": "company"} | _REACH
 
 
 class RiskScoreStream(StreamingJob):
@@ -57,7 +58,7 @@ class RiskScoreStream(StreamingJob):
 
 
 def _scores(tallies: DataFrame, card: ScoreCard) -> DataFrame:
-    reach = {name: f"count(member) FILTER (WHERE facet = '{name}')" for name in _FACETS if name in REACH}
+    reach = {name: f"count(member) FILTER (WHERE facet = '{name}')" for name in _REACH}
     of_names = "FILTER (WHERE facet = 'name')"
     companies = (
         tallies.groupBy("company_key")

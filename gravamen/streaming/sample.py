@@ -39,4 +39,5 @@ class SampleStream(StreamingJob):
         return self._start_batches(archives, store, self.table)
 
     def read(self) -> DataFrame:
-        return self.table.read().select("complaint_id", "sample_key", *RECORD_ORDER, "received_month")
+        sample = self.table.read()
+        return sample.select("complaint_id", "sample_key", *RECORD_ORDER, "received_month")

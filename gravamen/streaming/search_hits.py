@@ -77,6 +77,8 @@ def _sightings(responses: DataFrame) -> DataFrame:
 def _combined(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("complaint_id").agg(
         *named(
-            latest="max(latest)", first_fetched_at="min(first_fetched_at)", responses="sum(responses)"
+            latest="max(latest)",
+            first_fetched_at="min(first_fetched_at)",
+            responses="sum(responses)",
         )
     )

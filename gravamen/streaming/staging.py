@@ -22,12 +22,11 @@ class StagedComplaintStream(StreamingJob):
 
     def start(self, raw: DataFrame) -> StreamingQuery:
         # The row ID sets quarantined rows apart from each other, so all of them are kept.
-        apart = F.expr("IF(reason IS NULL, NULL, raw_row_id) AS quarantined_row")
+        rows = _routed(raw).withColumn("apart", F.expr("IF(reason IS NULL, NULL, raw_row_id)"))
         fresh = (
-            _routed(raw)
-            .withColumn("digest", content_digest(*CONTENT_COLUMNS, apart))
+            rows.withColumn("digest", content_digest(rows, [*CONTENT_COLUMNS, "apart"]))
             .dropDuplicates(["digest"])
-            .drop("digest")
+            .drop("digest", "apart")
         )
         writer = fresh.writeStream.format("parquet").partitionBy("destination")
         return self._start(writer.option("path", f"{self.folder}/rows"))

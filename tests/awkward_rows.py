@@ -65,11 +65,14 @@ NARRATIVES = [
 
 RAW = deliveries(
     [
-        *(complaint(f"d{i}", date_received=it, date_sent_to_company=DATES[-i]) for i, it in enumerate(DATES)),
+        *(
+            complaint(f"d{i}", date_received=it, date_sent_to_company=DATES[-i])
+            for i, it in enumerate(DATES)
+        ),
         *(complaint(f"n{i}", complaint_what_happened=it) for i, it in enumerate(NARRATIVES)),
         *(
             complaint(f"c{i}", company=name)
-            for i, name in enumerate(["ÉCLAIR", "éclair", "éclair\t", "éclair\u00a0", "😀", "\uffee"])
+            for i, name in enumerate(["ÉCU", "écu", "écu\t", "écu\u00a0", "😀", "\uffee"])
         ),
         complaint("p1", product="a|b", sub_product="c", issue="x|", sub_issue=None),
         complaint("p2", product="a", sub_product="b|c", issue="x", sub_issue="|"),
@@ -142,8 +145,8 @@ ARCHIVES = [
     archive(10**6 + i, content)
     for i, content in enumerate(
         [
-            zipped({"notes.txt": "", "in/A.CSV": "\ufeff\n" + _EXPORT + "\n2026-01-01\n", "b.csv": ""}),
-            zipped({"a.csv": csv_text(_TRICKY[:2], {**EXPORT_HEADERS, "again": " COMPLAINT--id?"})}),
+            zipped({"a.txt": "", "in/A.CSV": f"\ufeff\n{_EXPORT}\n2026-01-01\n", "b.csv": ""}),
+            zipped({"a.csv": csv_text(_TRICKY[:2], EXPORT_HEADERS | {"again": " COMPLAINT--id?"})}),
             zipped({"a.csv": csv_text([], EXPORT_HEADERS)}),
             zipped({"a.csv": "Product,State\nCard,CA\n"}),
             zipped({"a.csv": ""}),

@@ -20,14 +20,16 @@ def parse_csv(text, rename=str):
     header = [rename(name) for name in rows[0]] if rows else []
     found = (dict(reversed(list(zip(header, row)))) for row in rows[1:])
     return header, [
-        {name: None if cells.get(name) in NULL_CELLS else cells.get(name) for name in COMPLAINT_FIELDS}
+        dict.fromkeys(COMPLAINT_FIELDS)
+        | {name: it for name, it in cells.items() if name in COMPLAINT_FIELDS and _is_filled(it)}
         for cells in found
     ]
 
 
 def open_archive(row):
     """The verdict on an archive, and its records."""
-    verdict = dict(archive_id=row["archive_id"], member_name=None, missing_columns=None, record_count=0)
+    verdict = {"archive_id": row["archive_id"], "record_count": 0}
+    verdict |= {"member_name": None, "missing_columns": None}
     try:
         archive = zipfile.ZipFile(io.BytesIO(row["zip_bytes"]))
         names = [name for name in archive.namelist() if name.lower().endswith(".csv")]
@@ -50,7 +52,8 @@ def open_archive(row):
 
 def received_at(record):
     text = (record["date_received"] or "").strip(" ")
-    if re.fullmatch(r"\d{4}-\d\d-\d\d([T ](?!24)\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?)?", text, re.ASCII):
+    form = r"\d{4}-\d\d-\d\d([T ](?!24)\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?)?"
+    if re.fullmatch(form, text, re.ASCII):
         try:
             moment = datetime.fromisoformat(text.replace("Z", "+00:00"))
         except ValueError:
@@ -78,5 +81,9 @@ def sample(complaints, size):
     return sorted(complaints, key=lambda it: draw(it["complaint_id"]))[:size]
 
 
+def _is_filled(cell):
+    return cell not in NULL_CELLS
+
+
 def _letters(header):
     return re.sub("[^a-z]", "", header.lower())

@@ -58,7 +58,8 @@ def deliveries(complaints, first_row_id=1):
     """Complaints as rows of the raw table."""
     lineage = {"has_narrative": "false", "source_file": "a.csv", "ingested_at": utc("2026-03-11")}
     return [
-        {"raw_row_id": row_id} | lineage | row for row_id, row in enumerate(complaints, first_row_id)
+        {"raw_row_id": row_id} | lineage | row
+        for row_id, row in enumerate(complaints, first_row_id)
     ]
 
 
@@ -174,7 +175,7 @@ def assert_same_rows(actual, expected):
         return _sort_key(row[name] for name in order)
 
     for got, wanted in zip(sorted(actual, key=position), sorted(expected, key=position)):
-        differing = {name: (got[name], cell) for name, cell in wanted.items() if _differ(got[name], cell)}
+        differing = {name: (got[name], it) for name, it in wanted.items() if _differ(got[name], it)}
         assert not differing, f"got and wanted {differing} in {wanted}"
 
 

@@ -30,7 +30,7 @@ def noise():
     """Complaints whose cells are random runs of the characters that trouble CSV."""
     rng = random.Random(7)
     return [
-        {name: "".join(rng.choices(PIECES, k=rng.randrange(6))) or None for name in COMPLAINT_FIELDS}
+        {it: "".join(rng.choices(PIECES, k=rng.randrange(6))) or None for it in COMPLAINT_FIELDS}
         for _ in range(400)
     ]
 
@@ -50,7 +50,8 @@ def test_both_readers_recover_random_cells(spark, noise, quoting):
 def test_a_stray_quote_or_carriage_return_stays_in_its_cell(spark):
     text = ",".join(COMPLAINT_FIELDS) + '\n5" card,one\rline\nnext,record\n'
     for found in read_both_ways(spark, text):
-        assert tuples(found, *COMPLAINT_FIELDS[:2]) == [('5" card', "one\rline"), ("next", "record")]
+        cells = tuples(found, *COMPLAINT_FIELDS[:2])
+        assert cells == [('5" card', "one\rline"), ("next", "record")]
 
 
 def test_a_written_snapshot_reads_back_exactly(spark, tmp_path, noise):

@@ -26,7 +26,9 @@ def test_reach_estimates_are_close_to_exact_counts(spark, duck, data_dir):
 def test_large_overlapping_months_merge_into_bounded_sketches(spark):
     template = enriched_frame(spark, [complaint("1")]).drop("complaint_id", "received_month")
     rows = template.selectExpr("*", "explode(sequence(1, 300000)) AS n").selectExpr(
-        "*", "CAST(n % 100000 AS STRING) AS complaint_id", "make_date(2026, n % 3 + 1, 1) received_month"
+        "*",
+        "CAST(n % 100000 AS STRING) AS complaint_id",
+        "make_date(2026, n % 3 + 1, 1) AS received_month",
     )
     sketches = monthly_reach_sketches(rows).checkpoint()
     assert max(len(sketch) for (sketch,) in tuples(sketches, "complaint_sketch")) < 17_000
@@ -59,5 +61,6 @@ def test_the_model_ranks_later_complaints_as_well_as_company_rates(spark, duck,
 @pytest.mark.parametrize("past", [[], ["Pending"], ["Yes"], ["No"]])
 def test_thin_training_data_still_gives_probabilities(spark, past):
     model = UntimelyModel.fit(enriched_frame(spark, [complaint("1", timely=it) for it in past]))
-    unseen = enriched_frame(spark, [complaint("2", company="Unseen"), dict.fromkeys(complaint("3"))])
-    assert [0 <= it <= 1 for (it,) in tuples(model.predict(unseen), "untimely_probability")] == [True] * 2
+    unseen = [complaint("2", company="Unseen"), dict.fromkeys(complaint("3"))]
+    chances = tuples(model.predict(enriched_frame(spark, unseen)), "untimely_probability")
+    assert [0 <= it <= 1 for (it,) in chances] == [True, True]

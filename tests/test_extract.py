@@ -53,7 +53,8 @@ def test_headers_map_to_fields():
 
 def test_period_is_the_complete_months_before_the_run():
     assert (YEAR.start, YEAR.end) == (date(2025, 9, 1), date(2026, 9, 1))
-    assert CompleteMonths(date(2026, 1, 1), 2).month_starts == [date(2025, 11, 1), date(2025, 12, 1)]
+    winter = CompleteMonths(date(2026, 1, 1), 2)
+    assert winter.month_starts == [date(2025, 11, 1), date(2025, 12, 1)]
 
 
 def test_every_archive_gets_its_verdict(spark, data_dir, opened):
@@ -115,12 +116,14 @@ def test_snapshots_are_in_time_order_and_older_ones_stay(spark, tmp_path):
     rows = [complaint("9"), complaint("1", date_received="2026-03-10T00:00:01Z"), complaint("10")]
     archives = frame(spark, "bulk_archives", [archive(1, rows)])
     reports = [
-        extract_snapshot(archives, tmp_path, MARCH, 3, strict=True, taken_at=utc("2026-04-30T06:00"))
+        extract_snapshot(archives, tmp_path, MARCH, 3, strict=True, taken_at=utc("2026-04-30T06"))
         for _ in range(2)
     ]
     names = ["complaints_raw_20260430_060000.csv", "complaints_raw_20260430_060001.csv"]
-    assert [it.snapshot_name for it in reports] == sorted(it.name for it in tmp_path.iterdir()) == names
-    parts = [brute_force.parse_csv(it.read_text()) for it in sorted((tmp_path / names[0]).glob("*.csv"))]
+    assert [it.snapshot_name for it in reports] == names
+    assert sorted(it.name for it in tmp_path.iterdir()) == names
+    files = sorted((tmp_path / names[0]).glob("*.csv"))
+    parts = [brute_force.parse_csv(it.read_text()) for it in files]
     assert all(header == list(COMPLAINT_FIELDS) for header, _ in parts)
     assert [it["complaint_id"] for _, found in parts for it in found] == ["10", "9", "1"]
 

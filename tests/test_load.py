@@ -7,6 +7,7 @@ from fnmatch import fnmatchcase
 import pytest
 
 from gravamen.errors import GateFailed, MissingInput
+from gravamen.operators.population import flag_narrative
 from gravamen.plans import load
 from gravamen.plans.load import FeatureLoad, RawComplaints, load_feature_file, load_features
 from gravamen.quality.gates import feature_gate
@@ -88,7 +89,7 @@ def test_replay_shows_that_refusals_left_the_table_alone(spark, data_dir, snapsh
 
 
 def test_a_folder_is_judged_by_modification_time(spark, tmp_path):
-    written = {"complaints_raw_1.csv": 200, "complaints_raw_2.csv": 100, "Complaints_raw_3.csv": 300}
+    written = {"complaints_raw_1.csv": 20, "complaints_raw_2.csv": 10, "Complaints_raw_3.csv": 30}
     for name, second in written.items():
         (tmp_path / name).write_text(csv_text([]))
         os.utime(tmp_path / name, (second, second))
@@ -107,7 +108,7 @@ def test_the_table_survives_a_wrong_count_and_a_failed_audit(spark, tmp_path, mo
     newer = files_with(spark, complaint("1"), complaint("2"))
     raw.load_latest(newer, expected_rows=3)
     # Stands in for a write that loses a row.
-    monkeypatch.setattr(load, "flag_narrative", lambda rows: rows.limit(1).selectExpr("*", "'' has_narrative"))
+    monkeypatch.setattr(load, "flag_narrative", lambda rows: flag_narrative(rows.limit(1)))
     raw.load_latest(newer)
     assert tuples(raw.read(), "complaint_id") == [("kept",)]
     assert tuples(raw.audit_trail(), "load_no", "status", "rows_after") == [
@@ -125,7 +126,8 @@ def test_a_feature_file_replaces_the_table(spark, tmp_path):
     path.write_text(csv_text(rows, {name: name for name in reversed(FEATURE_FIELDS)}))
     assert load_feature_file(path, table) == FeatureLoad(0, 2, 2, 2)
     assert load_feature_file(path, table) == FeatureLoad(2, 2, 2, 2)
-    assert tuples(table.read(), "complaint_id", "topic_id", "urgency_flag") == [("1", 1, 0), ("2", 3, 0)]
+    stored = tuples(table.read(), "complaint_id", "topic_id", "urgency_flag")
+    assert stored == [("1", 1, 0), ("2", 3, 0)]
 
     for second_id in ("3", None):
         with pytest.raises(GateFailed):

@@ -19,7 +19,7 @@ COLUMNS = "date_received company product sub_product issue sub_issue state submi
 EXAMPLE = [
     ("2025-01-05", "Alpha Bank", "Card", "Gold", "Fees", None, "CA", "Web", "Yes"),
     ("2025-01-20", "ALPHA BANK", "Card", "Gold", "Fraud", "Stolen", "NY", "Web", "No"),
-    ("2025-01-31T22:00:00-05:00", " Alpha Bank ", "Card", None, "Fees", None, None, "Phone", " yes"),
+    ("2025-01-31T22:00:00-05:00", " Alpha Bank", "Card", None, "Fees", None, None, "Phone", " yes"),
     ("2025-02-10", "Alpha Bank", "Card", "", "Billing", None, "CA", "Web", "Yes"),
     ("2025-02-11", "Alpha Bank", "Card", "Gold", "Fees", None, "CA", None, "Pending"),
     ("2025-02-15", "Beta Loans", "Loan", "Auto", "Fees", None, "TX", "Web", "No"),
@@ -73,7 +73,7 @@ def test_keys_are_stable(enriched):
 
 
 def test_percentages_round_halves_away_from_zero(spark):
-    expected = [(-201, 20_000, -1.01), (0, 5, 0.0), (1, 0, None), (2, 3, 66.67), (201, 20_000, 1.01)]
+    expected = [(-201, 20000, -1.01), (0, 5, 0.0), (1, 0, None), (2, 3, 66.67), (201, 20000, 1.01)]
     pairs = small_frame(spark, [it[:2] for it in expected], "a long, b long")
     assert tuples(pairs.withColumn("pct", rounded_percent("a", "b"))) == expected
 

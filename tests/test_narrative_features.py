@@ -25,7 +25,8 @@ from tests.support import (
 def land(folder, small_dir, *texts):
     for name in ("sentiment_lexicon", "stop_words"):
         write_table(folder / f"{name}.parquet", name, stored_rows(small_dir, name))
-    files = [snapshot_file(i, "complaints_raw_1.csv", "2026-01-01", it) for i, it in enumerate(texts)]
+    name = "complaints_raw_1.csv"
+    files = [snapshot_file(i, name, "2026-01-01", text) for i, text in enumerate(texts)]
     write_table(folder / "snapshot_files.parquet", "snapshot_files", files)
 
 
@@ -35,7 +36,8 @@ def test_every_usable_narrative_gets_its_features(spark, small_dir, tmp_path):
     rows = records(narratives.build_narrative_features(spark, tmp_path, {0: "First"}))
     assert list(rows[0]) == list(FEATURE_FIELDS)
 
-    topics = sorted({(it.pop("topic_id"), it.pop("topic_name"), it.pop("topic_keywords")) for it in rows})
+    described = ("topic_id", "topic_name", "topic_keywords")
+    topics = sorted({tuple(map(row.pop, described)) for row in rows})
     assert [topic for topic, _, _ in topics] == list(range(6))
     for topic, name, keywords in topics:
         assert len(set(keywords.split(", "))) == 8 and name == (keywords if topic else "First")

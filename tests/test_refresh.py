@@ -40,7 +40,8 @@ def test_a_stopped_refresh_resumes_and_scores_every_company(spark, data_dir, tmp
         raise RuntimeError("simulated crash")
 
     workspace = Workspace(spark, tmp_path)
-    inputs = (read_table(spark, data_dir, it) for it in ("bulk_archives", "sentiment_lexicon", "stop_words"))
+    tables = ("bulk_archives", "sentiment_lexicon", "stop_words")
+    inputs = [read_table(spark, data_dir, name) for name in tables]
     job = Refresh(workspace, *inputs, CompleteMonths(date(2026, 9, 15)))
     assert job.run(until="extract") == ["extract"]
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated"):
@@ -56,16 +57,21 @@ def test_a_stopped_refresh_resumes_and_scores_every_company(spark, data_dir, tmp
     archives = stored_rows(data_dir, "bulk_archives")
     exported = [record for it in archives for record in brute_force.open_archive(it)[1]]
     duck = duckdb.connect()
-    duck.register("raw_complaints", arrow_table("raw_complaints", deliveries(brute_force.population(exported))))
+    raw = deliveries(brute_force.population(exported))
+    duck.register("raw_complaints", arrow_table("raw_complaints", raw))
     duck.read_parquet(f"{data_dir}/sentiment_lexicon.parquet").create_view("sentiment_lexicon")
     assert_same_rows(records(scored), records(duck.sql(SCORED_COMPANIES)))
 
 
 def test_the_command_line_runs_the_jobs_in_turn(spark, small_dir, tmp_path, capsys):
     (tmp_path / "export").mkdir()
-    (tmp_path / "export" / "a.zip").write_bytes(archive(1, [complaint("1"), complaint("2")])["zip_bytes"])
+    content = archive(1, [complaint("1"), complaint("2")])["zip_bytes"]
+    (tmp_path / "export" / "a.zip").write_bytes(content)
     export = ["--archives", str(tmp_path / "export"), "--run-date", "2026-09-15"]
-    words = [f"--lexicon={small_dir}/sentiment_lexicon.parquet", f"--stop-words={small_dir}/stop_words.parquet"]
+    words = [
+        f"--lexicon={small_dir}/sentiment_lexicon.parquet",
+        f"--stop-words={small_dir}/stop_words.parquet",
+    ]
 
     def run(command, *arguments):
         return cli.main([command, "--workspace", str(tmp_path / "space"), *arguments])
@@ -78,7 +84,7 @@ def test_the_command_line_runs_the_jobs_in_turn(spark, small_dir, tmp_path, caps
     assert run("load-features") == 0
     assert run("build", "narrative_mart") == 0
     assert run("verify", "test_sources_and_staging") == 0
-    counts = "SELECT count(*) AS facts, (SELECT count(*) FROM narrative_mart) AS told FROM complaint_fact"
+    counts = "SELECT count(*) AS a, (SELECT count(*) FROM narrative_mart) AS b FROM complaint_fact"
     assert run("sql", counts, "--output", str(tmp_path / "out")) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(2, 0)]
 

@@ -17,7 +17,9 @@ def smallest(ids, size, seed=42):
     return sorted((it,) for it in sorted(ids, key=lambda it: draw(it, seed))[:size])
 
 
-@pytest.mark.parametrize(("size", "partitions"), [(0, 1), (7, 5), (1_001, 3), (29_999, 7), (30_000, 2)])
+@pytest.mark.parametrize(
+    ("size", "partitions"), [(0, 1), (7, 5), (1_001, 3), (29_999, 7), (30_000, 2)]
+)
 def test_a_sample_is_the_smallest_keys(spark, size, partitions):
     sample = sample_exact(spark.range(30_000, numPartitions=partitions), "id", size, seed=5)
     assert tuples(sample, "id") == smallest(range(30_000), size, seed=5)
@@ -26,7 +28,8 @@ def test_a_sample_is_the_smallest_keys(spark, size, partitions):
 def test_the_last_key_is_found_through_several_passes(spark, monkeypatch):
     monkeypatch.setattr(sampling, "MAX_TOP_K", 1)
     monkeypatch.setattr(sampling, "_DIGITS_PER_PASS", 1)
-    assert tuples(sample_at_most(spark.range(5_000), "id", 1_234), "id") == smallest(range(5_000), 1_234)
+    sample = sample_at_most(spark.range(5_000), "id", 1_234)
+    assert tuples(sample, "id") == smallest(range(5_000), 1_234)
 
 
 def test_too_few_rows_fail_an_exact_sample(spark):

@@ -45,7 +45,7 @@ def test_a_reader_keeps_its_version(spark, tmp_path):
 def test_of_two_overlapping_writers_the_later_fails(spark, tmp_path):
     table = Table(spark, tmp_path)
     with pytest.raises(FileExistsError):
-        table.replace(rows(spark, "(1, 'slow')"), lambda _: table.replace(rows(spark, "(2, 'fast')")))
+        table.replace(rows(spark, "(1, 'a')"), lambda _: table.replace(rows(spark, "(2, 'fast')")))
     assert tuples(table.read()) == [(2, "fast")]
 
 

@@ -1,4 +1,4 @@
-"""Streams must pick up after a stop, even one in the middle of a batch, without loss or doubling."""
+"""Streams must pick up after a stop, even in the middle of a batch, without loss or doubling."""
 
 from datetime import date
 
@@ -15,7 +15,16 @@ from gravamen.streaming.sample import SampleStream
 from gravamen.streaming.search_hits import ComplaintStateStream
 from gravamen.streaming.staging import StagedComplaintStream
 from tests.brute_force import draw
-from tests.support import archive, complaint, deliveries, feature, response, tuples, utc, write_table
+from tests.support import (
+    archive,
+    complaint,
+    deliveries,
+    feature,
+    response,
+    tuples,
+    utc,
+    write_table,
+)
 
 
 class Landing:
@@ -50,7 +59,8 @@ def crash_then_resume(monkeypatch):
             if table.path.endswith(table_name):
                 raise RuntimeError("simulated crash")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
+        crash = pytest.raises(StreamingQueryException, match="simulated")
+        with monkeypatch.context() as patch, crash:
             patch.setattr(Table, "_publish", publish_and_die)
             start().awaitTermination()
         start().awaitTermination()
@@ -64,12 +74,14 @@ def test_staging_remembers_versions_and_quarantines_every_bad_row(spark, tmp_pat
     job.start(raw.add(complaint("1"), bad)).awaitTermination()
     job.start(raw.add(complaint(" 1 "), complaint("1", state="NY"), bad)).awaitTermination()
     assert tuples(job.read(), "complaint_id", "state") == [("1", "CA"), ("1", "NY")]
-    assert tuples(job.quarantine(), "date_received", "reason") == [("junk", "missing_id,bad_received_date")] * 2
+    quarantined = tuples(job.quarantine(), "date_received", "reason")
+    assert quarantined == [("junk", "missing_id,bad_received_date")] * 2
 
 
 def test_late_rows_correct_their_day_once(spark, tmp_path, raw, crash_then_resume):
     job = DailyVolumeStream(spark, tmp_path / "job")
-    job.start(raw.add(complaint("1"), complaint("2", date_received="2026-09-01"))).awaitTermination()
+    raw.add(complaint("1"), complaint("2", date_received="2026-09-01"))
+    job.start(raw.stream).awaitTermination()
     raw.add(complaint("3", timely="No", ingested_at=utc("2026-09-02")))
     crash_then_resume(lambda: job.start(raw.stream), "totals")
     assert tuples(job.read()) == [
@@ -87,7 +99,7 @@ def test_a_repeated_delivery_updates_its_alert(spark, tmp_path, raw):
     assert tuples(job.read()) == [("1", "Fraud / Scam", 2, utc("2026-03-10"))]
 
 
-def test_idle_companies_are_rescored_and_no_batch_counts_twice(spark, tmp_path, raw, crash_then_resume):
+def test_all_are_rescored_and_no_batch_counts_twice(spark, tmp_path, raw, crash_then_resume):
     job = RiskScoreStream(spark, tmp_path / "job")
     job.start(raw.add(*(complaint("1", company=it) for it in "aab"))).awaitTermination()
     shown = ("company_name", "complaint_count", "distinct_states", "risk_score")
@@ -111,7 +123,7 @@ def test_old_and_repeated_responses_change_no_fields(spark, tmp_path, crash_then
     assert tuples(job.unreadable.read(), "response_id") == [(3,)]
 
 
-def test_the_sample_takes_the_lowest_archive_even_if_it_comes_last(spark, tmp_path, crash_then_resume):
+def test_the_sample_takes_the_lowest_archive_even_if_it_is_last(spark, tmp_path, crash_then_resume):
     landing = Landing(spark, tmp_path, "bulk_archives")
     job, period = SampleStream(spark, tmp_path / "job"), CompleteMonths(date(2026, 9, 15))
     first = landing.add(archive(9, [complaint(n) for n in range(20)]))
@@ -126,7 +138,8 @@ def test_the_sample_takes_the_lowest_archive_even_if_it_comes_last(spark, tmp_pa
 def test_either_side_of_a_pair_may_wait_through_a_restart(spark, tmp_path, raw):
     features = Landing(spark, tmp_path, "feature_rows")
     job = NarrativeMartStream(spark, tmp_path / "job")
-    job.start(raw.add(complaint("1"), complaint("x")), features.add(feature("2"))).awaitTermination()
+    raw.add(complaint("1"), complaint("x"))
+    job.start(raw.stream, features.add(feature("2"))).awaitTermination()
     assert job.read().count() == 0
     repeats = raw.add(*[complaint(" 2")] * 10)
     job.start(repeats, features.add(feature("1", topic_id="4"), feature("y"))).awaitTermination()

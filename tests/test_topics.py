@@ -14,7 +14,13 @@ from gravamen.models import matrix as matrix_module
 from gravamen.models.factorization import solve_non_negative
 from gravamen.models.matrix import TermMatrix
 from gravamen.models.topic_lineage import carry_topic_names
-from gravamen.models.topics import TopicModel, assign_topics, find_directions, fit_topics, name_topics
+from gravamen.models.topics import (
+    TopicModel,
+    assign_topics,
+    find_directions,
+    fit_topics,
+    name_topics,
+)
 from gravamen.operators.frames import small_frame
 from gravamen.operators.terms import Vocabulary
 from gravamen.queries import narratives_sql, topics
@@ -46,7 +52,8 @@ def dense(duck):
     """The TF-IDF matrix by row ID and term, as SQL gives it."""
     weights = duck.sql(narratives_sql.NARRATIVE_TFIDF).df()
     rows = sorted(duck.sql(narratives_sql.CLEAN_NARRATIVES).df()["raw_row_id"])
-    return weights.pivot(index="raw_row_id", columns="term", values="weight").reindex(rows).fillna(0)
+    matrix = weights.pivot(index="raw_row_id", columns="term", values="weight")
+    return matrix.reindex(rows).fillna(0)
 
 
 @pytest.fixture(scope="module")
@@ -123,7 +130,8 @@ def test_planted_themes_are_recovered_and_survive_saving(spark, tmp_path):
     planted = [theme for theme in range(6) for _ in range(20 + 9 * theme)]
     documents = documents_of(spark, [rng.choices(THEMES[theme], k=15) for theme in planted])
     model = fit_topics(documents)
-    assert model.stop_reason == "converged" and list(model.errors) == sorted(model.errors, reverse=True)
+    assert model.stop_reason == "converged"
+    assert list(model.errors) == sorted(model.errors, reverse=True)
     assert np.allclose(fit_topics(documents.repartition(3)).topics, model.topics, atol=1e-8)
 
     model.save(spark, tmp_path)
@@ -153,7 +161,8 @@ def test_without_a_vocabulary_every_narrative_gets_topic_zero(spark, tmp_path):
 def model_of(*topic_themes):
     """A model whose topics each weigh the words of some themes equally."""
     terms = [word for theme in THEMES for word in theme]
-    weights = np.array([np.repeat(np.isin(range(len(THEMES)), it), 10) for it in topic_themes], float)
+    chosen = [np.isin(range(len(THEMES)), themes) for themes in topic_themes]
+    weights = np.repeat(chosen, len(THEMES[0]), axis=1).astype(float)
     unit = weights / np.linalg.norm(weights, axis=1, keepdims=True)
     return TopicModel(Vocabulary(tuple(terms), (1.0,) * len(terms)), unit)
 

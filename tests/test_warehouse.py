@@ -56,7 +56,7 @@ def test_one_relation_is_built_with_its_inputs_and_replaced_in_full(spark, tmp_p
         Warehouse(tmp_path, {RAW: raw}).build("company_risk")
     built = {it.name for it in tmp_path.iterdir()}
     assert built == {"company_dimension", "complaint_fact", "company_risk"}
-    joined = "SELECT company_name FROM company_risk JOIN enrich_complaints ON company = company_name"
+    joined = "SELECT company FROM company_risk JOIN enrich_complaints ON company = company_name"
     assert tuples(spark.sql(joined)) == [("New",)]
 
 
@@ -71,9 +71,10 @@ def test_sources_are_checked_before_anything_is_built(spark, tmp_path):
 
 def test_a_late_batch_rewrites_only_its_months(spark, tmp_path):
     summary = MonthlySummary(spark, tmp_path)
-    summary.apply(enriched_frame(spark, [complaint("1"), complaint("2", date_received="2026-04-02")]), "a")
+    early = enriched_frame(spark, [complaint("1"), complaint("2", date_received="2026-04-02")])
+    summary.apply(early, "a")
     before = set(summary.summary.current_folders())
-    late = enriched_frame(spark, [complaint("3", company="ALPHA BANK"), complaint("4", company="B")])
+    late = enriched_frame(spark, [complaint("3", company=it) for it in ("ALPHA BANK", "Beta")])
     for _ in range(2):
         assert summary.apply(late, "b") == [date(2026, 3, 1)]
         assert tuples(summary.read()) == [
@@ -107,7 +108,8 @@ def test_responses_are_read_from_a_folder(spark, tmp_path):
     (tmp_path / "b.json").write_text("<html>made up error page</html>")
     responses = list_search_responses(spark, tmp_path)
     assert tuples(flatten_hits(responses), "complaint_id") == [("1",)]
-    assert tuples(unreadable_responses(responses), "body_json") == [("<html>made up error page</html>",)]
+    set_aside = tuples(unreadable_responses(responses), "body_json")
+    assert set_aside == [("<html>made up error page</html>",)]
 
 
 def test_quarantined_rows_stay_as_delivered(spark, tmp_path):
