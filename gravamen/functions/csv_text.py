@@ -47,30 +47,42 @@ def csv_records(text: str) -> Column:
 
 
 def csv_header(text: str) -> Column:
-    """The cells of a file's first record."""
-    return _cells(f"regexp_extract({identifier(text)}, {_NEXT_RECORD}, 1)")
+    """The unquoted cells of a file's first record."""
+    cells = _cells(f"regexp_extract({identifier(text)}, {_NEXT_RECORD}, 1)")
+    return F.expr(f"transform({cells}, cell -> {_value('cell')})")
 
 
 def csv_cells(record: str) -> Column:
-    """The unquoted cells of one record, with null for each of ``NULL_CELLS``."""
-    return _cells(identifier(record))
+    """The cells of one record as they are written, for :func:`csv_value`."""
+    return F.expr(_cells(identifier(record)))
+
+
+def csv_value(cell: str) -> Column:
+    """The text of a written cell, or null if that is one of ``NULL_CELLS``."""
+    return F.expr(_value(identifier(cell)))
 
 
 def null_if_missing(column: str, null_cells: Sequence[str] = NULL_CELLS) -> Column:
-    """An unquoted cell, or null if it is empty or spells a missing value."""
+    """An already unquoted cell, or null if it is empty or spells a missing value."""
     cell = identifier(column)
-    return F.expr(f"IF({cell} IN ({literals(['', *null_cells])}), NULL, {cell})")
-
-
-def _cells(record: str) -> Column:
-    missing = literals([*NULL_CELLS, *(f'"{cell}"' for cell in NULL_CELLS)])
-    return F.expr(
-        f"""transform(
-            regexp_extract_all(concat(',', {record}), {_NEXT_CELL}, 1),
-            cell -> CASE
-                WHEN cell IN ({missing}) THEN NULL
-                WHEN startswith(cell, '"') AND endswith(cell, '"')
-                    THEN replace(substring(cell, 2, length(cell) - 2), '""', '"')
-                ELSE cell
-            END)"""
-    )
+    return F.expr(f"IF({_is_one_of(cell, ['', *null_cells])}, NULL, {cell})")
+
+
+def _cells(record: str) -> str:
+    return f"regexp_extract_all(concat(',', {record}), {_NEXT_CELL}, 1)"
+
+
+def _value(cell: str) -> str:
+    missing = [*NULL_CELLS, *(f'"{text}"' for text in NULL_CELLS)]
+    return f"""CASE
+        WHEN {_is_one_of(cell, missing)} THEN NULL
+        WHEN startswith({cell}, '"') AND endswith({cell}, '"')
+            THEN replace(substring({cell}, 2, length({cell}) - 2), '""', '"')
+        ELSE {cell}
+    END"""
+
+
+def _is_one_of(cell: str, texts: Sequence[str]) -> str:
+    # The length test spares narratives from being hashed.
+    longest = max(len(text.encode()) for text in texts)
+    return f"octet_length({cell}) <= {longest} AND {cell} IN ({literals(texts)})"

@@ -8,12 +8,12 @@ UNKNOWN_MEMBER = "UNKNOWN"
 
 def member_key(name: Column | str) -> Column:
     """The key of a dimension member: the MD5 of its lower-cased name; null without a name."""
-    return F.md5(F.lower(name))
+    return _key(name)
 
 
 def pair_key(parent: Column | str, child: Column | str) -> Column:
     """The key of a two-level member. The child may be missing; the parent may not."""
-    return member_key(F.concat(parent, F.lit("|"), F.coalesce(child, F.lit(""))))
+    return _key(parent, F.coalesce(child, F.lit("")))
 
 
 def or_unknown(name: Column | str) -> Column:
@@ -24,3 +24,8 @@ def or_unknown(name: Column | str) -> Column:
 def sample_key(identifier: str, seed: int) -> Column:
     """A uniform, repeatable draw for an ID, as 32 hex digits."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(identifier).cast("string")))
+
+
+def _key(required: Column | str, *further: Column) -> Column:
+    # In this form Spark can tell whether a key is null without computing the hash.
+    return F.when(F.isnotnull(required), F.md5(F.lower(F.concat_ws("|", required, *further))))

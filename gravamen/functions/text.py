@@ -1,9 +1,7 @@
 """Expressions over complaint narratives. Each looks at the whole text, in linear time."""
 
-import operator
 import re
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,14 +57,25 @@ def survives_cleaning(
     return F.when(proven, True).otherwise(F.length(cleaned_text(text, boilerplate)) >= min_chars)
 
 
-def mentions(lowered: str, phrases: Sequence[str]) -> Column:
+def phrases_found(text: Column | str, phrases: Iterable[str]) -> Column:
+    """Every occurrence of one of the phrases as whole words, lower-cased, one per line.
+
+    The text is searched once for all phrases. Occurrences may overlap, and of those that start
+    together the longest is listed, so :func:`mentions` finds in the result all that the text has.
+    """
+    phrases = sorted({phrase.lower() for phrase in phrases}, key=lambda it: (-len(it), it))
+    # Most words are ruled out by their first letters before any phrase is tried.
+    opening = "".join(f"[{re.escape(''.join(sorted(set(it))))}]" for it in zip(*phrases))
+    whole_phrase = f"({_any_of(phrases)})(?!{_WORD_CHARACTER})"
+    pattern = f"[^a-z](?={opening})(?={whole_phrase})(?<!{_WORD_CHARACTER})"
+    padded = F.lower(F.concat_ws(" ", F.lit(""), text))
+    return F.array_join(F.regexp_extract_all(padded, F.lit(pattern), 1), "\n")
+
+
+def mentions(lowered: Column | str, phrases: Iterable[str]) -> Column:
     """Whether lower-cased text holds one of the phrases as whole words."""
-    phrases = [phrase.lower() for phrase in phrases]
-    alternatives = "|".join(map(re.escape, phrases))
-    pattern = f"(?<!{_WORD_CHARACTER})(?:{alternatives})(?!{_WORD_CHARACTER})"
-    # A plain search is far cheaper than the pattern and rules out most narratives.
-    found = reduce(operator.or_, (F.contains(lowered, F.lit(phrase)) for phrase in phrases))
-    return found & F.rlike(lowered, F.lit(pattern))
+    pattern = f"(?<!{_WORD_CHARACTER})(?:{_any_of(phrases)})(?!{_WORD_CHARACTER})"
+    return F.rlike(lowered, F.lit(pattern))
 
 
 def letter_tokens(text: Column | str) -> Column:
@@ -91,6 +100,10 @@ def word_pairs(words: str) -> Column:
     )
 
 
+def _any_of(phrases: Iterable[str]) -> str:
+    return "|".join(re.escape(phrase.lower()) for phrase in phrases)
+
+
 def _plain_words(words: Iterable[str]) -> list[str]:
     """Those of the words that can occur in cleaned text."""
     return [word for word in map(str.lower, words) if re.fullmatch("[a-z]+", word)]

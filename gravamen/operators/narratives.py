@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gravamen.functions.sql import computed_once, named
-from gravamen.functions.text import BOILERPLATE, cleaned_text, mentions, survives_cleaning
+from gravamen.functions.text import (
+    BOILERPLATE,
+    cleaned_text,
+    mentions,
+    phrases_found,
+    survives_cleaning,
+)
 from gravamen.schemas import NARRATIVE
 
 MIN_CHARS = 20
@@ -66,11 +73,11 @@ def urgency_categories(
     df: DataFrame, text: str = NARRATIVE, rules: UrgencyRules = URGENCY_RULES
 ) -> DataFrame:
     """Add ``categories``: those whose phrases the uncleaned text mentions, in rule order."""
-    matched = [F.when(mentions("_lowered", phrases), name) for name, phrases in rules.items()]
+    matched = [F.when(mentions("_found", phrases), name) for name, phrases in rules.items()]
     return (
-        df.withColumn("_lowered", F.lower(text))
+        df.withColumn("_found", phrases_found(text, chain.from_iterable(rules.values())))
         .withColumn("categories", F.array_compact(F.array(*matched)))
-        .drop("_lowered")
+        .drop("_found")
     )
 
 

@@ -34,11 +34,12 @@ def score_sentiment(
     ``lexicon`` has a unique lower-case ``token``, its ``kind`` (valence, degree or negator) and
     its ``weight``.
     """
+    # Whole numbers let opposite tokens cancel to exactly 0, which exclamation marks leave alone.
+    trillionths = "CAST(CAST(rint(valence * 1e12) AS BIGINT) AS DECIMAL(20, 0))"
     sums = (
         _with_valence(_cues(df, lexicon, key, text), key)
         .groupBy(key)
-        # Decimals let opposite tokens cancel to exactly 0, which exclamation marks leave alone.
-        .agg(*named(total="sum(CAST(valence AS DECIMAL(28, 12)))", marks="max(marks)"))
+        .agg(*named(total=f"sum({trillionths}) / 1e12", marks="max(marks)"))
     )
     emphasis = f"sign(total) * {EXCLAMATION_STEP} * least(marks, {MAX_EXCLAMATIONS})"
     return sums.withColumn("strength", F.expr(f"coalesce(total + {emphasis}, 0)")).select(

@@ -7,43 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravamen.functions.dates import parse_instant
-from gravamen.functions.sql import named
 from gravamen.functions.strings import blank_to_null
+from gravamen.operators.joins import broadcast_if_small
 from gravamen.operators.staging import stage_complaints
-from gravamen.storage.scratch import scratch_table
+from gravamen.quality.deliveries import rejections
+from gravamen.storage.scratch import checkpoint
 from gravamen.storage.table import Table
 
 
-def rejections(raw: DataFrame) -> DataFrame:
-    """The ``raw_row_id`` and ``reasons`` of every row that can't be accepted.
-
-    Among a complaint's faultless rows, all but the first are rejected as ``repeated_id``. The
-    first is found by aggregation and matched by row ID, so no ID is a hot join key.
-    """
-    faults = {
-        "missing_id": blank_to_null("complaint_id").isNull(),
-        "missing_product": blank_to_null("product").isNull(),
-        "missing_issue": blank_to_null("issue").isNull(),
-        "missing_company": blank_to_null("company").isNull(),
-        "missing_timely": blank_to_null("timely").isNull(),
-        "bad_received_date": parse_instant("date_received").isNull(),
-        "bad_sent_date": blank_to_null("date_sent_to_company").isNotNull()
-        & parse_instant("date_sent_to_company").isNull(),
-    }
-    listed = F.concat_ws(",", *(F.when(found, name) for name, found in faults.items()))
-    checked = raw.select("raw_row_id", F.trim("complaint_id").alias("id"), listed.alias("faults"))
-    firsts = (
-        checked.where("faults = ''")
-        .groupBy("id")
-        .agg(*named(raw_row_id="min(raw_row_id)"))
-        .select("raw_row_id")
-    )
-    return checked.join(firsts, "raw_row_id", "left_anti").selectExpr(
-        "raw_row_id", "IF(faults = '', 'repeated_id', faults) AS reasons"
-    )
-
-
 @dataclass(frozen=True)
 class Quarantine:
     """A table of accepted, staged rows, and one of rejected rows as they were delivered."""
@@ -57,8 +28,7 @@ class Quarantine:
 
     def split(self, raw: DataFrame) -> None:
         """Replace both tables, so that every raw row is in exactly one."""
-        # Once written, the rejections have a known size, and Spark broadcasts them if it allows.
-        rejected = scratch_table(rejections(raw), "rejections")
+        rejected = broadcast_if_small(checkpoint(rejections(raw)))
         self.rejected.replace(raw.join(rejected, "raw_row_id"))
         self.accepted.replace(stage_complaints(raw.join(rejected, "raw_row_id", "left_anti")))
 

@@ -11,10 +11,16 @@ from gravamen.errors import MissingInput
 from gravamen.periods import CompleteMonths
 from gravamen.plans import extract
 from gravamen.plans.load import RawComplaints
+from gravamen.quality import deliveries
 from gravamen.queries import inputs
 from gravamen.schemas import COMPLAINT_FIELDS
 from gravamen.sources.archives import BulkExport
-from gravamen.sources.snapshots import list_snapshot_files, snapshot_records
+from gravamen.sources.snapshots import (
+    files_of,
+    list_snapshot_files,
+    recent_snapshot_names,
+    snapshot_records,
+)
 from gravamen.sources.tables import read_table
 from gravamen.storage.scratch import fresh_folder
 
@@ -75,3 +81,11 @@ def replay_snapshot_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawComplaints(spark, fresh_folder(spark, "raw-complaints"))
     raw.load_all(read_table(spark, data_dir, "snapshot_files"))
     return raw.audit_trail().drop("missing_columns")
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complaints that the last written snapshot adds, removes or changes, and which fields."""
+    files = read_table(spark, data_dir, "snapshot_files")
+    names = recent_snapshot_names(files, 2)
+    before, after = (snapshot_records(files_of(files, *it)) for it in (names[1:], names[:1]))
+    return deliveries.snapshot_changes(before, after)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gravamen.plans.quarantine import Quarantine
 from gravamen.plans.verification import verify_warehouse
 from gravamen.plans.warehouse import RAW, Sources, Warehouse, derive
-from gravamen.quality import assertions, gates, profiling, reconciliation, suites
+from gravamen.quality import assertions, deliveries, gates, profiling, reconciliation, suites
 from gravamen.queries import inputs
 from gravamen.schemas import COMPLAINT_FIELDS
 from gravamen.storage.scratch import fresh_folder
@@ -37,6 +38,23 @@ def quarantine_invalid_complaints(spark: SparkSession, data_dir: str) -> DataFra
     return quarantine.destinations()
 
 
+def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load's share of faulty rows, flagged where it is far above that of the other loads."""
+    return deliveries.load_quality(inputs.raw(spark, data_dir))
+
+
+def monthly_completeness(
+    spark: SparkSession, data_dir: str, run_date: date = inputs.RUN_DATE
+) -> DataFrame:
+    """How much of each month has probably arrived, and the count it can be expected to reach."""
+    return deliveries.monthly_completeness(inputs.enriched(spark, data_dir), run_date)
+
+
+def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that differ only in spacing, punctuation or accents, with a name for each."""
+    return deliveries.company_name_variants(inputs.staged(spark, data_dir))
+
+
 def feature_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature file's ID counts and label frequencies. Fails if an ID repeats."""
     return gates.feature_gate(inputs.features(spark, data_dir))

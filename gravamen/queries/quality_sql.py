@@ -4,7 +4,14 @@ from collections.abc import Iterable, Sequence
 
 from gravamen.quality import reconciliation, suites
 from gravamen.quality.assertions import Assertion, relations_used
-from gravamen.queries.inputs_sql import FEATURES, STAGED, STAGED_FEATURES, trimmed, utc_time
+from gravamen.queries.inputs_sql import (
+    ENRICHED,
+    FEATURES,
+    STAGED,
+    STAGED_FEATURES,
+    trimmed,
+    utc_time,
+)
 from gravamen.queries.warehouse_sql import RELATIONS
 from gravamen.schemas import COMPLAINT_FIELDS
 
@@ -43,9 +50,9 @@ SELECT complaint_id, count(*) AS row_count, count(DISTINCT source_file) AS load_
 FROM staged JOIN versions USING (complaint_id) GROUP BY ALL HAVING count(*) > 1
 """
 
-QUARANTINE_INVALID_COMPLAINTS = f"""
+_CHECKED = f"""
 WITH checked AS (
-    SELECT raw_row_id, {trimmed("complaint_id")} AS id, concat_ws(',',
+    SELECT raw_row_id, source_file, ingested_at, {trimmed("complaint_id")} AS id, concat_ws(',',
         if(id IS NULL, 'missing_id', NULL),
         if({trimmed("product")} IS NULL, 'missing_product', NULL),
         if({trimmed("issue")} IS NULL, 'missing_issue', NULL),
@@ -54,7 +61,10 @@ WITH checked AS (
         if({utc_time("date_received")} IS NULL, 'bad_received_date', NULL),
         if({trimmed("date_sent_to_company")} IS NOT NULL
            AND {utc_time("date_sent_to_company")} IS NULL, 'bad_sent_date', NULL)) AS faults
-    FROM raw_complaints),
+    FROM raw_complaints)
+"""
+
+QUARANTINE_INVALID_COMPLAINTS = f"""{_CHECKED},
 judged AS (
     SELECT *, CASE
         WHEN faults != '' THEN faults
@@ -66,6 +76,42 @@ SELECT raw_row_id, id AS complaint_id,
 FROM judged
 """
 
+LOAD_QUALITY_REPORT = f"""{_CHECKED}
+SELECT source_file, ingested_at, n AS row_count, f AS faulty_rows, 100 * f / n AS faulty_pct,
+    (f / n - p) / sqrt(p * (1 - p) / n) AS z_score, f >= 5 AND z_score >= 4 AS is_suspect
+FROM (
+    SELECT *, (sum(f) OVER () - f + 1) / (sum(n) OVER () - n + 2) AS p
+    FROM (SELECT source_file, ingested_at, count(*) AS n, count(*) FILTER (faults != '') AS f
+          FROM checked GROUP BY ALL))
+"""
+
+MONTHLY_COMPLETENESS = f"""
+WITH arrivals AS (
+    SELECT received_month, date_diff('month', received_month, DATE '2026-08-01') AS age,
+        least(date_diff('month', received_month, timezone('UTC', ingested_at)), 12) AS delay
+    FROM ({ENRICHED}) WHERE ingested_at < TIMESTAMPTZ '2026-09-01 00:00:00+00' AND age >= 0),
+factors AS (
+    SELECT step, count(*) FILTER (delay <= step) / nullif(count(*) FILTER (delay < step), 0) AS f
+    FROM arrivals JOIN range(1, 13) steps(step) ON age >= step GROUP BY step),
+months AS (SELECT received_month, age, count(*) AS n FROM arrivals GROUP BY ALL)
+SELECT received_month, n AS complaint_count, 100 / coalesce(product(f), 1) AS completeness_pct,
+    n * coalesce(product(f), 1) AS expected_complaints
+FROM months LEFT JOIN factors ON step > age GROUP BY received_month, n
+"""
+
+COMPANY_NAME_VARIANTS = rf"""
+SELECT company_key, company_name, complaint_count,
+    first(company_key) OVER alike AS suggested_key,
+    first(company_name) OVER alike AS suggested_name, count(*) OVER alike AS variants,
+    (sum(complaint_count) OVER alike)::BIGINT AS merged_complaint_count
+FROM (SELECT *, strip_accents(lower(regexp_replace(company_name, '[^\pL\pN]', '', 'g'))) AS letters
+      FROM ({RELATIONS["company_risk"]}))
+WHERE letters != ''
+WINDOW alike AS (PARTITION BY letters ORDER BY complaint_count DESC, company_name
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+QUALIFY variants > 1
+"""
+
 FEATURE_GATE_REPORT = f"""
 WITH f AS ({FEATURES})
 SELECT 'rows' AS section, NULL::VARCHAR AS item, count(*) AS total FROM f

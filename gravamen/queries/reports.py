@@ -84,6 +84,11 @@ def state_product_concentration(spark: SparkSession, data_dir: str) -> DataFrame
     return concentration.state_product_concentration(inputs.enriched(spark, data_dir))
 
 
+def product_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics each product's narratives are about, compared with all narratives."""
+    return concentration.product_topic_mix(warehouse.narrative_mart(spark, data_dir))
+
+
 def risk_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred combinations of company, product, issue and state most often answered late."""
     return concentration.risk_hot_spots(inputs.enriched(spark, data_dir))

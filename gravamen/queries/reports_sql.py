@@ -180,6 +180,15 @@ FROM (SELECT coalesce(state, 'unknown') AS state, product, count(*) AS n
       FROM complaints WHERE product IS NOT NULL GROUP BY 1, 2)
 """
 
+PRODUCT_TOPIC_MIX = f"""
+SELECT product, topic_id, n AS narratives,
+    100 * n / sum(n) OVER (PARTITION BY product) AS product_share_pct,
+    100 * sum(n) OVER (PARTITION BY topic_id) / sum(n) OVER () AS overall_share_pct,
+    product_share_pct / overall_share_pct AS lift
+FROM (SELECT lower(product) AS product, topic_id, count(*) AS n FROM ({NARRATIVE_MART})
+      WHERE product IS NOT NULL AND topic_id IS NOT NULL GROUP BY 1, 2)
+"""
+
 RISK_HOT_SPOTS = f"""{_ROWS}
 SELECT row_number() OVER (ORDER BY late DESC, n DESC, company, product, issue, state)::INT
         AS hot_spot_no,

@@ -18,7 +18,7 @@ from gravamen.plans.extract import SAMPLE_SIZE, population_index
 from gravamen.plans.running_sample import RunningSample
 from gravamen.quality.gates import enforce_sample_gate, sample_gate
 from gravamen.queries import inputs
-from gravamen.reports.estimates import estimated_product_shares
+from gravamen.reports import estimates
 from gravamen.sources.archives import BulkExport
 from gravamen.storage.scratch import checkpoint, fresh_folder
 from gravamen.storage.table import Table
@@ -96,7 +96,12 @@ def merge_samples(
 
 def sample_estimated_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's share of the complaints as estimated from a sample, with its margin."""
-    return estimated_product_shares(inputs.enriched(spark, data_dir))
+    return estimates.estimated_product_shares(inputs.enriched(spark, data_dir))
+
+
+def sample_risk_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's score and tier on the whole table beside those that a sample gives it."""
+    return estimates.sample_risk_agreement(inputs.enriched(spark, data_dir))
 
 
 def _population(spark: SparkSession, data_dir: str, period: CompleteMonths) -> DataFrame:

@@ -1,6 +1,7 @@
 """The samples of the raw table, stated in DuckDB's SQL."""
 
-from gravamen.queries.inputs_sql import instant, stripped
+from gravamen.queries.inputs_sql import KEYED, instant, stripped
+from gravamen.queries.warehouse_sql import measures, scored
 
 
 def _ranked_complaints(condition: str = "true") -> str:
@@ -37,3 +38,23 @@ FROM (
     FROM raw_complaints QUALIFY row_number() OVER (ORDER BY md5('42:' || raw_row_id)) <= n)
 GROUP BY 1, n, population
 """
+
+
+def _company_scores(rows: str) -> str:
+    return scored(
+        f"""SELECT company_key, count(*) AS complaint_count, {measures("company_key")}
+        FROM ({rows}) WHERE company_key IS NOT NULL GROUP BY company_key"""
+    )
+
+
+_SAMPLED_ROWS = f"""
+FROM ({KEYED}) QUALIFY row_number() OVER (ORDER BY md5('42:' || raw_row_id))
+    <= least((count(*) OVER () + 3) // 4, 50000)
+"""
+SAMPLE_RISK_AGREEMENT = f"""
+WITH sampled AS ({_company_scores(_SAMPLED_ROWS)})
+SELECT company_key, w.complaint_count, w.risk_score, w.risk_tier,
+    coalesce(s.complaint_count, 0) AS sample_count, s.risk_score AS sample_risk_score,
+    s.risk_tier AS sample_risk_tier, w.risk_tier = s.risk_tier AS same_tier
+FROM ({_company_scores(KEYED)}) w LEFT JOIN sampled s USING (company_key)
+"""

@@ -16,6 +16,7 @@ from gravamen.sources.search import (
     flatten_hits,
     unreadable_responses,
 )
+from gravamen.sources.tables import spread
 from gravamen.storage.scratch import fresh_folder, scratch_table
 from gravamen.storage.table import Table
 
@@ -42,12 +43,12 @@ def profile_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_search_complaints(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The most recently received complaints, for a first look at the source."""
     fields = ["complaint_id", "date_received", *PREVIEW_FIELDS]
-    return newest_complaints(flatten_hits(inputs.responses(spark, data_dir), fields), count)
+    return newest_complaints(flatten_hits(spread(inputs.responses(spark, data_dir)), fields), count)
 
 
 def upsert_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored row per complaint: its last delivery, unless a search found a newer version."""
     current = CurrentComplaints(spark, fresh_folder(spark, "current-complaints"))
     current.load(inputs.raw(spark, data_dir))
-    current.merge(flatten_hits(inputs.responses(spark, data_dir)))
+    current.merge(flatten_hits(spread(inputs.responses(spark, data_dir))))
     return current.read()

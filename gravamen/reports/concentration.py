@@ -44,6 +44,20 @@ def state_product_concentration(enriched: DataFrame) -> DataFrame:
     )
 
 
+def product_topic_mix(narratives: DataFrame) -> DataFrame:
+    """Each topic's share of a product's rows in the narrative mart, beside its share of all."""
+    rows = narratives.withColumn("product", F.lower("product"))
+    pairs = _pair_counts(rows.dropna(subset=["product", "topic_id"]), "product", "topic_id")
+    return _with_shares(pairs, pairs, "product", "topic_id").selectExpr(
+        "product",
+        "topic_id",
+        "complaint_count AS narratives",
+        "own_share AS product_share_pct",
+        "overall_share AS overall_share_pct",
+        "own_share / overall_share AS lift",
+    )
+
+
 def product_issue_drivers(enriched: DataFrame, count: int = 5) -> DataFrame:
     """Each product's leading issues and how much of its volume they explain."""
     issues = checkpoint(

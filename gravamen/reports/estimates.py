@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from gravamen.functions.sql import named
 from gravamen.functions.text import word_pairs
+from gravamen.operators.marts import risk_measures
 from gravamen.operators.ranking import histogram_quantiles, with_totals
 from gravamen.operators.sampling import DEFAULT_SEED, sample_at_most
+from gravamen.operators.scoring import company_risk_score
+from gravamen.operators.star import complaint_fact
 from gravamen.reports.common import fill_unknown, fold_labels, per_entity
 from gravamen.storage.scratch import checkpoint
 
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 SKETCH_BITS = 14
+# Estimates sample a quarter of the rows, up to the size of a usual snapshot.
+SAMPLED_ONE_IN = 4
+MAX_SAMPLED_ROWS = 50_000
 
 
 def monthly_reach_sketches(enriched: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
@@ -84,14 +90,12 @@ def frequent_phrases(documents: DataFrame, by: str, min_share: float = 0.002) ->
     return totalled.where(f"occurrences >= {min_share} * total_phrases")
 
 
-def estimated_product_shares(
-    enriched: DataFrame, one_in: int = 4, max_size: int = 50_000, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def estimated_product_shares(enriched: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each product's share and count as a uniform sample of rows shows it, with a 95% margin."""
-    rows = fill_unknown(fold_labels(enriched), "product").select("raw_row_id", "product")
-    population = rows.count()
-    size = min(-(-population // one_in), max_size)
+    population = enriched.count()
+    size = _sample_size(population)
     unsampled = 1 - size / max(population, 1)
+    rows = fill_unknown(fold_labels(enriched), "product").select("raw_row_id", "product")
     return (
         sample_at_most(rows, "raw_row_id", size, seed)
         .groupBy("product")
@@ -106,3 +110,28 @@ def estimated_product_shares(
             ),
         )
     )
+
+
+def sample_risk_agreement(enriched: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each company's score on all rows beside its score on a uniform sample of them.
+
+    The usual warehouse is built from a sample, and distinct counts don't scale with one, so this
+    shows whose tier is an artefact of sampling. A company that the sample misses has no score.
+    """
+    sample = sample_at_most(enriched, "raw_row_id", _sample_size(enriched.count()), seed)
+    whole, sampled = (
+        company_risk_score(checkpoint(risk_measures(complaint_fact(rows), "company_key"))).select(
+            "company_key", "complaint_count", "risk_score", "risk_tier"
+        )
+        for rows in (enriched, sample)
+    )
+    sampled = sampled.toDF("company_key", "sample_count", "sample_risk_score", "sample_risk_tier")
+    return (
+        whole.join(sampled, "company_key", "left")
+        .fillna(0, subset=["sample_count"])
+        .withColumn("same_tier", F.expr("risk_tier = sample_risk_tier"))
+    )
+
+
+def _sample_size(population: int) -> int:
+    return min(-(-population // SAMPLED_ONE_IN), MAX_SAMPLED_ROWS)

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
-from gravamen.functions.sql import computed_once
 from gravamen.schemas import COMPLAINT_FIELDS, as_text, struct
 from gravamen.sources.landed import landed_files
 
@@ -16,8 +15,6 @@ HIT_FIELDS = (*COMPLAINT_FIELDS, "has_narrative")
 # Of several hits for one complaint, the one that sorts last by these is the newest.
 HIT_ORDER = ("fetched_at", "response_id", "hit_no")
 
-# Hits stay JSON text at first. Typed at once, one malformed hit would void its whole response.
-_ENVELOPE = struct(body=struct(hits=struct(hits=ArrayType(StringType()))), ended=BooleanType())
 _SOURCE = struct(**as_text(COMPLAINT_FIELDS), has_narrative=BooleanType())
 _STANDARD_JSON = {"allowSingleQuotes": "false"}
 
@@ -38,24 +35,32 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def flatten_hits(responses: DataFrame, fields: Sequence[str] = HIT_FIELDS) -> DataFrame:
     """One typed row per hit that has a ``_source`` object. ``hit_no`` counts skipped hits too."""
-    schema = struct(_source=StructType([_SOURCE[name] for name in fields]))
-    hits = F.posexplode(_hits("body_json")).alias("place", "hit")
+    hits = F.posexplode(_hits("body_json", fields)).alias("place", "hit")
     return (
         responses.select("response_id", "fetched_at", hits)
-        .withColumn("source", computed_once(F.from_json("hit", schema, _STANDARD_JSON)["_source"]))
-        .where("source IS NOT NULL")
-        .selectExpr("response_id", "place + 1 AS hit_no", "fetched_at", "source.*")
+        .where("hit._source IS NOT NULL")
+        .selectExpr("response_id", "place + 1 AS hit_no", "fetched_at", "hit._source.*")
     )
 
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:
     """Each response whose body is null, isn't complete JSON or has no array of hits."""
-    return distinct_responses(responses.where(_hits("body_json").isNull()))
+    return distinct_responses(responses.where(_hits("body_json", ["has_narrative"]).isNull()))
 
 
-def _hits(body: str) -> Column:
+def _hits(body: str, fields: Sequence[str]) -> Column:
+    hit = struct(_source=StructType([_SOURCE[name] for name in fields]))
+    # One element that isn't an object voids a typed array, so such a body is read hit by hit.
+    one_by_one = F.transform(
+        _hit_array(body, StringType()), lambda text: F.from_json(text, hit, _STANDARD_JSON)
+    )
+    return F.coalesce(_hit_array(body, hit), one_by_one)
+
+
+def _hit_array(body: str, element: DataType) -> Column:
     # Spark stops reading after the first JSON value. A field placed behind the body is reached
     # only if the body is exactly one complete value.
     wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"ended":true}'))
-    parsed = F.array(F.from_json(wrapped, _ENVELOPE, _STANDARD_JSON))
+    envelope = struct(body=struct(hits=struct(hits=ArrayType(element))), ended=BooleanType())
+    parsed = F.array(F.from_json(wrapped, envelope, _STANDARD_JSON))
     return F.transform(parsed, lambda it: F.when(it["ended"], it["body"]["hits"]["hits"]))[0]

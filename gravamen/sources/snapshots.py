@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravamen.errors import MissingInput
-from gravamen.functions.csv_text import csv_cells, csv_header, csv_records
-from gravamen.functions.sql import identifier, literals, named
+from gravamen.functions.csv_text import csv_cells, csv_header, csv_records, csv_value
+from gravamen.functions.sql import computed_once, literal, literals, named
 from gravamen.schemas import COMPLAINT_FIELDS
 from gravamen.sources.csv_files import write_csv
 from gravamen.sources.landed import landed_files
@@ -40,19 +40,16 @@ def snapshot_records(files: DataFrame, fields: Sequence[str] = COMPLAINT_FIELDS)
     Fields are found by name in each file's own header, and are null where that or a short
     record lacks them.
     """
-    places = f"transform(array({literals(fields)}), name -> array_position(header, name) - 1)"
+    places = ", ".join(f"array_position(header, {literal(name)}) - 1" for name in fields)
+    cells = {name: f"get(cells, places[{i}])" for i, name in enumerate(fields)}
     return (
         files.withColumn("header", csv_header("csv_text"))
-        .withColumn("places", F.expr(f"CAST({places} AS ARRAY<INT>)"))
+        .withColumn("places", F.expr(f"CAST(array({places}) AS ARRAY<INT>)"))
         .select("*", F.posexplode(csv_records("csv_text")).alias("record_no", "record"))
         .where("record_no > 0")
-        .withColumn("cells", csv_cells("record"))
-        .selectExpr(
-            "file_id",
-            "snapshot_name",
-            "record_no",
-            *(f"get(cells, places[{i}]) AS {identifier(name)}" for i, name in enumerate(fields)),
-        )
+        .withColumn("cells", computed_once(csv_cells("record")))
+        .select("file_id", "snapshot_name", "record_no", *named(**cells))
+        .withColumns({name: csv_value(name) for name in fields})
     )
 
 
@@ -74,12 +71,18 @@ def snapshot_history(files: DataFrame) -> DataFrame:
     )
 
 
+def recent_snapshot_names(files: DataFrame, count: int) -> list[str]:
+    """Up to ``count`` snapshots, the last written first. That needn't be the latest name."""
+    history = snapshot_history(files).orderBy(F.desc("written_at"), F.desc("snapshot_name"))
+    return [snapshot.snapshot_name for snapshot in history.take(count)]
+
+
 def latest_snapshot_name(files: DataFrame) -> str:
-    """The snapshot that was written last, which needn't be the one with the latest name."""
-    latest = snapshot_history(files).orderBy(F.desc("written_at"), F.desc("snapshot_name")).first()
-    if latest is None:
+    """The snapshot that was written last. Fails if there is none."""
+    names = recent_snapshot_names(files, 1)
+    if not names:
         raise MissingInput(f"there is no snapshot named {NAME_PREFIX}*{NAME_SUFFIX}")
-    return latest.snapshot_name
+    return names[0]
 
 
 def files_of(files: DataFrame, *names: str) -> DataFrame:

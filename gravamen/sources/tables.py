@@ -34,10 +34,11 @@ def task_count(scan: DataFrame) -> int:
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Share a scan among all cores before costly per-row work, if it has too few splits.
 
-    A large input has enough splits already and is not shuffled.
+    A large input has enough splits already and is not shuffled. Spreading by a unique ``key``
+    saves a later shuffle on it.
     """
     tasks = task_count(scan)
-    return scan.repartition(tasks, key) if tasks > scan.rdd.getNumPartitions() else scan
+    return scan.repartition(tasks, *key) if tasks > scan.rdd.getNumPartitions() else scan

@@ -115,6 +115,7 @@ def _hit(complaint_id, **fields):
 
 BODIES = [
     _body(5, None, _hit(77, has_narrative="true"), {"_source": []}, [_hit("x")], {"_source": {}}),
+    _body({"_source": "text"}, _hit(78, has_narrative=[{}]), {"_source": [{}]}, {}, _hit(79)),
     _body(_hit(" s1 ", company='"Q" \\ é 😀\n', timely=""), _hit("s1", company=None), _hit(" ")),
     _body(_hit("s1", date_received="junk"), _hit("copied", has_narrative=True)),
     _body(_hit("cut"))[:-1],

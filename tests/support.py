@@ -5,6 +5,7 @@ import io
 import json
 import math
 import zipfile
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -162,6 +163,13 @@ def tuples(df, *columns):
     return sorted((tuple(row.values()) for row in rows), key=_sort_key)
 
 
+def plan_of(df):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual, expected):
     """Compare lists of dictionaries in any order, allowing for rounding in the last digits."""
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"

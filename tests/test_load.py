@@ -88,6 +88,23 @@ def test_replay_shows_that_refusals_left_the_table_alone(spark, data_dir, snapsh
     assert tuples(intake.replay_snapshot_loads(spark, data_dir)) == sorted(expected)
 
 
+def test_changes_between_the_last_two_snapshots(spark, tmp_path):
+    def changes(*files):
+        write_table(tmp_path / "snapshot_files.parquet", "snapshot_files", list(files))
+        return tuples(intake.snapshot_changes(spark, tmp_path))
+
+    edited = complaint("2", state=None, complaint_what_happened="told later")
+    older = [complaint("1"), complaint("2"), complaint("3"), complaint(" ")]
+    newer = [complaint("\t1"), complaint("1", state="NY"), edited, complaint("4")]
+    first = snapshot_file(1, "complaints_raw_b.csv", "2026-01-01", older)
+    assert changes(first) == [(it, "added", None) for it in "123"]
+    assert changes(first, snapshot_file(2, "complaints_raw_a.csv", "2026-01-02", newer)) == [
+        ("2", "changed", "complaint_what_happened,state"),
+        ("3", "removed", None),
+        ("4", "added", None),
+    ]
+
+
 def test_a_folder_is_judged_by_modification_time(spark, tmp_path):
     written = {"complaints_raw_1.csv": 20, "complaints_raw_2.csv": 10, "Complaints_raw_3.csv": 30}
     for name, second in written.items():

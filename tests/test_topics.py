@@ -44,7 +44,7 @@ def best_amounts(x, h):
 
 
 def documents_of(spark, texts):
-    return small_frame(spark, enumerate(texts), "id long, words array<string>")
+    return small_frame(spark, enumerate(texts), "id long, words array<string>").coalesce(2)
 
 
 @pytest.fixture(scope="module")
