@@ -111,7 +111,7 @@ def refresh(spark: SparkSession, options: Options) -> None:
         options.size,
         options.seed,
         options.strict,
-    ).run(options.until)
+    ).run(options.until, options.start_over)
     if not options.until:
         _show(workspace.scored_companies().orderBy("risk_score", ascending=False))
 
@@ -190,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     add(load_features, space).add_argument("--file", help="a headed feature CSV")
     add(build, space).add_argument("relations", nargs="*")
     add(verify, space).add_argument("suites", nargs="*", help=", ".join(SUITE_NAMES))
-    add(refresh, space, export, words).add_argument("--until", metavar="STAGE")
+    whole = add(refresh, space, export, words)
+    whole.add_argument("--until", metavar="STAGE", help="stop after this stage")
+    whole.add_argument("--start-over", action="store_true", help="also redo finished stages")
     add(publish, space)
     add(sql, space, output).add_argument("statement")
     named = add(query, output)

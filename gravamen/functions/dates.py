@@ -1,5 +1,7 @@
 """Dates and instants in UTC, whatever the session's time zone is."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,21 +11,25 @@ SECONDS_PER_DAY = 86_400
 _READABLE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)?)?\z"
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
     """Read ``yyyy-MM-dd`` with an optional time and offset; anything else gives null.
 
-    Outer spaces are ignored. No time means midnight and no offset means UTC.
+    Outer spaces are ignored. No time means midnight and no offset means UTC. Sources that write
+    dates differently can add Spark patterns without a zone, such as "MM/dd/yyyy".
     """
     trimmed = F.trim(text)
     length = F.octet_length(trimmed)
     day = F.unix_date(trimmed.try_cast("date")).cast("long")
     zone = F.when(length == len("yyyy-MM-dd HH:mm:ss"), "Z").otherwise("")
-    return F.when(
+    usual = F.when(
         trimmed.rlike(_READABLE),
         F.when(length == len("yyyy-MM-dd"), F.timestamp_seconds(day * SECONDS_PER_DAY)).otherwise(
             F.concat(trimmed, zone).try_cast("timestamp")
         ),
     )
+    in_utc = F.concat(trimmed, F.lit(" Z"))
+    others = (F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")) for pattern in other_formats)
+    return F.coalesce(usual, *others)
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Helpers for writing expressions, most of them as Spark SQL text."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -29,7 +30,8 @@ def literal(value: str | int) -> str:
     """A string or integer quoted for SQL text."""
     if isinstance(value, int):
         return str(value)
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Besides quotes and backslashes, Spark would treat ${...} as a variable.
+    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
 
 
 def literals(values: Iterable[str | int]) -> str:

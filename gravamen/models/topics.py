@@ -75,38 +75,65 @@ class TopicModel:
 
     def save(self, spark: SparkSession, path: str) -> Table:
         """Publish terms, idf and topic weights as one table, with the record of the fit."""
-        table = Table(spark, path)
-        fit = {"topics": len(self.topics), "errors": self.errors, "stop_reason": self.stop_reason}
-        Journal(spark, _fit_record(table, table.version().number + 1)).add(fit)
-        terms = self.vocabulary.terms
-        rows = zip(range(len(terms)), terms, self.vocabulary.idf, self.topics.T.tolist())
-        schema = "term_index int, term string, idf double, topic_weights array<double>"
-        table.replace(small_frame(spark, rows, schema).coalesce(1))
+        table, facts = Table(spark, path), {"errors": self.errors, "stop_reason": self.stop_reason}
+        _save_weights(table, self.vocabulary, self.topics, facts)
         return table
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
         """The model last saved at ``path``."""
-        table = Table(spark, path)
-        rows = sorted(table.read().collect())
-        fit = Journal(spark, _fit_record(table, table.version().number)).entries()[-1]
-        vocabulary = Vocabulary(tuple(row.term for row in rows), tuple(row.idf for row in rows))
-        weights = np.array([row.topic_weights for row in rows]).reshape(-1, fit["topics"])
-        return cls(vocabulary, weights.T.copy(), tuple(fit["errors"]), fit["stop_reason"])
+        vocabulary, weights, facts = _load_weights(Table(spark, path))
+        return cls(vocabulary, weights, tuple(facts["errors"]), facts["stop_reason"])
 
 
-def find_directions(
-    documents: DataFrame, settings: TopicSettings = TopicSettings()
-) -> tuple[Vocabulary, Directions]:
-    """The vocabulary of ``documents`` and the strongest directions of their TF-IDF matrix."""
+@dataclass(frozen=True)
+class TopicStart:
+    """A corpus's vocabulary and the strongest directions of its TF-IDF matrix."""
+
+    vocabulary: Vocabulary
+    directions: Directions
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish terms, idf and each direction's term weights as one table."""
+        found = self.directions
+        facts = {"values": found.singular_values.tolist(), "total_squares": found.total_squares}
+        _save_weights(Table(spark, path), self.vocabulary, found.term_weights, facts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TopicStart:
+        vocabulary, weights, facts = _load_weights(Table(spark, path))
+        values = np.array(facts["values"])
+        return cls(vocabulary, Directions(values, weights, facts["total_squares"]))
+
+    def spectrum(self, spark: SparkSession) -> DataFrame:
+        """Each direction's singular value and the share of the matrix that it explains."""
+        values, shares = self.directions.singular_values, self.directions.explained_shares
+        return small_frame(
+            spark,
+            zip(range(1, len(values) + 1), values.tolist(), shares.tolist()),
+            "component_no int, singular_value double, explained_share double",
+        )
+
+
+def find_start(documents: DataFrame, settings: TopicSettings = TopicSettings()) -> TopicStart:
+    """Learn the vocabulary of ``documents`` and as many directions as there will be topics."""
     vocabulary, vectors = _vectorize(documents.select("words"), settings)
     with TermMatrix(vectors, len(vocabulary.terms)) as matrix:
-        return vocabulary, strongest_directions(matrix, settings.topics, settings.seed)
+        return TopicStart(vocabulary, strongest_directions(matrix, settings.topics, settings.seed))
 
 
-def fit_topics(documents: DataFrame, settings: TopicSettings = TopicSettings()) -> TopicModel:
-    """Learn a vocabulary and topics from all ``documents``, whose ``words`` are read twice."""
-    return _fit(*_vectorize(documents.select("words"), settings), settings)
+def fit_topics(
+    documents: DataFrame, settings: TopicSettings = TopicSettings(), start: TopicStart | None = None
+) -> TopicModel:
+    """Learn a vocabulary and topics from all ``documents``, whose ``words`` are read twice.
+
+    A ``start`` that was found for the same documents and settings saves the first passes.
+    """
+    words = documents.select("words")
+    if start is None:
+        return _fit(*_vectorize(words, settings), settings)
+    vectors = tfidf_vectors(words, start.vocabulary)
+    return _fit(start.vocabulary, vectors, settings, start.directions)
 
 
 def assign_topics(documents: DataFrame, model: TopicModel) -> DataFrame:
@@ -170,10 +197,15 @@ def _vectorize(documents: DataFrame, settings: TopicSettings) -> tuple[Vocabular
     return vocabulary, tfidf_vectors(documents, vocabulary)
 
 
-def _fit(vocabulary: Vocabulary, vectors: DataFrame, settings: TopicSettings) -> TopicModel:
+def _fit(
+    vocabulary: Vocabulary,
+    vectors: DataFrame,
+    settings: TopicSettings,
+    start: Directions | None = None,
+) -> TopicModel:
     count, seed = settings.topics, settings.seed
     with TermMatrix(vectors, len(vocabulary.terms)) as matrix:
-        start = strongest_directions(matrix, count, seed, _START_TOLERANCE)
+        start = start or strongest_directions(matrix, count, seed, _START_TOLERANCE)
         fit = factorize(matrix, start, count, seed, settings.max_iterations, settings.tolerance)
     log.info("Topic fit stopped after %d iterations: %s", len(fit.errors), fit.stop_reason)
     weights = fit.topics.round(_WEIGHT_DECIMALS)
@@ -200,5 +232,21 @@ def _assign(vectors: DataFrame, topics: np.ndarray) -> DataFrame:
     )
 
 
-def _fit_record(table: Table, version: int) -> str:
-    return f"{table.path}/_fits/{version}"
+def _save_weights(table: Table, vocabulary: Vocabulary, weights: np.ndarray, facts: dict) -> None:
+    """One row per term. The facts are written first, so a published version always has them."""
+    _facts(table, table.version().number + 1).add(facts | {"vectors": len(weights)})
+    rows = zip(range(len(vocabulary.terms)), vocabulary.terms, vocabulary.idf, weights.T.tolist())
+    schema = "term_index int, term string, idf double, weights array<double>"
+    table.replace(small_frame(table.spark, rows, schema).coalesce(1))
+
+
+def _load_weights(table: Table) -> tuple[Vocabulary, np.ndarray, dict]:
+    rows = sorted(table.read().collect())
+    facts = _facts(table, table.version().number).entries()[-1]
+    vocabulary = Vocabulary(tuple(row.term for row in rows), tuple(row.idf for row in rows))
+    weights = np.array([row.weights for row in rows]).reshape(len(rows), facts["vectors"])
+    return vocabulary, weights.T.copy(), facts
+
+
+def _facts(table: Table, version: int) -> Journal:
+    return Journal(table.spark, f"{table.path}/_facts/{version}")

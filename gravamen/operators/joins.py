@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,30 +48,37 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", size: Size | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    size: Size | None = None,
 ) -> DataFrame:
     """Inner or left join of ``rows``, in which a key may be hot, to a ``table`` of unique keys.
 
     A small table is broadcast; pass ``size`` if a bound is known already. Otherwise the rows of
-    hot and null keys are salted, and only the table rows of hot keys are copied for each salt.
-    Which keys count as hot affects the balance alone, never the result.
+    hot keys, null included, are salted, and only their table rows are copied for each salt. Which
+    keys count as hot affects the balance alone, never the result. Text keys must have the
+    default collation.
     """
     if how not in ("inner", "left"):
         raise ValueError("copied table rows would show in any join but an inner or left one")
+    keys = [on] if isinstance(on, str) else list(on)
     size = size or size_of(table)
     if size.fits_broadcast:
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), keys, how)
 
-    is_hot = F.col(key).isin(_hot_keys(rows, key, min(1.0, _SAMPLED_ROWS / size.rows)))
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    is_hot = key_hash.isin(_frequent(rows.select(key_hash), min(1.0, _SAMPLED_ROWS / size.rows)))
     # A row's input partition is the same when its task is retried, unlike a random number.
-    row_salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % _MAX_SALTS).otherwise(0)
+    row_salt = F.when(is_hot, F.spark_partition_id() % _MAX_SALTS).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(is_hot, _MAX_SALTS - 1).otherwise(0))
     # The hint keeps Spark from broadcasting the table after all because its files are small.
     copies = table.withColumn("_salt", F.explode(table_salts)).hint("merge")
-    return rows.withColumn("_salt", row_salt).join(copies, [key, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", row_salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str, fraction: float) -> list:
-    counts = rows.select(key).sample(fraction=fraction, seed=0).dropna().groupBy(key).count()
+def _frequent(hashes: DataFrame, fraction: float) -> list[int]:
+    counts = hashes.toDF("hash").sample(fraction=fraction, seed=0).groupBy("hash").count()
     hottest = counts.where(F.col("count") >= _HOT_IN_SAMPLE).orderBy(F.desc("count"))
-    return [row[0] for row in hottest.take(_MAX_HOT_KEYS)]
+    return [row.hash for row in hottest.take(_MAX_HOT_KEYS)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +22,12 @@ RECORD_ORDER = ("archive_id", "record_no")
 RECORD_INDEX = ("complaint_id", *RECORD_ORDER, "received_at", "received_month")
 
 
-def filter_complete_months(records: DataFrame, period: CompleteMonths) -> DataFrame:
+def filter_complete_months(
+    records: DataFrame, period: CompleteMonths, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The records received in ``period``, with ``received_at`` and ``received_month`` added."""
     return (
-        records.withColumn("received_at", parse_instant("date_received"))
+        records.withColumn("received_at", parse_instant("date_received", date_formats))
         .withColumn("received_month", F.trunc(utc_date("received_at"), "month"))
         .where(F.col("received_month").isin(period.month_starts))
     )

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from gravamen.functions.numbers import rounded_percent
 from gravamen.functions.sql import named
+from gravamen.operators.joins import lookup_join
 from gravamen.storage.scratch import checkpoint
 
 
 def with_totals(df: DataFrame, by: Sequence[str] = (), /, **aggregates: str) -> DataFrame:
     """Add SQL aggregates of the whole frame, or of each non-null ``by`` group, to every row."""
     if by:
-        return df.join(df.groupBy(*by).agg(*named(**aggregates)), list(by))
+        return lookup_join(df, df.groupBy(*by).agg(*named(**aggregates)), by)
     totals = df.agg(F.struct(*named(**aggregates))).scalar()
     return df.withColumn("_totals", totals).selectExpr("*", "_totals.*").drop("_totals")
 
@@ -39,7 +40,7 @@ def volume_rank(
         added[total] = F.sum("_held").over(group)
     levels = df.groupBy(*by, measure).agg(*named(_held=f"sum({measure})"))
     ranks = levels.withColumns(added).drop("_held")
-    return df.join(ranks if by else F.broadcast(ranks), [*by, measure])
+    return lookup_join(df, ranks, [*by, measure]) if by else df.join(F.broadcast(ranks), measure)
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ calls into the JVM to build, so they are built once per process.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import cache
 
@@ -59,13 +60,14 @@ _COUNTABLE_FLAGS = (
 )
 
 
-def stage_complaints(raw: DataFrame, *carried: str) -> DataFrame:
+def stage_complaints(raw: DataFrame, *carried: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """One typed row per raw row, plus any ``carried`` columns as they are.
 
     Text loses its outer spaces and blank becomes null. Flags and dates that can't be read
-    become null too, and the row stays.
+    become null too, and the row stays. ``date_formats`` are tried after the usual forms.
     """
-    return raw.withColumns(_typed_complaint_columns()).selectExpr(*STAGED_COLUMNS, *carried)
+    typed = raw.withColumns(_typed_complaint_columns(tuple(date_formats)))
+    return typed.selectExpr(*STAGED_COLUMNS, *carried)
 
 
 def enrich_complaints(staged: DataFrame) -> DataFrame:
@@ -102,13 +104,13 @@ def stage_features(features: DataFrame) -> DataFrame:
 
 
 @cache
-def _typed_complaint_columns() -> dict[str, Column]:
+def _typed_complaint_columns(date_formats: tuple[str, ...]) -> dict[str, Column]:
     return {name: blank_to_null(name) for name in TEXT_COLUMNS} | {
         "complaint_narrative": blank_to_null(NARRATIVE),
         "has_narrative": parse_flag("has_narrative", "true", "false"),
         "is_timely_response": parse_flag("timely", "yes", "no"),
-        "received_at": parse_instant("date_received"),
-        "sent_to_company_at": parse_instant("date_sent_to_company"),
+        "received_at": parse_instant("date_received", date_formats),
+        "sent_to_company_at": parse_instant("date_sent_to_company", date_formats),
     }
 
 

@@ -86,14 +86,17 @@ class Refresh:
             "verify_warehouse": self._verify_warehouse,
         }
 
-    def run(self, until: str | None = None) -> list[str]:
+    def run(self, until: str | None = None, start_over: bool = False) -> list[str]:
         """Run the unfinished stages, up to and including ``until``, and return their names.
 
         Every stage replaces its output, so one that was cut short can simply run again.
+        ``start_over`` forgets the finished stages, for when the inputs have changed.
         """
         names = list(self.stages)
         if until is not None and until not in names:
             raise BadSettings(f"unknown stage {until}; choose from {', '.join(names)}")
+        if start_over:
+            self.workspace.ledger.add({"refresh": self._label, "stage": None, "status": "reset"})
         finished = self._finished_stages()
         wanted = names[: names.index(until) + 1] if until else names
         due = [name for name in wanted if name not in finished]
@@ -113,11 +116,11 @@ class Refresh:
         return f"{self.period.run_date}/{self.period.count}/{self.sample_size}/{self.seed}"
 
     def _finished_stages(self) -> set[str]:
-        """What this refresh has finished since any other one last touched the workspace."""
+        """What this refresh has finished since it was reset or another one ran."""
         ledger, finished = self.workspace.ledger, set()
         for number in range(len(ledger), 0, -1):
             entry = ledger.entry(number)
-            if entry["refresh"] != self._label:
+            if entry["refresh"] != self._label or entry["status"] == "reset":
                 break
             if entry["status"] == "finished":
                 finished.add(entry["stage"])

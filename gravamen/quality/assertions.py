@@ -1,7 +1,7 @@
 """Declared assertions on columns, evaluated many at a time.
 
 All four rules say how often a value may occur: a null or unlisted value never, a unique value
-once, and a reference any number of times provided its parent has it. So each relation is read
+once, and a foreign key any number of times provided its parent has it. So each relation is read
 once, however many assertions it has, and one aggregation judges them all.
 """
 
@@ -129,8 +129,8 @@ def row_violations(relations: Relations, assertions: Sequence[Assertion], key: s
         if assertion.parent:
             parent = relations[assertion.parent]
             known = parent.select(F.col(assertion.parent_column).cast("string").alias("value"))
-            references = _probe(relation, [_tested_value(number, assertion)], key)
-            parts.append(references.join(known.distinct(), "value", "left_anti"))
+            children = _probe(relation, [_tested_value(number, assertion)], key)
+            parts.append(children.join(known.distinct(), "value", "left_anti"))
         else:
             local.append(_tested_value(number, assertion))
     broken = union_all(parts + [_probe(relation, local, key)] if local else parts)

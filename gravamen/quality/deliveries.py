@@ -11,7 +11,7 @@ from gravamen.functions.dates import month_index, parse_instant, utc_date
 from gravamen.functions.keys import member_key
 from gravamen.functions.sql import named
 from gravamen.functions.strings import blank_to_null
-from gravamen.operators.joins import lookup_join
+from gravamen.operators.joins import broadcast_if_small
 from gravamen.operators.population import drop_blank_ids
 from gravamen.operators.ranking import with_totals
 from gravamen.periods import shift_month
@@ -141,7 +141,7 @@ def company_name_variants(staged: DataFrame) -> DataFrame:
         )
         .where("variants > 1")
     )
-    return lookup_join(companies, groups, "letters").drop("letters")
+    return companies.join(broadcast_if_small(groups), "letters").drop("letters")
 
 
 def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:

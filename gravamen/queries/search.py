@@ -27,7 +27,7 @@ def flatten_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per hit. Responses that can't be read are set aside in a table."""
     responses = inputs.responses(spark, data_dir)
     set_aside = Table(spark, fresh_folder(spark, "unreadable-responses"))
-    set_aside.replace(unreadable_responses(responses))
+    set_aside.replace(distinct_responses(unreadable_responses(responses)))
     if count := set_aside.count():
         log.warning("Set aside %d unreadable responses in %s", count, set_aside.path)
     return flatten_hits(distinct_responses(responses))

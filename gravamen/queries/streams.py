@@ -52,7 +52,7 @@ def stream_urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per complaint and urgency category, with its deliveries and first sighting."""
     job = UrgentAlertStream(spark, fresh_folder(spark, "urgent-alerts"))
     job.start(backfill(spark, data_dir, "raw_complaints")).awaitTermination()
-    return job.read()
+    return job.read().drop("raised_at")
 
 
 def stream_running_sample(

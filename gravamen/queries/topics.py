@@ -8,10 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gravamen.models import topic_lineage, topics
-from gravamen.operators.frames import small_frame
 from gravamen.queries import inputs
 from gravamen.storage.scratch import fresh_folder, scratch_table
-from gravamen.storage.table import Table
 
 # Loads from this day on count as new to the earlier model.
 NEW_LOADS_FROM = date(2026, 6, 1)
@@ -22,24 +20,16 @@ def topic_start_directions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Together they bound what any six topics can explain.
     """
-    vocabulary, found = topics.find_directions(_stored_documents(spark, data_dir))
-    weights = zip(vocabulary.terms, found.term_weights.T.tolist())
-    Table(spark, fresh_folder(spark, "topic-start")).replace(
-        small_frame(spark, weights, "term string, component_weights array<double>").coalesce(1)
-    )
-    components = enumerate(zip(found.singular_values.tolist(), found.explained_shares.tolist()), 1)
-    return small_frame(
-        spark,
-        [(number, *figures) for number, figures in components],
-        "component_no int, singular_value double, explained_share double",
-    )
+    start = topics.find_start(_stored_documents(spark, data_dir))
+    start.save(spark, fresh_folder(spark, "topic-start"))
+    return start.spectrum(spark)
 
 
 def fit_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn six topics from all narratives, save the model, and list each topic's term weights."""
     model = topics.fit_topics(_stored_documents(spark, data_dir))
     saved = model.save(spark, fresh_folder(spark, "topic-model")).read()
-    weights = saved.selectExpr("term", "posexplode(topic_weights) AS (topic_id, weight)")
+    weights = saved.selectExpr("term", "posexplode(weights) AS (topic_id, weight)")
     return weights.select("topic_id", "term", "weight")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gravamen.functions.sql import named
+from gravamen.operators.joins import lookup_join
 from gravamen.operators.ranking import top_rows, volume_rank, with_totals
 from gravamen.reports.common import fill_unknown, fold_labels
 from gravamen.storage.scratch import checkpoint
@@ -145,12 +146,9 @@ def _with_shares(target: DataFrame, pairs: DataFrame, owner: str, category: str)
     """Add the category's percentage within its owner and overall, both counted from ``pairs``."""
     owners = pairs.groupBy(owner).agg(*named(owner_total="sum(complaint_count)"))
     categories = pairs.groupBy(category).agg(*named(category_total="sum(complaint_count)"))
-    return (
-        target.join(owners, owner)
-        .join(with_totals(categories, total="sum(category_total)"), category)
-        .selectExpr(
-            "*",
-            "100 * complaint_count / owner_total AS own_share",
-            "100 * category_total / total AS overall_share",
-        )
+    categories = with_totals(categories, total="sum(category_total)")
+    return lookup_join(lookup_join(target, owners, owner), categories, category).selectExpr(
+        "*",
+        "100 * complaint_count / owner_total AS own_share",
+        "100 * category_total / total AS overall_share",
     )

@@ -44,8 +44,8 @@ def flatten_hits(responses: DataFrame, fields: Sequence[str] = HIT_FIELDS) -> Da
 
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:
-    """Each response whose body is null, isn't complete JSON or has no array of hits."""
-    return distinct_responses(responses.where(_hits("body_json", ["has_narrative"]).isNull()))
+    """The responses whose body is null, isn't complete JSON or has no array of hits."""
+    return responses.where(_hits("body_json", ["has_narrative"]).isNull())
 
 
 def _hits(body: str, fields: Sequence[str]) -> Column:

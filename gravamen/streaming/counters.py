@@ -49,7 +49,10 @@ class DailyVolumeStream(_Counters):
 
 
 class UrgentAlertStream(_Counters):
-    """One alert per complaint and urgency category. A repeated delivery only updates it."""
+    """One alert per complaint and urgency category. A repeated delivery only updates it.
+
+    ``raised_at`` is the time of the batch that first matched, which a replayed batch keeps.
+    """
 
     keys = ("complaint_id", "category")
 
@@ -57,10 +60,14 @@ class UrgentAlertStream(_Counters):
         identified = stage_complaints(raw).where("complaint_id IS NOT NULL")
         usable = usable_narratives(identified, "complaint_narrative")
         matches = urgency_categories(usable, "complaint_narrative").selectExpr(
-            "complaint_id", "ingested_at", "explode_outer(categories) AS category"
+            "complaint_id",
+            "ingested_at",
+            "explode_outer(categories) AS category",
+            "current_timestamp() AS batch_time",
         )
         return self._count(
             matches.where("category IS NOT NULL"),
             deliveries="count(*)",
             first_ingested_at="min(ingested_at)",
+            raised_at="min(batch_time)",
         )

@@ -70,6 +70,12 @@ class StreamingJob:
         return self._start(rows.writeStream.outputMode(mode).foreachBatch(store_once))
 
 
+def set_aside(rows: DataFrame, table: Table, batch: str) -> None:
+    """Append a batch's rejected rows. The many batches without any add no files."""
+    if not table.exists() or not rows.isEmpty():
+        table.append(rows, batch)
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A query copies them when it starts."""

@@ -15,6 +15,7 @@ from gravamen.operators.staging import (
 )
 from gravamen.operators.star import with_dimension_keys
 from gravamen.schemas import FEATURE_ROWS, RAW_COMPLAINTS
+from gravamen.storage.files import Folder
 from gravamen.streaming.job import StreamingJob
 
 PAIR_COLUMNS = (
@@ -29,6 +30,7 @@ PAIR_COLUMNS = (
     "sentiment_label",
     "urgency_flag",
 )
+_SALTS_FILE = "salts.json"
 
 
 class NarrativeMartStream(StreamingJob):
@@ -39,11 +41,16 @@ class NarrativeMartStream(StreamingJob):
     """
 
     def start(self, raw: DataFrame, feature_cells: DataFrame, salts: int = 4) -> StreamingQuery:
-        """Start pairing. ``salts`` must stay the same for the life of the job's folder.
+        """Start or resume pairing.
 
         Spark can't split a hot key of a stateful join by itself, so each complaint's deliveries
-        are spread over ``salts`` tasks, at the price of as many copies of each feature row.
+        are spread over ``salts`` tasks, at the price of as many copies of each feature row. Rows
+        wait under their salt, so the number given at the first start holds from then on.
         """
+        folder = Folder(self.spark, self.folder)
+        if not folder.exists(_SALTS_FILE):
+            folder.create_json(_SALTS_FILE, salts)
+        salts = folder.read_json(_SALTS_FILE)
         writer = _pairs(raw, feature_cells, salts).writeStream.format("parquet")
         return self._start(writer.option("path", f"{self.folder}/pairs"))
 

@@ -11,7 +11,7 @@ from gravamen.periods import CompleteMonths
 from gravamen.plans.running_sample import RunningSample
 from gravamen.sources.archives import BulkExport
 from gravamen.storage.table import Table
-from gravamen.streaming.job import StreamingJob
+from gravamen.streaming.job import StreamingJob, set_aside
 
 
 class SampleStream(StreamingJob):
@@ -33,7 +33,7 @@ class SampleStream(StreamingJob):
 
         def store(arrived: DataFrame, batch: str) -> None:
             with BulkExport.of(arrived, ["complaint_id", "date_received"]).cached() as export:
-                self.unusable.append(export.verdicts().where("status != 'ok'"), batch)
+                set_aside(export.verdicts().where("status != 'ok'"), self.unusable, batch)
                 sample.add(eligible_records(export.records(), period).select(*RECORD_INDEX), batch)
 
         return self._start_batches(archives, store, self.table)

@@ -15,7 +15,7 @@ from gravamen.sources.search import (
 )
 from gravamen.storage.keyed_table import KeyedTable
 from gravamen.storage.table import Table
-from gravamen.streaming.job import StreamingJob
+from gravamen.streaming.job import StreamingJob, set_aside
 
 TRACKED_FIELDS = ("company", "product", "company_response", "timely")
 
@@ -52,7 +52,7 @@ class ComplaintStateStream(StreamingJob):
         table = self.table
         responses.persist()
         try:
-            self.unreadable.append(unreadable_responses(responses), batch)
+            set_aside(unreadable_responses(responses), self.unreadable, batch)
             seen = _sightings(responses)
             if table.exists():
                 known = table.read().join(seen, "complaint_id", "left_semi")

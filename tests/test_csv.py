@@ -22,7 +22,7 @@ from tests.support import (
     zipped,
 )
 
-PIECES = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "a", "é", "😀", "\ufeff", "'"]
+PIECES = ['""', "\r\n", *"\"',\n\r\\ \t\0#aé😀\ufeff"]
 
 
 @pytest.fixture(scope="module")

@@ -12,8 +12,9 @@ from gravamen.functions.numbers import rounded_percent
 from gravamen.operators import marts, star
 from gravamen.operators.frames import small_frame
 from gravamen.operators.scoring import Component, ScoreCard, company_risk_score
+from gravamen.operators.staging import stage_complaints
 from gravamen.quality.gates import date_gate
-from tests.support import complaint, enriched_frame, raw_frame, tuples
+from tests.support import complaint, enriched_frame, raw_frame, tuples, utc
 
 COLUMNS = "date_received company product sub_product issue sub_issue state submitted_via timely"
 EXAMPLE = [
@@ -123,3 +124,11 @@ def test_unreadable_dates_are_counted_and_stop_strict_staging(spark):
     assert date_gate(raw).asDict() == {"date_received": 1, "date_sent_to_company": 0}
     with pytest.raises(GateFailed):
         date_gate(raw, strict=True)
+
+
+def test_further_date_formats_are_read_as_utc_only_when_asked_for(spark):
+    days = [" 01/31/2025", "00/00/0000"]
+    raw = raw_frame(spark, [complaint("1", date_received=day) for day in days])
+    assert tuples(stage_complaints(raw), "received_at") == [(None,), (None,)]
+    staged = stage_complaints(raw, date_formats=["MM/dd/yyyy"])
+    assert tuples(staged, "received_at") == [(None,), (utc("2025-01-31"),)]

@@ -53,6 +53,7 @@ def test_a_stopped_refresh_resumes_and_scores_every_company(spark, data_dir, tmp
     ledger = [(it["stage"], it["status"]) for it in workspace.ledger.entries()]
     assert ledger.pop(3) == ("load_features", "failed")
     assert ledger == [(stage, "finished") for stage in job.stages]
+    assert job.run(until="extract", start_over=True) == ["extract"]
 
     archives = stored_rows(data_dir, "bulk_archives")
     exported = [record for it in archives for record in brute_force.open_archive(it)[1]]

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from gravamen.periods import CompleteMonths
 from gravamen.storage.table import Table
-from gravamen.streaming.arrivals import watch_folder
+from gravamen.streaming.arrivals import backfill, watch_folder
 from gravamen.streaming.counters import DailyVolumeStream, UrgentAlertStream
 from gravamen.streaming.narrative_mart import NarrativeMartStream
 from gravamen.streaming.risk_scores import RiskScoreStream
@@ -68,6 +68,19 @@ def crash_then_resume(monkeypatch):
     return run
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_backfill_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
+    rows, batches = [feature(str(n)) for n in range(12)], []
+    for n in range(files):
+        part = tmp_path / "feature_rows.parquet" / f"{n}.parquet"
+        write_table(part, "feature_rows", rows[n::files])
+    writer = backfill(spark, tmp_path, "feature_rows").writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: batches.append(tuples(batch, "complaint_id")))
+    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert len(batches) == 3
+    assert sorted(int(it) for batch in batches for (it,) in batch) == list(range(12))
+
+
 def test_staging_remembers_versions_and_quarantines_every_bad_row(spark, tmp_path, raw):
     job = StagedComplaintStream(spark, tmp_path / "job")
     bad = complaint(" ", date_received="junk")
@@ -94,9 +107,10 @@ def test_a_repeated_delivery_updates_its_alert(spark, tmp_path, raw):
     urgent = complaint("1", complaint_what_happened="This made-up charge is a scam")
     job = UrgentAlertStream(spark, tmp_path / "job")
     job.start(raw.add(urgent)).awaitTermination()
-    assert tuples(job.read()) == [("1", "Fraud / Scam", 1, utc("2026-03-11"))]
+    ((*alert, raised_at),) = tuples(job.read())
+    assert alert == ["1", "Fraud / Scam", 1, utc("2026-03-11")]
     job.start(raw.add(urgent | {"ingested_at": utc("2026-03-10")})).awaitTermination()
-    assert tuples(job.read()) == [("1", "Fraud / Scam", 2, utc("2026-03-10"))]
+    assert tuples(job.read()) == [("1", "Fraud / Scam", 2, utc("2026-03-10"), raised_at)]
 
 
 def test_all_are_rescored_and_no_batch_counts_twice(spark, tmp_path, raw, crash_then_resume):
@@ -142,6 +156,7 @@ def test_either_side_of_a_pair_may_wait_through_a_restart(spark, tmp_path, raw):
     job.start(raw.stream, features.add(feature("2"))).awaitTermination()
     assert job.read().count() == 0
     repeats = raw.add(*[complaint(" 2")] * 10)
-    job.start(repeats, features.add(feature("1", topic_id="4"), feature("y"))).awaitTermination()
+    features.add(feature("1", topic_id="4"), feature("y"))
+    job.start(repeats, features.stream, salts=64).awaitTermination()
     expected = [(100, "1", 4), *((row_id, "2", 1) for row_id in range(200, 210))]
     assert tuples(job.read(), "raw_row_id", "complaint_id", "topic_id") == expected

@@ -16,8 +16,9 @@ from gravamen.models.matrix import TermMatrix
 from gravamen.models.topic_lineage import carry_topic_names
 from gravamen.models.topics import (
     TopicModel,
+    TopicStart,
     assign_topics,
-    find_directions,
+    find_start,
     fit_topics,
     name_topics,
 )
@@ -26,6 +27,7 @@ from gravamen.operators.terms import Vocabulary
 from gravamen.queries import narratives_sql, topics
 from tests.support import records, tuples
 
+ODD_NAME = r"It's ${named} \n 100%"
 THEMES = [[theme + letter for letter in "abcdefghij"] for theme in string.ascii_lowercase[:8]]
 
 
@@ -84,7 +86,7 @@ def test_topics_explain_nearly_all_that_six_directions_can(dense, fitted, top_sq
 
 
 def test_narratives_get_their_best_mix_of_the_same_topics(spark, data_dir, dense, fitted):
-    assigned = topics.assign_topics(spark, data_dir, {2: "It's named"}).orderBy("raw_row_id")
+    assigned = topics.assign_topics(spark, data_dir, {2: ODD_NAME}).orderBy("raw_row_id")
     rows = assigned.toArrow().to_pandas()
     amounts = np.stack(rows["topic_weights"])
     assert list(rows["raw_row_id"]) == list(dense.index)
@@ -92,7 +94,7 @@ def test_narratives_get_their_best_mix_of_the_same_topics(spark, data_dir, dense
     assert (rows["known_terms"] == 0).any()
     assert np.allclose(amounts, best_amounts(dense.to_numpy(), fitted.to_numpy())[0], atol=1e-7)
     assert list(rows["topic_id"]) == list(amounts.argmax(axis=1))
-    assert list(rows["topic_name"] == "It's named") == list(rows["topic_id"] == 2)
+    assert list(rows["topic_name"] == ODD_NAME) == list(rows["topic_id"] == 2)
 
 
 def test_descriptions_follow_the_fitted_weights(spark, data_dir, dense, fitted):
@@ -142,11 +144,12 @@ def test_planted_themes_are_recovered_and_survive_saving(spark, tmp_path):
     assert len(set(found)) == len(set(zip(planted, found))) == 6
 
 
-def test_a_matrix_of_low_rank_gives_fewer_directions_and_an_exact_fit(spark):
+def test_a_matrix_of_low_rank_gives_fewer_directions_and_an_exact_fit(spark, tmp_path):
     documents = documents_of(spark, [THEMES[0]] * 3_000 + [THEMES[1]] * 3_000)
-    _, directions = find_directions(documents)
-    assert directions.singular_values == pytest.approx([3_000**0.5] * 2)
-    model = fit_topics(documents)
+    find_start(documents).save(spark, tmp_path)
+    start = TopicStart.load(spark, tmp_path)
+    assert start.directions.singular_values == pytest.approx([3_000**0.5] * 2)
+    model = fit_topics(documents, start=start)
     assert model.topics.shape[0] == 6 and model.errors[-1] == pytest.approx(0, abs=1e-6)
 
 
