@@ -23,6 +23,8 @@ MAX_STOP_WORDS = 20_000
 MAX_VOCABULARY = 200_000
 # No narrative holds this term. Adding it to each one counts the narratives with their terms.
 EVERY_DOCUMENT = ""
+# Each of these sends a vocabulary's worth of candidates to the one task that picks among them.
+_TOP_TERM_TASKS = 128
 
 
 @dataclass(frozen=True)
@@ -94,6 +96,7 @@ def build_vocabulary(
         with_totals(counts, documents="max(document_count)")
         .where(F.col("term") != EVERY_DOCUMENT)
         .where(f"document_count <= {limits.max_document_share} * documents")
+        .coalesce(_TOP_TERM_TASKS)
         .orderBy(F.desc("term_count"), "term")
         .limit(limits.size)
         .selectExpr(
