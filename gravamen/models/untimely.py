@@ -126,7 +126,7 @@ def _apply_factors(rated: DataFrame, factors: DataFrame, inputs: Sequence[str])
 
 def _shrunken_factors(cells: DataFrame, inputs: Sequence[str]) -> DataFrame:
     pairs = ", ".join(f"'{name}', {_input_column(name)}" for name in inputs)
-    values = (
+    values = checkpoint(
         cells.selectExpr(f"stack({len(inputs)}, {pairs}) AS (input, value)", "*")
         .groupBy("input", "value")
         .agg(*named(observed="sum(late)", expected="sum(complaints * _rate)"))

@@ -46,7 +46,8 @@ class MonthlySummary:
                     written_by=literal(batch),
                 )
             )
-            self.summary.replace_partitions(summary.repartition("received_month"), batch)
+            one_file_each = summary.repartition(max(len(months), 1), "received_month")
+            self.summary.replace_partitions(one_file_each, batch)
         return months
 
     def read(self) -> DataFrame:

@@ -24,12 +24,21 @@ from gravamen.storage.scratch import scratch_table
 log = logging.getLogger(__name__)
 
 
-def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files below ``folder`` as an archive table, numbered in the order of their names."""
+def list_archives(spark: SparkSession, folder: str, max_inline_bytes: int = 2**27) -> DataFrame:
+    """The ZIP files below ``folder`` as an archive table, numbered in the order of their names.
+
+    An archive larger than ``max_inline_bytes`` isn't loaded into a row. It gets a ``zip_uri``
+    instead, from which its task streams it through Arrow's file systems.
+    """
     files = landed_files(spark, folder, "*.[zZ][iI][pP]")
     numbers = number_rows(files.select("name"), ["name"], "archive_id")
-    return files.join(broadcast_if_small(numbers), "name").selectExpr(
-        "archive_id", "name AS archive_name", "modified_at AS fetched_at", "content AS zip_bytes"
+    is_small = F.col("length") <= max_inline_bytes
+    small, large = files.where(is_small).drop("uri"), files.where(~is_small).drop("content")
+    return (
+        small.unionByName(large, allowMissingColumns=True)
+        .join(broadcast_if_small(numbers), "name")
+        .select("archive_id", "name", "modified_at", "content", "uri")
+        .toDF("archive_id", "archive_name", "fetched_at", "zip_bytes", "zip_uri")
     )
 
 
@@ -54,7 +63,8 @@ class BulkExport:
 
         An archive needs all sixteen fields to be usable, whichever are kept.
         """
-        content = archives.select("archive_id", "zip_bytes")
+        uri = "zip_uri" if "zip_uri" in archives.columns else "CAST(NULL AS STRING) AS zip_uri"
+        content = archives.selectExpr("archive_id", "zip_bytes", uri)
         schema = from_arrow_schema(unpacked_schema(fields))
         return cls(content.mapInArrow(lambda batches: unpack_batches(batches, fields), schema))
 

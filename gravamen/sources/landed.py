@@ -10,8 +10,9 @@ from gravamen.storage.files import Folder
 def landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row per visible file below ``folder`` whose name matches ``pattern``.
 
-    The columns are ``name``, the path within the folder, ``modified_at`` and ``content``. Content
-    is read only where it is selected, and a filter on ``name`` skips files unopened.
+    The columns are ``name``, which is relative to the folder, ``modified_at``, ``uri``, ``length``
+    and ``content``. Content is read only where it is selected, and a filter on ``name`` or
+    ``length`` skips files unopened.
     """
     root = Folder(spark, folder)
     if not root.exists():
@@ -22,4 +23,5 @@ def landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFr
     encoded = F.regexp_extract("_metadata.file_path", rf"\Q{root.uri_path()}/\E(.*)", 1)
     # A plus stands for itself in a path, though not in a form, which is what url_decode reads.
     name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return files.select(name, "modificationTime", "content").toDF("name", "modified_at", "content")
+    described = files.select(name, "modificationTime", "_metadata.file_path", "length", "content")
+    return described.toDF("name", "modified_at", "uri", "length", "content")

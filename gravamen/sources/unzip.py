@@ -14,8 +14,10 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 from gravamen.schemas import COMPLAINT_FIELDS
 
@@ -70,33 +72,45 @@ def unpacked_schema(fields: Sequence[str]) -> pa.Schema:
 def unpack_batches(
     batches: Iterable[pa.RecordBatch], fields: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (archive_id, zip_bytes) into batches with the :func:`unpacked_schema`."""
+    """Turn batches of (archive_id, zip_bytes, zip_uri) into the :func:`unpacked_schema`."""
     schema = unpacked_schema(fields)
-    rows = (
-        row
-        for batch in batches
-        for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["zip_bytes"])
-        for row in _unpack(archive_id, content.as_py(), fields)
-    )
+    rows = (row for opened in _files(batches) for row in _unpack(*opened, fields))
     while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
         columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)]
         yield pa.record_batch(columns, schema=schema)
 
 
-def _unpack(archive_id: int, content: bytes | None, fields: Sequence[str]) -> Iterator[tuple]:
+def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, BinaryIO]]:
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            archive_id, content, uri = (cell.as_py() for cell in cells)
+            with _open_uri(uri) if uri else io.BytesIO(content or b"") as file:
+                yield archive_id, file
+
+
+def _open_uri(uri: str) -> BinaryIO:
+    # Hadoop and Arrow have different names for the S3 scheme.
+    file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    return file_system.open_input_file(path)
+
+
+def _unpack(archive_id: int, file: BinaryIO, fields: Sequence[str]) -> Iterator[tuple]:
     def verdict(status, member_name=None, missing=None, record_count=0):
         no_record = [None] * (1 + len(fields))
         return (archive_id, status, member_name, missing, record_count, *no_record)
 
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        archive = zipfile.ZipFile(file)
         member = next((m for m in archive.infolist() if m.filename.lower().endswith(".csv")), None)
         if member is not None:
             # Damage may show only at the very end, and a damaged archive must give no rows.
             with _open_text(archive, member) as text:
                 while text.read(_READ_CHARS):
                     pass
-    except _DAMAGE:
+    except _DAMAGE as error:
+        if isinstance(error, OSError) and not isinstance(file, io.BytesIO):
+            # Storage that fails says nothing about the archive, so Spark should try again.
+            raise
         yield verdict("unreadable")
         return
     if member is None:

@@ -4,7 +4,10 @@ import re
 from collections import Counter
 from datetime import date
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gravamen.errors import GateFailed, MissingInput
 from gravamen.periods import CompleteMonths
@@ -12,7 +15,7 @@ from gravamen.plans.extract import extract_population, extract_snapshot
 from gravamen.queries import intake, sampling, streams
 from gravamen.schemas import COMPLAINT_FIELDS
 from gravamen.sources.archives import BulkExport, list_archives
-from gravamen.sources.unzip import normalize_header
+from gravamen.sources.unzip import normalize_header, unpack_batches
 from tests import brute_force
 from tests.support import (
     EXPORT_HEADERS,
@@ -140,7 +143,8 @@ def test_strict_extract_stops_before_writing(spark, tmp_path, other, reason):
     assert not list(tmp_path.iterdir())
 
 
-def test_population_from_a_folder_is_stored_by_month(spark, tmp_path):
+@pytest.mark.parametrize("max_inline_bytes", [10**6, 0], ids=["loaded", "streamed"])
+def test_population_from_a_folder_is_stored_by_month(spark, tmp_path, max_inline_bytes):
     contents = {
         "b 1+1.ZIP": [complaint("1", state="NY"), complaint("2", date_received="2026-04-01")],
         "a.zip": [complaint("1"), complaint("3", date_received="2020-01-01")],
@@ -148,7 +152,8 @@ def test_population_from_a_folder_is_stored_by_month(spark, tmp_path):
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(archive(0, content)["zip_bytes"])
-    report = extract_population(list_archives(spark, tmp_path), tmp_path / "out", YEAR)
+    archives = list_archives(spark, tmp_path, max_inline_bytes)
+    report = extract_population(archives, tmp_path / "out", YEAR)
     assert (report.export.records, report.kept, report.export.unusable) == (4, 2, {"unreadable": 1})
     stored = tuples(report.table.read(), "complaint_id", "archive_id", "state")
     assert stored == [("1", 1, "CA"), ("2", 2, "CA")]
@@ -162,6 +167,18 @@ def test_a_large_archive_keeps_its_record_numbers(spark):
     assert found == [(n, str(n)) for n in range(1, 10_001)]
 
 
+@settings(deadline=None, derandomize=True, database=None, max_examples=1_000)
+@given(st.dictionaries(st.integers(0, 10_000), st.integers(0, 255), max_size=4))
+def test_deliberately_corrupted_bytes_give_all_records_or_none(damage):
+    content = bytearray(archive(1, [complaint("1"), complaint("2")])["zip_bytes"])
+    for place, value in damage.items():
+        content[place % len(content)] = value
+    batch = pa.record_batch({"archive_id": [1], "zip_bytes": [bytes(content)], "zip_uri": [None]})
+    (unpacked,) = unpack_batches([batch], ["complaint_id"])
+    *found, verdict = unpacked.to_pylist()
+    assert [it["complaint_id"] for it in found] == (["1", "2"] if verdict["status"] == "ok" else [])
+
+
 def test_an_absent_folder_is_reported(spark, tmp_path):
     with pytest.raises(MissingInput):
         list_archives(spark, tmp_path / "absent")

@@ -124,10 +124,15 @@ def test_quarantined_rows_stay_as_delivered(spark, tmp_path):
     assert tuples(quarantine.accepted.read(), "raw_row_id", "complaint_id") == [(2, "1")]
 
 
-def test_publishing_twice_keeps_one_copy(spark):
+def test_publishing_keeps_one_copy_despite_a_repeated_task(spark, monkeypatch):
+    def write_twice_over(database, rows, table, key):
+        monkeypatch.undo()
+        database.write(rows.union(rows), table, key)
+
     database, sources = relational.embedded_database(spark), clean_sources(spark)
-    for _ in range(2):
-        relational.publish_sources(sources, database)
+    relational.publish_sources(sources, database)
+    monkeypatch.setattr(Database, "write", write_twice_over)
+    relational.publish_sources(sources, database)
     for name, rows in relational.read_sources(spark, database).items():
         assert tuples(rows) == tuples(sources[name])
 
