@@ -23,21 +23,16 @@ from gravamen.storage.table import Table
 
 # Everything the model may look at, as known on the day of receipt.
 INPUTS = {
-    "product": "product",
+    "company": "company",
+    "product": "concat_ws('|', product, sub_product)",
+    "issue": "concat_ws('|', issue, sub_issue)",
     "state": "state",
     "channel": "submitted_via",
     "tags": "tags",
     "weekday": "dayname(received_date)",
-    "company": "company",
-    "sub_product": "concat_ws('|', product, sub_product)",
-    "issue": "concat_ws('|', issue, sub_issue)",
 }
-# Each stage explains what the earlier ones left, so related inputs don't count twice.
-STAGES = (
-    ("product", "state", "channel", "tags", "weekday"),
-    ("company",),
-    ("sub_product", "issue"),
-)
+# Companies specialize, so the other inputs only get to explain what the company leaves open.
+STAGES = (("company",), ("product", "issue", "state", "channel", "tags", "weekday"))
 _BASE = "base_rate"
 _SCHEMA = "input string, value string, factor double"
 

@@ -2,7 +2,7 @@
 
 All four rules say how often a value may occur: a null or unlisted value never, a unique value
 once, and a foreign key any number of times provided its parent has it. So each relation is read
-once, however many assertions it has, and one aggregation judges them all.
+once, however many assertions it has, and one aggregation settles them all.
 """
 
 from __future__ import annotations

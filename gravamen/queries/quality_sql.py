@@ -65,7 +65,7 @@ WITH checked AS (
 """
 
 QUARANTINE_INVALID_COMPLAINTS = f"""{_CHECKED},
-judged AS (
+decided AS (
     SELECT *, CASE
         WHEN faults != '' THEN faults
         WHEN row_number() OVER (PARTITION BY id, faults ORDER BY raw_row_id) > 1 THEN 'repeated_id'
@@ -73,7 +73,7 @@ judged AS (
     FROM checked)
 SELECT raw_row_id, id AS complaint_id,
     if(reasons IS NULL, 'accepted', 'quarantined') AS destination, reasons
-FROM judged
+FROM decided
 """
 
 LOAD_QUALITY_REPORT = f"""{_CHECKED}

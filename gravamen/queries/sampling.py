@@ -1,4 +1,4 @@
-"""Drawing samples, merging them, and judging whether they can stand for the population."""
+"""Drawing samples, merging them, and checking whether they can stand for the population."""
 
 from __future__ import annotations
 

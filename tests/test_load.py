@@ -105,7 +105,7 @@ def test_changes_between_the_last_two_snapshots(spark, tmp_path):
     ]
 
 
-def test_a_folder_is_judged_by_modification_time(spark, tmp_path):
+def test_in_a_folder_the_modification_time_decides(spark, tmp_path):
     written = {"complaints_raw_1.csv": 20, "complaints_raw_2.csv": 10, "Complaints_raw_3.csv": 30}
     for name, second in written.items():
         (tmp_path / name).write_text(csv_text([]))
