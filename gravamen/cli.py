@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gravamen.errors import GateFailed, GravamenError
+from gravamen.errors import BadSettings, GateFailed, GravamenError
 from gravamen.models.topics import TopicModel, TopicSettings
 from gravamen.operators.sampling import DEFAULT_SEED
 from gravamen.periods import CompleteMonths
@@ -132,7 +134,12 @@ def sql(spark: SparkSession, options: Options) -> None:
 
 def query(spark: SparkSession, options: Options) -> None:
     """Run one named query over a folder of landed tables."""
-    _deliver(all_queries()[options.name](spark, options.data), options)
+    run = all_queries()[options.name]
+    if options.run_date:
+        if "run_date" not in inspect.signature(run).parameters:
+            raise BadSettings(f"{options.name} doesn't depend on a run date")
+        run = partial(run, run_date=options.run_date)
+    _deliver(run(spark, options.data), options)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -198,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     named = add(query, output)
     named.add_argument("name", choices=all_queries(), metavar="NAME")
     named.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
+    named.add_argument("--run-date", type=date.fromisoformat, metavar="YYYY-MM-DD")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
     return parser
 

@@ -24,6 +24,7 @@ from gravamen.operators.narratives import clean_narratives, detect_urgency
 from gravamen.operators.sentiment import label_sentiment, score_sentiment
 from gravamen.operators.staging import stage_features
 from gravamen.operators.terms import stop_word_list, with_words
+from gravamen.plans.overlap import overlapping
 from gravamen.schemas import FEATURE_FIELDS, NARRATIVE
 from gravamen.sources.csv_files import CsvExport
 from gravamen.sources.snapshots import (
@@ -73,12 +74,15 @@ def build_narrative_features(
         raise MissingInput("the newest snapshot has no usable narrative")
     model, features = narrative_features(documents, lexicon, topic_names, settings, model)
     features = scratch_table(features, "features")
-    model.save(spark, f"{folder}/{MODEL_FOLDER}")
-    CsvExport(spark, f"{folder}/{FEATURES_EXPORT}").replace(features)
-    CsvExport(spark, f"{folder}/{SUMMARY_EXPORT}").replace(topic_summary(stage_features(features)))
+    summary = topic_summary(stage_features(features))
+    with overlapping(spark) as start:
+        start(model.save, spark, f"{folder}/{MODEL_FOLDER}")
+        start(CsvExport(spark, f"{folder}/{FEATURES_EXPORT}").replace, features)
+        start(CsvExport(spark, f"{folder}/{SUMMARY_EXPORT}").replace, summary)
+        counts = features.groupBy("sentiment_label", "urgency_flag").count().collect()
 
     report = FeatureReport(features, model, Counter(), Counter())
-    for label, flag, count in features.groupBy("sentiment_label", "urgency_flag").count().collect():
+    for label, flag, count in counts:
         report.by_sentiment[label] += count
         report.by_urgency[flag] += count
     log.info("Sentiment: %s; urgency: %s", dict(report.by_sentiment), dict(report.by_urgency))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from gravamen.errors import BadSettings
 from gravamen.functions.sql import named
 from gravamen.operators.frames import small_frame
+from gravamen.plans.overlap import overlapping
 from gravamen.plans.warehouse import Warehouse
 from gravamen.quality import assertions, reconciliation
 from gravamen.quality.suites import COLUMN_SUITES, RECONCILIATION_SUITE, SUITE_NAMES
@@ -68,9 +69,11 @@ def verify_warehouse(warehouse: Warehouse, suites: Sequence[str] = SUITE_NAMES)
     """
     if unknown := set(suites) - set(SUITE_NAMES):
         raise BadSettings(f"unknown suites: {', '.join(sorted(unknown))}")
-    results = _column_results(warehouse, [name for name in COLUMN_SUITES if name in suites])
-    if RECONCILIATION_SUITE in suites:
-        results += _reconciliation_results(warehouse)
+    with overlapping(warehouse.spark) as start:
+        parts = [start(_column_results, warehouse, [it for it in COLUMN_SUITES if it in suites])]
+        if RECONCILIATION_SUITE in suites:
+            parts.append(start(_reconciliation_results, warehouse))
+    results = [result for part in parts for result in part.result()]
 
     table = warehouse.table(RESULTS_TABLE)
     table.replace(small_frame(warehouse.spark, results, _RESULT_SCHEMA).coalesce(1))

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from gravamen.errors import MissingInput
 from gravamen.functions.sql import named
 from gravamen.operators import marts, scoring, staging, star
 from gravamen.operators.frames import require_columns, small_frame, union_all
+from gravamen.plans.overlap import overlapping
 from gravamen.schemas import FEATURE_FIELDS, RAW_COMPLAINTS
 from gravamen.storage.table import Table
 
@@ -144,7 +144,7 @@ def with_dependencies(names: Iterable[str]) -> list[str]:
 def _resolve(
     sources: Sources, names: Iterable[str], finish: Callable[[str, DataFrame], DataFrame]
 ) -> dict[str, DataFrame]:
-    """Build relations side by side, so that the many small ones don't leave the cluster idle."""
+    """Check the sources, then build and ``finish`` each relation as soon as its inputs are."""
     needed = with_dependencies(names)
     for name in SOURCE_COLUMNS.keys() & needed:
         if name not in sources:
@@ -157,9 +157,8 @@ def _resolve(
         inputs = [pending[other].result() for other in RELATIONS[name].inputs]
         return finish(name, RELATIONS[name].build(*inputs))
 
-    spark = next(iter(sources.values())).sparkSession
     pending: dict[str, Future[DataFrame]] = {}
-    with ThreadPoolExecutor(len(needed)) as pool:
+    with overlapping(next(iter(sources.values())).sparkSession) as start:
         for name in needed:
-            pending[name] = pool.submit(inheritable_thread_target(spark)(build), name)
+            pending[name] = start(build, name)
     return {name: future.result() for name, future in pending.items()}

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,15 +30,16 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_folder:
-        in_use = context.getCheckpointDir()
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-        if folder is None:
+        # Spark checkpoints into a subfolder of the one that it was given.
+        in_use = (context.getCheckpointDir() or "").rpartition("/")[0]
+        folder = (spark.conf.get(CHECKPOINT_SETTING, None) or in_use).rstrip("/")
+        if not folder:
             if not is_single_machine(spark):
                 raise BadSettings(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="gravamen-")
-        if in_use is None:
+        if not in_use.endswith(posixpath.normpath(urlparse(folder).path)):
             context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,6 +1,8 @@
 """The whole refresh, stopped and resumed, and the command line on top of it."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -64,7 +66,7 @@ def test_a_stopped_refresh_resumes_and_scores_every_company(spark, data_dir, tmp
     assert_same_rows(records(scored), records(duck.sql(SCORED_COMPANIES)))
 
 
-def test_the_command_line_runs_the_jobs_in_turn(spark, small_dir, tmp_path, capsys):
+def test_the_command_line_runs_the_jobs_in_turn(spark, small_dir, tmp_path):
     (tmp_path / "export").mkdir()
     content = archive(1, [complaint("1"), complaint("2")])["zip_bytes"]
     (tmp_path / "export" / "a.zip").write_bytes(content)
@@ -89,6 +91,14 @@ def test_the_command_line_runs_the_jobs_in_turn(spark, small_dir, tmp_path, caps
     assert run("sql", counts, "--output", str(tmp_path / "out")) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(2, 0)]
 
-    assert cli.main(["list"]) == cli.main(["query", "channel_dimension", "--data", small_dir]) == 0
-    printed = capsys.readouterr().out
-    assert "company_risk_score" in printed and "submission_channel_key" in printed
+
+def test_the_command_line_lists_and_runs_the_documented_queries(spark, small_dir, capsys):
+    assert cli.main(["list"]) == 0
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert listed == re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)
+
+    options = ["--data", small_dir, "--run-date", "2025-01-01"]
+    assert cli.main(["query", "executive_overview", *options]) == 0
+    assert "this_month_complaints" in capsys.readouterr().out
+    assert cli.main(["query", "channel_dimension", *options]) == 1

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from gravamen.errors import BadSettings, GateFailed, MissingInput
 from gravamen.storage.journal import Journal
 from gravamen.storage.keyed_table import KeyedTable
-from gravamen.storage.scratch import scratch_table, shared_folder
+from gravamen.storage.scratch import checkpoint, scratch_table, shared_folder
 from gravamen.storage.table import Table
 from tests.support import tuples
 
@@ -82,6 +82,15 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_checkpoints_follow_the_setting_of_their_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    kept = [checkpoint(owner.range(3)) for owner in (session, session, spark)]
+    (used,) = tmp_path.iterdir()
+    assert len(list(used.iterdir())) == 2 and [it.count() for it in kept] == [3, 3, 3]
+
+
 def unconfigured_session(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=print)
     return SimpleNamespace(sparkContext=context, conf={})

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from gravamen.errors import BadSettings, MissingColumns, MissingInput
 from gravamen.operators.staging import type_features
@@ -60,6 +61,16 @@ def test_one_relation_is_built_with_its_inputs_and_replaced_in_full(spark, tmp_p
     assert tuples(spark.sql(joined)) == [("New",)]
 
 
+def test_a_failed_build_keeps_the_earlier_tables(spark, tmp_path):
+    raw = raw_frame(spark, [complaint("1")]).repartition(1)
+    Warehouse(tmp_path, {RAW: raw}).build("monthly_trend")
+    broken = raw.withColumn("state", F.raise_error(F.col("company")).cast("string"))
+    warehouse = Warehouse(tmp_path, {RAW: broken})
+    with pytest.raises(Exception, match="Alpha Bank"):
+        warehouse.build("monthly_trend")
+    assert warehouse.read("complaint_fact").count() == warehouse.read("monthly_trend").count() == 1
+
+
 def test_sources_are_checked_before_anything_is_built(spark, tmp_path):
     raw = raw_frame(spark, [complaint("1")])
     with pytest.raises(MissingColumns, match="issue, timely"):
