@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gravamen.models import topic_lineage, topics
+from gravamen.plans.overlap import overlapping
 from gravamen.queries import inputs
 from gravamen.storage.scratch import fresh_folder, scratch_table
 
@@ -66,9 +67,10 @@ def carry_topic_names(
 ) -> DataFrame:
     """How the topics of the earlier loads map onto a refit on all loads, and which names carry."""
     documents = _stored_documents(spark, data_dir, "ingested_at")
-    previous = topics.fit_topics(documents.where(inputs.ingested_before(new_from)))
-    current = topics.fit_topics(documents)
-    return topic_lineage.carry_topic_names(documents, previous, current, reviewed_names)
+    with overlapping(spark) as start:
+        previous = start(topics.fit_topics, documents.where(inputs.ingested_before(new_from)))
+        current = topics.fit_topics(documents)
+    return topic_lineage.carry_topic_names(documents, previous.result(), current, reviewed_names)
 
 
 def _stored_documents(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:

@@ -22,9 +22,14 @@ def spark(tmp_path_factory):
         # Far from UTC on purpose: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "3g",
-        # The data is tiny, so compiling code matters more than running it.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The data is tiny, so these cut the cost of planning and compiling rather than of running.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn512m"
+        ),
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -170,6 +170,7 @@ def test_a_large_archive_keeps_its_record_numbers(spark):
 @settings(deadline=None, derandomize=True, database=None, max_examples=1_000)
 @given(st.dictionaries(st.integers(0, 10_000), st.integers(0, 255), max_size=4))
 def test_deliberately_corrupted_bytes_give_all_records_or_none(damage):
+    # The archive and its damage are made up for the test.
     content = bytearray(archive(1, [complaint("1"), complaint("2")])["zip_bytes"])
     for place, value in damage.items():
         content[place % len(content)] = value

@@ -28,6 +28,12 @@ def test_both_strategies_equal_a_plain_join(sides, how, monkeypatch):
     assert tuples(broadcast) == tuples(salted) == tuples(rows.join(table, "key", how))
 
 
+def test_without_a_hot_key_no_row_is_copied(sides, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    _, table = sides
+    assert tuples(lookup_join(table.select("key"), table, "key")) == tuples(table)
+
+
 def test_no_task_gets_a_whole_hot_key(sides, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     joined = lookup_join(*sides, "key", "left").withColumn("task", F.spark_partition_id())

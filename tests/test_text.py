@@ -1,4 +1,4 @@
-"""Cleaning, urgency and sentiment on sentences whose outcome was worked out by hand."""
+"""Cleaning, urgency and sentiment on made-up sentences whose outcome was worked out by hand."""
 
 import math
 import random
