@@ -26,6 +26,14 @@ def select_required(df: DataFrame, columns: Sequence[str], what: str) -> DataFra
     return df.select(*columns)
 
 
+def unused_name(wanted: str, *frames: DataFrame) -> str:
+    """A lower-case name for a working column that hides none of the frames' own."""
+    taken = {name.lower() for df in frames for name in df.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same column names."""
     return reduce(DataFrame.unionByName, frames)

@@ -7,19 +7,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from gravamen.functions.sql import identifier
+from gravamen.operators.frames import unused_name
+from gravamen.storage.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 _CELL_OVERHEAD_BYTES = 12
 
-# Hot keys are looked for in a sample of about this many rows per table's worth of rows. A key
-# that shows up a hundred times there holds roughly a thousandth of that.
-_SAMPLED_ROWS = 100_000
-_HOT_IN_SAMPLE = 100
-_MAX_HOT_KEYS = 200
-_MAX_SALTS = 1_024
+# A key is split until each of its parts holds at most a quarter of one task's share of the rows.
+_PARTS_PER_TASK = 4
+_SAMPLED_ROWS_PER_PART = 50
 
 
 @dataclass(frozen=True)
@@ -35,15 +35,14 @@ class Size:
 
 
 def size_of(df: DataFrame) -> Size:
-    """Measure a relation of flat columns. Spark's own estimate goes by compressed file size."""
-    texts = [identifier(name) for name, kind in df.dtypes if kind in ("string", "binary")]
-    fixed = _ROW_OVERHEAD_BYTES + _CELL_OVERHEAD_BYTES * len(df.columns)
-    width = " + ".join([f"{fixed}L", *(f"coalesce(octet_length({text}), 0)" for text in texts)])
+    """Measure a stored relation. Spark's own estimate goes by compressed file size."""
+    cells = (_width(identifier(field.name), field.dataType) for field in df.schema)
+    width = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *cells])
     return Size(*df.selectExpr("count(*)", f"coalesce(sum({width}), 0)").first())
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark ``df`` for broadcast if its measured size allows; otherwise the join shuffles."""
+    """Mark a stored relation for broadcast if its measured size allows; else the join shuffles."""
     return F.broadcast(df) if size_of(df).fits_broadcast else df
 
 
@@ -56,29 +55,63 @@ def lookup_join(
 ) -> DataFrame:
     """Inner or left join of ``rows``, in which a key may be hot, to a ``table`` of unique keys.
 
-    A small table is broadcast; pass ``size`` if a bound is known already. Otherwise the rows of
-    hot keys, null included, are salted, and only their table rows are copied for each salt. Which
-    keys count as hot affects the balance alone, never the result. Text keys must have the
-    default collation.
+    The table is computed once and measured; pass ``size`` if it is stored or bounded already. A
+    small table is broadcast. Otherwise the rows of every hot key, null included, are salted, and
+    only their table rows are copied for each salt. Which keys count as hot affects the balance
+    alone, never the result. Text keys must have the default collation.
     """
     if how not in ("inner", "left"):
         raise ValueError("copied table rows would show in any join but an inner or left one")
     keys = [on] if isinstance(on, str) else list(on)
-    size = size or size_of(table)
+    if size is None:
+        table = checkpoint(table)
+        size = size_of(table)
     if size.fits_broadcast:
         return rows.join(F.broadcast(table), keys, how)
 
+    digest, salts, salt = (unused_name(name, rows, table) for name in ("_key", "_salts", "_salt"))
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    is_hot = key_hash.isin(_frequent(rows.select(key_hash), min(1.0, _SAMPLED_ROWS / size.rows)))
+    hot = F.broadcast(salts_needed(rows.select(key_hash)).toDF(digest, salts))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        counted = side.withColumn(digest, key_hash).join(hot, digest, "left").drop(digest)
+        return counted.withColumn(salts, F.coalesce(salts, F.lit(1)))
+
     # A row's input partition is the same when its task is retried, unlike a random number.
-    row_salt = F.when(is_hot, F.spark_partition_id() % _MAX_SALTS).otherwise(0)
-    table_salts = F.sequence(F.lit(0), F.when(is_hot, _MAX_SALTS - 1).otherwise(0))
+    salted = with_salts(rows).withColumn(salt, F.spark_partition_id() % F.col(salts))
+    copies = with_salts(table).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salts) - 1)))
     # The hint keeps Spark from broadcasting the table after all because its files are small.
-    copies = table.withColumn("_salt", F.explode(table_salts)).hint("merge")
-    return rows.withColumn("_salt", row_salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    joined = salted.drop(salts).join(copies.drop(salts).hint("merge"), [*keys, salt], how)
+    return joined.drop(salt)
 
 
-def _frequent(hashes: DataFrame, fraction: float) -> list[int]:
-    counts = hashes.toDF("hash").sample(fraction=fraction, seed=0).groupBy("hash").count()
-    hottest = counts.where(F.col("count") >= _HOT_IN_SAMPLE).orderBy(F.desc("count"))
-    return [row.hash for row in hottest.take(_MAX_HOT_KEYS)]
+def join_stored(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup_join` to a table that is cheap to read twice."""
+    return lookup_join(rows, table, on, how, size_of(table))
+
+
+def salts_needed(keys: DataFrame) -> DataFrame:
+    """Each value of the only column that is too frequent for one task, and its number of parts.
+
+    The parts add up to a small multiple of the shuffle partitions, which bounds the result.
+    """
+    parts = _PARTS_PER_TASK * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, parts * _SAMPLED_ROWS_PER_PART / max(keys.count(), 1))
+    counts = keys.toDF("key").sample(fraction=fraction, seed=0).groupBy("key").count()
+    salts = F.ceil(F.col("count") / _SAMPLED_ROWS_PER_PART).cast("int")
+    return checkpoint(counts.select("key", salts.alias("salts")).where("salts > 1"))
+
+
+def _width(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes."""
+    parts = [str(_CELL_OVERHEAD_BYTES)]
+    if isinstance(kind, (StringType, BinaryType)):
+        parts.append(f"coalesce(octet_length({value}), 0)")
+    elif isinstance(kind, StructType):
+        parts += (_width(f"{value}.{identifier(field.name)}", field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        item = _width("item", kind.elementType)
+        parts.append(f"coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)")
+    return " + ".join(parts)

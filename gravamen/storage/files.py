@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -57,6 +59,18 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a folder for the length of the block. A path that exists already is refused."""
+    folder = Folder(spark, path)
+    if folder.exists() or not folder._fs.mkdirs(folder._child("")):
+        raise FileExistsError(f"could not make {path} as a new folder")
+    try:
+        yield folder.path
+    finally:
+        folder._fs.delete(folder._child(""), True)
+
+
 def pending_name() -> str:
     """A fresh name that Spark's readers and :meth:`Folder.names` skip."""
     return f"_pending-{uuid.uuid4().hex}"

@@ -7,14 +7,19 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gravamen.errors import BadSettings
+from gravamen.storage.files import new_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _choosing_folder = threading.Lock()
 
 
@@ -55,6 +60,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once, into Parquet, so that later readers can skip columns and rows."""
-    path = fresh_folder(df.sparkSession, purpose)
+    return _write_and_read(df, fresh_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a function like :func:`scratch_table` whose tables are removed when the block ends.
+
+    They lie in a new folder that is made here, and only that folder is removed.
+    """
+    with new_folder(spark, fresh_folder(spark, purpose)) as folder:
+        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
