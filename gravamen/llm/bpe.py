@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from gravamen.functions.sql import identifier
 from gravamen.llm.arrays import (
     as_numpy,
     binaries,
@@ -62,7 +63,8 @@ def encode_texts(
     they hold; one named ``ids`` is replaced. A null or empty text has no ids. A text larger than
     a block is a block of its own. An empty table gives an empty table.
     """
-    carried = F.struct(F.lit(0).alias("ids"), *docs.drop(text, "ids"))
+    # Parquet can't store an empty struct, so there is always a first field.
+    carried = F.struct(F.lit(0).alias("ids"), *map(identifier, docs.drop(text, "ids").columns))
     rows = docs.select(carried.alias("carried"), F.col(text).alias("text"))
     carried_type = rows.schema["carried"].dataType
     block_schema = StructType.fromDDL(
