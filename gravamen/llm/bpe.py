@@ -16,21 +16,21 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from gravamen.functions.sql import identifier
+from gravamen.llm import packing
 from gravamen.llm.arrays import (
     as_numpy,
-    binaries,
     flat_bytes,
     lists,
     offsets_of,
@@ -145,18 +145,19 @@ def _explode_blocks(
     for chunk in text_chunks(batches, block_bytes):
         words = _pre_tokens(chunk["text"], regex.compile(pattern))
         bucket_of = (words.hashes() % buckets).astype(np.int32)
-        # Words are listed by bucket, which is the order in which their ids will come back.
-        listing = np.argsort(bucket_of, kind="stable")
-        listed, edges = words.distinct.take(listing), run_offsets(bucket_of[listing])
+        # Words are listed by bucket, which is the order in which their ids will come back, and
+        # then alphabetically, which compresses well.
+        listing = as_numpy(pc.sort_indices(words.distinct))
+        listing = listing[np.argsort(bucket_of[listing], kind="stable")]
+        listed, slots = words.distinct.take(listing), np.argsort(listing).astype(np.int32)
+        bundles = [
+            {"bucket": bucket_of[listing[start]], "words": packing.pack_binaries(listed[start:end])}
+            for start, end in pairwise(run_offsets(bucket_of[listing]))
+        ]
         block = {
             "n_words": [np.diff(words.offsets)],
-            "positions": [_pack_positions(np.argsort(listing).astype(np.int32)[words.slots])],
-            "bundles": [
-                [
-                    {"bucket": bucket_of[listing[start]], "words": _pack(listed[start:end])}
-                    for start, end in zip(edges, edges[1:])
-                ]
-            ],
+            "positions": [packing.pack_by_frequency(slots[words.slots])],
+            "bundles": [bundles],
             "carried": lists(chunk["carried"], np.array([0, len(chunk)])),
         }
         yield pa.record_batch(block, schema)
@@ -181,24 +182,25 @@ def _encode_buckets(ranks: Mapping[bytes, int], batches: Iterable) -> Iterator[p
         for bucket, bundle in zip(batch["bucket"].to_pylist(), batch["words"]):
             if bucket != current:
                 current, known = bucket, {}
-            words = as_numpy(_unpack(bundle.as_py()))
+            words = as_numpy(packing.unpack_binaries(bundle.as_py()))
             for word in words:
                 if word not in known:
                     known[word] = np.array(encode_word(word, ranks), "<i4").tobytes()
-            answers.append(_pack(pa.array([known[word] for word in words], pa.binary())))
+            data, offsets = flat_bytes(pa.array([known[word] for word in words], pa.binary()))
+            answers.append(packing.pack_lists(lists(data.view("<i4"), offsets // 4)))
         yield batch.drop_columns("words").append_column("ids", pa.array(answers, pa.binary()))
 
 
 def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-    bundles = [_unpack(ids) for ids in answers.sort_by("bucket")["ids"].to_pylist()]
-    ids_of_word = pa.chunked_array(bundles, pa.large_binary()).combine_chunks()
-    positions = _unpack_positions(block["positions"][0].as_py())
+    bundles = map(packing.unpack_lists, answers.sort_by("bucket")["ids"].to_pylist())
+    ids_of_word = pa.chunked_array(bundles, pa.list_(pa.int32())).combine_chunks()
+    positions = packing.unpack_by_frequency(block["positions"][0].as_py())
     n_words = as_numpy(block["n_words"][0].values)
     first_words, parts = offsets_of(n_words), []
     for rows in slices_by_weight(n_words, _DECODED_IDS):
         edges = first_words[rows.start : rows.stop + 1]
-        data, offsets = flat_bytes(ids_of_word.take(positions[edges[0] : edges[-1]]))
-        parts.append(lists(data.view("<i4"), offsets[edges - edges[0]] // 4))
+        found = ids_of_word.take(positions[edges[0] : edges[-1]])
+        parts.append(lists(found.values, as_numpy(found.offsets)[edges - edges[0]]))
     return pa.table({"carried": block["carried"][0].values, "ids": pa.chunked_array(parts)})
 
 
@@ -209,39 +211,3 @@ def _join_bytes(id_lists: pa.Array, table: pa.Array) -> pa.Array:
     offsets = offsets_of(as_numpy(pc.fill_null(pc.list_value_length(id_lists), 0)))
     joined = pc.binary_join(lists(tokens.cast(pa.binary()), offsets), b"")
     return pc.if_else(id_lists.is_valid(), joined, None)
-
-
-def _pack(values: pa.Array) -> bytes:
-    """Byte strings as one compressed value: their number, their lengths and their bytes."""
-    data, offsets = flat_bytes(values)
-    header = _pack_integers(np.diff(offsets))
-    return len(header).to_bytes(4, "little") + header + zstandard.compress(data.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> pa.Array:
-    end = 4 + int.from_bytes(packed[:4], "little")
-    data = np.frombuffer(zstandard.decompress(packed[end:]), np.uint8)
-    return binaries(data, offsets_of(_unpack_integers(packed[4:end])))
-
-
-def _pack_positions(slots: np.ndarray) -> bytes:
-    """The word at each position. Numbering the words by frequency makes most numbers small."""
-    by_frequency = np.argsort(-np.bincount(slots), kind="stable")
-    numbers = np.argsort(by_frequency).astype(np.int32)[slots]
-    return _pack_integers(np.concatenate([[len(by_frequency)], by_frequency, numbers], dtype="i4"))
-
-
-def _unpack_positions(packed: bytes) -> np.ndarray:
-    values = _unpack_integers(packed)
-    by_frequency, numbers = np.split(values[1:], [values[0]])
-    return by_frequency[numbers]
-
-
-def _pack_integers(values: np.ndarray) -> bytes:
-    """Bytes of equal significance are put together, where they compress best."""
-    return zstandard.compress(values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unpack_integers(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<i4").ravel()
