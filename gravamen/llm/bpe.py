@@ -5,7 +5,7 @@
 2. The words are shuffled by hash, so all occurrences of a word in the corpus meet in one bucket,
    where the word is encoded once. The commonest word arrives once per block, like any other, so
    no bucket is hot.
-3. The ids are joined back to the blocks and put in order of position.
+3. The ids are joined back to the stored blocks and put in order of position.
 
 Words, ids and positions travel in compressed bundles. A row per occurrence would shuffle several
 times the size of the corpus.
@@ -14,6 +14,7 @@ times the size of the corpus.
 from __future__ import annotations
 
 import heapq
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import pairwise
@@ -40,7 +41,7 @@ from gravamen.llm.arrays import (
 from gravamen.llm.batches import text_chunks, text_slices
 from gravamen.llm.words import Words
 from gravamen.sources.tables import task_count
-from gravamen.storage.scratch import scratch_table
+from gravamen.storage.scratch import fresh_folder
 
 # The pre-tokens of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,6 +49,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 8 * 2**20
 _SPLIT_BYTES = 2**18
 _DECODED_IDS = 2**19
+# Spark's limit for a bucketed table. Beyond it, a task just reassembles more blocks in turn.
+_MAX_TABLE_BUCKETS = 100_000
 
 
 def encode_texts(
@@ -74,11 +77,10 @@ def encode_texts(
     # With more buckets than input tasks, a bucket has fewer distinct words than a task has.
     buckets = 2 * task_count(docs)
     explode = partial(_explode_blocks, pattern, block_bytes, buckets, to_arrow_schema(block_schema))
-    # Writing the blocks fixes their numbers and contents for both sides of the join.
     numbered = rows.mapInArrow(explode, block_schema).withColumn(
         "block", F.monotonically_increasing_id()
     )
-    blocks = scratch_table(numbered, "word-blocks")
+    blocks = _store_by_block(numbered, tasks := min(buckets, _MAX_TABLE_BUCKETS))
 
     encoded = (
         blocks.select(F.col("block").alias("asked_by"), F.inline("bundles"))
@@ -86,8 +88,8 @@ def encode_texts(
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_encode_buckets, dict(ranks)), "asked_by long, bucket int, ids binary")
     )
-    positions = blocks.drop("bundles").repartition(buckets, "block").groupBy("block")
-    answers = encoded.repartition(buckets, "asked_by").groupBy("asked_by")
+    positions = blocks.drop("bundles").groupBy("block")
+    answers = encoded.repartition(tasks, "asked_by").groupBy("asked_by")
     stored_type = blocks.schema["carried"].dataType.elementType
     result_schema = StructType().add("carried", stored_type).add("ids", ArrayType(IntegerType()))
     joined = positions.cogroup(answers).applyInArrow(_reassemble, result_schema)
@@ -139,6 +141,20 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
+def _store_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
+    """Writing fixes the blocks for both sides of the join, even if tasks are retried.
+
+    The table is bucketed, so the ids come to the positions and those are never shuffled. Only a
+    catalog knows of buckets; the name is given up at once, which leaves the files in place.
+    """
+    spark, name = blocks.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
+    writer = blocks.write.bucketBy(buckets, "block")
+    writer.saveAsTable(name, "parquet", path=fresh_folder(spark, "word-blocks"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def _explode_blocks(
     pattern: str, block_bytes: int, buckets: int, schema: pa.Schema, batches: Iterable
 ) -> Iterator[pa.RecordBatch]:
