@@ -9,6 +9,10 @@ Documents with equal shingle sets are one *node*. Nodes start in the regions of
 - Large regions are cut by a Spark job per level, and small ones inside a task.
 - A region that pivots can't cut is compared in tiles of bounded size.
 
+A large group of near copies is such a region. Its nodes that link to the pivot, directly or through
+the pivot's sample, are *anchored*: they are known to be in one component. Unless links are to be
+counted, anchored nodes aren't compared with each other, so such a group costs linear work.
+
 Cells overlap, so a node notes the ``earlier`` cells that it is in too, and a pair counts only in
 the first that they share. Tasks return link counts and spanning trees, never the pairs.
 """
@@ -30,7 +34,7 @@ from gravamen.llm.components import connected_components, local_roots
 from gravamen.llm.neighbourhoods import first_regions
 from gravamen.llm.shingles import Sets, jaccard_parts, overlaps, shingle_sets
 from gravamen.operators.frames import union_all
-from gravamen.operators.joins import join_stored, lookup_join, size_of
+from gravamen.operators.joins import join_stored
 from gravamen.storage.scratch import Store, scratch_table, temporary_tables
 
 _ROUNDING = 1e-9
@@ -50,15 +54,18 @@ class JoinSettings:
 
     shingle_size: int = 5
     percent: int = 75
-    block_nodes: int = 512
+    block_nodes: int = 256
     block_shingles: int = 2**19
-    pivot_sample: int = 24
+    pivot_sample: int = 32
     leaf_nodes: int = 32
 
     def __post_init__(self) -> None:
         if not (self.shingle_size > 0 and 0 < self.percent <= 100):
             raise ValueError("the shingle size must be positive, and the percentage 1 to 100")
 
+    def links(self, shared: np.ndarray, united: np.ndarray) -> np.ndarray:
+        return 100 * shared >= self.percent * united
+
     @property
     def window(self) -> float:
         """Twice the largest distance of a link."""
@@ -66,9 +73,13 @@ class JoinSettings:
 
 
 def similarity_groups(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", settings: JoinSettings = JoinSettings()
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    settings: JoinSettings = JoinSettings(),
+    count_links: bool = True,
 ) -> DataFrame:
-    """Per row: its integer key, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per row: its integer key, ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
 
     ``component_id`` is the smallest key that links reach, the row's own included, and ``n_links``
     the number of other rows that it links to. A null or wordless text has no shingles and no
@@ -76,10 +87,9 @@ def similarity_groups(
     share a key don't. A null key is never the smallest. Other columns are ignored, and an empty
     table gives an empty table.
     """
-    grouped = _group_rows(docs, key, text, settings)
-    return grouped.select(
-        F.col("id").alias(key), "n_shingles", F.col("first.id").alias("component_id"), "n_links"
-    )
+    grouped = _group_rows(docs, key, text, settings, count_links)
+    columns = [F.col("id").alias(key), "n_shingles", F.col("first.id").alias("component_id")]
+    return grouped.select(*columns, *["n_links"] * count_links)
 
 
 def drop_near_duplicates(
@@ -91,7 +101,7 @@ def drop_near_duplicates(
     the keys of linked rows are looked up, so texts stay in place while those fit a broadcast.
     """
     verdicts = (
-        _group_rows(docs, key, text, settings)
+        _group_rows(docs, key, text, settings, count_links=False)
         .where("n_links > 0")
         .groupBy("row_key", (F.col("row_key") == F.col("first.row_key")).alias("stays"))
         .agg((F.count("*") > 1).alias("is_repeated"))
@@ -147,12 +157,16 @@ def link_matrix(left: pa.Array, right: pa.Array, settings: JoinSettings) -> np.n
                     cell = link_matrix(left.filter(rows), right.filter(columns), settings)
                     links[np.ix_(rows, columns)] |= cell
                 return links
-    shared, united = jaccard_parts(Sets.of(left), Sets.of(right))
-    return 100 * shared >= settings.percent * united
+    return settings.links(*jaccard_parts(Sets.of(left), Sets.of(right)))
+
 
+def _group_rows(
+    docs: DataFrame, key: str, text: str, settings: JoinSettings, count_links: bool
+) -> DataFrame:
+    """Per row: id, row_key, n_shingles, n_links, and the ``first`` row of its component.
 
-def _group_rows(docs: DataFrame, key: str, text: str, settings: JoinSettings) -> DataFrame:
-    """Per row: id, row_key, n_shingles, n_links, and the ``first`` row of its component."""
+    Where links aren't counted, ``n_links`` only tells whether there are any.
+    """
     texts = docs.select(
         F.col(key).cast("long").alias("id"),
         _row_key(key, text).alias("row_key"),
@@ -174,7 +188,8 @@ def _group_rows(docs: DataFrame, key: str, text: str, settings: JoinSettings) ->
         )
         placed = first_regions(texts.select("text"), sets, settings.shingle_size, settings.percent)
         nodes = store(placed.withColumn("node", F.monotonically_increasing_id()))
-        found = store(_join_regions(_members(texts, nodes, settings, store), settings, store))
+        members = _members(texts, nodes, settings, store)
+        found = store(_join_regions(members, settings, count_links, store))
         linked = _components(nodes, found, store).toDF("fingerprint", "reached", "links")
         groups = sets.join(linked, "fingerprint", "left").select(
             "fingerprint",
@@ -195,7 +210,11 @@ def _members(texts: DataFrame, nodes: DataFrame, settings: JoinSettings, store:
         return [shingle_sets(chunk, settings.shingle_size).column()]
 
     sets = store(with_text_results(chosen, "text", shingled, "shingles array<long>").drop("text"))
-    outermost = {"earlier": F.array().cast("array<long>"), "parent_size": F.lit(None).cast("long")}
+    outermost = {
+        "earlier": F.array().cast("array<long>"),
+        "anchors": F.array().cast("array<long>"),
+        "parent_size": F.lit(None).cast("long"),
+    }
     return _enter_regions(sets.withColumns(outermost))
 
 
@@ -203,81 +222,94 @@ def _enter_regions(rows: DataFrame) -> DataFrame:
     """A row for each of a row's ``regions``, which notes those before it as ``earlier``."""
     entered = rows.drop("region").select("*", F.posexplode("regions").alias("place", "region"))
     earlier = F.concat("earlier", F.slice("regions", 1, F.col("place")))
-    return entered.withColumn("earlier", earlier).select(*_MEMBER, "parent_size")
+    anchor = F.get("anchors", F.col("place")).alias("anchor")
+    return entered.withColumn("earlier", earlier).select(*_MEMBER, "parent_size", anchor)
 
 
-def _join_regions(members: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+def _join_regions(
+    members: DataFrame, settings: JoinSettings, count_links: bool, store: Store
+) -> DataFrame:
     """Rows of ``node``, a ``root`` that it is connected to, and ``links`` that add up per node."""
     weight = F.greatest(F.size("shingles") / settings.block_shingles, F.lit(1 / settings.block_nodes))
+    is_loose = F.lit(count_links) | F.isnull("anchor")
+    has_shrunk = F.col("size") ** 2 <= (1 - _MIN_SAVING) * F.col("parent_size") ** 2
+    # A region's blocks of loose nodes come first, and then those of its anchored nodes.
+    block = F.when(is_loose, F.pmod(F.xxhash64("node"), "loose_blocks")).otherwise(
+        F.col("loose_blocks") + F.pmod(F.xxhash64("node"), "anchored_blocks")
+    )
     settled = []
     while True:
-        sizes = members.groupBy("region", "parent_size").agg(
-            F.count("*").alias("size"), F.ceil(F.sum(weight)).alias("blocks")
-        )
-        has_shrunk = F.col("size") ** 2 <= (1 - _MIN_SAVING) * F.col("parent_size") ** 2
-        is_open = (F.col("blocks") > 2) & F.coalesce(has_shrunk, F.lit(True))
-        sizes = store(sizes.where("size > 1").withColumn("is_open", is_open).drop("parent_size"))
-        sized = join_stored(members.select(*_MEMBER), sizes, "region").withColumn(
-            "block", F.pmod(F.xxhash64("node"), F.col("blocks"))
+        sizes = store(
+            members.groupBy("region", "parent_size")
+            .agg(
+                F.count("*").alias("size"),
+                F.ceil(F.sum(weight * is_loose.cast("int"))).alias("loose_blocks"),
+                F.ceil(F.sum(weight * (~is_loose).cast("int"))).alias("anchored_blocks"),
+            )
+            .where("size > 1")
+            .withColumn("blocks", F.col("loose_blocks") + F.col("anchored_blocks"))
+            .withColumn("is_open", (F.col("loose_blocks") > 1) & F.coalesce(has_shrunk, F.lit(True)))
+            .drop("parent_size")
         )
+        sized = join_stored(members, sizes, "region").withColumn("block", block)
+        settled.append(sized.where("NOT is_open"))
         if sizes.where("is_open").isEmpty():
-            return _join_tiles(union_all([*settled, sized]), settings)
-        pivots = store(_pivots(sized.where("is_open"), settings))
-        cut = pivots.select("region", F.lit(True).alias("is_cut")).distinct()
-        sized = lookup_join(sized, cut, "region", "left", size := size_of(cut))
-        settled.append(sized.where(F.isnull("is_cut")).drop("is_cut"))
-        if not size.rows:
-            return _join_tiles(union_all(settled), settings)
-        members = _cut_regions(sized.where("is_cut"), pivots, settings, store)
+            break
+        members = _cut_regions(sized.where("is_open"), settings, store)
+    anchored = union_all(settled).where(~is_loose).select("node", "anchor", F.lit(1))
+    return _join_tiles(union_all(settled), settings).union(anchored)
 
 
-def _pivots(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The numbered pivots of each region that is worth cutting, from a bounded sample of it."""
-
-    def chosen(batches) -> Iterator[pa.RecordBatch]:
-        for sample in grouped_rows(batches, "region"):
-            pivots = np.array(choose_pivots(Sets.of(sample["shingles"]), settings), np.int64)
-            yield sample.take(pivots).append_column("pivot", np.arange(len(pivots)))
-
+def _cut_regions(members: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+    """The members of the regions' cells. Each block of a region meets the same sample of it."""
     is_sampled = F.pmod(F.xxhash64("node", "region"), F.col("size")) < settings.pivot_sample
-    sample = members.where(is_sampled).select("region", "blocks", "node", "shingles")
-    ordered = sample.repartition("region").sortWithinPartitions("region", "node")
-    return ordered.mapInArrow(chosen, f"{sample.schema.toDDL()}, pivot long")
-
-
-def _cut_regions(
-    members: DataFrame, pivots: DataFrame, settings: JoinSettings, store: Store
-) -> DataFrame:
-    """The members of the regions' cells. Each block of a region meets a copy of its pivots."""
-
-    def assign(block: pa.Table, centres: pa.Table) -> pa.Table:
-        centres = Sets.of(centres.sort_by("pivot")["centre"])
-        cells = voronoi_cells(_distances(Sets.of(block["shingles"]), centres), settings)
-        return block.append_column("cells", lists(np.nonzero(cells)[1], offsets_of(cells.sum(1))))
-
-    copies = pivots.select(
+    samples = members.where(is_sampled).select(
         F.col("region").alias("of_region"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("of_block"),
-        "pivot",
-        F.col("shingles").alias("centre"),
+        F.col("node").alias("sampled_node"),
+        F.col("shingles").alias("sampled_set"),
     )
-    members = members.select(*_MEMBER, "block", "size")
+    members = members.select(*_MEMBER, "block", F.col("size").alias("parent_size"))
     assigned = store(
         members.groupBy("region", "block")
-        .cogroup(copies.groupBy("of_region", "of_block"))
-        .applyInArrow(assign, f"{members.schema.toDDL()}, cells array<long>")
+        .cogroup(samples.groupBy("of_region", "of_block"))
+        .applyInArrow(
+            lambda block, sample: _assign_cells(block, sample.sort_by("sampled_node"), settings),
+            f"{members.schema.toDDL()}, cells array<long>, anchors array<long>",
+        )
     )
     regions = F.transform("cells", lambda cell: F.xxhash64("region", cell))
-    return _enter_regions(assigned.withColumns({"regions": regions, "parent_size": F.col("size")}))
+    return _enter_regions(assigned.withColumn("regions", regions))
+
+
+def _assign_cells(block: pa.Table, sample: pa.Table, settings: JoinSettings) -> pa.Table:
+    """Add each node's ``cells``, and for each the pivot as an anchor if the two are connected."""
+    cells, anchors = np.ones((len(block), 1), bool), pa.nulls(len(block), pa.int64())
+    if len(sample):
+        sampled, nodes = Sets.of(sample["sampled_set"]), as_numpy(sample["sampled_node"])
+        shared, united = jaccard_parts(sampled, sampled)
+        pivots = choose_pivots(sampled, settings) or [(shared / united).sum(axis=1).argmax()]
+        groups = local_roots(len(sample), *np.nonzero(settings.links(shared, united)))
+
+        shared, united = jaccard_parts(Sets.of(block["shingles"]), sampled)
+        cells = voronoi_cells(1 - shared[:, pivots] / united[:, pivots], settings)
+        links = settings.links(shared, united) & (as_numpy(block["node"])[:, None] != nodes)
+        is_connected = links @ (groups[:, None] == groups[pivots])
+        anchors = pa.array(nodes[pivots][np.nonzero(cells)[1]], mask=~is_connected[cells])
+    offsets = offsets_of(cells.sum(axis=1))
+    with_cells = block.append_column("cells", lists(np.nonzero(cells)[1], offsets))
+    return with_cells.append_column("anchors", lists(anchors, offsets))
 
 
 def _join_tiles(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Every pair of a region's blocks is a tile; most regions are a single one."""
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    """A loose block and any block of its region make a tile; most regions are a single one."""
+    is_loose = F.col("block") < F.col("loose_blocks")
+    partners = F.when(is_loose, F.col("blocks")).otherwise(F.col("loose_blocks"))
     tile = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        members.select("*", other)
+        members.where("loose_blocks > 0")
+        .select("*", F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
         .select(tile.alias("tile"), F.sign(F.col("block") - F.col("other")).alias("side"), *_MEMBER)
         .repartition(tasks, "tile")
         .sortWithinPartitions("tile")

@@ -25,8 +25,7 @@ from gravamen.llm.arrays import binaries, flat_bytes, owners_of, run_offsets, ru
 from gravamen.llm.batches import text_chunks
 from gravamen.llm.shingles import shingle_sets
 
-_SHINGLES_PER_BUCKET = 2**20
-_BUCKETS_PER_TASK = 4
+_SHINGLES_PER_BUCKET = 2**21
 
 
 def tag_of(fingerprint: str) -> Column:
@@ -42,13 +41,13 @@ def first_regions(texts: DataFrame, sets: DataFrame, shingle_size: int, percent:
     """
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     cores = sets.sparkSession.sparkContext.defaultParallelism
-    buckets = max(total // _SHINGLES_PER_BUCKET + 1, _BUCKETS_PER_TASK * cores)
+    buckets = max(total // _SHINGLES_PER_BUCKET + 1, 2 * cores)
     shared = (
         texts.mapInArrow(
             partial(_post_shingles, shingle_size, buckets),
             "bucket int, tags binary, counts binary, keys binary",
         )
-        .repartition(buckets // _BUCKETS_PER_TASK, "bucket")
+        .repartition(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(_take_census, "tag long, holders long, pivot long, shingles long")
         .repartition("tag")

@@ -114,7 +114,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group under links of 75% shared five-word shingles."""
-    return similarity_groups(_documents(spark, data_dir, "doc_id", "text"))
+    return similarity_groups(_documents(spark, data_dir, "doc_id", "text"), count_links=False)
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
