@@ -13,7 +13,7 @@ from gravamen.llm.arrays import flat_lists, lists, offsets_of, owners_of, sorted
 from gravamen.llm.vectors import paired_products
 
 _SPLIT_ROUNDS, _REFINE_ROUNDS = 6, 4
-_DEGREE, _BEAM, _ENTRIES = 16, 32, 16
+_DEGREE, _BEAM, _STEP, _ENTRIES = 16, 24, 8, 16
 _SEARCH_CELLS = 2**17
 
 
@@ -85,8 +85,11 @@ class CentroidGraph:
             cosines = paired_products(vectors, self.centroids, rows, nodes)
             distances[rows, nodes] = np.maximum(1 - cosines, 1e-6)
             beam = np.partition(distances, min(_BEAM, count) - 1, axis=1)[:, :_BEAM]
-            radius = np.maximum(beam.max(axis=1), ratio * beam.min(axis=1))
-            is_due = (distances <= radius[:, None]) & reached & ~followed
+            waiting = np.where(followed | ~reached, np.nan, distances)
+            # Following only the best few at a time keeps the search from wandering early on.
+            best_few = np.fmax.reduce(np.partition(waiting, min(_STEP, count) - 1)[:, :_STEP], axis=1)
+            radius = np.maximum(np.fmin(beam.max(axis=1), best_few), ratio * beam.min(axis=1))
+            is_due = waiting <= radius[:, None]
             followed |= is_due
             rows, nodes = np.nonzero(is_due)
             neighbours, offsets = flat_lists(self.links.take(nodes))
