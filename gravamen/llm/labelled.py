@@ -42,7 +42,7 @@ class Logistic:
         return 0.5 + 0.5 * np.tanh((self.weights[0] + (features * self.weights[1:]).sum(1)) / 2)
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> Logistic:
+def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> Logistic:
     """Ridge logistic regression on a few features of a bounded sample, by Newton's method.
 
     Without examples of both labels the probability is constant: near the one label seen, or near
