@@ -80,7 +80,8 @@ def label_samples(
     spelled as identifiers in the usual styles. Their digests, in the usual key alphabets, are the
     random strings. Texts without words give no rows.
     """
-    texts = bounded_sample(docs.select(F.col(text).alias("text")), max_documents, "text").distinct()
+    sample = bounded_sample(docs.select(F.col(text).alias("text")), max_documents, "text")
+    texts = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text").distinct()
     words = texts.select(F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), 0).alias("words"))
     step = F.greatest(F.ceil(F.size("words") / per_document).cast("int"), F.lit(3))
     runs = F.transform(F.sequence(F.lit(1), F.size("words"), step), lambda i: F.slice("words", i, 3))
