@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     DataType,
     DoubleType,
@@ -89,3 +90,8 @@ SEARCH_RESPONSES = struct(
 FEATURE_ROWS = struct(**as_text(FEATURE_FIELDS))
 SENTIMENT_LEXICON = struct(token=StringType(), kind=StringType(), weight=DoubleType())
 STOP_WORDS = struct(word=StringType())
+REVIEWED_TOPICS = struct(
+    reviewed_topic_id=LongType(),
+    reviewed_name=StringType(),
+    terms=ArrayType(struct(term=StringType(), idf=DoubleType(), weight=DoubleType())),
+)

@@ -7,39 +7,34 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gravamen.errors import GateFailed
 from gravamen.functions.csv_text import null_if_missing
 from gravamen.functions.sql import named
-from gravamen.operators.joins import broadcast_if_small
-from gravamen.operators.ranking import number_rows
+from gravamen.operators.frames import small_frame
 from gravamen.schemas import COMPLAINT_FIELDS
-from gravamen.sources.landed import landed_files
-from gravamen.sources.unzip import unpack_batches, unpacked_schema
+from gravamen.sources.landed import list_files, read_streams
+from gravamen.sources.unzip import unpack_batches, unpack_stream, unpacked_schema
 from gravamen.storage.scratch import scratch_table
 
 log = logging.getLogger(__name__)
 
 
-def list_archives(spark: SparkSession, folder: str, max_inline_bytes: int = 2**27) -> DataFrame:
+def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files below ``folder`` as an archive table, numbered in the order of their names.
 
-    An archive larger than ``max_inline_bytes`` isn't loaded into a row. It gets a ``zip_uri``
-    instead, from which its task streams it through Arrow's file systems.
+    No archive is loaded into a row. Each has a ``zip_uri`` from which its task streams it, unless
+    it is empty.
     """
-    files = landed_files(spark, folder, "*.[zZ][iI][pP]")
-    numbers = number_rows(files.select("name"), ["name"], "archive_id")
-    is_small = F.col("length") <= max_inline_bytes
-    small, large = files.where(is_small).drop("uri"), files.where(~is_small).drop("content")
-    return (
-        small.unionByName(large, allowMissingColumns=True)
-        .join(broadcast_if_small(numbers), "name")
-        .select("archive_id", "name", "modified_at", "content", "uri")
-        .toDF("archive_id", "archive_name", "fetched_at", "zip_bytes", "zip_uri")
-    )
+    rows = [
+        (number, file.name, file.modified_at, None, file.uri if file.length else None)
+        for number, file in enumerate(list_files(spark, folder, "*.[zZ][iI][pP]"), 1)
+    ]
+    landed = "archive_id long, archive_name string, fetched_at timestamp, zip_bytes binary"
+    return small_frame(spark, rows, f"{landed}, zip_uri string")
 
 
 @dataclass(frozen=True)
@@ -63,14 +58,26 @@ class BulkExport:
 
         An archive needs all sixteen fields to be usable, whichever are kept.
         """
-        uri = "zip_uri" if "zip_uri" in archives.columns else "CAST(NULL AS STRING) AS zip_uri"
-        content = archives.selectExpr("archive_id", "zip_bytes", uri)
-        schema = from_arrow_schema(unpacked_schema(fields))
-        return cls(content.mapInArrow(lambda batches: unpack_batches(batches, fields), schema))
-
-    def stored(self) -> BulkExport:
-        """Unpack now, once, into Parquet, where even the largest archive is split among tasks."""
-        return BulkExport(scratch_table(self._unpacked, "unpacked-export"))
+        schema, is_listing = unpacked_schema(fields), "zip_uri" in archives.columns
+        landed = archives.where("zip_uri IS NULL") if is_listing else archives
+        unpacked = landed.select("archive_id", "zip_bytes").mapInArrow(
+            lambda batches: unpack_batches(batches, fields), from_arrow_schema(schema)
+        )
+        if not is_listing:
+            return cls(unpacked)
+        ids = dict(archives.where("zip_uri IS NOT NULL").select("zip_uri", "archive_id").collect())
+        streamed = read_streams(
+            archives.sparkSession, ids, lambda uri, file: unpack_stream(ids[uri], file, fields), schema
+        )
+        return cls(unpacked.union(streamed))
+
+    def stored(self, wanted: Column | None = None) -> BulkExport:
+        """Unpack now, once, into Parquet, where even the largest archive is split among tasks.
+
+        Given a condition, only the ``wanted`` records are stored; the verdicts still count all.
+        """
+        kept = F.lit(True) if wanted is None else F.isnotnull("status") | wanted
+        return BulkExport(scratch_table(self._unpacked.where(kept), "unpacked-export"))
 
     @contextmanager
     def cached(self) -> Iterator[BulkExport]:

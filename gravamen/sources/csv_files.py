@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from gravamen.errors import MissingInput
+from gravamen.errors import BadSettings, MissingColumns, MissingInput
 from gravamen.functions.csv_text import NULL_CELLS, null_if_missing
-from gravamen.operators.frames import select_required
-from gravamen.schemas import as_text, struct
+from gravamen.operators.frames import require_columns
+from gravamen.sources.csv_stream import pick_cells, split_records, text_lines
+from gravamen.sources.landed import read_streams
 from gravamen.storage.files import Folder
-from gravamen.storage.table import Table
 
 # Spark's defaults would trim cells and treat a backslash as an escape.
 _DIALECT = {
@@ -23,6 +25,7 @@ _DIALECT = {
 }
 # A file with multi-line cells is read by one task, so none is allowed to grow large.
 MAX_RECORDS_PER_FILE = 100_000
+_EXPORT_MARK = "_export.json"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -30,32 +33,75 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(path)
 
 
+def plain_csv(spark: SparkSession, path: str) -> DataFrame:
+    """What Spark's own CSV reader finds at ``path``, with every column as text."""
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(str(path))
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,
     columns: Sequence[str],
     null_cells: Sequence[str] = NULL_CELLS,
 ) -> DataFrame:
-    """The named columns, as text, of a CSV file, a folder of like files, or a :class:`CsvExport`.
+    """The named columns of a CSV file or a folder of them, as unchanged text.
 
-    Fails if the path is absent or the header lacks one of the columns.
+    Fails if the path is absent or a header lacks one of the columns.
     """
     if not Folder(spark, path).exists():
         raise MissingInput(f"{path} does not exist")
-    paths = CsvExport(spark, path).current_folders() or [str(path)]
-    cells = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(paths)
-    return select_required(cells, columns, path).withColumns(
-        {name: null_if_missing(name, null_cells) for name in columns}
-    )
+    found = plain_csv(spark, path)
+    require_columns(found, columns, path)
+
+    def read(uri: str, file: BinaryIO) -> Iterator[list]:
+        records = split_records(text_lines(file))
+        header = next(records, columns)
+        if missing := sorted(set(columns) - set(header)):
+            raise MissingColumns(f"{uri} lacks the columns {', '.join(missing)}")
+        return pick_cells(records, header, columns)
+
+    schema = pa.schema((name, pa.string()) for name in columns)
+    cells = read_streams(spark, found.inputFiles(), read, schema)
+    return cells.withColumns({name: null_if_missing(name, null_cells) for name in columns})
+
+
+class CsvExport:
+    """A folder at a fixed ``path`` that holds exactly the current export, for any CSV reader.
+
+    A new export is written below the hidden neighbour ``_<name>.versions`` and swapped in when it
+    is complete. The one before it is kept there, for a retention job to remove.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._parent, self._name = Folder(spark, self.path).parent_and_name()
+
+    def exists(self) -> bool:
+        return self._parent.exists(f"{self._name}/{_EXPORT_MARK}")
+
+    def read(self) -> DataFrame:
+        """The cells of the current export, as text; an empty one is null."""
+        if not self.exists():
+            raise MissingInput(f"nothing has been exported to {self.path}")
+        columns = self._parent.read_json(f"{self._name}/{_EXPORT_MARK}")["columns"]
+        return scan_csv(self.spark, self.path, columns, null_cells=())
 
+    def replace(self, df: DataFrame) -> None:
+        """Make ``df`` the export. If the job fails, the earlier export stays."""
+        self.prepare(df)()
 
-class CsvExport(Table):
-    """A CSV export that is overwritten all at once. Reading it back gives its cells as text."""
+    def prepare(self, df: DataFrame) -> Callable[[], None]:
+        """Write ``df`` out of sight, and return the step that swaps it in."""
+        if not self.exists() and self._parent.names(self._name):
+            raise BadSettings(f"{self.path} holds something other than an export")
+        version = f"_{self._name}.versions/{uuid.uuid4().hex}"
+        write_csv(df, f"{self._parent.path}/{version}")
+        self._parent.create_json(f"{version}/{_EXPORT_MARK}", {"columns": df.columns})
 
-    def _save(self, df: DataFrame, path: str) -> None:
-        write_csv(df, path)
+        def swap_in() -> None:
+            if self._parent.exists(self._name):
+                self._parent.reveal(self._name, f"{version}-superseded")
+            self._parent.reveal(version, self._name)
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(struct(**as_text(schema.names)))
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.options(**_DIALECT, multiLine=True).csv(paths)
+        return swap_in

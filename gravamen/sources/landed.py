@@ -1,27 +1,174 @@
-"""Whole files as rows, for formats that can't be split."""
+"""Landed files in formats that can't be split: listing them, and reading each in one task."""
 
-from pyspark.sql import DataFrame, SparkSession
+from __future__ import annotations
+
+import io
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
+from typing import BinaryIO, NamedTuple
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gravamen.errors import MissingInput
+from gravamen.operators.frames import no_rows, small_frame, union_all
 from gravamen.storage.files import Folder
 
+_BATCH_ROWS, _BATCH_CHARS = 4_096, 8 * 2**20
+_BUFFER_BYTES = 2**20
+
+
+class LandedFile(NamedTuple):
+    """``name`` is relative to the listed folder; ``uri`` is percent-encoded."""
+
+    name: str
+    modified_at: datetime
+    uri: str
+    length: int
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[LandedFile]:
+    """The visible files in and below ``folder`` that match ``pattern``, empty ones included.
+
+    Spark keeps such a list in the driver for every scan, so this one is no larger.
+    """
+    root, files = _binary_files(spark, folder, pattern)
+    listed = files.select(_name(root), "modificationTime", "_metadata.file_path", "length")
+    found = [LandedFile(*row.values()) for row in listed.toArrow().to_pylist()]
+    # A scan gives no row for an empty file, though it has seen it.
+    known = {_name_below(root, file.uri) for file in found}
+    for uri in files.inputFiles():
+        if (name := _name_below(root, uri)) not in known:
+            found.append(LandedFile(name, root.modified_at(name), uri, 0))
+    return sorted(found)
+
+
+def whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``name``, ``modified_at`` and ``content`` of files that are single, small documents."""
+    root, files = _binary_files(spark, folder, pattern)
+    empty = [(*file[:2], b"") for file in list_files(spark, folder, pattern) if not file.length]
+    listed = small_frame(spark, empty, "name string, modified_at timestamp, content binary")
+    return listed.union(files.select(_name(root), "modificationTime", "content"))
+
 
-def landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per visible file below ``folder`` whose name matches ``pattern``.
+def read_streams(
+    spark: SparkSession,
+    uris: Iterable[str],
+    read: Callable[[str, BinaryIO], Iterable[tuple]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """The rows that ``read`` makes of each non-empty file, given its URI and a stream of it.
 
-    The columns are ``name``, which is relative to the folder, ``modified_at``, ``uri``, ``length``
-    and ``content``. Content is read only where it is selected, and a filter on ``name`` or
-    ``length`` skips files unopened.
+    The bytes come through Spark's own file systems and credentials, a batch at a time, so a file
+    may have any size. A storage failure fails the task before ``read`` could mistake it for
+    damage. A leading byte-order mark is dropped.
     """
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for (uri, length), parts in groupby(_joined_lines(batches), itemgetter(0)):
+            content = _exact_content((part for _, part in parts), length)
+            yield from read(uri, io.BufferedReader(_Concatenation(content), _BUFFER_BYTES))
+
+    by_suffix = defaultdict(list)
+    for uri in uris:
+        unglobbed = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+        by_suffix[uri.rpartition(".")[2].lower()].append(unglobbed)
+    if not by_suffix:
+        return no_rows(spark, from_arrow_schema(schema))
+    lines = union_all(_unsplit_lines(spark, paths, suffix) for suffix, paths in by_suffix.items())
+    return lines.mapInArrow(lambda it: row_batches(rows(it), schema), from_arrow_schema(schema))
+
+
+def row_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of a few megabytes, going by the width of the batch before."""
+    chunk, wanted = [], 64
+
+    def batch() -> pa.RecordBatch:
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)]
+        return pa.record_batch(columns, schema=schema)
+
+    for row in rows:
+        chunk.append(row)
+        if len(chunk) == wanted:
+            yield (full := batch())
+            chunk, wanted = [], max(1, min(_BATCH_ROWS, wanted * _BATCH_CHARS // max(full.nbytes, 1)))
+    if chunk:
+        yield batch()
+
+
+class _Concatenation(io.RawIOBase):
+    def __init__(self, parts: Iterator[bytes]) -> None:
+        self._parts, self._rest = filter(None, parts), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        self._rest = self._rest or memoryview(next(self._parts, b""))
+        count = min(len(buffer), len(self._rest))
+        buffer[:count], self._rest = self._rest[:count], self._rest[count:]
+        return count
+
+
+def _binary_files(spark: SparkSession, folder: str, pattern: str) -> tuple[Folder, DataFrame]:
     root = Folder(spark, folder)
     if not root.exists():
         raise MissingInput(f"{folder} does not exist")
-    files = spark.read.load(
-        root.path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
-    )
+    options = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
+    return root, spark.read.load(root.path, format="binaryFile", **options)
+
+
+def _name(root: Folder) -> Column:
     encoded = F.regexp_extract("_metadata.file_path", rf"\Q{root.uri_path()}/\E(.*)", 1)
     # A plus stands for itself in a path, though not in a form, which is what url_decode reads.
-    name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    described = files.select(name, "modificationTime", "_metadata.file_path", "length", "content")
-    return described.toDF("name", "modified_at", "uri", "length", "content")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("name")
+
+
+def _name_below(root: Folder, uri: str) -> str:
+    return unquote(uri.partition(f"{root.uri_path()}/")[2])
+
+
+def _unsplit_lines(spark: SparkSession, paths: list[str], suffix: str) -> DataFrame:
+    """Hadoop's pass-through codec changes no byte, but makes one task read a whole file."""
+    codec = {
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        "io.compress.passthrough.extension": f".{suffix}",
+        # The same setting, as it is spelled in the Hadoop client that Spark ships with.
+        "org.apache.hadoop.shaded.io.compress.passthrough.extension": f".{suffix}",
+    }
+    is_whole = "_metadata.file_block_length = _metadata.file_size"
+    return (
+        spark.read.options(**codec)
+        .text(paths, lineSep="\n")
+        .selectExpr(
+            "_metadata.file_path AS uri",
+            f"IF({is_whole}, _metadata.file_size, raise_error('a file name has no suffix')) AS length",
+            "CAST(value AS BINARY) AS line",
+        )
+    )
+
+
+def _joined_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["uri"]).run_ends.to_numpy()
+        runs = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), batch["line"])
+        for end, joined in zip(ends, pc.binary_join(runs, pa.scalar(b"\n", batch["line"].type))):
+            yield (batch["uri"][end - 1].as_py(), batch["length"][end - 1].as_py()), joined.as_py()
+
+
+def _exact_content(parts: Iterable[bytes], length: int) -> Iterator[bytes]:
+    """The file's length tells whether its last line was ended; a byte-order mark took 3 bytes."""
+    for number, part in enumerate(parts):
+        yield from (b"\n", part) if number else (part,)
+        length -= len(part) + bool(number)
+    if length in (1, 4):
+        yield b"\n"

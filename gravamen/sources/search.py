@@ -6,22 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegerType, StringType, StructType
 
 from gravamen.schemas import COMPLAINT_FIELDS, as_text, struct
-from gravamen.sources.landed import landed_files
+from gravamen.sources.landed import whole_files
 
 HIT_FIELDS = (*COMPLAINT_FIELDS, "has_narrative")
 # Of several hits for one complaint, the one that sorts last by these is the newest.
 HIT_ORDER = ("fetched_at", "response_id", "hit_no")
 
 _SOURCE = struct(**as_text(COMPLAINT_FIELDS), has_narrative=BooleanType())
-_STANDARD_JSON = {"allowSingleQuotes": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def list_search_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON files below ``folder`` as a response table, one response per file."""
-    return landed_files(spark, folder, "*.json").selectExpr(
+    return whole_files(spark, folder, "*.json").selectExpr(
         "xxhash64(name) AS response_id",
         "modified_at AS fetched_at",
         "CAST(content AS STRING) AS body_json",
@@ -35,7 +35,7 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def flatten_hits(responses: DataFrame, fields: Sequence[str] = HIT_FIELDS) -> DataFrame:
     """One typed row per hit that has a ``_source`` object. ``hit_no`` counts skipped hits too."""
-    hits = F.posexplode(_hits("body_json", fields)).alias("place", "hit")
+    hits = F.posexplode(parsed_hits(fields)).alias("place", "hit")
     return (
         responses.select("response_id", "fetched_at", hits)
         .where("hit._source IS NOT NULL")
@@ -45,10 +45,11 @@ def flatten_hits(responses: DataFrame, fields: Sequence[str] = HIT_FIELDS) -> Da
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:
     """The responses whose body is null, isn't complete JSON or has no array of hits."""
-    return responses.where(_hits("body_json", ["has_narrative"]).isNull())
+    return responses.where(parsed_hits(["has_narrative"]).isNull())
 
 
-def _hits(body: str, fields: Sequence[str]) -> Column:
+def parsed_hits(fields: Sequence[str], body: str = "body_json") -> Column:
+    """A response's hits, each with ``fields`` in its ``_source``; null if it is unreadable."""
     hit = struct(_source=StructType([_SOURCE[name] for name in fields]))
     # One element that isn't an object voids a typed array, so such a body is read hit by hit.
     one_by_one = F.transform(
@@ -58,9 +59,15 @@ def _hits(body: str, fields: Sequence[str]) -> Column:
 
 
 def _hit_array(body: str, element: DataType) -> Column:
-    # Spark stops reading after the first JSON value. A field placed behind the body is reached
-    # only if the body is exactly one complete value.
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"ended":true}'))
-    envelope = struct(body=struct(hits=struct(hits=ArrayType(element))), ended=BooleanType())
-    parsed = F.array(F.from_json(wrapped, envelope, _STANDARD_JSON))
-    return F.transform(parsed, lambda it: F.when(it["ended"], it["body"]["hits"]["hits"]))[0]
+    # Spark stops reading after the first JSON value. The body is exactly one complete value if it
+    # makes an array of one element, and the field behind it is reached.
+    length = F.octet_length(body)
+    wrapped = F.concat(F.lit('{"body":['), body, F.lit('],"ended":'), length, F.lit("}"))
+    bodies = ArrayType(struct(hits=struct(hits=ArrayType(element))))
+    parsed = F.array(F.from_json(wrapped, struct(body=bodies, ended=IntegerType()), _STANDARD_JSON))
+
+    def hits(it: Column) -> Column:
+        is_complete = (it["ended"] == length) & (F.size(it["body"]) == 1)
+        return F.when(is_complete, it["body"][0]["hits"]["hits"])
+
+    return F.transform(parsed, hits)[0]

@@ -1,23 +1,33 @@
 """CSV snapshots: the dated extracts that the loader and the narrative job choose from.
 
 A snapshot is one CSV file or one folder of them. Readers work on a table with one row per file
-(``schemas.SNAPSHOT_FILES``), which is either landed as such or listed from a folder.
+(``schemas.SNAPSHOT_FILES``), which is either landed as such or listed from a folder. A listed
+file has a ``csv_uri`` in place of its text, and is streamed from there whatever its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravamen.errors import MissingInput
-from gravamen.functions.csv_text import csv_cells, csv_header, csv_records, csv_value
+from gravamen.functions.csv_text import (
+    csv_cells,
+    csv_header,
+    csv_records,
+    csv_value,
+    null_if_missing,
+)
 from gravamen.functions.sql import computed_once, literal, literals, named
+from gravamen.operators.frames import small_frame
 from gravamen.schemas import COMPLAINT_FIELDS
 from gravamen.sources.csv_files import write_csv
-from gravamen.sources.landed import landed_files
+from gravamen.sources.csv_stream import pick_cells, split_records, text_lines
+from gravamen.sources.landed import list_files, read_streams
 from gravamen.storage.files import Folder, pending_name
 
 NAME_PREFIX = "complaints_raw_"
@@ -26,11 +36,12 @@ NAME_SUFFIX = ".csv"
 
 def list_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files in and below ``folder``. Files in a subfolder form one snapshot."""
-    return landed_files(spark, folder, "*.csv").selectExpr(
+    files = list_files(spark, folder, "*.csv")
+    return small_frame(spark, files, "name string, at timestamp, uri string, length long").selectExpr(
         "xxhash64(name) AS file_id",
         "substring_index(name, '/', 1) AS snapshot_name",
-        "modified_at",
-        "CAST(content AS STRING) AS csv_text",
+        "at AS modified_at",
+        "IF(length > 0, uri, NULL) AS csv_uri",
     )
 
 
@@ -40,6 +51,14 @@ def snapshot_records(files: DataFrame, fields: Sequence[str] = COMPLAINT_FIELDS)
     Fields are found by name in each file's own header, and are null where that or a short
     record lacks them.
     """
+    if "csv_uri" in files.columns:
+
+        def numbered(header: list[str], records: Iterator) -> Iterator[tuple]:
+            return ((no, *cells) for no, cells in enumerate(pick_cells(records, header, fields), 1))
+
+        columns = [("record_no", pa.int32()), *((name, pa.string()) for name in fields)]
+        cells = _stream(files, numbered, columns)
+        return cells.withColumns({name: null_if_missing(name) for name in fields})
     places = ", ".join(f"array_position(header, {literal(name)}) - 1" for name in fields)
     cells = {name: f"get(cells, places[{i}])" for i, name in enumerate(fields)}
     return (
@@ -55,7 +74,13 @@ def snapshot_records(files: DataFrame, fields: Sequence[str] = COMPLAINT_FIELDS)
 
 def missing_fields(files: DataFrame, fields: Sequence[str] = COMPLAINT_FIELDS) -> DataFrame:
     """One row per snapshot and ``field`` that the header of one of its files lacks."""
-    lacking = F.array_except(F.expr(f"array({literals(fields)})"), csv_header("csv_text"))
+    if "csv_uri" in files.columns:
+        found = _stream(files, lambda header, _: [(header,)], [("header", pa.list_(pa.string()))])
+        files = files.join(found, ["file_id", "snapshot_name"], "left")
+        header = F.coalesce("header", F.array())
+    else:
+        header = csv_header("csv_text")
+    lacking = F.array_except(F.expr(f"array({literals(fields)})"), header)
     return files.select("snapshot_name", F.explode(lacking).alias("field")).distinct()
 
 
@@ -103,3 +128,18 @@ def write_snapshot(complaints: DataFrame, folder: str, taken_at: datetime | None
         taken_at += timedelta(seconds=1)
     root.reveal(pending, name)
     return name
+
+
+def _stream(
+    files: DataFrame, rows_of: Callable[[list[str], Iterator], Iterable[tuple]], columns: list
+) -> DataFrame:
+    """The rows made of each listed file's header and records, behind the file's ID and snapshot."""
+    listed = files.where("csv_uri IS NOT NULL").select("csv_uri", "file_id", "snapshot_name")
+    origins = {uri: origin for uri, *origin in listed.collect()}
+
+    def read(uri: str, file) -> Iterator[tuple]:
+        records = split_records(text_lines(file))
+        return ((*origins[uri], *row) for row in rows_of(next(records, []), records))
+
+    schema = pa.schema([("file_id", pa.int64()), ("snapshot_name", pa.string()), *columns])
+    return read_streams(files.sparkSession, origins, read, schema)

@@ -12,6 +12,7 @@ SCHEMAS = {
     "feature_rows": schemas.FEATURE_ROWS,
     "sentiment_lexicon": schemas.SENTIMENT_LEXICON,
     "stop_words": schemas.STOP_WORDS,
+    "reviewed_topics": schemas.REVIEWED_TOPICS,
 }
 
 

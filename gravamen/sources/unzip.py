@@ -6,20 +6,22 @@ depend on how many records an archive holds.
 
 from __future__ import annotations
 
-import csv
+import errno
 import io
-import itertools
 import lzma
 import re
+import shutil
+import tempfile
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
 from gravamen.schemas import COMPLAINT_FIELDS
+from gravamen.sources.csv_stream import pick_cells, split_records, text_lines
+from gravamen.sources.landed import row_batches
 
 # The export's normalized headers that differ from the complaint field they hold.
 HEADER_RENAMES = {
@@ -28,9 +30,9 @@ HEADER_RENAMES = {
     "timely_response": "timely",
 }
 
-_BATCH_ROWS = 4_096
+# A ZIP's directory is at its end, so a task holds the archive; beyond this size it spills.
+IN_MEMORY_BYTES = 64 * 2**20
 _READ_CHARS = 1 << 20
-_MAX_CELL_CHARS = 2**31 - 1
 # What zipfile and its codecs raise for cut-off, corrupt, encrypted or undecodable content.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -42,10 +44,6 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
-# The csv module ends a record at a lone carriage return, which is cell content here. It is
-# swapped for a character that decoded UTF-8 can't hold while the record is split.
-_LONE_RETURN = re.compile("\r(?!\n)")
-_RETURN_STAND_IN = "\udc0d"
 
 
 def normalize_header(header: str) -> str:
@@ -72,26 +70,22 @@ def unpacked_schema(fields: Sequence[str]) -> pa.Schema:
 def unpack_batches(
     batches: Iterable[pa.RecordBatch], fields: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (archive_id, zip_bytes, zip_uri) into the :func:`unpacked_schema`."""
-    schema = unpacked_schema(fields)
-    rows = (row for opened in _files(batches) for row in _unpack(*opened, fields))
-    while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
-        columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)]
-        yield pa.record_batch(columns, schema=schema)
-
-
-def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, BinaryIO]]:
-    for batch in batches:
-        for cells in zip(*batch.columns):
-            archive_id, content, uri = (cell.as_py() for cell in cells)
-            with _open_uri(uri) if uri else io.BytesIO(content or b"") as file:
-                yield archive_id, file
+    """Turn batches of (archive_id, zip_bytes) into the :func:`unpacked_schema`."""
+    archives = (cells for batch in batches for cells in zip(batch["archive_id"], batch["zip_bytes"]))
+    rows = (
+        row
+        for archive_id, content in archives
+        for row in _unpack(archive_id.as_py(), io.BytesIO(content.as_py() or b""), fields)
+    )
+    return row_batches(rows, unpacked_schema(fields))
 
 
-def _open_uri(uri: str) -> BinaryIO:
-    # Hadoop and Arrow have different names for the S3 scheme.
-    file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-    return file_system.open_input_file(path)
+def unpack_stream(archive_id: int, stream: BinaryIO, fields: Sequence[str]) -> Iterator[tuple]:
+    """The rows of the :func:`unpacked_schema` for one archive of any size."""
+    with tempfile.SpooledTemporaryFile(IN_MEMORY_BYTES) as file:
+        shutil.copyfileobj(stream, file)
+        file.flush()
+        yield from _unpack(archive_id, file, fields)
 
 
 def _unpack(archive_id: int, file: BinaryIO, fields: Sequence[str]) -> Iterator[tuple]:
@@ -108,8 +102,8 @@ def _unpack(archive_id: int, file: BinaryIO, fields: Sequence[str]) -> Iterator[
                 while text.read(_READ_CHARS):
                     pass
     except _DAMAGE as error:
-        if isinstance(error, OSError) and not isinstance(file, io.BytesIO):
-            # Storage that fails says nothing about the archive, so Spark should try again.
+        if getattr(error, "errno", None) == errno.EIO:
+            # A disk that fails says nothing about the archive, so Spark should try again.
             raise
         yield verdict("unreadable")
         return
@@ -118,35 +112,17 @@ def _unpack(archive_id: int, file: BinaryIO, fields: Sequence[str]) -> Iterator[
         return
 
     with _open_text(archive, member) as text:
-        records = _records(text)
+        records = split_records(text)
         header = [normalize_header(cell) for cell in next(records, [])]
         missing = sorted(set(COMPLAINT_FIELDS) - set(header))
         if missing:
             yield verdict("missing_columns", member.filename, ",".join(missing))
             return
-        places = [header.index(name) for name in fields]
         record_no = 0
-        for record_no, cells in enumerate(records, 1):
-            cells += [None] * (len(header) - len(cells))
-            yield (archive_id, None, None, None, None, record_no, *[cells[i] for i in places])
+        for record_no, cells in enumerate(pick_cells(records, header, fields), 1):
+            yield (archive_id, None, None, None, None, record_no, *cells)
     yield verdict("ok", member.filename, record_count=record_no)
 
 
 def _open_text(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> io.TextIOWrapper:
-    return io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="\n")
-
-
-def _records(text: Iterable[str]) -> Iterator[list[str]]:
-    swaps = 0
-
-    def lines() -> Iterator[str]:
-        nonlocal swaps
-        for line in text:
-            line, found = _LONE_RETURN.subn(_RETURN_STAND_IN, line)
-            swaps += found
-            yield line
-
-    csv.field_size_limit(_MAX_CELL_CHARS)
-    for cells in filter(None, csv.reader(lines())):
-        yield [cell.replace(_RETURN_STAND_IN, "\r") for cell in cells] if swaps else cells
-        swaps = 0
+    return text_lines(archive.open(member), "utf-8-sig", "strict")

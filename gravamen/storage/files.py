@@ -6,6 +6,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -33,6 +35,21 @@ class Folder:
         """The folder's absolute path, percent-encoded as in Spark's file metadata."""
         return self._fs.makeQualified(self._child("")).toUri().getRawPath()
 
+    def qualified_path(self) -> str:
+        """The folder's absolute path with its scheme and authority."""
+        return self._fs.makeQualified(self._child("")).toString()
+
+    def parent_and_name(self) -> tuple[Folder, str]:
+        parent, _, name = self.qualified_path().rpartition("/")
+        return Folder(self._spark, parent), name
+
+    def modified_at(self, name: str) -> datetime:
+        milliseconds = self._fs.getFileStatus(self._child(name)).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+
+    def bytes_below(self, name: str) -> int:
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._child(name))
         try:

@@ -13,8 +13,9 @@ from gravamen.storage.table import VERSION_COLUMN, Table
 class KeyedTable:
     """Upserts are appended as they come, and readers get the newest row of each key.
 
-    Once ``max_pending`` upserts have piled up they are folded into one folder, so the table is
-    rewritten once per that many batches and reading stays cheap.
+    After every ``max_pending`` upserts, they are folded into the table if together they are at
+    least half as large as it is. Rewriting thus costs a small multiple of the changes, however
+    long the table's history is.
     """
 
     def __init__(
@@ -51,6 +52,12 @@ class KeyedTable:
         version = self.stored.version()
         if batch is not None and batch == version.batch:
             return
-        if len(version.folders) > self.max_pending:
+        if self._is_worth_folding(list(version.folders.values())):
             self.stored.replace(self.read(), batch=version.batch)
         self.stored.append(rows, batch or f"after version {version.number}")
+
+    def _is_worth_folding(self, folders: Sequence[str]) -> bool:
+        if len(folders) < 2 or (len(folders) - 1) % self.max_pending:
+            return False
+        base, *pending = map(self.stored.data.bytes_below, folders)
+        return 2 * sum(pending) >= base

@@ -4,10 +4,13 @@ Spark's overwrite mode deletes the old rows before the new ones are safe. Here e
 to a new folder and becomes visible when one small file says so. A failed audit or a stopped job
 therefore leaves the earlier rows in place, and running readers never lose their files::
 
-    <table>/table_version=0000000001-<random>/part-*.parquet
-    <table>/table_version=0000000002-<random>/part-*.parquet
+    <table>/_data/table_version=0000000001-<random>/part-*.parquet
+    <table>/_data/table_version=0000000002-<random>/part-*.parquet
     <table>/_versions/0000000002.json    lists the folders that make up the table now
 
+Readers skip names that start with an underscore, so a plain read of ``<table>`` can't mix versions
+or show refused rows. Other tools open a table through :mod:`gravamen.storage.catalog`.
+
 Nothing is ever deleted; :meth:`Table.unused_folders` tells a retention job what may go.
 """
 
@@ -49,7 +52,7 @@ class Table:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
-        self._folder = Folder(spark, self.path)
+        self.data = Folder(spark, f"{self.path}/_data")
         self._versions = Journal(spark, f"{self.path}/_versions")
 
     def version(self) -> Version:
@@ -101,20 +104,26 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """Where the published files are, for tools that read them without this library."""
-        return [f"{self.path}/{folder}" for folder in self.version().folders.values()]
+        return [f"{self.data.path}/{folder}" for folder in self.version().folders.values()]
+
+    def location(self) -> str:
+        """The one folder that holds a table which was written by :meth:`replace`."""
+        (written,) = {folder.split("/")[0] for folder in self.version().folders.values()}
+        return f"{self.data.path}/{written}"
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes. They may be removed once no job reads or writes."""
         used = {folder.split("/")[0] for folder in self.version().folders.values()}
-        written = (name for name in self._folder.names() if name.startswith(f"{VERSION_COLUMN}="))
-        return [f"{self.path}/{name}" for name in written if name not in used]
+        written = (name for name in self.data.names() if name.startswith(f"{VERSION_COLUMN}="))
+        return [f"{self.data.path}/{name}" for name in written if name not in used]
 
     def _write(self, df: DataFrame, before: Version) -> dict[str, str]:
         name = f"{VERSION_COLUMN}={before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
-        self._save(df, f"{self.path}/{name}")
+        df.write.parquet(f"{self.data.path}/{name}", partitionBy=self.partition_by)
         if not self.partition_by:
             return {"all": name}
-        return {partition: f"{name}/{partition}" for partition in self._folder.names(name)}
+        partitions = {partition: f"{name}/{partition}" for partition in self.data.names(name)}
+        return partitions or {"none": name}
 
     def _publish(
         self, before: Version, df: DataFrame, folders: dict[str, str], batch: str | None
@@ -122,12 +131,9 @@ class Table:
         version = Version(before.number + 1, df.schema.jsonValue(), folders, batch)
         self._versions.add(asdict(version), version.number)
 
-    def _save(self, df: DataFrame, path: str) -> None:
-        df.write.parquet(path, partitionBy=self.partition_by)
-
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(schema)).add(VERSION_COLUMN, StringType())
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        reader = self.spark.read.schema(schema).option("basePath", self.data.path)
+        rows = reader.parquet(*(f"{self.data.path}/{folder}" for folder in folders))
         # Spark moves a partition column to the end.
         return rows.select(schema.names) if self.partition_by else rows

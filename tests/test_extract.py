@@ -143,8 +143,7 @@ def test_strict_extract_stops_before_writing(spark, tmp_path, other, reason):
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("max_inline_bytes", [10**6, 0], ids=["loaded", "streamed"])
-def test_population_from_a_folder_is_stored_by_month(spark, tmp_path, max_inline_bytes):
+def test_population_from_a_folder_is_stored_by_month(spark, tmp_path):
     contents = {
         "b 1+1.ZIP": [complaint("1", state="NY"), complaint("2", date_received="2026-04-01")],
         "a.zip": [complaint("1"), complaint("3", date_received="2020-01-01")],
@@ -152,7 +151,7 @@ def test_population_from_a_folder_is_stored_by_month(spark, tmp_path, max_inline
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(archive(0, content)["zip_bytes"])
-    archives = list_archives(spark, tmp_path, max_inline_bytes)
+    archives = list_archives(spark, tmp_path)
     report = extract_population(archives, tmp_path / "out", YEAR)
     assert (report.export.records, report.kept, report.export.unusable) == (4, 2, {"unreadable": 1})
     stored = tuples(report.table.read(), "complaint_id", "archive_id", "state")
