@@ -1,5 +1,6 @@
 """Dates and instants in UTC, whatever the session's time zone is."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,12 +11,15 @@ SECONDS_PER_DAY = 86_400
 # Spark's own cast also takes forms such as "2025" or "2025-1-5", which count as junk here.
 _READABLE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)?)?\z"
 
+# The forms in which exports are known to write dates, with their patterns; None is the usual one.
+DATE_FORMS = {"iso": None, "month_first": "MM/dd/yyyy", "day_first": "dd/MM/yyyy"}
+
 
 def parse_instant(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
     """Read ``yyyy-MM-dd`` with an optional time and offset; anything else gives null.
 
     Outer spaces are ignored. No time means midnight and no offset means UTC. Sources that write
-    dates differently can add Spark patterns without a zone, such as "MM/dd/yyyy".
+    dates differently can add names of ``DATE_FORMS``, or Spark patterns without a zone.
     """
     trimmed = F.trim(text)
     length = F.octet_length(trimmed)
@@ -27,9 +31,20 @@ def parse_instant(text: Column | str, other_formats: Sequence[str] = ()) -> Colu
             F.concat(trimmed, zone).try_cast("timestamp")
         ),
     )
-    in_utc = F.concat(trimmed, F.lit(" Z"))
-    others = (F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")) for pattern in other_formats)
-    return F.coalesce(usual, *others)
+    patterns = filter(None, (DATE_FORMS.get(form, form) for form in other_formats))
+    return F.coalesce(usual, *(parse_in_form(text, pattern) for pattern in patterns))
+
+
+def parse_in_form(text: Column | str, pattern: str | None) -> Column:
+    """Read text in one form only: a Spark pattern, taken as UTC, or the usual form for None."""
+    if pattern is None:
+        return parse_instant(text)
+    trimmed = F.trim(text)
+    if re.fullmatch("(?:yyyy|MM|dd|[-/.])+", pattern):
+        # Spark would also take a signed or longer year, and the year 0.
+        digits = re.sub("[yMd]", "[0-9]", re.escape(pattern).replace("yyyy", "(?!0000)yyyy"))
+        trimmed = F.when(trimmed.rlike(rf"\A{digits}\z"), trimmed)
+    return F.try_to_timestamp(F.concat(trimmed, F.lit(" Z")), F.lit(f"{pattern} X"))
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -37,9 +52,9 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def parse_date(text: Column | str) -> Column:
+def parse_date(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
     """The UTC day of text in one of the forms that :func:`parse_instant` reads."""
-    return utc_date(parse_instant(text))
+    return utc_date(parse_instant(text, other_formats))
 
 
 def date_key(day: Column | str) -> Column:

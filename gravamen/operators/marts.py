@@ -1,4 +1,8 @@
-"""The marts: the fact summarized by company, product, issue, state and month, and by narrative."""
+"""The marts: the fact summarized by company, product, issue, state and month, and by narrative.
+
+Where a ``fact`` is summarized, the cells of :mod:`gravamen.operators.cells` do as well and cost
+less.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gravamen.functions.numbers import rounded_mean, rounded_percent
 from gravamen.functions.sql import named
+from gravamen.operators.cells import COUNTS, as_cells
 from gravamen.operators.dedup import first_per_key
 from gravamen.operators.joins import lookup_join
 from gravamen.operators.ranking import period_change, volume_rank
@@ -42,17 +47,13 @@ def risk_measures(fact: DataFrame, key: str, *within: str) -> DataFrame:
 
     Rates divide by all complaints, so with unknown timeliness they add up to less than 100.
     """
-    counts = named(
-        complaint_count="count(*)",
-        timely_responses="sum(timely_response_flag)",
-        untimely_responses="sum(untimely_response_flag)",
-        **_reach_of(key),
-    )
+    counts = named(**{name: f"sum({name})" for name in COUNTS}, **_reach_of(key))
     rates = {
         "timely_response_pct": rounded_percent("timely_responses", "complaint_count"),
         "untimely_response_pct": rounded_percent("untimely_responses", "complaint_count"),
     }
-    return fact.where(f"{key} IS NOT NULL").groupBy(key, *within).agg(*counts).withColumns(rates)
+    cells = as_cells(fact, [key, *within])
+    return cells.where(f"{key} IS NOT NULL").groupBy(key, *within).agg(*counts).withColumns(rates)
 
 
 def company_risk(fact: DataFrame, companies: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def volume_rank(
         added[total] = F.sum("_held").over(group)
     levels = df.groupBy(*by, measure).agg(*named(_held=f"sum({measure})"))
     ranks = levels.withColumns(added).drop("_held")
-    return lookup_join(df, ranks, [*by, measure]) if by else df.join(F.broadcast(ranks), measure)
+    return lookup_join(df, ranks, [*by, measure])
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:

@@ -70,10 +70,10 @@ def stage_complaints(raw: DataFrame, *carried: str, date_formats: Sequence[str]
     return typed.selectExpr(*STAGED_COLUMNS, *carried)
 
 
-def enrich_complaints(staged: DataFrame) -> DataFrame:
+def enrich_complaints(staged: DataFrame, *carried: str) -> DataFrame:
     """Add UTC calendar fields, the routing delay in calendar days, and 0/1 flags for summing.
 
-    Unknown timeliness is neither timely nor untimely.
+    Unknown timeliness is neither timely nor untimely. ``carried`` columns stay as they are.
     """
     return staged.withColumns(_utc_date_columns()).selectExpr(
         "raw_row_id",
@@ -82,6 +82,7 @@ def enrich_complaints(staged: DataFrame) -> DataFrame:
         _ROUTING_DAYS,
         *_COUNTABLE_FLAGS,
         *LINEAGE_COLUMNS,
+        *carried,
     )
 
 

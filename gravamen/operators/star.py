@@ -109,7 +109,7 @@ def with_dimension_keys(enriched: DataFrame) -> DataFrame:
     A key is a function of the row's own values, so there is no join, no shuffle and no hot key,
     and the same step works on a stream.
     """
-    return enriched.withColumns(_key_columns())
+    return enriched.withColumns(key_columns())
 
 
 def complaint_fact(enriched: DataFrame) -> DataFrame:
@@ -129,7 +129,8 @@ def _code_dimension(enriched: DataFrame, column: str, key: str, label: str) -> D
 
 
 @cache
-def _key_columns() -> dict[str, Column]:
+def key_columns() -> dict[str, Column]:
+    """Each dimension key as a function of an enriched row."""
     return {
         "company_key": member_key("company"),
         "product_key": pair_key("product", "sub_product"),

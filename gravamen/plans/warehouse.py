@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from gravamen.errors import MissingInput
-from gravamen.functions.sql import named
-from gravamen.operators import marts, scoring, staging, star
+from gravamen.errors import GateFailed, MissingInput
+from gravamen.functions.sql import identifier, literal, named
+from gravamen.operators import cells, marts, scoring, staging, star
 from gravamen.operators.frames import require_columns, small_frame, union_all
+from gravamen.plans import descriptions
 from gravamen.plans.overlap import overlapping
+from gravamen.quality.gates import date_gate
 from gravamen.schemas import FEATURE_FIELDS, RAW_COMPLAINTS
+from gravamen.storage.catalog import CatalogSchema
+from gravamen.storage.scratch import scratch_table
 from gravamen.storage.table import Table
 
 RAW = "raw_complaints"
@@ -25,7 +30,7 @@ Sources = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Relation:
-    """Whether a relation is a view or a table, and how it follows from others."""
+    """Whether a relation is a view, a table or a step between, and how it follows from others."""
 
     kind: str
     build: Callable[..., DataFrame]
@@ -40,64 +45,95 @@ def _table(build: Callable[..., DataFrame], *inputs: str) -> Relation:
     return Relation("table", build, inputs)
 
 
+def _calendar(summed: DataFrame) -> DataFrame:
+    return star.date_dimension(cells.received_dates(summed))
+
+
 RELATIONS = {
     "stage_complaints": _view(staging.stage_complaints, RAW),
     "enrich_complaints": _view(staging.enrich_complaints, "stage_complaints"),
     "stage_narrative_features": _view(staging.stage_features, FEATURES),
     "complaint_fact": _table(star.complaint_fact, "enrich_complaints"),
-    "company_dimension": _table(star.company_dimension, "enrich_complaints"),
-    "product_dimension": _table(star.product_dimension, "enrich_complaints"),
-    "issue_dimension": _table(star.issue_dimension, "enrich_complaints"),
-    "geography_dimension": _table(star.geography_dimension, "enrich_complaints"),
-    "channel_dimension": _table(star.channel_dimension, "enrich_complaints"),
-    "date_dimension": _table(star.date_dimension, "enrich_complaints"),
-    "company_risk": _table(marts.company_risk, "complaint_fact", "company_dimension"),
-    "product_risk": _table(marts.product_risk, "complaint_fact", "product_dimension"),
-    "issue_risk": _table(marts.issue_risk, "complaint_fact", "issue_dimension"),
-    "geography_risk": _table(marts.geography_risk, "complaint_fact", "geography_dimension"),
-    "monthly_trend": _table(marts.monthly_trend, "complaint_fact"),
+    "company_dimension": _table(star.company_dimension, "cells"),
+    "product_dimension": _table(star.product_dimension, "cells"),
+    "issue_dimension": _table(star.issue_dimension, "cells"),
+    "geography_dimension": _table(star.geography_dimension, "cells"),
+    "channel_dimension": _table(star.channel_dimension, "cells"),
+    "date_dimension": _table(_calendar, "cells"),
+    "company_risk": _table(marts.company_risk, "cells", "company_dimension"),
+    "product_risk": _table(marts.product_risk, "cells", "product_dimension"),
+    "issue_risk": _table(marts.issue_risk, "cells", "issue_dimension"),
+    "geography_risk": _table(marts.geography_risk, "cells", "geography_dimension"),
+    "monthly_trend": _table(marts.monthly_trend, "cells"),
     "company_risk_score": _table(scoring.company_risk_score, "company_risk"),
     "narrative_mart": _table(marts.narrative_mart, "stage_narrative_features", "complaint_fact"),
 }
+# The raw table is summed once, into scratch space, for eleven of the tables.
+_STEPS = RELATIONS | {"cells": Relation("step", cells.warehouse_cells, ("enrich_complaints",))}
+PARTITIONS = {"complaint_fact": "received_month"}
 
 
 class Warehouse:
-    """The relations stored below ``folder``, built from the sources ``RAW`` and ``FEATURES``."""
-
-    def __init__(self, folder: str, sources: Sources) -> None:
+    """The relations stored below ``folder``, built from the sources ``RAW`` and ``FEATURES``.
+
+    With a ``schema``, the tables are also published under that name in the session's catalog.
+    ``date_formats`` are tried after the usual forms of a date.
+    """
+
+    def __init__(
+        self,
+        folder: str,
+        sources: Sources,
+        schema: str | None = None,
+        date_formats: Sequence[str] = (),
+    ) -> None:
         self.folder = str(folder).rstrip("/")
         self.sources = sources
+        self.schema = schema
+        self.date_formats = tuple(date_formats)
         self.spark = next(iter(sources.values())).sparkSession
+        stage = partial(staging.stage_complaints, date_formats=self.date_formats)
+        self._steps = _STEPS | {"stage_complaints": _view(stage, RAW)}
 
-    def build(self, *names: str) -> None:
+    def build(self, *names: str, strict: bool = False) -> None:
         """Rebuild the named relations and all they depend on; without names, everything.
 
-        Each table is replaced all at once, so a stopped build leaves none half written and can
-        simply be run again. Everything built can be queried by name through ``spark.sql``.
+        Each table is counted and then replaced all at once, so a stopped build leaves none half
+        written and can simply be run again. Unreadable dates are reported; with ``strict`` they
+        stop the build before it changes anything. ``spark.sql`` finds everything built by name.
         """
-        _resolve(self.sources, names or RELATIONS, self._publish)
+        needed = _checked_dependencies(self.sources, names or RELATIONS)
+        with overlapping(self.spark) as start:
+            if RAW in needed:
+                gate = start(date_gate, self.sources[RAW], strict, self.date_formats)
+                if strict:
+                    gate.result()
+            _resolve(self.sources, needed, self._steps, partial(self._publish, self._catalog()))
 
     def read(self, name: str) -> DataFrame:
         """A source, a view, or the published rows of a table."""
         if name in SOURCE_COLUMNS:
             return self.sources[name]
-        relation = RELATIONS[name]
+        relation = self._steps[name]
         if relation.kind == "view":
             return relation.build(*map(self.read, relation.inputs))
         return self.table(name).read()
 
     def register(self) -> None:
         """Let ``spark.sql`` find the sources, their views and the tables published so far."""
+        catalog = self._catalog()
         for name in (*self.sources, *RELATIONS):
             if name in RELATIONS and RELATIONS[name].kind == "table":
                 available = self.table(name).exists()
+                if available:
+                    self._name_in(catalog, name)
             else:
                 available = SOURCE_COLUMNS.keys() & with_dependencies([name]) <= self.sources.keys()
             if available:
                 self.read(name).createOrReplaceTempView(name)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
+        return Table(self.spark, f"{self.folder}/{name}", PARTITIONS.get(name))
 
     def inventory(self, *names: str) -> DataFrame:
         """The rows of each published relation and, for a mart, the complaints it accounts for."""
@@ -116,10 +152,19 @@ class Warehouse:
             .agg(*named(row_count="sum(row_count)", complaint_total="sum(complaint_total)"))
         )
 
-    def _publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def _catalog(self) -> CatalogSchema | None:
+        return CatalogSchema(self.spark, self.schema, self.folder) if self.schema else None
+
+    def _name_in(self, catalog: CatalogSchema | None, name: str) -> None:
+        if catalog:
+            catalog.point_to(name, self.table(name), descriptions.TABLES[name], descriptions.COLUMNS)
+
+    def _publish(self, catalog: CatalogSchema | None, name: str, rows: DataFrame) -> DataFrame:
         if RELATIONS[name].kind == "table":
-            table = self.table(name)
-            table.replace(rows)
+            table, computed = self.table(name), Observation()
+            counted = rows.observe(computed, *named(rows="count(*)"))
+            table.replace(counted, lambda written: _require_rows(name, written, computed.get["rows"]))
+            self._name_in(catalog, name)
             rows = table.read()
         rows.createOrReplaceTempView(name)
         return rows
@@ -127,35 +172,64 @@ class Warehouse:
 
 def derive(sources: Sources, names: Iterable[str]) -> dict[str, DataFrame]:
     """The named relations straight from the sources, publishing nothing: a dry run."""
-    return _resolve(sources, names, lambda _, rows: rows)
+    return _resolve(sources, _checked_dependencies(sources, names), _STEPS, lambda _, rows: rows)
+
+
+def data_dictionary(spark: SparkSession, schema: str) -> DataFrame:
+    """Each column of the schema's tables with its type, description, and row and null counts."""
+    entries = []
+    for table in spark.sql(f"SHOW TABLES IN {identifier(schema)}").where("NOT isTemporary").collect():
+        rows = spark.table(f"{identifier(schema)}.{identifier(table.tableName)}")
+        columns = ", ".join(
+            f"""named_struct(
+                'table_name', {literal(table.tableName)}, 'column_name', {literal(it.name)},
+                'data_type', {literal(it.dataType.simpleString())}, 'row_count', count(*),
+                'null_count', count(*) - count({identifier(it.name)}),
+                'description', {literal(it.metadata.get("comment", ""))})"""
+            for it in rows.schema
+        )
+        entries.append(rows.agg(*named(columns=f"array({columns})")))
+    return union_all(entries).selectExpr("inline(columns)")
 
 
 def with_dependencies(names: Iterable[str]) -> list[str]:
     """The names and everything they are built from, each after its inputs."""
     ordered: dict[str, None] = {}
     for name in names:
-        if name not in RELATIONS and name not in SOURCE_COLUMNS:
+        if name not in _STEPS and name not in SOURCE_COLUMNS:
             raise MissingInput(f"the warehouse has no relation named {name}")
-        inputs = RELATIONS[name].inputs if name in RELATIONS else ()
+        inputs = _STEPS[name].inputs if name in _STEPS else ()
         ordered |= dict.fromkeys([*with_dependencies(inputs), name])
     return list(ordered)
 
 
-def _resolve(
-    sources: Sources, names: Iterable[str], finish: Callable[[str, DataFrame], DataFrame]
-) -> dict[str, DataFrame]:
-    """Check the sources, then build and ``finish`` each relation as soon as its inputs are."""
+def _checked_dependencies(sources: Sources, names: Iterable[str]) -> list[str]:
     needed = with_dependencies(names)
     for name in SOURCE_COLUMNS.keys() & needed:
         if name not in sources:
             raise MissingInput(f"the source table {name} was not given")
         require_columns(sources[name], SOURCE_COLUMNS[name], name)
+    return needed
+
+
+def _require_rows(name: str, written: DataFrame, expected: int) -> None:
+    if (found := written.count()) != expected:
+        raise GateFailed(f"{name} should have {expected} rows, but {found} were written")
+
+
+def _resolve(
+    sources: Sources,
+    needed: Iterable[str],
+    steps: Mapping[str, Relation],
+    finish: Callable[[str, DataFrame], DataFrame],
+) -> dict[str, DataFrame]:
+    """Build and ``finish`` each relation as soon as its inputs are."""
 
     def build(name: str) -> DataFrame:
         if name in SOURCE_COLUMNS:
             return sources[name]
-        inputs = [pending[other].result() for other in RELATIONS[name].inputs]
-        return finish(name, RELATIONS[name].build(*inputs))
+        rows = steps[name].build(*(pending[other].result() for other in steps[name].inputs))
+        return finish(name, rows) if name in RELATIONS else scratch_table(rows, name)
 
     pending: dict[str, Future[DataFrame]] = {}
     with overlapping(next(iter(sources.values())).sparkSession) as start:

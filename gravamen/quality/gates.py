@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gravamen.errors import GateFailed
+from gravamen.functions.csv_text import NULL_CELLS
 from gravamen.functions.dates import utc_date
 from gravamen.functions.sql import named
 from gravamen.functions.strings import strip_to_null
 from gravamen.operators.frames import small_frame
-from gravamen.operators.staging import stage_complaints
 from gravamen.quality.profiling import value_counts
 from gravamen.sources.snapshots import missing_fields, snapshot_history, snapshot_records
 
@@ -58,14 +59,21 @@ def enforce_sample_gate(gate: Row, months: int, strict: bool) -> None:
         )
 
 
-def date_gate(raw: DataFrame, strict: bool = False) -> Row:
+def null_like_id_gate(sample: DataFrame, strict: bool = False) -> int:
+    """Count and report IDs such as "N/A", which CSV can't hold; ``strict`` stops on any."""
+    count = sample.where(F.col("complaint_id").isin(*NULL_CELLS)).count()
+    if count:
+        _object(f"{count} IDs spell a missing value, so a load will refuse the snapshot", strict)
+    return count
+
+
+def date_gate(raw: DataFrame, strict: bool = False, date_formats: Sequence[str] = ()) -> Row:
     """Count and report the dates that are present but unreadable; ``strict`` stops on any."""
-    instants = {"date_received": "received_at", "date_sent_to_company": "sent_to_company_at"}
-    unreadable = {
-        text: f"count_if(trim({text}) != '' AND {instant} IS NULL)"
-        for text, instant in instants.items()
-    }
-    counts = stage_complaints(raw, *instants).agg(*named(**unreadable)).first()
+    unreadable = [
+        F.count_if((F.trim(text) != "") & parse_instant(text, date_formats).isNull()).alias(text)
+        for text in ("date_received", "date_sent_to_company")
+    ]
+    counts = raw.agg(*unreadable).first()
     if any(counts):
         _object(f"some dates are unreadable: {counts.asDict()}", strict)
     return counts

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravamen.operators import narratives, staging, star
+from gravamen.operators.cells import complaint_cells
 from gravamen.operators.frames import select_required
 from gravamen.operators.terms import stop_word_list, with_words
 from gravamen.plans.warehouse import FEATURES, RAW, Warehouse
 from gravamen.schemas import FEATURE_FIELDS, NARRATIVE
 from gravamen.sources.tables import read_table, read_table_as_stored, spread
-from gravamen.storage.scratch import fresh_folder
+from gravamen.storage.scratch import checkpoint, fresh_folder
 
 # The day for which queries report unless they are given another.
 RUN_DATE = date(2026, 9, 15)
@@ -35,6 +36,11 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.complaint_fact(enriched(spark, data_dir))
 
 
+def cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table, read once and summed by its labels."""
+    return checkpoint(complaint_cells(enriched(spark, data_dir)))
+
+
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows, typed as a load would store them."""
     return staging.type_features(read_table(spark, data_dir, "feature_rows"))
@@ -45,14 +51,16 @@ def sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {RAW: raw(spark, data_dir), FEATURES: features(spark, data_dir)}
 
 
-def new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """An unbuilt warehouse in scratch space, over the landed tables as their files have them."""
+def new_warehouse(
+    spark: SparkSession, data_dir: str, folder: str | None = None, schema: str | None = None
+) -> Warehouse:
+    """A warehouse, in scratch space by default, over the landed tables as their files have them."""
     cells = read_table_as_stored(spark, data_dir, "feature_rows")
     sources = {
         RAW: read_table_as_stored(spark, data_dir, "raw_complaints"),
         FEATURES: staging.type_features(select_required(cells, FEATURE_FIELDS, "feature_rows")),
     }
-    return Warehouse(fresh_folder(spark, "warehouse"), sources)
+    return Warehouse(folder or fresh_folder(spark, "warehouse"), sources, schema)
 
 
 def archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """A lookup join gives the same rows whether it broadcasts or salts, and salting balances it."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ def test_both_strategies_equal_a_plain_join(sides, how, monkeypatch):
     broadcast = lookup_join(rows, table, "key", how)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     salted = lookup_join(rows, table, "key", how)
-    assert "BroadcastHashJoin" in plan_of(broadcast) and "Broadcast" not in plan_of(salted)
+    assert "BroadcastHashJoin" in plan_of(broadcast) and "SortMergeJoin" in plan_of(salted)
+    assert not re.search(r"BroadcastExchange\nInput.*value", plan_of(salted))
     assert tuples(broadcast) == tuples(salted) == tuples(rows.join(table, "key", how))
 
 
@@ -40,6 +43,14 @@ def test_no_task_gets_a_whole_hot_key(sides, monkeypatch):
     assert max(count for _, count in tuples(joined.groupBy("task").count())) < 7_500
 
 
+def test_every_key_too_large_for_a_task_is_split_however_many_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    keys = session.range(200_000).selectExpr("IF(id < 180000, id % 300, id) AS key")
+    # A task's share is 200 rows, and each hot key has 600.
+    assert tuples(joins.salts_needed(keys)) == [(key, 12) for key in range(300)]
+
+
 def test_size_goes_by_bytes_rather_than_rows(spark):
     wide = spark.range(100).selectExpr("repeat(CAST(id AS STRING), 1000000) AS text")
     assert size_of(wide).rows == 100 and not size_of(wide).fits_broadcast

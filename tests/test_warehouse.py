@@ -56,7 +56,7 @@ def test_one_relation_is_built_with_its_inputs_and_replaced_in_full(spark, tmp_p
         raw = raw_frame(spark, [complaint("1", company=company)])
         Warehouse(tmp_path, {RAW: raw}).build("company_risk")
     built = {it.name for it in tmp_path.iterdir()}
-    assert built == {"company_dimension", "complaint_fact", "company_risk"}
+    assert built == {"company_dimension", "company_risk"}
     joined = "SELECT company FROM company_risk JOIN enrich_complaints ON company = company_name"
     assert tuples(spark.sql(joined)) == [("New",)]
 
