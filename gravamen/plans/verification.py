@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from gravamen.errors import BadSettings
 from gravamen.functions.sql import named
 from gravamen.operators.frames import small_frame
+from gravamen.operators.staging import enrich_complaints, stage_complaints
 from gravamen.plans.overlap import overlapping
-from gravamen.plans.warehouse import Warehouse
+from gravamen.plans.warehouse import RAW, Warehouse
 from gravamen.quality import assertions, reconciliation
 from gravamen.quality.suites import COLUMN_SUITES, RECONCILIATION_SUITE, SUITE_NAMES
 from gravamen.storage.scratch import checkpoint
@@ -83,11 +84,28 @@ def verify_warehouse(warehouse: Warehouse, suites: Sequence[str] = SUITE_NAMES)
     return Verdict(table.read(), len(results), failed)
 
 
+def complaint_layers(raw: DataFrame, date_formats: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The raw table and its two views side by side, so that their assertions share each scan."""
+    carried: list[str] = []
+
+    def kept_as(name: str, rows: DataFrame) -> DataFrame:
+        own = {assertions.qualified(name, it): rows[it] for it in rows.columns if it not in carried}
+        carried.extend(own)
+        return rows.withColumns(own)
+
+    staged = stage_complaints(kept_as(RAW, raw), *carried, date_formats=date_formats)
+    enriched = enrich_complaints(kept_as("stage_complaints", staged), *carried)
+    layers = kept_as("enrich_complaints", enriched).selectExpr(*carried)
+    return dict.fromkeys([RAW, "stage_complaints", "enrich_complaints"], layers)
+
+
 def _column_results(warehouse: Warehouse, suites: Sequence[str]) -> list[_Result]:
     if not suites:
         return []
     owners, declared = zip(*((name, it) for name in suites for it in COLUMN_SUITES[name]))
     relations = {name: warehouse.read(name) for name in assertions.relations_used(declared)}
+    if RAW in relations:
+        relations |= complaint_layers(relations[RAW], warehouse.date_formats)
     offences = checkpoint(assertions.offending_values(relations, declared))
     counts = sorted(assertions.count_violations(offences, declared).collect())
     failed = [count.assertion_no for count in counts if count.violations]

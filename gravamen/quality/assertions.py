@@ -3,6 +3,9 @@
 All four rules say how often a value may occur: a null or unlisted value never, a unique value
 once, and a foreign key any number of times provided its parent has it. So each relation is read
 once, however many assertions it has, and one aggregation settles them all.
+
+A table and its row-wise views can share even that one read. Give them all as the same frame, in
+which their columns stand side by side under the names that :func:`qualified` gives.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gravamen.functions.sql import identifier, literals, named
+from gravamen.functions.sql import identifier, literal, literals, named
 from gravamen.operators.frames import small_frame, union_all
 from gravamen.operators.joins import lookup_join, size_of
 
@@ -62,15 +65,20 @@ def relations_used(assertions: Sequence[Assertion]) -> list[str]:
     return sorted({name for it in assertions for name in (it.relation, it.parent) if name})
 
 
+def qualified(relation: str, column: str) -> str:
+    """The name of a relation's column in a frame that holds several relations side by side."""
+    return f"{relation}__{column}"
+
+
 def offending_values(relations: Relations, assertions: Sequence[Assertion]) -> DataFrame:
     """One row per ``assertion_no`` and ``value`` that breaks it, with its ``violations``."""
     probes = defaultdict(list)
     for number, assertion in enumerate(assertions):
-        probes[assertion.relation].append(_tested_value(number, assertion))
+        probes[relations[assertion.relation]].append(_tested_value(number, assertion, relations))
         if assertion.parent:
-            probes[assertion.parent].append(_parent_value(number, assertion))
+            probes[relations[assertion.parent]].append(_parent_value(number, assertion, relations))
     return (
-        union_all(_probe(relations[name], found) for name, found in probes.items())
+        union_all(_probe(frame, found) for frame, found in probes.items())
         .groupBy("assertion_no", "value")
         .agg(*named(occurrences="sum(occurrences)", allowed="max(allowed)"))
         .where("occurrences > allowed")
@@ -100,17 +108,36 @@ def violating_rows(
 
     ``offences`` is read several times and should be checkpointed.
     """
-    probes = defaultdict(list)
+    by_frame = defaultdict(dict)
     for number in failed:
-        probes[assertions[number].relation].append(_tested_value(number, assertions[number]))
+        by_frame[relations[assertions[number].relation]][number] = assertions[number]
     offence = F.expr("concat_ws(':', assertion_no, value)")
     known = offences.select(offence.alias("offence"))
     size = size_of(known)
+
+    def guilty(frame: DataFrame, tested: Mapping[int, Assertion], carried: str) -> DataFrame:
+        found = [_tested_value(*numbered, relations) for numbered in tested.items()]
+        suspects = _probe(frame, found, carried).withColumn("offence", offence)
+        return lookup_join(suspects, known, "offence", size=size)
+
     rows = [offences.limit(0).selectExpr("assertion_no", "value", "'' AS row_json")]
-    for name, found in probes.items():
-        suspects = _probe(relations[name], found, "struct(*) AS tested_row")
-        guilty = lookup_join(suspects.withColumn("offence", offence), known, "offence", size=size)
-        rows.append(guilty.selectExpr("assertion_no", "value", "to_json(tested_row) AS row_json"))
+    for frame, tested in by_frame.items():
+        if not size.fits_broadcast:
+            # The join will shuffle, so the tested columns alone first tell which rows to fetch.
+            columns = {_column(relations, it.relation, it.column) for it in tested.values()}
+            trace = f"xxhash64({', '.join(sorted(columns))}) AS _trace"
+            traces = guilty(frame, tested, trace).select("_trace").distinct()
+            frame = lookup_join(frame.selectExpr("*", trace), traces, "_trace").drop("_trace")
+        as_json = (
+            f"WHEN assertion_no IN ({literals(n for n in tested if tested[n].relation == name)}) "
+            f"THEN to_json({_own_fields(frame, name, 'tested_row')})"
+            for name in sorted({it.relation for it in tested.values()})
+        )
+        rows.append(
+            guilty(frame, tested, "struct(*) AS tested_row").selectExpr(
+                "assertion_no", "value", f"CASE {' '.join(as_json)} END AS row_json"
+            )
+        )
     labels = F.broadcast(_labels(offences, assertions))
     return labels.join(union_all(rows), "assertion_no").drop("assertion_no")
 
@@ -129,18 +156,31 @@ def row_violations(relations: Relations, assertions: Sequence[Assertion], key: s
         if assertion.parent:
             parent = relations[assertion.parent]
             known = parent.select(F.col(assertion.parent_column).cast("string").alias("value"))
-            children = _probe(relation, [_tested_value(number, assertion)], key)
+            children = _probe(relation, [_tested_value(number, assertion, relations)], key)
             parts.append(children.join(known.distinct(), "value", "left_anti"))
         else:
-            local.append(_tested_value(number, assertion))
+            local.append(_tested_value(number, assertion, relations))
     broken = union_all(parts + [_probe(relation, local, key)] if local else parts)
     return broken.join(F.broadcast(_labels(relation, assertions)), "assertion_no").selectExpr(
         key, "column_name", "rule_name", "value AS bad_value"
     )
 
 
-def _tested_value(number: int, assertion: Assertion) -> str:
-    column = identifier(assertion.column)
+def _column(relations: Relations, relation: str, column: str) -> str:
+    beside = qualified(relation, column)
+    return identifier(beside if beside in relations[relation].columns else column)
+
+
+def _own_fields(frame: DataFrame, relation: str, row: str) -> str:
+    """The part of a struct of the frame's columns that is the relation's own row."""
+    prefix = qualified(relation, "")
+    own = [name for name in frame.columns if name.startswith(prefix)]
+    fields = (f"{literal(name.removeprefix(prefix))}, {row}.{identifier(name)}" for name in own)
+    return f"named_struct({', '.join(fields)})" if own else row
+
+
+def _tested_value(number: int, assertion: Assertion, relations: Relations) -> str:
+    column = _column(relations, assertion.relation, assertion.column)
     suspect = {
         "not_null": f"{column} IS NULL",
         "accepted_values": f"{column} NOT IN ({literals(assertion.values)})",
@@ -150,8 +190,8 @@ def _tested_value(number: int, assertion: Assertion) -> str:
     return _observation(suspect, number, column, 1, 1 if assertion.rule == "unique" else 0)
 
 
-def _parent_value(number: int, assertion: Assertion) -> str:
-    column = identifier(assertion.parent_column)
+def _parent_value(number: int, assertion: Assertion, relations: Relations) -> str:
+    column = _column(relations, assertion.parent, assertion.parent_column)
     return _observation(f"{column} IS NOT NULL", number, column, 0, _ANY_NUMBER)
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from gravamen.functions.dates import parse_date
 from gravamen.functions.sql import identifier, literal, named
 from gravamen.functions.strings import content_digest
-from gravamen.operators.frames import union_all
-from gravamen.operators.joins import lookup_join
+from gravamen.operators.frames import small_frame, union_all
+from gravamen.operators.joins import join_stored
 from gravamen.operators.staging import CONTENT_COLUMNS, LINEAGE_COLUMNS
-from gravamen.storage.scratch import checkpoint
+from gravamen.storage.scratch import checkpoint, scratch_table
 
 _REQUIRED_FIELDS = ("complaint_id", "product", "issue", "company", "date_received", "timely")
+_HEAD_CHARS = 64
 
 
 def raw_quality(raw: DataFrame) -> DataFrame:
@@ -40,12 +41,7 @@ def raw_quality(raw: DataFrame) -> DataFrame:
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``frequency`` of every ``value``, as text and null included, by ``column_name``."""
-    cells = ", ".join(f"{literal(name)}, CAST({identifier(name)} AS STRING)" for name in columns)
-    return (
-        df.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, value)")
-        .groupBy("column_name", "value")
-        .agg(*named(frequency="count(*)"))
-    )
+    return _cells(df, columns).groupBy("column_name", "value").agg(*named(frequency="count(*)"))
 
 
 def top_values(df: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:
@@ -95,28 +91,39 @@ def search_profile(hits: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Nulls, blanks, distinct values, the longest and the most frequent value of text columns."""
-    counts = value_counts(df, columns)
-    # Without this, an empty table would give no rows rather than rows of zeros.
-    unseen = df.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(columns))), F.lit(None).cast("string"), F.lit(0).cast("long")
+    """Nulls, blanks, distinct values, the longest and the most frequent value of text columns.
+
+    A long value is grouped by its first characters and a digest. Only if one of those may be the
+    most frequent is its column read again, for the text.
+    """
+    counts = scratch_table(
+        _abridged(df, columns)
+        .groupBy("column_name", "head", "digest", *named(n="length(value)", blank="trim(value) = ''"))
+        .agg(*named(frequency="count(*)")),
+        "value-counts",
     )
-    known = "FILTER (WHERE value IS NOT NULL)"
-    return (
-        counts.union(unseen)
-        .groupBy("column_name")
-        .agg(
-            *named(
-                row_count="sum(frequency)",
-                null_count="sum(IF(value IS NULL, frequency, 0))",
-                blank_count="sum(IF(trim(value) = '', frequency, 0))",
-                distinct_count="count(value)",
-                max_length="max(length(value))",
-                top_value=f"min_by(value, struct(-frequency, value)) {known}",
-                top_count=f"coalesce(max(frequency) {known}, 0)",
-            )
-        )
+    known = "FILTER (WHERE head IS NOT NULL)"
+    figures = named(
+        row_count="sum(frequency)",
+        null_count="sum(IF(head IS NULL, frequency, 0))",
+        blank_count="sum(IF(blank, frequency, 0))",
+        distinct_count="count(head)",
+        max_length="max(n)",
+        top_value=f"min_by(head, struct(-frequency, head)) {known}",
+        top_count=f"coalesce(max(frequency) {known}, 0)",
     )
+    profile = counts.groupBy("column_name").agg(*figures)
+    found = {row.column_name: row for row in profile.collect()}
+    rows = []
+    for name in columns:
+        *leading, head, top_count = found.get(name, (name, 0, 0, 0, 0, None, None, 0))
+        if head and len(head) == _HEAD_CHARS:
+            is_top = (F.col("column_name") == name) & (F.col("head") == head)
+            tied = counts.where(is_top & (F.col("frequency") == top_count)).select("digest")
+            texts = join_stored(_abridged(df, [name]).where(is_top), tied, "digest")
+            head = texts.agg(F.min("value")).first()[0]
+        rows.append((*leading, head, top_count))
+    return small_frame(df.sparkSession, rows, profile.schema.toDDL())
 
 
 def repeated_ids(staged: DataFrame) -> DataFrame:
@@ -133,7 +140,7 @@ def repeated_ids(staged: DataFrame) -> DataFrame:
         "complaint_id", *LINEAGE_COLUMNS, content_digest(staged, CONTENT_COLUMNS).alias("content")
     )
     return (
-        lookup_join(deliveries, repeated, "complaint_id")
+        join_stored(deliveries, repeated, "complaint_id")
         .groupBy("complaint_id", "row_count")
         .agg(
             *named(
@@ -144,3 +151,13 @@ def repeated_ids(staged: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _abridged(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    digest = f"IF(length(value) > {_HEAD_CHARS}, unhex(md5(value)), X'') AS digest"
+    return _cells(df, columns).selectExpr("*", f"left(value, {_HEAD_CHARS}) AS head", digest)
+
+
+def _cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cells = ", ".join(f"{literal(name)}, CAST({identifier(name)} AS STRING)" for name in columns)
+    return df.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, value)")

@@ -99,9 +99,14 @@ def sample_estimated_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.estimated_product_shares(inputs.enriched(spark, data_dir))
 
 
-def sample_risk_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's score and tier on the whole table beside those that a sample gives it."""
-    return estimates.sample_risk_agreement(inputs.enriched(spark, data_dir))
+def sample_risk_agreement(spark: SparkSession, data_dir: str, size: int | None = None) -> DataFrame:
+    """Each company's score and tier on the whole table beside those that a sample gives it.
+
+    The sample has ``size`` rows, or else a quarter of the table's, however many those are.
+    """
+    enriched = inputs.enriched(spark, data_dir)
+    size = -(-enriched.count() // estimates.SAMPLED_ONE_IN) if size is None else size
+    return estimates.sample_risk_agreement(enriched, size)
 
 
 def _population(spark: SparkSession, data_dir: str, period: CompleteMonths) -> DataFrame:

@@ -49,12 +49,13 @@ def _company_scores(rows: str) -> str:
 
 _SAMPLED_ROWS = f"""
 FROM ({KEYED}) QUALIFY row_number() OVER (ORDER BY md5('42:' || raw_row_id))
-    <= least((count(*) OVER () + 3) // 4, 50000)
+    <= (count(*) OVER () + 3) // 4
 """
 SAMPLE_RISK_AGREEMENT = f"""
 WITH sampled AS ({_company_scores(_SAMPLED_ROWS)})
 SELECT company_key, w.complaint_count, w.risk_score, w.risk_tier,
     coalesce(s.complaint_count, 0) AS sample_count, s.risk_score AS sample_risk_score,
-    s.risk_tier AS sample_risk_tier, w.risk_tier = s.risk_tier AS same_tier
+    s.risk_tier AS sample_risk_tier, w.risk_tier = s.risk_tier AS same_tier,
+    (SELECT (count(*) + 3) // 4 FROM raw_complaints) AS sample_size
 FROM ({_company_scores(KEYED)}) w LEFT JOIN sampled s USING (company_key)
 """

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gravamen.functions.sql import named
 from gravamen.functions.text import word_pairs
+from gravamen.operators.joins import lookup_join
 from gravamen.operators.marts import risk_measures
 from gravamen.operators.ranking import histogram_quantiles, with_totals
 from gravamen.operators.sampling import DEFAULT_SEED, sample_at_most
@@ -17,7 +22,7 @@ from gravamen.storage.scratch import checkpoint
 
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 SKETCH_BITS = 14
-# Estimates sample a quarter of the rows, up to the size of a usual snapshot.
+# Estimated shares come from a quarter of the rows, up to the size of a usual snapshot.
 SAMPLED_ONE_IN = 4
 MAX_SAMPLED_ROWS = 50_000
 
@@ -79,21 +84,31 @@ def routing_delay_quantiles(enriched: DataFrame) -> DataFrame:
 def frequent_phrases(documents: DataFrame, by: str, min_share: float = 0.002) -> DataFrame:
     """The word pairs that make up at least ``min_share`` of all pairs in each ``by`` group.
 
-    Pairs are counted in every task before the shuffle, which keeps the counts exact.
+    A pair that reaches the share overall reaches it in some batch of documents. A first pass
+    finds those few candidates and a second counts them exactly, so rare pairs are never shuffled.
     """
-    counts = checkpoint(
-        documents.select(by, F.explode(word_pairs("words")).alias("phrase"))
-        .groupBy(by, "phrase")
-        .agg(*named(occurrences="count(*)"))
-    )
+
+    def locally_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in batch[by].unique():
+                pairs = batch["pairs"].filter(pc.is_in(batch[by], pa.repeat(group, 1))).flatten()
+                phrases, counts = pairs.value_counts().flatten()
+                frequent = phrases.filter(pc.greater_equal(counts, int(min_share * len(pairs))))
+                yield pa.record_batch({by: pa.repeat(group, len(frequent)), "phrase": frequent})
+
+    paired = documents.select(by, word_pairs("words").alias("pairs"))
+    phrases = paired.select(by, F.explode("pairs").alias("phrase"))
+    candidates = paired.mapInArrow(locally_frequent, phrases.schema).distinct()
+    marked = lookup_join(phrases, candidates.selectExpr("*", "phrase AS wanted"), [by, "phrase"], "left")
+    counts = checkpoint(marked.groupBy(by, *named(phrase="wanted")).agg(*named(occurrences="count(*)")))
     totalled = with_totals(counts, [by], total_phrases="sum(occurrences)")
-    return totalled.where(f"occurrences >= {min_share} * total_phrases")
+    return totalled.where(f"phrase IS NOT NULL AND occurrences >= {min_share} * total_phrases")
 
 
 def estimated_product_shares(enriched: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each product's share and count as a uniform sample of rows shows it, with a 95% margin."""
     population = enriched.count()
-    size = _sample_size(population)
+    size = min(-(-population // SAMPLED_ONE_IN), MAX_SAMPLED_ROWS)
     unsampled = 1 - size / max(population, 1)
     rows = fill_unknown(fold_labels(enriched), "product").select("raw_row_id", "product")
     return (
@@ -112,13 +127,14 @@ def estimated_product_shares(enriched: DataFrame, seed: int = DEFAULT_SEED) -> D
     )
 
 
-def sample_risk_agreement(enriched: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each company's score on all rows beside its score on a uniform sample of them.
+def sample_risk_agreement(enriched: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each company's score on all rows beside its score on a uniform sample of ``size`` of them.
 
     The usual warehouse is built from a sample, and distinct counts don't scale with one, so this
     shows whose tier is an artefact of sampling. A company that the sample misses has no score.
     """
-    sample = sample_at_most(enriched, "raw_row_id", _sample_size(enriched.count()), seed)
+    size = min(size, enriched.count())
+    sample = sample_at_most(enriched, "raw_row_id", size, seed)
     whole, sampled = (
         company_risk_score(checkpoint(risk_measures(complaint_fact(rows), "company_key"))).select(
             "company_key", "complaint_count", "risk_score", "risk_tier"
@@ -130,8 +146,5 @@ def sample_risk_agreement(enriched: DataFrame, seed: int = DEFAULT_SEED) -> Data
         whole.join(sampled, "company_key", "left")
         .fillna(0, subset=["sample_count"])
         .withColumn("same_tier", F.expr("risk_tier = sample_risk_tier"))
+        .withColumn("sample_size", F.lit(size).cast("long"))
     )
-
-
-def _sample_size(population: int) -> int:
-    return min(-(-population // SAMPLED_ONE_IN), MAX_SAMPLED_ROWS)

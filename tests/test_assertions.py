@@ -3,10 +3,16 @@
 import json
 from collections import Counter
 
+import pytest
+
+from gravamen.operators import joins
+from gravamen.plans.verification import complaint_layers
+from gravamen.plans.warehouse import RAW, derive
 from gravamen.quality import assertions, suites
 from gravamen.quality.assertions import accepted_values, not_null, relationship, unique
 from gravamen.quality.reconciliation import CHECKS, TOTALLED_MARTS, reconcile_marts
-from tests.support import tuples
+from tests import awkward_rows
+from tests.support import frame, tuples
 
 RULES = [
     *not_null("child", "id", "ref"),
@@ -16,6 +22,76 @@ RULES = [
 ]
 
 
+# The rules of the three suites, written out: n is not_null, u unique, r a relationship and a the
+# accepted values.
+MEASURES = (
+    "complaint_count timely_responses untimely_responses timely_response_pct untimely_response_pct"
+)
+SHARE = f"{MEASURES} complaint_share_pct"
+TONE_AND_TOPIC = "sentiment_score topic_id topic_name"
+DECLARED = {
+    "raw_complaints": {"nu": "complaint_id", "n": "product issue company date_received timely"},
+    "load_narrative_features": {
+        "nu": "complaint_id",
+        "n": f"{TONE_AND_TOPIC} sentiment_label urgency_flag",
+    },
+    "stage_complaints": {
+        "nu": "complaint_id raw_row_id",
+        "n": "product issue company received_at source_file ingested_at",
+    },
+    "enrich_complaints": {
+        "nu": "complaint_id raw_row_id",
+        "n": "received_date received_month received_year received_month_number received_quarter "
+        "narrative_flag timely_response_flag untimely_response_flag",
+    },
+    "company_dimension": {"nu": "company_key company_name"},
+    "product_dimension": {"nu": "product_key", "n": "product_name"},
+    "issue_dimension": {"nu": "issue_key", "n": "issue_name"},
+    "geography_dimension": {"nu": "geography_key state_code"},
+    "channel_dimension": {"nu": "submission_channel_key submission_channel"},
+    "date_dimension": {"nu": "date_key calendar_date", "n": "year quarter month_number"},
+    "complaint_fact": {
+        "nu": "complaint_id",
+        "nr": "company_key product_key issue_key received_date_key geography_key "
+        "submission_channel_key",
+        "n": "received_date timely_response_flag untimely_response_flag",
+    },
+    "company_risk": {
+        "nur": "company_key",
+        "n": f"company_name {SHARE} distinct_products distinct_issues distinct_states company_rank",
+    },
+    "product_risk": {
+        "nur": "product_key",
+        "n": f"product_name {SHARE} distinct_companies distinct_issues distinct_states "
+        "product_rank",
+    },
+    "issue_risk": {
+        "nur": "issue_key",
+        "n": f"issue_name {SHARE} distinct_companies distinct_products distinct_states issue_rank",
+    },
+    "geography_risk": {
+        "nur": "geography_key",
+        "n": f"state_code {SHARE} distinct_companies distinct_products distinct_issues state_rank",
+    },
+    "monthly_trend": {
+        "nu": "month_start_date",
+        "n": f"year month_number month_name {MEASURES} distinct_companies distinct_products "
+        "distinct_issues distinct_states",
+    },
+    "company_risk_score": {
+        "nur": "company_key",
+        "na": "risk_tier",
+        "n": "company_name complaint_count complaint_volume_score product_exposure_score "
+        "issue_exposure_score geography_exposure_score response_risk_score risk_score",
+    },
+    "narrative_mart": {
+        "nur": "complaint_id",
+        "na": "sentiment_label urgency_flag",
+        "n": f"{TONE_AND_TOPIC} month_start_date",
+    },
+}
+
+
 def relations(spark):
     child = "(1, 7, 'a'), (2, 7, 'A'), (3, 7, NULL), (4, 9, 'it\\'s'), (5, 9, ''), (6, NULL, 'A')"
     return {
@@ -32,6 +108,31 @@ def test_the_suites_declare_179_different_assertions():
     assert by_rule == {"not_null": 133, "unique": 24, "relationship": 12, "accepted_values": 3}
 
 
+def test_the_suites_name_the_right_columns():
+    declared = [it for suite in suites.COLUMN_SUITES.values() for it in suite]
+    assert {(it.relation, it.column, it.rule[0]) for it in declared} == {
+        (relation, column, rule)
+        for relation, groups in DECLARED.items()
+        for rules, columns in groups.items()
+        for rule in rules
+        for column in columns.split()
+    }
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["broadcast", "shuffled"])
+def test_layers_side_by_side_give_the_evidence_of_each_alone(spark, monkeypatch, broadcast_bytes):
+    def evidence(tested):
+        offences = assertions.offending_values(tested, rules).checkpoint()
+        return tuples(assertions.violating_rows(tested, rules, offences, range(len(rules))))
+
+    raw = frame(spark, RAW, awkward_rows.TABLES[RAW])
+    layers = complaint_layers(raw)
+    rules = [rule for rule in suites.SOURCES_AND_STAGING if rule.relation in layers]
+    alone = evidence(derive({RAW: raw}, layers))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert alone and evidence(layers) == alone
+
+
 def test_violations_are_counted_by_rule(spark):
     assert tuples(assertions.run_assertions(relations(spark), RULES).drop("relation_name")) == [
         ("id", "not_null", 0),

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from gravamen.operators import marts
 from gravamen.operators.narratives import clean_narratives, detect_urgency
 from gravamen.operators.terms import Vocabulary, tfidf, with_words
+from gravamen.plans.verification import complaint_layers
+from gravamen.quality import assertions, suites
 from gravamen.queries import inputs, intake, reports, warehouse
 from tests.support import plan_of
 
@@ -55,3 +58,42 @@ def test_filtering_on_a_key_computes_no_hash(spark, small_dir):
 def test_leading_issues_are_limited_before_the_shuffle(spark, small_dir):
     plan = plan_of(reports.product_issue_drivers(spark, small_dir))
     assert re.search(r"row_number\(\), 5, Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        warehouse.company_risk_score,
+        warehouse.product_risk,
+        warehouse.issue_risk,
+        warehouse.geography_risk,
+        warehouse.monthly_trend,
+    ],
+)
+def test_a_mart_scans_the_raw_table_once_and_sums_before_it_hashes(
+    spark, small_dir, query, monkeypatch
+):
+    frame, plans = type(spark.range(0)), []
+    stored = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(plan_of(df)) or stored(df))
+    plans.append(plan_of(query(spark, small_dir)))
+    (reading,) = [plan for plan in plans if "ReadSchema" in plan]
+    assert reading.count("ReadSchema") == 1
+    # Operators are described from the scan upwards.
+    before_summing = reading.partition("ReadSchema")[2].partition("HashAggregate")[0]
+    assert not re.search("md5|Expand", before_summing)
+
+
+def test_a_fact_table_is_summed_before_it_is_expanded(spark, small_dir):
+    plan = plan_of(marts.risk_measures(inputs.fact(spark, small_dir), "company_key"))
+    assert re.findall(r"\) (HashAggregate|Expand)", plan)[:3] == [*["HashAggregate"] * 2, "Expand"]
+
+
+def test_the_raw_table_and_its_views_share_one_scan_for_evidence(spark, small_dir):
+    layers = complaint_layers(inputs.raw(spark, small_dir))
+    rules = [rule for rule in suites.SOURCES_AND_STAGING if rule.relation in layers]
+    offences = assertions.offending_values(layers, rules)
+    assert plan_of(offences).count("ReadSchema") == 1
+    assert "complaint_what_happened" not in columns_read(offences)
+    evidence = assertions.violating_rows(layers, rules, offences.checkpoint(), range(len(rules)))
+    assert plan_of(evidence).count("ReadSchema") == 1
