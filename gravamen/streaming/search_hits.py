@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gravamen.functions.sql import named
-from gravamen.operators.versions import trim_identified
-from gravamen.sources.search import (
-    HIT_ORDER,
-    distinct_responses,
-    flatten_hits,
-    unreadable_responses,
-)
+from gravamen.functions.sql import computed_once, named
+from gravamen.functions.strings import blank_to_null
+from gravamen.sources.search import HIT_ORDER, distinct_responses, parsed_hits
 from gravamen.storage.keyed_table import KeyedTable
 from gravamen.storage.table import Table
 from gravamen.streaming.job import StreamingJob, set_aside
@@ -23,8 +19,8 @@ TRACKED_FIELDS = ("company", "product", "company_response", "timely")
 class ComplaintStateStream(StreamingJob):
     """Keeps each complaint's latest fields, when it was seen, and in how many responses.
 
-    The stored row remembers which hit it came from, so a response that arrives late never
-    overwrites a newer one.
+    The stream's state remembers which hit each row came from, so a response that arrives late
+    never overwrites a newer one. A batch writes only the complaints that it saw, and reads none.
     """
 
     @property
@@ -37,7 +33,8 @@ class ComplaintStateStream(StreamingJob):
         return Table(self.spark, f"{self.folder}/unreadable")
 
     def start(self, responses: DataFrame) -> StreamingQuery:
-        return self._start_batches(distinct_responses(responses), self._store, self.table.stored)
+        states = _states(distinct_responses(responses))
+        return self._start_batches(states, self._store, self.table.stored, mode="update")
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -48,37 +45,40 @@ class ComplaintStateStream(StreamingJob):
             "responses",
         )
 
-    def _store(self, responses: DataFrame, batch: str) -> None:
-        table = self.table
-        responses.persist()
+    def _store(self, states: DataFrame, batch: str) -> None:
+        states.persist()
         try:
-            set_aside(unreadable_responses(responses), self.unreadable, batch)
-            seen = _sightings(responses)
-            if table.exists():
-                known = table.read().join(seen, "complaint_id", "left_semi")
-                seen = _combined(known.unionByName(seen))
-            table.upsert(seen, batch)
+            unreadable = states.where("unreadable IS NOT NULL").select("unreadable.*")
+            set_aside(unreadable, self.unreadable, batch)
+            self.table.upsert(states.where("unreadable IS NULL").drop("unreadable"), batch)
         finally:
-            responses.unpersist()
-
-
-def _sightings(responses: DataFrame) -> DataFrame:
-    """One row per complaint in responses that are all new, so that their counts can be added."""
-    hits = trim_identified(flatten_hits(responses, ["complaint_id", *TRACKED_FIELDS]))
-    return hits.groupBy("complaint_id").agg(
-        *named(
-            latest=f"max(struct({', '.join(HIT_ORDER + TRACKED_FIELDS)}))",
-            first_fetched_at="min(fetched_at)",
-            responses="count(DISTINCT response_id)",
+            states.unpersist()
+
+
+def _states(responses: DataFrame) -> DataFrame:
+    """A running row per complaint, and a row of its own for each ``unreadable`` response."""
+    # Responses are distinct, so counting a complaint's first hit in each counts its responses.
+    ids = "transform(hits, hit -> trim(hit._source.complaint_id))"
+    is_first = "array_position(ids, trim(hit._source.complaint_id)) = place + 1"
+    sightings = (
+        responses.withColumn("hits", computed_once(parsed_hits(["complaint_id", *TRACKED_FIELDS])))
+        .withColumn("ids", F.expr(ids))
+        .selectExpr("*", "posexplode_outer(hits) AS (place, hit)")
+        .selectExpr(
+            "IF(ids IS NULL, struct(response_id, fetched_at, body_json), NULL) AS unreadable",
+            "response_id",
+            "fetched_at",
+            "place + 1 AS hit_no",
+            f"{is_first} AS is_first",
+            "hit._source.*",
         )
+        .withColumns({name: blank_to_null(name) for name in ("complaint_id", *TRACKED_FIELDS)})
+        .where("complaint_id IS NOT NULL OR unreadable IS NOT NULL")
     )
-
-
-def _combined(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("complaint_id").agg(
+    return sightings.groupBy("complaint_id", "unreadable").agg(
         *named(
-            latest="max(latest)",
-            first_fetched_at="min(first_fetched_at)",
-            responses="sum(responses)",
+            latest=f"max(struct({', '.join(HIT_ORDER + TRACKED_FIELDS)}))",
+            first_fetched_at="min(fetched_at)",
+            responses="count_if(is_first)",
         )
     )
