@@ -19,3 +19,7 @@ class MissingColumns(GravamenError):
 
 class GateFailed(GravamenError):
     """Data did not pass a check that guards publication."""
+
+
+class NotSettled(GravamenError):
+    """An iteration ran out of steps before its values stopped changing."""

@@ -12,6 +12,7 @@ from gravamen.functions.sql import identifier, literals
 BOILERPLATE = (
     "complaint",
     "consumer",
+    "cfpb",
     "please",
     "thank",
     "thanks",

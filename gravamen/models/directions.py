@@ -6,15 +6,13 @@ vectors, so a handful of Spark jobs does what a one-vector solver needs dozens f
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
 
+from gravamen.errors import NotSettled
 from gravamen.models.matrix import SparseRows, TermMatrix
 
-log = logging.getLogger(__name__)
-
 SMALLEST_VALUE = 1e-6
 _EXTRA_VECTORS = 10
 _MAX_PASSES = 100
@@ -61,7 +59,7 @@ def strongest_directions(
         if not len(block) or np.all(residuals <= 2 * tolerance * squares):
             break
     else:
-        log.warning("The directions did not settle within %d passes", _MAX_PASSES)
+        raise NotSettled(f"the directions did not settle within {_MAX_PASSES} passes")
 
     heaviest = vectors[np.arange(len(vectors)), np.abs(vectors).argmax(axis=1)]
     return Directions(np.sqrt(squares), vectors * np.sign(heaviest)[:, None], total_squares)

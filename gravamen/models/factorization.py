@@ -12,15 +12,19 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+from gravamen.errors import NotSettled
 from gravamen.models.directions import Directions
 from gravamen.models.matrix import SparseRows, TermMatrix
 
 _MAX_SWEEPS = 2_000
 _SWEEP_TOLERANCE = 1e-10
+_STEPS_PER_UNKNOWN = 30
 _ROTATION_STEPS = 200
 _RANDOM_STARTS = 7
-# A fit should reach 95% of the bound; the margin allows for the bound being estimated from below.
-_GOOD_SHARE = 0.955
+# A fit should explain this share of what as many unconstrained directions explain.
+STANDARD_SHARE = 0.95
+# The margin allows for that bound being estimated from below.
+_GOOD_SHARE = STANDARD_SHARE + 0.005
 
 
 @dataclass
@@ -88,7 +92,8 @@ def solve_non_negative(
     """Minimize ``xᵀ gram x - 2 cᵀx`` over x >= 0 for every column c of ``cross``.
 
     This is coordinate descent (Cichocki and Phan, 2009). Every column stops when it has settled
-    itself, so a narrative's result doesn't depend on which others share its batch.
+    itself, so a narrative's result doesn't depend on which others share its batch. A column that
+    is slow to settle, as between nearly equal topics, is solved exactly instead.
     """
     solution = np.zeros_like(cross) if start is None else start.copy()
     unsettled = np.arange(cross.shape[1])
@@ -102,9 +107,31 @@ def solve_non_negative(
         unsettled = unsettled[np.abs(x - before).max(axis=0) > _SWEEP_TOLERANCE]
         if not len(unsettled):
             break
+    for column in unsettled:
+        solution[:, column] = _solve_exactly(gram, cross[:, column])
     return solution
 
 
+def _solve_exactly(gram: np.ndarray, cross: np.ndarray) -> np.ndarray:
+    """One column by the active-set method (Lawson and Hanson, 1974), which takes finitely many steps."""
+    x = np.zeros_like(cross)
+    for _ in range(_STEPS_PER_UNKNOWN * len(x)):
+        slopes = np.where(x > 0, 0, cross - gram @ x)
+        if slopes.max() <= _SWEEP_TOLERANCE * max(1, np.abs(cross).max()):
+            return x
+        free = (x > 0) | (np.arange(len(x)) == slopes.argmax())
+        while True:
+            aim = np.zeros_like(x)
+            aim[free] = np.linalg.lstsq(gram[np.ix_(free, free)], cross[free], rcond=None)[0]
+            if not len(blocking := np.flatnonzero(aim < 0)):
+                break
+            reach = x[blocking] / (x[blocking] - aim[blocking])
+            x += reach.min() * (aim - x)
+            free[blocking[reach.argmin()]] = False
+        x = aim
+    raise NotSettled("the topic amounts did not settle")
+
+
 def _descend(
     matrix: TermMatrix,
     starts: Iterable[np.ndarray],

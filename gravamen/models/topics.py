@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gravamen.errors import BadSettings
 from gravamen.functions.sql import literals, named
 from gravamen.models.directions import Directions, strongest_directions
-from gravamen.models.factorization import factorize, topic_amounts
+from gravamen.models.factorization import STANDARD_SHARE, factorize, topic_amounts
 from gravamen.models.matrix import SparseRows, TermMatrix
 from gravamen.operators.frames import small_frame
 from gravamen.operators.terms import Vocabulary, VocabularyLimits, build_vocabulary, tfidf_vectors
@@ -48,12 +48,16 @@ class TopicSettings:
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A vocabulary and one unit-length row of non-negative term weights per topic."""
+    """A vocabulary and one row of non-negative term weights per topic; a fit gives unit rows.
+
+    ``share_reached`` compares what the topics explain with the most that so many could.
+    """
 
     vocabulary: Vocabulary
     topics: np.ndarray
     errors: tuple[float, ...] = ()
     stop_reason: str = ""
+    share_reached: float | None = None
 
     def heaviest_terms(self, count: int = KEYWORDS) -> list[list[tuple[str, float]]]:
         """Each topic's heaviest terms with their weights. Ties go to the smaller term."""
@@ -75,7 +79,8 @@ class TopicModel:
 
     def save(self, spark: SparkSession, path: str) -> Table:
         """Publish terms, idf and topic weights as one table, with the record of the fit."""
-        table, facts = Table(spark, path), {"errors": self.errors, "stop_reason": self.stop_reason}
+        table = Table(spark, path)
+        facts = {name: getattr(self, name) for name in ("errors", "stop_reason", "share_reached")}
         _save_weights(table, self.vocabulary, self.topics, facts)
         return table
 
@@ -83,7 +88,8 @@ class TopicModel:
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
         """The model last saved at ``path``."""
         vocabulary, weights, facts = _load_weights(Table(spark, path))
-        return cls(vocabulary, weights, tuple(facts["errors"]), facts["stop_reason"])
+        record = tuple(facts["errors"]), facts["stop_reason"], facts.get("share_reached")
+        return cls(vocabulary, weights, *record)
 
 
 @dataclass(frozen=True)
@@ -207,9 +213,14 @@ def _fit(
     with TermMatrix(vectors, len(vocabulary.terms)) as matrix:
         start = start or strongest_directions(matrix, count, seed, _START_TOLERANCE)
         fit = factorize(matrix, start, count, seed, settings.max_iterations, settings.tolerance)
-    log.info("Topic fit stopped after %d iterations: %s", len(fit.errors), fit.stop_reason)
+    share, reason, level = None, fit.stop_reason, logging.INFO
+    if fit.errors:
+        share = float((start.total_squares - fit.errors[-1]) / np.sum(start.singular_values**2))
+        if share < STANDARD_SHARE:
+            reason, level = f"{reason} below the standard, at {share:.1%}", logging.WARNING
+    log.log(level, "Topic fit stopped after %d iterations: %s", len(fit.errors), reason)
     weights = fit.topics.round(_WEIGHT_DECIMALS)
-    return TopicModel(vocabulary, weights, tuple(fit.errors), fit.stop_reason)
+    return TopicModel(vocabulary, weights, tuple(fit.errors), reason, share)
 
 
 def _assign(vectors: DataFrame, topics: np.ndarray) -> DataFrame:

@@ -148,8 +148,8 @@ FROM (
         [run FOR run IN regexp_extract_all(unaddressed, '[\p{{L}}\p{{N}}_]+')
             IF NOT regexp_full_match(run, 'xx+')] AS unmasked,
         [word FOR word IN regexp_extract_all(array_to_string(unmasked, ' '), '[a-z]+')
-            IF word NOT IN ('complaint', 'consumer', 'please', 'thank', 'thanks', 'information',
-                            'received', 'stated', 'provided')] AS all_words
+            IF word NOT IN ('complaint', 'consumer', 'cfpb', 'please', 'thank', 'thanks',
+                            'information', 'received', 'stated', 'provided')] AS all_words
     FROM raw_complaints)
 WHERE length(cleaned_narrative) >= 20
 """

@@ -6,7 +6,7 @@ import pytest
 from gravamen.models.untimely import UntimelyModel, prediction_quality
 from gravamen.queries import inputs_sql, reports, reports_sql
 from gravamen.reports.estimates import company_reach, monthly_reach_sketches
-from tests.support import complaint, enriched_frame, tuples
+from tests.support import complaint, enriched_frame, stored_rows, tuples, write_table
 
 
 def area_under_roc(outcomes, scores):
@@ -58,6 +58,20 @@ def test_the_model_ranks_later_complaints_as_well_as_company_rates(spark, duck,
     assert prediction_quality(result).first().area_under_roc == pytest.approx(area, abs=1e-4)
 
 
+def test_the_outcomes_of_scored_complaints_do_not_reach_the_model(spark, small_dir, tmp_path):
+    before = reports.predict_untimely_response(spark, small_dir)
+    chances = dict(tuples(before, "raw_row_id", "untimely_probability"))
+    flipped = [
+        row | {"timely": "No" if row["timely"] == "Yes" else "Yes"}
+        if row["raw_row_id"] in chances
+        else row
+        for row in stored_rows(small_dir, "raw_complaints")
+    ]
+    write_table(tmp_path / "raw_complaints.parquet", "raw_complaints", flipped)
+    after = reports.predict_untimely_response(spark, tmp_path)
+    assert chances and dict(tuples(after, "raw_row_id", "untimely_probability")) == pytest.approx(chances)
+
+
 @pytest.mark.parametrize("past", [[], ["Pending"], ["Yes"], ["No"]])
 def test_thin_training_data_still_gives_probabilities(spark, past):
     model = UntimelyModel.fit(enriched_frame(spark, [complaint("1", timely=it) for it in past]))

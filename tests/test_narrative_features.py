@@ -4,8 +4,15 @@ import duckdb
 import pytest
 
 from gravamen.errors import GateFailed
+from gravamen.plans.narrative_features import (
+    FEATURES_EXPORT,
+    SUMMARY_EXPORT,
+    build_narrative_features,
+)
 from gravamen.queries import narratives, narratives_sql
 from gravamen.schemas import FEATURE_FIELDS
+from gravamen.sources.csv_files import plain_csv
+from gravamen.sources.tables import read_table
 from gravamen.sources.word_lists import read_lexicon, read_stop_words
 from tests import awkward_rows, brute_force
 from tests.support import (
@@ -62,6 +69,21 @@ def test_every_usable_narrative_gets_its_features(spark, small_dir, tmp_path):
     assert_same_rows(rows, expected)
 
 
+def test_a_second_run_overwrites_the_exports_and_the_fit_meets_its_standard(
+    spark, small_dir, tmp_path
+):
+    land(tmp_path, small_dir, csv_text(stored_rows(small_dir, "raw_complaints")))
+    names = ("snapshot_files", "sentiment_lexicon", "stop_words")
+    tables, folder = [read_table(spark, tmp_path, name) for name in names], tmp_path / "out"
+    model = build_narrative_features(*tables, folder).model
+    assert model.stop_reason == "converged" and model.share_reached >= 0.95
+    report = build_narrative_features(*tables, folder, {0: "Renamed"}, model=model)
+    features, summary = (plain_csv(spark, folder / it) for it in (FEATURES_EXPORT, SUMMARY_EXPORT))
+    assert features.columns == list(FEATURE_FIELDS)
+    assert tuples(features, "topic_name") == tuples(report.features, "topic_name")
+    assert summary.count() == 6 and ("Renamed",) in tuples(summary, "topic_name")
+
+
 @pytest.mark.parametrize(
     "texts",
     [

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gravamen.errors import NotSettled
 from gravamen.models import matrix as matrix_module
 from gravamen.models.factorization import solve_non_negative
 from gravamen.models.matrix import TermMatrix
@@ -25,7 +26,7 @@ from gravamen.models.topics import (
 from gravamen.operators.frames import small_frame
 from gravamen.operators.terms import Vocabulary
 from gravamen.queries import narratives_sql, topics
-from tests.support import records, tuples
+from tests.support import records, stored_rows, tuples, utc, write_table
 
 ODD_NAME = r"It's ${named} \n 100%"
 THEMES = [[theme + letter for letter in "abcdefghij"] for theme in string.ascii_lowercase[:8]]
@@ -120,6 +121,40 @@ def test_new_loads_are_scored_by_the_earlier_model(spark, duck, data_dir):
     assert all(0 <= row["unexplained_share"] < 1 for row in rows if row["known_terms"])
 
 
+def test_a_new_rows_topics_do_not_depend_on_the_other_new_rows(spark, small_dir, tmp_path):
+    raw = stored_rows(small_dir, "raw_complaints")
+    is_changed = [row["ingested_at"] >= utc("2026-06-01") and row["raw_row_id"] % 2 for row in raw]
+    flood = {"complaint_what_happened": "overdraft mortgage escrow report dispute card " * 5}
+    changed = [row | flood if change else row for row, change in zip(raw, is_changed)]
+    write_table(tmp_path / "raw_complaints.parquet", "raw_complaints", changed)
+    write_table(tmp_path / "stop_words.parquet", "stop_words", stored_rows(small_dir, "stop_words"))
+    before, after = (
+        tuples(topics.apply_saved_topic_model(spark, folder).where("raw_row_id % 2 = 0"))
+        for folder in (small_dir, tmp_path)
+    )
+    assert before and [row[:2] for row in before] == [row[:2] for row in after]
+    assert np.allclose([row[2] for row in before], [row[2] for row in after], atol=1e-6)
+
+
+def test_a_fit_says_how_close_it_came_and_when_it_falls_short(spark, tmp_path, monkeypatch):
+    draw = random.Random(0)
+    documents = documents_of(spark, [draw.choices(THEMES[i % 8], k=12) for i in range(200)])
+    monkeypatch.setattr("gravamen.models.topics.STANDARD_SHARE", 1.5)
+    fit_topics(documents).save(spark, tmp_path)
+    saved = TopicModel.load(spark, tmp_path)
+    assert 0.95 < saved.share_reached < 1.05 and "below the standard" in saved.stop_reason
+    monkeypatch.setattr("gravamen.models.directions._MAX_PASSES", 1)
+    with pytest.raises(NotSettled):
+        fit_topics(documents)
+
+
+def test_amounts_between_nearly_equal_topics_are_still_the_best():
+    draw = np.random.default_rng(0)
+    h = draw.random(12) + 0.01 * draw.random((4, 12))
+    x = draw.random((20, 4)) @ h + 0.001 * draw.normal(size=(20, 12))
+    assert np.allclose(solve_non_negative(h @ h.T, h @ x.T).T, best_amounts(x, h)[0], atol=1e-4)
+
+
 def test_stable_topics_keep_their_names_through_a_refit(spark, data_dir):
     names = {topic: f"Reviewed {topic}" for topic in range(6)}
     lineage = topics.carry_topic_names(spark, data_dir, reviewed_names=names)
