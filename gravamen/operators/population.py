@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gravamen.functions.dates import parse_instant, utc_date
+from gravamen.functions.dates import parse_date, parse_instant, utc_date
 from gravamen.functions.sql import named
 from gravamen.functions.strings import has_text, strip_to_null
 from gravamen.operators.dedup import first_per_key
@@ -33,14 +33,21 @@ def filter_complete_months(
     )
 
 
+def is_received_in(period: CompleteMonths, date_formats: Sequence[str] = ()) -> Column:
+    """The condition of :func:`filter_complete_months`."""
+    return F.trunc(parse_date("date_received", date_formats), "month").isin(period.month_starts)
+
+
 def drop_blank_ids(records: DataFrame, key: str = "complaint_id") -> DataFrame:
     """Strip white space around the ID and drop the records that are left without one."""
     return records.withColumn(key, strip_to_null(key)).dropna(subset=[key])
 
 
-def eligible_records(records: DataFrame, period: CompleteMonths) -> DataFrame:
+def eligible_records(
+    records: DataFrame, period: CompleteMonths, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The records of ``period`` that have an ID, repeats included."""
-    return drop_blank_ids(filter_complete_months(records, period))
+    return drop_blank_ids(filter_complete_months(records, period, date_formats))
 
 
 def first_records(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,11 +16,12 @@ from gravamen.operators.population import (
     chronological_order,
     eligible_records,
     first_records,
+    is_received_in,
     month_distribution,
 )
 from gravamen.operators.sampling import DEFAULT_SEED, sample_at_most
 from gravamen.periods import CompleteMonths
-from gravamen.quality.gates import enforce_sample_gate, sample_gate
+from gravamen.quality.gates import enforce_sample_gate, null_like_id_gate, sample_gate
 from gravamen.schemas import COMPLAINT_FIELDS
 from gravamen.sources.archives import BulkExport, ExportSummary
 from gravamen.sources.snapshots import write_snapshot
@@ -39,6 +41,7 @@ class ExtractReport:
     months: list[Row]
     gate: Row
     snapshot_name: str
+    null_like_ids: int
 
 
 @dataclass(frozen=True)
@@ -50,12 +53,14 @@ class PopulationReport:
     kept: int
 
 
-def population_index(export: BulkExport, period: CompleteMonths) -> DataFrame:
+def population_index(
+    export: BulkExport, period: CompleteMonths, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """One narrow, checkpointed row per eligible complaint: its ID, dates and place in the export.
 
     Sampling works on this index, so that texts are never shuffled just to be left out.
     """
-    eligible = eligible_records(export.records(), period)
+    eligible = eligible_records(export.records(), period, date_formats)
     return checkpoint(first_records(eligible.select(*RECORD_INDEX)))
 
 
@@ -63,41 +68,52 @@ def extract_snapshot(
     archives: DataFrame,
     snapshot_folder: str,
     period: CompleteMonths,
-    size: int = SAMPLE_SIZE,
+    size: int | None = SAMPLE_SIZE,
     seed: int = DEFAULT_SEED,
     strict: bool = False,
     taken_at: datetime | None = None,
+    date_formats: Sequence[str] = (),
 ) -> ExtractReport:
     """Write a uniform sample of the complaints of ``period`` as a new snapshot, in time order.
 
-    Unusable archives and a failed sample gate are reported. With ``strict`` they stop the job
-    before anything is written.
+    Without a ``size``, all complaints are written. Unusable archives, a failed sample gate and IDs
+    that would be read back as missing are reported. With ``strict`` they stop the job before
+    anything is written. ``date_formats`` are tried after the usual forms of a date.
     """
-    export = BulkExport.of(archives).stored()
+    export = BulkExport.of(archives).stored(is_received_in(period, date_formats))
     summary = export.check(strict)
-    population = population_index(export, period)
-    sample = checkpoint(sample_at_most(population, "complaint_id", size, seed))
+    population = population_index(export, period, date_formats)
+    if size is None:
+        sample, size = population, population.count()
+    else:
+        sample = checkpoint(sample_at_most(population, "complaint_id", size, seed))
 
     months = sorted(month_distribution(population, sample, period).collect())
     for month in months:
         log.info("%s: population %d (%.2f%%), sample %d (%.2f%%)", *month)
     gate = sample_gate(sample, size, period.count).first()
     enforce_sample_gate(gate, period.count, strict)
+    null_like_ids = null_like_id_gate(sample, strict)
 
     chosen = broadcast_if_small(sample.select(*RECORD_INDEX))
     complaints = export.records().drop("complaint_id").join(chosen, list(RECORD_ORDER))
     # The sort samples its input first; the checkpoint spares it a second pass over the export.
     ordered = checkpoint(complaints).orderBy(*chronological_order())
-    return ExtractReport(summary, months, gate, write_snapshot(ordered, snapshot_folder, taken_at))
+    name = write_snapshot(ordered, snapshot_folder, taken_at)
+    return ExtractReport(summary, months, gate, name, null_like_ids)
 
 
 def extract_population(
-    archives: DataFrame, path: str, period: CompleteMonths, strict: bool = False
+    archives: DataFrame,
+    path: str,
+    period: CompleteMonths,
+    strict: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> PopulationReport:
     """Replace the table at ``path`` with every complaint of ``period``, divided by month."""
-    export = BulkExport.of(archives).stored()
+    export = BulkExport.of(archives).stored(is_received_in(period, date_formats))
     summary = export.check(strict)
-    eligible = eligible_records(export.records(), period)
+    eligible = eligible_records(export.records(), period, date_formats)
     table = Table(archives.sparkSession, path, partition_by="received_month")
     records = eligible.select(*RECORD_ORDER, "received_month", *COMPLAINT_FIELDS)
     table.replace(first_records(records))

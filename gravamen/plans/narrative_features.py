@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -62,6 +62,7 @@ def build_narrative_features(
     topic_names: Mapping[int, str] | None = None,
     settings: TopicSettings = TopicSettings(),
     model: TopicModel | None = None,
+    date_formats: Sequence[str] = (),
 ) -> FeatureReport:
     """Analyse the newest snapshot and overwrite the feature and topic exports below ``folder``.
 
@@ -72,7 +73,9 @@ def build_narrative_features(
     documents = prepare_documents(_latest_records(files), stop_words)
     if documents.isEmpty():
         raise MissingInput("the newest snapshot has no usable narrative")
-    model, features = narrative_features(documents, lexicon, topic_names, settings, model)
+    model, features = narrative_features(
+        documents, lexicon, topic_names, settings, model, date_formats
+    )
     features = scratch_table(features, "features")
     summary = topic_summary(stage_features(features))
     with overlapping(spark) as start:
@@ -106,6 +109,7 @@ def narrative_features(
     topic_names: Mapping[int, str] | None = None,
     settings: TopicSettings = TopicSettings(),
     model: TopicModel | None = None,
+    date_formats: Sequence[str] = (),
 ) -> tuple[TopicModel, DataFrame]:
     """The topic model, and the fourteen features of each prepared document.
 
@@ -119,7 +123,7 @@ def narrative_features(
     sentiment = label_sentiment(score_sentiment(documents, lexicon, "document_id"))
     features = (
         name_topics(assigned.join(sentiment, "document_id"), model, topic_names)
-        .withColumn("date_received", parse_date("date_received"))
+        .withColumn("date_received", parse_date("date_received", date_formats))
         .withColumn("month_start_date", F.trunc("date_received", "month"))
     )
     return model, features.selectExpr(*FEATURE_FIELDS)
@@ -133,4 +137,4 @@ def _latest_records(files: DataFrame) -> DataFrame:
         raise MissingColumns(f"{name} lacks the columns {', '.join(missing)}")
     records = snapshot_records(latest, FIELDS_USED).where(f"{NARRATIVE} IS NOT NULL")
     # Files differ widely in size, and moving a narrative costs far less than analysing it.
-    return records.repartition(task_count(latest), "file_id", "record_no").select(*FIELDS_USED)
+    return records.repartition(task_count(records), "file_id", "record_no").select(*FIELDS_USED)

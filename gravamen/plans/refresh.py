@@ -3,38 +3,56 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gravamen.errors import BadSettings, GateFailed, MissingInput
+from gravamen.models.topics import TopicModel
 from gravamen.operators.frames import no_rows
 from gravamen.operators.sampling import DEFAULT_SEED
 from gravamen.periods import CompleteMonths
 from gravamen.plans.extract import SAMPLE_SIZE, extract_snapshot
 from gravamen.plans.load import LOADED, RawComplaints, load_features
-from gravamen.plans.narrative_features import FEATURES_EXPORT, build_narrative_features
+from gravamen.plans.narrative_features import (
+    FEATURES_EXPORT,
+    MODEL_FOLDER,
+    build_narrative_features,
+)
 from gravamen.plans.verification import verify_warehouse
 from gravamen.plans.warehouse import FEATURES, RAW, Warehouse
+from gravamen.quality.gates import date_gate
 from gravamen.reports.dashboard import NARRATIVE_COUNTS, with_narrative_figures
 from gravamen.schemas import FEATURE_ROWS
 from gravamen.sources.csv_files import CsvExport
-from gravamen.sources.snapshots import list_snapshot_files
+from gravamen.sources.snapshots import files_of, list_snapshot_files, snapshot_records
 from gravamen.storage.journal import Journal
 from gravamen.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-Counts = dict[str, int]
+Counts = dict[str, int | str]
 
 
 class Workspace:
-    """Where each stage finds what the stages before it wrote, all below one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    """Where each stage finds what the stages before it wrote, all below one folder.
+
+    With a ``schema``, the warehouse's tables are also published in the catalog. ``date_formats``
+    are the further forms in which the source writes dates; every stage reads them alike.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str | None = None,
+        date_formats: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.schema = schema
+        self.date_formats = tuple(date_formats)
         self.snapshots = f"{self.folder}/snapshots"
         self.exports = f"{self.folder}/exports"
         self.raw = RawComplaints(spark, f"{self.folder}/raw_complaints")
@@ -45,12 +63,16 @@ class Workspace:
     def snapshot_files(self) -> DataFrame:
         return list_snapshot_files(self.spark, self.snapshots)
 
+    def saved_model(self) -> TopicModel:
+        """The topic model behind the current features."""
+        return TopicModel.load(self.spark, f"{self.exports}/{MODEL_FOLDER}")
+
     def warehouse(self) -> Warehouse:
         """The warehouse over the raw table and, once it is loaded, the feature table."""
         sources = {RAW: self.raw.read()}
         if self.features.exists():
             sources[FEATURES] = self.features.read()
-        return Warehouse(f"{self.folder}/warehouse", sources)
+        return Warehouse(f"{self.folder}/warehouse", sources, self.schema, self.date_formats)
 
     def scored_companies(self) -> DataFrame:
         """Every company's published score beside the counts of its narratives."""
@@ -64,16 +86,23 @@ class Workspace:
 
 @dataclass(frozen=True)
 class Refresh:
-    """One refresh of a workspace. Its run date, months, size and seed identify it in the ledger."""
+    """One refresh of a workspace. Its period, size, seed and date forms identify it in the ledger.
+
+    Without a ``sample_size`` it takes all complaints. Topics are fitted anew unless a
+    ``topic_model`` is given, which keeps ``topic_names`` valid. ``strict`` stops on a bad archive,
+    a short sample or an unreadable date, before any table changes.
+    """
 
     workspace: Workspace
     archives: DataFrame
     lexicon: DataFrame
     stop_words: DataFrame
     period: CompleteMonths
-    sample_size: int = SAMPLE_SIZE
+    sample_size: int | None = SAMPLE_SIZE
     seed: int = DEFAULT_SEED
     strict: bool = False
+    topic_model: TopicModel | None = None
+    topic_names: Mapping[int, str] | None = None
 
     @property
     def stages(self) -> dict[str, Callable[[], Counts]]:
@@ -113,17 +142,18 @@ class Refresh:
 
     @property
     def _label(self) -> str:
-        return f"{self.period.run_date}/{self.period.count}/{self.sample_size}/{self.seed}"
+        settings = self.period.run_date, self.period.count, self.sample_size, self.seed
+        return "/".join(map(str, [*settings, *self.workspace.date_formats]))
 
-    def _finished_stages(self) -> set[str]:
+    def _finished_stages(self) -> dict[str, Counts]:
         """What this refresh has finished since it was reset or another one ran."""
-        ledger, finished = self.workspace.ledger, set()
+        ledger, finished = self.workspace.ledger, {}
         for number in range(len(ledger), 0, -1):
             entry = ledger.entry(number)
             if entry["refresh"] != self._label or entry["status"] == "reset":
                 break
             if entry["status"] == "finished":
-                finished.add(entry["stage"])
+                finished[entry["stage"]] = entry["counts"]
         return finished
 
     def _extract(self) -> Counts:
@@ -134,11 +164,21 @@ class Refresh:
             self.sample_size,
             self.seed,
             self.strict,
+            date_formats=self.workspace.date_formats,
         )
-        return {"records": report.export.records, "sampled": report.gate.total_rows}
+        counts = {"records": report.export.records, "sampled": report.gate.total_rows}
+        return counts | {"null_like_ids": report.null_like_ids, "snapshot": report.snapshot_name}
+
+    def _extracted(self) -> tuple[DataFrame, int]:
+        """The files of this refresh's snapshot, and the rows that the extract reported."""
+        reported, files = self._finished_stages()["extract"], self.workspace.snapshot_files()
+        return files_of(files, reported["snapshot"]), reported["sampled"]
 
     def _load_complaints(self) -> Counts:
-        attempt = self.workspace.raw.load_latest(self.workspace.snapshot_files())
+        files, expected_rows = self._extracted()
+        if self.strict:
+            date_gate(snapshot_records(files), self.strict, self.workspace.date_formats)
+        attempt = self.workspace.raw.load_latest(files, expected_rows)
         if attempt.status != LOADED:
             raise GateFailed(f"{attempt.snapshot_name} was refused: {attempt.status}")
         return {"rows_before": attempt.rows_before, "rows_after": attempt.rows_after}
@@ -147,7 +187,13 @@ class Refresh:
         space = self.workspace
         try:
             report = build_narrative_features(
-                space.snapshot_files(), self.lexicon, self.stop_words, space.exports
+                self._extracted()[0],
+                self.lexicon,
+                self.stop_words,
+                space.exports,
+                self.topic_names,
+                model=self.topic_model,
+                date_formats=space.date_formats,
             )
         except MissingInput as reason:
             log.warning("Exporting no features: %s", reason)

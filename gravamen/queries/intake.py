@@ -6,12 +6,14 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gravamen.errors import MissingInput
 from gravamen.periods import CompleteMonths
 from gravamen.plans import extract
 from gravamen.plans.load import RawComplaints
 from gravamen.quality import deliveries
+from gravamen.quality.gates import preload_gate
 from gravamen.queries import inputs
 from gravamen.schemas import COMPLAINT_FIELDS
 from gravamen.sources.archives import BulkExport
@@ -84,8 +86,14 @@ def replay_snapshot_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complaints that the last written snapshot adds, removes or changes, and which fields."""
+    """The complaints that the last written snapshot adds, removes or changes, and which fields.
+
+    It is compared with the newest earlier snapshot that a load accepts, as the raw table would be.
+    """
     files = read_table(spark, data_dir, "snapshot_files")
-    names = recent_snapshot_names(files, 2)
-    before, after = (snapshot_records(files_of(files, *it)) for it in (names[1:], names[:1]))
+    newest = recent_snapshot_names(files, 1)
+    accepted = preload_gate(files.where(~F.col("snapshot_name").isin(newest))).where("refusal IS NULL")
+    loaded = accepted.orderBy(F.desc("written_at"), F.desc("snapshot_name")).take(1)
+    earlier = [snapshot.snapshot_name for snapshot in loaded]
+    before, after = (snapshot_records(files_of(files, *names)) for names in (earlier, newest))
     return deliveries.snapshot_changes(before, after)

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gravamen.plans.quarantine import Quarantine
-from gravamen.plans.verification import verify_warehouse
+from gravamen.plans.verification import complaint_layers, verify_warehouse
 from gravamen.plans.warehouse import RAW, Sources, Warehouse, derive
 from gravamen.quality import assertions, deliveries, gates, profiling, reconciliation, suites
+from gravamen.quality import sources as origins
 from gravamen.queries import inputs
 from gravamen.schemas import COMPLAINT_FIELDS
-from gravamen.storage.scratch import fresh_folder
+from gravamen.sources.archives import BulkExport
+from gravamen.sources.search import flatten_hits
+from gravamen.sources.tables import spread
+from gravamen.storage.scratch import fresh_folder, scratch_table
+
+log = logging.getLogger(__name__)
 
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +76,9 @@ def feature_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sources_and_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each assertion on the source, staged and enriched layers."""
-    return _dry_run(inputs.sources(spark, data_dir), suites.SOURCES_AND_STAGING)
+    sources = inputs.sources(spark, data_dir)
+    relations = sources | complaint_layers(sources[RAW])
+    return assertions.run_assertions(relations, suites.SOURCES_AND_STAGING)
 
 
 def check_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +100,17 @@ def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which complaints of the export and of the search service were never loaded, or disagree."""
+    exported = BulkExport.of(inputs.archives(spark, data_dir), origins.FIELDS_USED).records()
+    hits = flatten_hits(spread(inputs.responses(spark, data_dir)), origins.FIELDS_USED)
+    compared = origins.reconcile_sources(inputs.raw(spark, data_dir), exported, hits)
+    compared = scratch_table(compared, "reconciled-sources")
+    for counted in sorted(compared.groupBy("source_name", "status").count().collect()):
+        log.info("%s, %s: %d complaints", *counted)
+    return compared
+
+
 def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, run every assertion on it, and give a verdict per suite and rule."""
     warehouse = inputs.new_warehouse(spark, data_dir)

@@ -59,6 +59,11 @@ def quarterly_risk_tier_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.quarterly_risk_tier_moves(inputs.fact(spark, data_dir))
 
 
+def untimely_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which companies and products moved each month's untimely rate, by conduct or by volume."""
+    return trends.untimely_change_drivers(inputs.enriched(spark, data_dir))
+
+
 def topic_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each narrative topic's volume, share, tone and urgency, month by month."""
     return trends.topic_monthly_trend(warehouse.narrative_mart(spark, data_dir))

@@ -252,3 +252,23 @@ SELECT company, coalesce(received_year::VARCHAR, 'all') AS period, count(*) AS r
 FROM complaints WHERE company IS NOT NULL AND received_date IS NOT NULL
 GROUP BY company, ROLLUP (received_year)
 """
+
+UNTIMELY_CHANGE_DRIVERS = f"""
+WITH monthly AS (
+    SELECT received_month AS month, entity_type, coalesce(lower(entity), 'unknown') AS entity_name,
+        count(*) AS n, avg(untimely_response_flag) AS r,
+        n / sum(n) OVER (PARTITION BY received_month, entity_type) AS w
+    FROM (SELECT *, unnest(['company', 'product']) AS entity_type, unnest([company, product]) AS entity
+          FROM ({ENRICHED}) WHERE received_month IS NOT NULL)
+    GROUP BY 1, 2, 3
+), earlier AS (
+    SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM monthly
+)
+SELECT month AS month_start_date, entity_type, entity_name,
+    coalesce(b.n, 0) AS complaint_count, coalesce(a.n, 0) AS previous_month_complaints,
+    coalesce(50 * (b.r - a.r) * (a.w + b.w), 0) AS rate_effect,
+    50 * (coalesce(b.w, 0) - coalesce(a.w, 0)) * (coalesce(a.r, b.r) + coalesce(b.r, a.r))
+        AS mix_effect
+FROM earlier a FULL JOIN monthly b USING (month, entity_type, entity_name)
+WHERE month IN (SELECT month FROM monthly INTERSECT SELECT month FROM earlier)
+"""

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gravamen.models.reviewed import ReviewedTopics
 from gravamen.operators import marts, scoring, staging, star
+from gravamen.operators.cells import complaint_cells
 from gravamen.operators.joins import lookup_join
 from gravamen.periods import CompleteMonths
-from gravamen.plans import relational
+from gravamen.plans import dashboard_files, relational
+from gravamen.plans.backfill import Backfill
 from gravamen.plans.extract import SAMPLE_SIZE
+from gravamen.plans.history import ComplaintHistory
 from gravamen.plans.load import load_features
 from gravamen.plans.monthly_summary import MonthlySummary
 from gravamen.plans.refresh import Refresh, Workspace
-from gravamen.plans.warehouse import FEATURES, RAW
+from gravamen.plans.warehouse import FEATURES, RAW, data_dictionary, derive
 from gravamen.quality.gates import date_gate
 from gravamen.queries import inputs
 from gravamen.sources.csv_files import CsvExport
@@ -86,31 +92,31 @@ def complaint_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies by volume, timeliness and the breadth of products, issues and states."""
-    enriched = inputs.enriched(spark, data_dir)
-    return marts.company_risk(star.complaint_fact(enriched), star.company_dimension(enriched))
+    cells = inputs.cells(spark, data_dir)
+    return marts.company_risk(cells, star.company_dimension(cells))
 
 
 def product_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs by volume, timeliness and reach over companies, issues and states."""
-    enriched = inputs.enriched(spark, data_dir)
-    return marts.product_risk(star.complaint_fact(enriched), star.product_dimension(enriched))
+    cells = inputs.cells(spark, data_dir)
+    return marts.product_risk(cells, star.product_dimension(cells))
 
 
 def issue_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue pairs by volume, timeliness and reach over companies, products and states."""
-    enriched = inputs.enriched(spark, data_dir)
-    return marts.issue_risk(star.complaint_fact(enriched), star.issue_dimension(enriched))
+    cells = inputs.cells(spark, data_dir)
+    return marts.issue_risk(cells, star.issue_dimension(cells))
 
 
 def geography_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """States by volume, timeliness and reach over companies, products and issues."""
-    enriched = inputs.enriched(spark, data_dir)
-    return marts.geography_risk(star.complaint_fact(enriched), star.geography_dimension(enriched))
+    cells = inputs.cells(spark, data_dir)
+    return marts.geography_risk(cells, star.geography_dimension(cells))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, growth, timeliness and breadth of every month that has complaints."""
-    return marts.monthly_trend(inputs.fact(spark, data_dir))
+    return marts.monthly_trend(complaint_cells(inputs.enriched(spark, data_dir), "received_month"))
 
 
 def company_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +149,68 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.inventory()
 
 
+def publish_warehouse_catalog(
+    spark: SparkSession, data_dir: str, schema: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Publish the fourteen tables by name, and list their columns as another session sees them.
+
+    Without a ``schema`` and ``location``, a new one is made in scratch space.
+    """
+    schema = schema or f"complaints_{uuid.uuid4().hex[:12]}"
+    inputs.new_warehouse(spark, data_dir, location, schema).build()
+    dictionary = data_dictionary(spark.newSession(), schema)
+    return spark.createDataFrame(dictionary.toArrow(), dictionary.schema)
+
+
+def export_dashboard_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Export the marts and the topic summary as CSV, and list what a plain reader finds there.
+
+    Each of the ``runs`` replaces the one before, which the manifest's counts confirm.
+    """
+    folder = folder or fresh_folder(spark, "dashboard")
+    relations = derive(inputs.sources(spark, data_dir), dashboard_files.RELATIONS_USED)
+    *_, manifest = (dashboard_files.export_dashboard(relations, folder) for _ in range(runs))
+    return manifest
+
+
+def complaint_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each complaint has had, with the time for which it was valid."""
+    history = ComplaintHistory(spark, fresh_folder(spark, "history"))
+    history.apply(inputs.staged(spark, data_dir), "all loads")
+    return history.read().select(
+        "complaint_id",
+        "version_no",
+        "raw_row_id",
+        "company",
+        "company_response",
+        "is_timely_response",
+        "valid_from",
+        "valid_to",
+        "is_current",
+    )
+
+
+def backfill_monthly_refreshes(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[date] = (date(2026, 8, 15), inputs.RUN_DATE),
+    date_formats: Sequence[str] = (),
+    strict: bool = False,
+    folder: str | None = None,
+) -> DataFrame:
+    """Refresh unsampled for each run date, and count each run's complaints by reviewed topic."""
+    return Backfill(
+        Workspace(spark, folder or fresh_folder(spark, "backfill"), date_formats=date_formats),
+        inputs.archives(spark, data_dir),
+        read_table(spark, data_dir, "sentiment_lexicon"),
+        read_table(spark, data_dir, "stop_words"),
+        ReviewedTopics.of(read_table(spark, data_dir, "reviewed_topics")),
+        strict,
+    ).run(run_dates)
+
+
 def refresh_end_to_end(
     spark: SparkSession,
     data_dir: str,

@@ -216,3 +216,20 @@ SELECT raw_row_id, r.complaint_id, r.company, complaint_what_happened, ingested_
     sentiment_score, topic_id
 FROM raw_complaints r LEFT JOIN ({FEATURES}) f ON f.complaint_id = trim(r.complaint_id, ' ')
 """
+
+COMPLAINT_HISTORY = f"""
+WITH per_load AS (
+    SELECT *, row(product, sub_product, issue, sub_issue, company, state, zip_code, submitted_via,
+        company_response, company_public_response, complaint_narrative, tags, has_narrative,
+        is_timely_response, received_at, sent_to_company_at) AS content
+    FROM ({STAGED}) WHERE complaint_id IS NOT NULL
+    QUALIFY raw_row_id = max(raw_row_id) OVER (PARTITION BY complaint_id, ingested_at)
+), changes AS (
+    FROM per_load
+    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY complaint_id ORDER BY ingested_at)
+)
+SELECT complaint_id, (row_number() OVER in_time)::INT AS version_no, raw_row_id, company,
+    company_response, is_timely_response, ingested_at AS valid_from,
+    lead(ingested_at) OVER in_time AS valid_to, valid_to IS NULL AS is_current
+FROM changes WINDOW in_time AS (PARTITION BY complaint_id ORDER BY ingested_at)
+"""

@@ -13,7 +13,7 @@ from gravamen.functions.sql import literals, named
 from gravamen.operators.marts import risk_measures
 from gravamen.operators.ranking import volume_rank, with_totals
 from gravamen.operators.scoring import ScoreCard, company_risk_score
-from gravamen.reports.common import fold_labels
+from gravamen.reports.common import fill_unknown, fold_labels, per_entity
 from gravamen.storage.scratch import checkpoint
 
 
@@ -90,6 +90,47 @@ def quarterly_risk_tier_moves(fact: DataFrame, card: ScoreCard = ScoreCard()) ->
     )
 
 
+def untimely_change_drivers(enriched: DataFrame) -> DataFrame:
+    """Each company's and product's part in a month's change of the untimely percentage.
+
+    ``rate_effect`` is due to its answering better or worse, and ``mix_effect`` to its share of the
+    complaints. Each is weighted by the two months' mean of the other, so nothing is left over.
+    """
+    entity = ["entity_type", "entity_name"]
+    dated = fold_labels(enriched).where("received_month IS NOT NULL")
+    monthly = (
+        fill_unknown(per_entity(dated, "received_month", "untimely_response_flag"), "entity_name")
+        .groupBy("received_month", *entity)
+        .agg(*named(n="count(*)", late="sum(untimely_response_flag)"))
+    )
+    # Each month counts once as itself and once as the month before the next.
+    both_roles = """stack(2, received_month, 0L, 0L, n, late,
+        add_months(received_month, 1), n, late, 0L, 0L) AS (month_start_date, n0, late0, n1, late1)"""
+    sums = named(**{name: f"sum({name})" for name in ("n0", "late0", "n1", "late1")})
+    paired = monthly.selectExpr(*entity, both_roles).groupBy("month_start_date", *entity).agg(*sums)
+    totalled = with_totals(
+        checkpoint(paired), ["month_start_date", "entity_type"], all0="sum(n0)", all1="sum(n1)"
+    )
+    fractions = named(
+        w0="n0 / all0",
+        w1="n1 / all1",
+        r0="coalesce(try_divide(late0, n0), try_divide(late1, n1))",
+        r1="coalesce(try_divide(late1, n1), try_divide(late0, n0))",
+    )
+    return (
+        totalled.where("all0 > 0 AND all1 > 0")
+        .select("*", *fractions)
+        .selectExpr(
+            "month_start_date",
+            *entity,
+            "n1 AS complaint_count",
+            "n0 AS previous_month_complaints",
+            "100 * (r1 - r0) * (w0 + w1) / 2 AS rate_effect",
+            "100 * (w1 - w0) * (r0 + r1) / 2 AS mix_effect",
+        )
+    )
+
+
 def topic_monthly_trend(narratives: DataFrame) -> DataFrame:
     """Each topic's volume, share, growth, tone and urgency by month, from the narrative mart."""
     counts = checkpoint(

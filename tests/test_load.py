@@ -94,8 +94,8 @@ def test_changes_between_the_last_two_snapshots(spark, tmp_path):
         return tuples(intake.snapshot_changes(spark, tmp_path))
 
     edited = complaint("2", state=None, complaint_what_happened="told later")
-    older = [complaint("1"), complaint("2"), complaint("3"), complaint(" ")]
-    newer = [complaint("\t1"), complaint("1", state="NY"), edited, complaint("4")]
+    older = [complaint("1"), complaint("2"), complaint("3")]
+    newer = [complaint(" "), complaint("\t1"), complaint("1", state="NY"), edited, complaint("4")]
     first = snapshot_file(1, "complaints_raw_b.csv", "2026-01-01", older)
     assert changes(first) == [(it, "added", None) for it in "123"]
     assert changes(first, snapshot_file(2, "complaints_raw_a.csv", "2026-01-02", newer)) == [
@@ -105,6 +105,15 @@ def test_changes_between_the_last_two_snapshots(spark, tmp_path):
     ]
 
 
+def test_changes_are_not_measured_against_a_refused_snapshot(spark, tmp_path):
+    files = [
+        snapshot_file(day, f"complaints_raw_{day}.csv", f"2026-01-0{day}", list(map(complaint, ids)))
+        for day, ids in enumerate(["123", "99", "12"], 1)
+    ]
+    write_table(tmp_path / "snapshot_files.parquet", "snapshot_files", files)
+    assert tuples(intake.snapshot_changes(spark, tmp_path)) == [("3", "removed", None)]
+
+
 def test_in_a_folder_the_modification_time_decides(spark, tmp_path):
     written = {"complaints_raw_1.csv": 20, "complaints_raw_2.csv": 10, "Complaints_raw_3.csv": 30}
     for name, second in written.items():
