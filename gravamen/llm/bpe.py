@@ -128,7 +128,7 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     # The part that starts at byte i ends at ends[i], which is 0 once it has been absorbed.
     ends, previous = list(range(1, size + 1)), list(range(-1, size))
     pairs = ((rank_of(word[start : start + 2]), start) for start in range(size - 1))
-    merges = sorted((rank, start, start + 1, start + 2) for rank, start in pairs if rank is not None)
+    merges = sorted((rank, at, at + 1, at + 2) for rank, at in pairs if rank is not None)
     while merges:
         _, start, middle, end = heapq.heappop(merges)
         if ends[start] != middle or ends[middle] != end:
@@ -182,9 +182,8 @@ def _explode_blocks(
 def _pre_tokens(texts: pa.Array, splitter: regex.Pattern) -> Words:
     parts, counts = [], []
     for rows in text_slices(texts, _SPLIT_BYTES):
-        found = pa.array(
-            [splitter.findall(text or "") for text in texts[rows].to_pylist()], pa.list_(pa.string())
-        )
+        matches = [splitter.findall(text or "") for text in texts[rows].to_pylist()]
+        found = pa.array(matches, pa.list_(pa.string()))
         parts.append(found.values.cast(pa.binary()))
         counts.append(np.diff(found.offsets))
     encoded = pa.chunked_array(parts).dictionary_encode().combine_chunks()

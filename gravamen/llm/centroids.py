@@ -87,8 +87,9 @@ class CentroidGraph:
             beam = np.partition(distances, min(_BEAM, count) - 1, axis=1)[:, :_BEAM]
             waiting = np.where(followed | ~reached, np.nan, distances)
             # Following only the best few at a time keeps the search from wandering early on.
-            best_few = np.fmax.reduce(np.partition(waiting, min(_STEP, count) - 1)[:, :_STEP], axis=1)
-            radius = np.maximum(np.fmin(beam.max(axis=1), best_few), ratio * beam.min(axis=1))
+            best_few = np.partition(waiting, min(_STEP, count) - 1, axis=1)[:, :_STEP]
+            radius = np.fmin(beam.max(axis=1), np.fmax.reduce(best_few, axis=1))
+            radius = np.maximum(radius, ratio * beam.min(axis=1))
             is_due = waiting <= radius[:, None]
             followed |= is_due
             rows, nodes = np.nonzero(is_due)

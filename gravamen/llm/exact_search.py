@@ -99,7 +99,8 @@ def search_block(
             alive[open_queries] &= bound >= needed[open_queries]
 
         asking, found = np.nonzero(alive)
-        best.add(asking, ids[part][found], _exact_scores(queries, rows[part], asking, found, metric))
+        scores = _exact_scores(queries, rows[part], asking, found, metric)
+        best.add(asking, ids[part][found], scores)
         start = part.stop
     return best
 

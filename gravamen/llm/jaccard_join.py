@@ -93,7 +93,10 @@ def similarity_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", settings: JoinSettings = JoinSettings()
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    settings: JoinSettings = JoinSettings(),
 ) -> DataFrame:
     """One row of each group of :func:`similarity_groups`, with all its columns unchanged.
 
@@ -148,7 +151,8 @@ def link_matrix(left: pa.Array, right: pa.Array, settings: JoinSettings) -> np.n
         if pivots := choose_pivots(Sets.of(sample), settings):
             centres = Sets.of(sample.take(pivots))
             in_left, in_right = (
-                voronoi_cells(_distances(Sets.of(side), centres), settings) for side in (left, right)
+                voronoi_cells(_distances(Sets.of(side), centres), settings)
+                for side in (left, right)
             )
             pairs = in_left.sum(axis=0) @ in_right.sum(axis=0)
             if pairs <= (1 - _MIN_SAVING) * len(left) * len(right):
@@ -230,9 +234,12 @@ def _join_regions(
     members: DataFrame, settings: JoinSettings, count_links: bool, store: Store
 ) -> DataFrame:
     """Rows of ``node``, a ``root`` that it is connected to, and ``links`` that add up per node."""
-    weight = F.greatest(F.size("shingles") / settings.block_shingles, F.lit(1 / settings.block_nodes))
+    weight = F.greatest(
+        F.size("shingles") / settings.block_shingles, F.lit(1 / settings.block_nodes)
+    )
     is_loose = F.lit(count_links) | F.isnull("anchor")
     has_shrunk = F.col("size") ** 2 <= (1 - _MIN_SAVING) * F.col("parent_size") ** 2
+    is_open = (F.col("loose_blocks") > 1) & F.coalesce(has_shrunk, F.lit(True))
     # A region's blocks of loose nodes come first, and then those of its anchored nodes.
     block = F.when(is_loose, F.pmod(F.xxhash64("node"), "loose_blocks")).otherwise(
         F.col("loose_blocks") + F.pmod(F.xxhash64("node"), "anchored_blocks")
@@ -248,7 +255,7 @@ def _join_regions(
             )
             .where("size > 1")
             .withColumn("blocks", F.col("loose_blocks") + F.col("anchored_blocks"))
-            .withColumn("is_open", (F.col("loose_blocks") > 1) & F.coalesce(has_shrunk, F.lit(True)))
+            .withColumn("is_open", is_open)
             .drop("parent_size")
         )
         sized = join_stored(members, sizes, "region").withColumn("block", block)

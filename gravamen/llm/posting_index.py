@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gravamen.llm.arrays import as_numpy
 from gravamen.llm.batches import as_vector, bounded_sample
 from gravamen.llm.centroids import CentroidGraph, balanced_centroids, unit_rows
 from gravamen.llm.vectors import (
@@ -62,7 +61,12 @@ class PostingIndex:
     settings: IndexSettings
 
     def search(
-        self, queries: DataFrame, k: int, ratio: float, key: str = "vec_id", vector: str = "embedding"
+        self,
+        queries: DataFrame,
+        k: int,
+        ratio: float,
+        key: str = "vec_id",
+        vector: str = "embedding",
     ) -> DataFrame:
         """Each query's ``k`` nearest found: query_id, rank, vec_id and score, the exact cosine.
 
@@ -81,7 +85,8 @@ class PostingIndex:
         """
         total = int(self.home_sizes.sum())
         asked = checkpoint(bounded_sample(self.vectors, n_queries, "id", total=total))
-        truth = brute_force(asked, self.vectors, k).join(asked.toDF("query_id", "query"), "query_id")
+        nearest = brute_force(asked, self.vectors, k)
+        truth = nearest.join(asked.toDF("query_id", "query"), "query_id")
         # There are at most n_queries * k pairs.
         pairs = self.vectors.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).toArrow()
         width, ratios = self.graph.centroids.shape[1], [np.ones(1)]
@@ -180,8 +185,9 @@ def _lists_to_read(
 
 
 def _rank(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
-    queries, rows = (x.withColumn("vector", x.vector.cast("array<double>")) for x in (queries, rows))
-    return search_tiles(queries, rows, partial(_scan_page, k), k, "double", _QUERY_BLOCK, _PAGE_ROWS)
+    in_doubles = F.col("vector").cast("array<double>")
+    sides = (side.withColumn("vector", in_doubles) for side in (queries, rows))
+    return search_tiles(*sides, partial(_scan_page, k), k, "double", _QUERY_BLOCK, _PAGE_ROWS)
 
 
 def _scan_page(

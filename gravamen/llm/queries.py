@@ -92,7 +92,7 @@ def archive_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the rules' own."""
+    """Every document's secrets as ``kind:start:end``, counting and digesting the rules' own."""
     docs = _documents(spark, data_dir, "doc_id", "text")
     found = secret_scan.find_secrets(docs, recipes.randomness_model(docs))
 

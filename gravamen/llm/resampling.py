@@ -66,9 +66,9 @@ def fit_importance_model(
     bucket, so a bucket that is rare in both says little. If either side has no words, every
     weight is 1.
     """
+    counter = partial(_count_buckets, n_buckets)
     in_target, in_raw = (
         as_vector(sum_counts(side.select(F.col(text).alias("text")), counter), n_buckets)
-        for counter in [partial(_count_buckets, n_buckets)]
         for side in (target, raw)
     )
     if not (in_target.any() and in_raw.any()):
@@ -102,7 +102,8 @@ def gumbel_top_k(weighed: DataFrame, k: int, seed: int = 0, key: str = "doc_id")
     )
     order = [F.desc_nulls_last("has_words"), F.desc_nulls_last("draw"), F.asc_nulls_last("key")]
     ranked = number_rows(checkpoint(drawn), order, "rank")
-    row = F.col("row").withField("draw_rank", F.col("rank")).withField("selected", F.col("rank") <= k)
+    rank = F.col("rank")
+    row = F.col("row").withField("draw_rank", rank).withField("selected", rank <= k)
     return ranked.select(row.alias("row")).select("row.*")
 
 

@@ -21,7 +21,7 @@ from gravamen.llm.batches import bounded_sample
 
 @dataclass(frozen=True)
 class Rule:
-    """Group ``group``, which must end the match, is a secret if it has ``min_length`` characters."""
+    """Group ``group``, which must end the match, is a secret from ``min_length`` characters."""
 
     kind: str
     pattern: str
@@ -84,7 +84,8 @@ def label_samples(
     texts = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text").distinct()
     words = texts.select(F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), 0).alias("words"))
     step = F.greatest(F.ceil(F.size("words") / per_document).cast("int"), F.lit(3))
-    runs = F.transform(F.sequence(F.lit(1), F.size("words"), step), lambda i: F.slice("words", i, 3))
+    starts = F.sequence(F.lit(1), F.size("words"), step)
+    runs = F.transform(starts, lambda start: F.slice("words", start, 3))
     phrases = words.select(F.explode(F.when(F.size("words") > 0, runs)).alias("run")).select(
         F.lower(F.array_join("run", " ")).alias("phrase")
     )
@@ -234,7 +235,9 @@ def _transitions(token: Column) -> Column:
     """For each character, ``_CODES`` times the previous character's code plus its own."""
 
     def paired(codes: Column) -> Column:
-        return F.transform(codes, lambda c, i: F.coalesce(F.get(codes, i - 1), F.lit(0)) * _CODES + c)
+        return F.transform(
+            codes, lambda code, i: F.coalesce(F.get(codes, i - 1), F.lit(0)) * _CODES + code
+        )
 
     return _let(F.transform(F.split(token, ""), lambda character: F.ascii(character)), paired)
 

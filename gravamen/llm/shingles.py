@@ -102,7 +102,8 @@ def overlaps(left: Sets, right: Sets) -> np.ndarray:
         for first in range(0, len(asking), step):
             chosen = asking[first : first + step]
             partners, offsets = flat_lists(holders.take(sides[0][chosen]))
-            np.add.at(counts.ravel(), owners[0][chosen][owners_of(offsets)] * shape[1] + partners, 1)
+            rows = owners[0][chosen][owners_of(offsets)]
+            np.add.at(counts.ravel(), rows * shape[1] + partners, 1)
     return counts
 
 

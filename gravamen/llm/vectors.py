@@ -86,7 +86,7 @@ def search_tiles(
     cut by id into blocks of about the given sizes, and each pair of blocks is a *tile*. A task
     thus holds a bounded number of vectors however hot a cell is, and returns ``k`` per query.
     """
-    sides = queries.select("cell", F.lit(True).alias("asks")).union(rows.select("cell", F.lit(False)))
+    sides = queries.selectExpr("cell", "true AS asks").union(rows.selectExpr("cell", "false"))
     layout = checkpoint(
         sides.groupBy("cell")
         .agg(
@@ -105,10 +105,8 @@ def search_tiles(
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
 
     def tiled(side: DataFrame, across: Column, down: Column):
-        placed = join_stored(side, layout, "cell").select(
-            F.col("cell").alias("tile_cell"), across.alias("across"), down.alias("down"), "id", "vector"
-        )
-        tile = placed.columns[:3]
+        tile = {"tile_cell": F.col("cell"), "across": across, "down": down}
+        placed = join_stored(side, layout, "cell").withColumns(tile).select(*tile, "id", "vector")
         return placed.repartition(tasks, *tile).groupBy(*tile)
 
     def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:

@@ -17,7 +17,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -121,7 +121,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     def parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        cells = (cell for batch in batches for cell in zip(batch["file"].to_pylist(), batch["piece"]))
+        cells = chain.from_iterable(zip(it["file"].to_pylist(), it["piece"]) for it in batches)
         for file, pieces in groupby(cells, itemgetter(0)):
             for record in _whole_records(piece.as_py() for _, piece in pieces):
                 row = _parse(record) | {"file": file}
@@ -133,8 +133,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     # A gzip file is read by one task, in order, and arrives cut wherever a record may start.
     pieces = spark.read.text(path, lineSep=_RECORD_START.decode(), pathGlobFilter="*.warc.gz")
-    columns = F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece")
-    return pieces.select(*columns).mapInArrow(parsed, declared)
+    named = pieces.selectExpr("_metadata.file_path AS file", "CAST(value AS BINARY) AS piece")
+    return named.mapInArrow(parsed, declared)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    return tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def test_the_whole_table_matches_tiktoken_and_decodes(spark, corpus_dir, library):
@@ -54,7 +56,9 @@ def test_blocks_keep_repeated_rows_null_keys_and_other_columns(spark, ranks, lib
         ("block", "carried", "a.b")
     }
     expected = [(key, library.encode_ordinary(text or "")) for key, text in rows]
-    assert sorted(((row["doc_id"], row["ids"]) for row in found), key=str) == sorted(expected, key=str)
+    assert sorted(
+        ((row["doc_id"], row["ids"]) for row in found), key=str
+    ) == sorted(expected, key=str)
 
 
 @settings(deadline=None, max_examples=300)
@@ -66,14 +70,17 @@ def test_merges_are_those_of_tiktoken(ranks, library, word):
 def test_a_word_is_encoded_once_however_many_blocks_ask(ranks, monkeypatch):
     calls = []
     monkeypatch.setattr(bpe, "encode_word", lambda word, _: calls.append(word) or [1])
-    bundles = [packing.pack_binaries(pa.array(words)) for words in ([b" the", b" a"], [b" the"], [b" a", b" b"])]
+    asked = [b" the", b" a"], [b" the"], [b" a", b" b"]
+    bundles = [packing.pack_binaries(pa.array(words)) for words in asked]
     batch = pa.record_batch({"asked_by": [1, 2, 3], "bucket": [0, 0, 0], "words": bundles})
     list(bpe._encode_buckets(ranks, [batch[:1], batch[1:]]))
     assert calls == [b" the", b" a", b" b"]
 
 
 def test_unknown_ids_decode_to_null(spark, ranks):
-    rows = [(0, [ranks[b"a"], ranks[b" b"]]), (1, []), (2, None), (3, [None]), (4, [-1]), (5, [10**6])]
+    rows = [
+        (0, [ranks[b"a"], ranks[b" b"]]), (1, []), (2, None), (3, [None]), (4, [-1]), (5, [10**6])
+    ]
     encoded = with_columns_named(small_frame(spark, rows, "doc_id long, ids array<int>"), "decoded")
     found = by_key(bpe.decode_ids(encoded.coalesce(1), ranks))
     assert [found[key]["decoded"] for key, _ in rows] == [b"a b", b"", None, None, None, None]

@@ -88,7 +88,9 @@ def test_close_copies_are_all_anchored_and_strangers_are_not():
     texts = [edited(prose(1, 300), i, 2) for i in range(200)] + [prose(2, 300)]
     block = pa.table({"node": range(201), "shingles": shingle_sets(pa.array(texts), 5).column()})
     sample = block[:8].rename_columns(["sampled_node", "sampled_set"])
-    *copies, stranger = jaccard_join._assign_cells(block, sample, JoinSettings())["anchors"].to_pylist()
+    *copies, stranger = jaccard_join._assign_cells(
+        block, sample, JoinSettings()
+    )["anchors"].to_pylist()
     assert copies == [copies[0]] * 200 and copies[0][0] in range(8) and stranger == [None]
 
 
@@ -103,7 +105,9 @@ def test_windows_lose_no_link_inside_a_task(percent):
 def test_pivots_separate_clusters_and_leave_one_ball_whole():
     clusters = [[edited(prose(seed, 200), i, 1) for i in range(8)] for seed in range(3)]
     apart, together = (shingle_sets(pa.array(x), 5) for x in (sum(clusters, []), clusters[0]))
-    assert sorted(pivot // 8 for pivot in jaccard_join.choose_pivots(apart, JoinSettings())) == [0, 1, 2]
+    assert sorted(
+        pivot // 8 for pivot in jaccard_join.choose_pivots(apart, JoinSettings())
+    ) == [0, 1, 2]
     assert jaccard_join.choose_pivots(together, JoinSettings()) == []
 
 

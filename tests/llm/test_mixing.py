@@ -74,7 +74,9 @@ def test_odd_rows_and_clashing_columns_are_kept(spark):
     docs = with_columns_named(small_frame(spark, rows + [(3, "unweighted", "w")], SCHEMA), *names)
     rates = mixing.source_rates(docs, mixing.named_weights({"a": 1, "wordless": 1}), budget=9)
     assert tuples(rates, "source", "target") == [("a", 400_000), ("unweighted", 0), ("wordless", 0)]
-    assert Counter(tuples(mixing.mix_sources(docs, rates))) == {rows[0] + names: 2, rows[1] + names: 4}
+    assert Counter(tuples(mixing.mix_sources(docs, rates))) == {
+        rows[0] + names: 2, rows[1] + names: 4
+    }
     assert set(mixing.allot_copies(docs, rates).columns) == {*docs.columns, "source_size"}
 
 

@@ -20,7 +20,9 @@ def test_weights_are_the_ratio_of_two_ngram_models(spark):
     model = resampling.fit_importance_model(
         text_frame(spark, target), text_frame(spark, raw), n_buckets=2**20, smoothing=1
     )
-    in_target, in_raw = (Counter(x for text in side for x in ngrams(text)) for side in (target, raw))
+    in_target, in_raw = (
+        Counter(x for text in side for x in ngrams(text)) for side in (target, raw)
+    )
     scale = in_target.total() / in_raw.total()
     for text in [*raw, "unseen words"]:
         expected = sum(math.log((in_target[x] + 1) / (in_raw[x] * scale + 1)) for x in ngrams(text))
@@ -47,7 +49,9 @@ def test_odd_rows_are_ranked_with_wordless_texts_last(spark):
         found = records(resampling.gumbel_top_k(weighed, len(rows) - 3))
         assert sorted(row["draw_rank"] for row in found) == list(range(1, len(rows) + 1))
         assert {row["text"] for row in found if not row["selected"]} == set(ODD_TEXTS[:3])
-        assert {(row["row"], row["rank"], row["log_weight"]) for row in found} == {("row", "rank", 0)}
+        assert {
+            (row["row"], row["rank"], row["log_weight"]) for row in found
+        } == {("row", "rank", 0)}
 
 
 def test_good_held_out_documents_are_kept_and_junk_is_not(spark, corpus_dir):

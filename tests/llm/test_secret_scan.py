@@ -103,5 +103,7 @@ def test_redaction_masks_exactly_the_spans(spark, model, jumbles):
             if start >= covered:
                 parts += row["text"][covered:start], "[REDACTED]"
             covered = max(covered, end)
-        expected.append((row["doc_id"], row["text"] and "".join(parts) + row["text"][covered:], "col"))
+        expected.append(
+            (row["doc_id"], row["text"] and "".join(parts) + row["text"][covered:], "col")
+        )
     assert sorted(tuples(redact_secrets(docs, model)), key=str) == sorted(expected, key=str)

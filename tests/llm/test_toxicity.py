@@ -54,7 +54,9 @@ def examples(spark):
     draw = random.Random(0)
     rows = [(prose(i, draw.randint(10, 300)), 0) for i in range(500)]
     rows += [(insulting(-i, draw.randint(10, 300), draw.sample(INSULTS, 2)), 1) for i in range(90)]
-    return small_frame(spark, rows + [(None, 0), ("", 1), ("idiot", None)], "text string, label int")
+    return small_frame(
+        spark, rows + [(None, 0), ("", 1), ("idiot", None)], "text string, label int"
+    )
 
 
 @pytest.fixture(scope="module")

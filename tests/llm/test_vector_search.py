@@ -53,7 +53,9 @@ def test_exact_search_equals_brute_force_across_tiles_and_ties(spark, metric):
     if metric == EUCLIDEAN:
         scores = 2 * scores - np.add.outer(scores.diagonal(), scores.diagonal())
     rows = vector_frame(spark, vectors, "int")
-    found = exact_top_k(rows.where("vec_id % 10 = 0"), rows, 7, metric, query_block=25, row_block=150)
+    found = exact_top_k(
+        rows.where("vec_id % 10 = 0"), rows, 7, metric, query_block=25, row_block=150
+    )
     assert tuples(found) == ranked(scores, range(0, 600, 10), 7)
 
 
