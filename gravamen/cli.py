@@ -149,7 +149,8 @@ def export_files(spark: SparkSession, options: Options) -> None:
 def conform_dates(spark: SparkSession, options: Options) -> None:
     """Detect how each archive writes its dates, and store its records with the dates converted."""
     conformed = ConformedExport(spark, f"{options.workspace}/conformed_export")
-    forms = {form: DATE_FORMS.get(form, form) for form in ["iso", *(options.date_format or DATE_FORMS)]}
+    names = ["iso", *(options.date_format or DATE_FORMS)]
+    forms = {name: DATE_FORMS.get(name, name) for name in names}
     conformed.replace(BulkExport.of(_archives(spark, options.archives)).stored().records(), forms)
     _show(conformed.report.read().orderBy("unreadable_dates", ascending=False))
 

@@ -113,7 +113,7 @@ def solve_non_negative(
 
 
 def _solve_exactly(gram: np.ndarray, cross: np.ndarray) -> np.ndarray:
-    """One column by the active-set method (Lawson and Hanson, 1974), which takes finitely many steps."""
+    """One column by the active-set method (Lawson and Hanson, 1974), which is finite."""
     x = np.zeros_like(cross)
     for _ in range(_STEPS_PER_UNKNOWN * len(x)):
         slopes = np.where(x > 0, 0, cross - gram @ x)

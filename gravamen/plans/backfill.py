@@ -68,14 +68,14 @@ class Backfill:
         ids = staged.select("complaint_id")
         self.record(run_date, "complaint_ids").replace(ids)
         earlier = self.record(before, "complaint_ids").read() if before else ids.limit(0)
+        topics = [(i, key, self.topics.names.get(i)) for i, key in enumerate(self.topics.ids)]
         reviewed = small_frame(
-            space.spark,
-            [(place, key, self.topics.names.get(place)) for place, key in enumerate(self.topics.ids)],
-            "topic_id int, reviewed_topic_id long, reviewed_name string",
+            space.spark, topics, "topic_id int, reviewed_topic_id long, reviewed_name string"
         )
+        assigned = space.features.read().select("complaint_id", "topic_id")
         is_unreadable = "trim(date_sent_to_company) != '' AND sent_to_company_at IS NULL"
         counts = (
-            staged.join(space.features.read().select("complaint_id", "topic_id"), "complaint_id", "left")
+            staged.join(assigned, "complaint_id", "left")
             .join(earlier.withColumn("was_known", F.lit(True)), "complaint_id", "left")
             .groupBy("topic_id")
             .agg(*named(n="count(*)", known="count(was_known)", bad=f"count_if({is_unreadable})"))

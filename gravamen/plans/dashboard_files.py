@@ -36,7 +36,8 @@ def export_dashboard(relations: Mapping[str, DataFrame], folder: str) -> DataFra
     spark = tables["topic_summary"].sparkSession
     with overlapping(spark) as start:
         written = [
-            start(CsvExport(spark, f"{folder}/{name}").prepare, rows) for name, rows in tables.items()
+            start(CsvExport(spark, f"{folder}/{name}").prepare, rows)
+            for name, rows in tables.items()
         ]
     for swap_in in written:
         swap_in.result()()

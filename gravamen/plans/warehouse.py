@@ -157,13 +157,17 @@ class Warehouse:
 
     def _name_in(self, catalog: CatalogSchema | None, name: str) -> None:
         if catalog:
-            catalog.point_to(name, self.table(name), descriptions.TABLES[name], descriptions.COLUMNS)
+            catalog.point_to(
+                name, self.table(name), descriptions.TABLES[name], descriptions.COLUMNS
+            )
 
     def _publish(self, catalog: CatalogSchema | None, name: str, rows: DataFrame) -> DataFrame:
         if RELATIONS[name].kind == "table":
             table, computed = self.table(name), Observation()
             counted = rows.observe(computed, *named(rows="count(*)"))
-            table.replace(counted, lambda written: _require_rows(name, written, computed.get["rows"]))
+            table.replace(
+                counted, lambda written: _require_rows(name, written, computed.get["rows"])
+            )
             self._name_in(catalog, name)
             rows = table.read()
         rows.createOrReplaceTempView(name)
@@ -177,8 +181,8 @@ def derive(sources: Sources, names: Iterable[str]) -> dict[str, DataFrame]:
 
 def data_dictionary(spark: SparkSession, schema: str) -> DataFrame:
     """Each column of the schema's tables with its type, description, and row and null counts."""
-    entries = []
-    for table in spark.sql(f"SHOW TABLES IN {identifier(schema)}").where("NOT isTemporary").collect():
+    entries, tables = [], spark.sql(f"SHOW TABLES IN {identifier(schema)}")
+    for table in tables.where("NOT isTemporary").collect():
         rows = spark.table(f"{identifier(schema)}.{identifier(table.tableName)}")
         columns = ", ".join(
             f"""named_struct(

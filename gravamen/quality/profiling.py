@@ -98,7 +98,8 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     counts = scratch_table(
         _abridged(df, columns)
-        .groupBy("column_name", "head", "digest", *named(n="length(value)", blank="trim(value) = ''"))
+        .selectExpr("*", "length(value) AS n", "trim(value) = '' AS blank")
+        .groupBy("column_name", "head", "digest", "n", "blank")
         .agg(*named(frequency="count(*)")),
         "value-counts",
     )

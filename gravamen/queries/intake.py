@@ -92,7 +92,8 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = read_table(spark, data_dir, "snapshot_files")
     newest = recent_snapshot_names(files, 1)
-    accepted = preload_gate(files.where(~F.col("snapshot_name").isin(newest))).where("refusal IS NULL")
+    others = files.where(~F.col("snapshot_name").isin(newest))
+    accepted = preload_gate(others).where("refusal IS NULL")
     loaded = accepted.orderBy(F.desc("written_at"), F.desc("snapshot_name")).take(1)
     earlier = [snapshot.snapshot_name for snapshot in loaded]
     before, after = (snapshot_records(files_of(files, *names)) for names in (earlier, newest))

@@ -258,7 +258,8 @@ WITH monthly AS (
     SELECT received_month AS month, entity_type, coalesce(lower(entity), 'unknown') AS entity_name,
         count(*) AS n, avg(untimely_response_flag) AS r,
         n / sum(n) OVER (PARTITION BY received_month, entity_type) AS w
-    FROM (SELECT *, unnest(['company', 'product']) AS entity_type, unnest([company, product]) AS entity
+    FROM (SELECT *, unnest(['company', 'product']) AS entity_type,
+              unnest([company, product]) AS entity
           FROM ({ENRICHED}) WHERE received_month IS NOT NULL)
     GROUP BY 1, 2, 3
 ), earlier AS (

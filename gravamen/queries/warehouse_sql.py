@@ -226,7 +226,8 @@ WITH per_load AS (
     QUALIFY raw_row_id = max(raw_row_id) OVER (PARTITION BY complaint_id, ingested_at)
 ), changes AS (
     FROM per_load
-    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY complaint_id ORDER BY ingested_at)
+    QUALIFY content IS DISTINCT FROM
+        lag(content) OVER (PARTITION BY complaint_id ORDER BY ingested_at)
 )
 SELECT complaint_id, (row_number() OVER in_time)::INT AS version_no, raw_row_id, company,
     company_response, is_timely_response, ingested_at AS valid_from,

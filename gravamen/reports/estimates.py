@@ -99,8 +99,13 @@ def frequent_phrases(documents: DataFrame, by: str, min_share: float = 0.002) ->
     paired = documents.select(by, word_pairs("words").alias("pairs"))
     phrases = paired.select(by, F.explode("pairs").alias("phrase"))
     candidates = paired.mapInArrow(locally_frequent, phrases.schema).distinct()
-    marked = lookup_join(phrases, candidates.selectExpr("*", "phrase AS wanted"), [by, "phrase"], "left")
-    counts = checkpoint(marked.groupBy(by, *named(phrase="wanted")).agg(*named(occurrences="count(*)")))
+    wanted = candidates.selectExpr("*", "phrase AS wanted")
+    # All other phrases of a group are counted as one, with a null phrase, for its total.
+    counts = checkpoint(
+        lookup_join(phrases, wanted, [by, "phrase"], "left")
+        .groupBy(by, *named(phrase="wanted"))
+        .agg(*named(occurrences="count(*)"))
+    )
     totalled = with_totals(counts, [by], total_phrases="sum(occurrences)")
     return totalled.where(f"phrase IS NOT NULL AND occurrences >= {min_share} * total_phrases")
 

@@ -105,7 +105,8 @@ def untimely_change_drivers(enriched: DataFrame) -> DataFrame:
     )
     # Each month counts once as itself and once as the month before the next.
     both_roles = """stack(2, received_month, 0L, 0L, n, late,
-        add_months(received_month, 1), n, late, 0L, 0L) AS (month_start_date, n0, late0, n1, late1)"""
+        add_months(received_month, 1), n, late, 0L, 0L)
+        AS (month_start_date, n0, late0, n1, late1)"""
     sums = named(**{name: f"sum({name})" for name in ("n0", "late0", "n1", "late1")})
     paired = monthly.selectExpr(*entity, both_roles).groupBy("month_start_date", *entity).agg(*sums)
     totalled = with_totals(

@@ -67,7 +67,10 @@ class BulkExport:
             return cls(unpacked)
         ids = dict(archives.where("zip_uri IS NOT NULL").select("zip_uri", "archive_id").collect())
         streamed = read_streams(
-            archives.sparkSession, ids, lambda uri, file: unpack_stream(ids[uri], file, fields), schema
+            archives.sparkSession,
+            ids,
+            lambda uri, file: unpack_stream(ids[uri], file, fields),
+            schema,
         )
         return cls(unpacked.union(streamed))
 

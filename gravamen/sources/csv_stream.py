@@ -19,7 +19,9 @@ _LONE_RETURN = re.compile("\r(?!\n)")
 _RETURN_STAND_IN = "\udc0d"
 
 
-def text_lines(file: BinaryIO, encoding: str = "utf-8", errors: str = "replace") -> io.TextIOWrapper:
+def text_lines(
+    file: BinaryIO, encoding: str = "utf-8", errors: str = "replace"
+) -> io.TextIOWrapper:
     """The stream as text whose lines end at LF and keep their endings."""
     return io.TextIOWrapper(file, encoding=encoding, errors=errors, newline="\n")
 

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gravamen.errors import MissingInput
+from gravamen.functions.sql import named
 from gravamen.operators.frames import no_rows, small_frame, union_all
 from gravamen.storage.files import Folder
 
-_BATCH_ROWS, _BATCH_CHARS = 4_096, 8 * 2**20
+_BATCH_ROWS, _BATCH_BYTES = 4_096, 8 * 2**20
 _BUFFER_BYTES = 2**20
 
 
@@ -100,7 +101,8 @@ def row_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordB
         chunk.append(row)
         if len(chunk) == wanted:
             yield (full := batch())
-            chunk, wanted = [], max(1, min(_BATCH_ROWS, wanted * _BATCH_CHARS // max(full.nbytes, 1)))
+            fitting = wanted * _BATCH_BYTES // max(full.nbytes, 1)
+            chunk, wanted = [], max(1, min(_BATCH_ROWS, fitting))
     if chunk:
         yield batch()
 
@@ -145,16 +147,10 @@ def _unsplit_lines(spark: SparkSession, paths: list[str], suffix: str) -> DataFr
         # The same setting, as it is spelled in the Hadoop client that Spark ships with.
         "org.apache.hadoop.shaded.io.compress.passthrough.extension": f".{suffix}",
     }
-    is_whole = "_metadata.file_block_length = _metadata.file_size"
-    return (
-        spark.read.options(**codec)
-        .text(paths, lineSep="\n")
-        .selectExpr(
-            "_metadata.file_path AS uri",
-            f"IF({is_whole}, _metadata.file_size, raise_error('a file name has no suffix')) AS length",
-            "CAST(value AS BINARY) AS line",
-        )
-    )
+    length = """IF(_metadata.file_block_length = _metadata.file_size, _metadata.file_size,
+        raise_error('to be read whole, a file needs a suffix: ' || _metadata.file_path))"""
+    lines = spark.read.options(**codec).text(paths, lineSep="\n")
+    return lines.select(*named(uri="_metadata.file_path", length=length, line="binary(value)"))
 
 
 def _joined_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:

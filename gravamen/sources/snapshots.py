@@ -36,8 +36,8 @@ NAME_SUFFIX = ".csv"
 
 def list_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files in and below ``folder``. Files in a subfolder form one snapshot."""
-    files = list_files(spark, folder, "*.csv")
-    return small_frame(spark, files, "name string, at timestamp, uri string, length long").selectExpr(
+    listed = "name string, at timestamp, uri string, length long"
+    return small_frame(spark, list_files(spark, folder, "*.csv"), listed).selectExpr(
         "xxhash64(name) AS file_id",
         "substring_index(name, '/', 1) AS snapshot_name",
         "at AS modified_at",

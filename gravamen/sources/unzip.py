@@ -71,7 +71,9 @@ def unpack_batches(
     batches: Iterable[pa.RecordBatch], fields: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of (archive_id, zip_bytes) into the :func:`unpacked_schema`."""
-    archives = (cells for batch in batches for cells in zip(batch["archive_id"], batch["zip_bytes"]))
+    archives = (
+        cells for batch in batches for cells in zip(batch["archive_id"], batch["zip_bytes"])
+    )
     rows = (
         row
         for archive_id, content in archives

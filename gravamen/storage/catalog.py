@@ -64,7 +64,8 @@ class CatalogSchema:
         columns: Mapping[str, str],
     ) -> None:
         definitions = ", ".join(
-            f"{identifier(it.name)} {it.dataType.simpleString()} COMMENT {literal(columns[it.name])}"
+            f"{identifier(it.name)} {it.dataType.simpleString()} "
+            f"COMMENT {literal(columns[it.name])}"
             for it in schema
         )
         partitioning = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""

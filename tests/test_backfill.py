@@ -1,4 +1,4 @@
-"""Other date forms and reviewed topics, through the one-command jobs. The narratives are made up."""
+"""Other date forms and reviewed topics, through the whole jobs. The narratives are made up."""
 
 from datetime import date
 
@@ -61,7 +61,9 @@ def test_a_slashed_export_is_refreshed_twice_and_keeps_its_topic_names(spark, sm
 
     with pytest.raises(GateFailed, match="12 months"):
         backfill(AUGUST, SEPTEMBER, OCTOBER, strict=True)
-    assert tuples(workspace.warehouse().read("narrative_mart"), "month_start_date", "topic_name") == [
+    assert tuples(
+        workspace.warehouse().read("narrative_mart"), "month_start_date", "topic_name"
+    ) == [
         (date(2025, 12, 1), "mortgage, overdraft"),
         (date(2026, 8, 1), "Fees"),
     ]
@@ -80,7 +82,9 @@ def test_strict_mode_stops_on_an_unreadable_date_before_any_load(spark, small_di
 def test_odd_entries_of_a_reviewed_model_are_settled(spark):
     nan, inf = float("nan"), float("inf")
     rows = [
-        topic(7, None, ("fee", 1.0, 0.2), ("fee", 3.0, 0.5), None, (None, 1.0, 1.0), ("x", inf, 1.0)),
+        topic(
+            7, None, ("fee", 1.0, 0.2), ("fee", 3.0, 0.5), None, (None, 1.0, 1.0), ("x", inf, 1.0)
+        ),
         topic(-1, "A", ("fee", None, 0.4), ("loan", 2.0, nan), ("y", 0.0, 1.0), ("z", 1.0, -1.0)),
         topic(9, "Empty"),
     ]
@@ -107,7 +111,9 @@ def test_each_archive_is_read_in_the_form_that_fits_it_best(spark, tmp_path):
         (3, "day_first", 2, False),
         (4, "iso", 1, True),
     ]
-    assert tuples(conformed.records.read(), "complaint_id", "received_date", "sent_to_company_date") == [
+    assert tuples(
+        conformed.records.read(), "complaint_id", "received_date", "sent_to_company_date"
+    ) == [
         ("1", date(2026, 3, 11), None),
         ("2", date(2026, 3, 1), None),
         ("3", date(2026, 3, 4), None),

@@ -69,7 +69,9 @@ def test_the_outcomes_of_scored_complaints_do_not_reach_the_model(spark, small_d
     ]
     write_table(tmp_path / "raw_complaints.parquet", "raw_complaints", flipped)
     after = reports.predict_untimely_response(spark, tmp_path)
-    assert chances and dict(tuples(after, "raw_row_id", "untimely_probability")) == pytest.approx(chances)
+    assert chances and dict(
+        tuples(after, "raw_row_id", "untimely_probability")
+    ) == pytest.approx(chances)
 
 
 @pytest.mark.parametrize("past", [[], ["Pending"], ["Yes"], ["No"]])

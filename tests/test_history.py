@@ -31,7 +31,9 @@ def test_loads_in_any_order_give_the_history_of_a_rebuild(spark, tmp_path):
 
 def test_each_source_is_compared_with_the_last_delivery(spark, tmp_path):
     raw = deliveries([complaint("1", state="NY"), complaint("1"), complaint("2"), complaint("raw")])
-    first = [complaint(" 1", state="ca"), complaint("1", state="TX"), complaint("3"), complaint(" ")]
+    first = [
+        complaint(" 1", state="ca"), complaint("1", state="TX"), complaint("3"), complaint(" ")
+    ]
     changed = complaint("2", timely="No", issue=None, date_received="2026-03-10T23:00:00-02:00")
     searches = [response(1, "2026-02-02", changed), response(2, "2026-02-01", complaint("2"))]
     tables = {

@@ -83,7 +83,9 @@ def test_an_empty_newest_snapshot_refuses_the_load(spark, tmp_path):
         path = tmp_path / "in" / f"complaints_raw_{second}.csv"
         path.write_text(text)
         os.utime(path, (second + 10, second + 10))
-    attempt = RawComplaints(spark, tmp_path / "raw").load_latest(list_snapshot_files(spark, path.parent))
+    attempt = RawComplaints(spark, tmp_path / "raw").load_latest(
+        list_snapshot_files(spark, path.parent)
+    )
     assert (attempt.snapshot_name, attempt.status) == (path.name, "missing_columns")
 
 

@@ -107,8 +107,8 @@ def test_changes_between_the_last_two_snapshots(spark, tmp_path):
 
 def test_changes_are_not_measured_against_a_refused_snapshot(spark, tmp_path):
     files = [
-        snapshot_file(day, f"complaints_raw_{day}.csv", f"2026-01-0{day}", list(map(complaint, ids)))
-        for day, ids in enumerate(["123", "99", "12"], 1)
+        snapshot_file(n, f"complaints_raw_{n}.csv", f"2026-01-0{n}", list(map(complaint, ids)))
+        for n, ids in enumerate(["123", "99", "12"], 1)
     ]
     write_table(tmp_path / "snapshot_files.parquet", "snapshot_files", files)
     assert tuples(intake.snapshot_changes(spark, tmp_path)) == [("3", "removed", None)]

@@ -52,7 +52,9 @@ def test_the_manifest_describes_the_files_and_the_marts(spark, duck, data_dir, t
 
 
 def test_another_session_finds_all_tables_described(spark, duck, data_dir, tmp_path):
-    dictionary = records(warehouse.publish_warehouse_catalog(spark, data_dir, "described", tmp_path))
+    dictionary = records(
+        warehouse.publish_warehouse_catalog(spark, data_dir, "described", tmp_path)
+    )
     assert all(entry.pop("description") and entry.pop("data_type") for entry in dictionary)
     expected = []
     for name in descriptions.TABLES:
@@ -78,11 +80,15 @@ def test_a_name_shows_only_the_last_accepted_version(spark, tmp_path, monkeypatc
     with pytest.raises(GateFailed, match="unreadable"):
         publish(complaint("5", date_received="soon"), strict=True)
     require_rows = building._require_rows
-    monkeypatch.setattr(building, "_require_rows", lambda name, rows, n: require_rows(name, rows, n + 1))
+    monkeypatch.setattr(
+        building, "_require_rows", lambda name, rows, n: require_rows(name, rows, n + 1)
+    )
     with pytest.raises(GateFailed, match="were written"):
         publish(complaint("6"))
     assert by_name() == [("3",), ("4",)]
-    plainly = spark.read.schema("complaint_id string").parquet(f"{tmp_path}/with space/complaint_fact")
+    plainly = spark.read.schema("complaint_id string").parquet(
+        f"{tmp_path}/with space/complaint_fact"
+    )
     assert plainly.isEmpty()
 
 

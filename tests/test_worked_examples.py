@@ -37,7 +37,9 @@ def folder(tmp_path_factory):
         feature("9", **in_month, topic_name=" Fees", sentiment_label="Angry", urgency_flag="2"),
     ]
     hits = [complaint("1"), complaint("2", date_received="2026-04-01", timely=None)]
-    responses = [response(1, "2026-05-01", *hits), response(2, "2026-05-02", hits[0] | {"timely": "No"})]
+    responses = [
+        response(1, "2026-05-01", *hits), response(2, "2026-05-02", hits[0] | {"timely": "No"})
+    ]
     tables = {"raw_complaints": raw, "feature_rows": features, "search_responses": responses}
     path = tmp_path_factory.mktemp("worked")
     for name, rows in tables.items():
@@ -50,7 +52,9 @@ def told(tmp_path_factory):
     """Five recent narratives about one thing, and an earlier one about another."""
     texts = [("2026-07-01", "the overdraft and the penalty")] * 5
     texts.append(("2026-01-01", "mortgage penalty mortgage penalty"))
-    raw = deliveries(complaint("1", date_received=day, complaint_what_happened=it) for day, it in texts)
+    raw = deliveries(
+        complaint("1", date_received=day, complaint_what_happened=it) for day, it in texts
+    )
     path = tmp_path_factory.mktemp("told")
     write_table(path / "raw_complaints.parquet", "raw_complaints", raw)
     write_table(path / "stop_words.parquet", "stop_words", [{"word": "the"}, {"word": "and"}])
@@ -69,7 +73,9 @@ def assert_close(found, expected):
 
 
 CASES = [
-    case(reports.executive_overview, [(6, 2, 3, 1, 0, 200, None, 400 / 6, 200 / 6, 100 / 6, 5 / 40)]),
+    case(
+        reports.executive_overview, [(6, 2, 3, 1, 0, 200, None, 400 / 6, 200 / 6, 100 / 6, 5 / 40)]
+    ),
     case(
         reports.channel_performance,
         [
@@ -233,8 +239,10 @@ CASES = [
     case(
         warehouse.date_dimension,
         [
-            (20260629, date(2026, 6, 29), 2026, 2, 6, "June", "Jun", JUNE, 27, 29, "Monday", 1, False),
-            (20260705, date(2026, 7, 5), 2026, 3, 7, "July", "Jul", JULY, 27, 5, "Sunday", 7, True),
+            (20260629, date(2026, 6, 29), 2026, 2, 6, "June", "Jun", JUNE)
+            + (27, 29, "Monday", 1, False),
+            (20260705, date(2026, 7, 5), 2026, 3, 7, "July", "Jul", JULY)
+            + (27, 5, "Sunday", 7, True),
         ],
         where="date_key <= 20260629 OR date_key = 20260705 OR date_key > 20260807",
     ),
@@ -242,7 +250,10 @@ CASES = [
 TEXT_CASES = [
     case(
         narratives.narrative_vocabulary,
-        [(term, i, 5, 5, 1 + math.log(7 / 6)) for i, term in enumerate(["overdraft", "overdraft penalty"])],
+        [
+            ("overdraft", 0, 5, 5, 1 + math.log(7 / 6)),
+            ("overdraft penalty", 1, 5, 5, 1 + math.log(7 / 6)),
+        ],
     ),
     case(
         narratives.emerging_narrative_terms,
