@@ -12,7 +12,7 @@ import numpy as np
 from gravamen.llm.arrays import flat_lists, lists, offsets_of, owners_of, sorted_distinct
 from gravamen.llm.vectors import paired_products
 
-_SPLIT_ROUNDS, _REFINE_ROUNDS = 6, 4
+_SPLIT_STEPS, _REFINE_STEPS = 6, 4
 _DEGREE, _BEAM, _STEP, _ENTRIES = 16, 24, 8, 16
 _SEARCH_CELLS = 2**17
 
@@ -28,12 +28,12 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 def balanced_centroids(sample: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
     """Centres of ``count`` clusters of about equal size.
 
-    The sample is halved again and again by two-means with a forced even split. A few rounds of
+    The sample is halved again and again by two-means with a forced even split. A few steps of
     k-means then settle the centres, with a penalty that keeps large clusters from growing.
     """
     centroids = unit_rows(np.array(list(_halve(sample, count, np.random.default_rng(seed)))))
     penalty, step = np.zeros(count), max(1, 2**22 // count)
-    for _ in range(_REFINE_ROUNDS):
+    for _ in range(_REFINE_STEPS):
         parts = (sample[start : start + step] for start in range(0, len(sample), step))
         nearest = np.concatenate([(part @ centroids.T - penalty).argmax(axis=1) for part in parts])
         sums = centroids.copy()
@@ -103,7 +103,7 @@ def _halve(points: np.ndarray, count: int, random: np.random.Generator) -> Itera
         return
     cut = len(points) * (count // 2) // count
     direction = random.normal(size=points.shape[1])
-    for _ in range(_SPLIT_ROUNDS):
+    for _ in range(_SPLIT_STEPS):
         order = np.argsort(points @ direction, kind="stable")
         low, high = points[order[:cut]], points[order[cut:]]
         direction = high.mean(axis=0) - low.mean(axis=0)

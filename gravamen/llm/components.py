@@ -13,7 +13,7 @@ from gravamen.storage.scratch import Store
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """``node`` and ``root``, its component's smallest node, for every node that isn't a root.
 
-    ``edges`` has the two ends as its columns. In each round every node points to its smallest
+    ``edges`` has the two ends as its columns. In each pass every node points to its smallest
     smaller neighbour, the pointers are doubled until they reach roots, and the trees contract to
     single nodes. Both loops take a logarithmic number of steps, each a partial aggregate or a
     lookup join, so a node may have any number of neighbours.

@@ -118,11 +118,11 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     pieces: Iterable[bytes],
-    rounds: int = 3,
+    passes: int = 3,
     text: str = "text",
     label: str = "lang",
 ) -> LanguageModel:
-    """Learn from every word of every labelled text, in ``rounds`` passes over the distinct words.
+    """Learn from every word of every labelled text, in a few ``passes`` over the distinct words.
 
     Rows without a label or without words teach nothing; repeated rows count each time. More than
     ``MAX_LANGUAGES`` labels are refused.
@@ -143,7 +143,7 @@ def fit_language_model(
         languages = tuple(sorted(row.lang for row in found))
         shape = (trie.size, len(languages))
         model = LanguageModel(trie, languages, np.full(shape, -np.log(trie.size), np.float32))
-        for _ in range(rounds if languages else 0):
+        for _ in range(passes if languages else 0):
             partial_sums = counts.mapInArrow(partial(_expect, model), "key long, amount double")
             sums = partial_sums.groupBy("key").agg(F.sum("amount").alias("amount"))
             expected = as_vector(sums, model.log_probs.size).reshape(shape)

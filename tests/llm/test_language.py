@@ -71,7 +71,7 @@ def test_short_long_and_odd_texts(spark):
 def test_ties_no_languages_and_too_many(spark, monkeypatch):
     twins = small_frame(spark, [("zz", "same"), ("yy", "same")], "lang string, text string")
     for labelled, verdict in ((twins, ("yy", 0.5)), (twins.limit(0), ("und", 0.0))):
-        found = identify_language(twins, fit_language_model(labelled, PIECES, rounds=1))
+        found = identify_language(twins, fit_language_model(labelled, PIECES, passes=1))
         assert tuples(found, "lang_pred", "score") == [verdict] * 2
     monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
     with pytest.raises(BadSettings):
