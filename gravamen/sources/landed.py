@@ -40,7 +40,7 @@ class LandedFile(NamedTuple):
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[LandedFile]:
     """The visible files in and below ``folder`` that match ``pattern``, empty ones included.
 
-    Spark keeps such a list in the driver for every scan, so this one is no larger.
+    Spark holds such a list in memory for every scan, so this one is no larger.
     """
     root, files = _binary_files(spark, folder, pattern)
     listed = files.select(_name(root), "modificationTime", "_metadata.file_path", "length")

@@ -63,11 +63,11 @@ def test_one_relation_is_built_with_its_inputs_and_replaced_in_full(spark, tmp_p
 
 def test_a_failed_build_keeps_the_earlier_tables(spark, tmp_path):
     raw = raw_frame(spark, [complaint("1")]).repartition(1)
-    Warehouse(tmp_path, {RAW: raw}).build("monthly_trend")
+    Warehouse(tmp_path, {RAW: raw}).build("complaint_fact", "monthly_trend")
     broken = raw.withColumn("state", F.raise_error(F.col("company")).cast("string"))
     warehouse = Warehouse(tmp_path, {RAW: broken})
     with pytest.raises(Exception, match="Alpha Bank"):
-        warehouse.build("monthly_trend")
+        warehouse.build("complaint_fact", "monthly_trend")
     assert warehouse.read("complaint_fact").count() == warehouse.read("monthly_trend").count() == 1
 
 
