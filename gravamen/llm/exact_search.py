@@ -52,8 +52,7 @@ def exact_top_k(
 
     def prepared(side: DataFrame) -> DataFrame:
         typed = F.col("vector").cast(f"array<{number}>")
-        usable = usable_vectors(side, key, vector)
-        return checkpoint(usable.withColumns({"vector": typed, "cell": F.lit(0)}))
+        return checkpoint(usable_vectors(side, key, vector).withColumn("vector", typed))
 
     search = partial(search_block, k=k, metric=metric, segment_lengths=tuple(segment_lengths))
     asked, held = prepared(queries), prepared(candidates)

@@ -85,7 +85,7 @@ class PostingIndex:
         """
         total = int(self.home_sizes.sum())
         asked = checkpoint(bounded_sample(self.vectors, n_queries, "id", total=total))
-        nearest = brute_force(asked, self.vectors, k)
+        nearest = _rank(asked, self.vectors, k)
         truth = nearest.join(asked.toDF("query_id", "query"), "query_id")
         # There are at most n_queries * k pairs.
         pairs = self.vectors.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).toArrow()
@@ -127,11 +127,6 @@ def build_index(
     return PostingIndex(vectors, postings, graph, home_sizes, settings)
 
 
-def brute_force(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """The true nearest, for stored tables of ``id`` and ``vector``."""
-    return _rank(queries.withColumn("cell", F.lit(0)), vectors.withColumn("cell", F.lit(0)), k)
-
-
 def _directions(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return usable_vectors(rows.where(F.exists(vector, lambda x: x != 0)), key, vector)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gravamen.llm.arrays import as_numpy, flat_lists, places_in_runs
-from gravamen.operators.joins import join_stored
+from gravamen.operators.joins import lookup_join, size_of
 from gravamen.storage.scratch import checkpoint
 
 _SCORED_CELLS = 2**16
@@ -82,20 +82,12 @@ def search_tiles(
 ) -> DataFrame:
     """Let each query meet the rows of its ``cell``, and rank its ``k`` best distinct matches.
 
-    Both sides are stored tables of ``cell``, ``id`` and ``vector``. A cell's queries and rows are
-    cut by id into blocks of about the given sizes, and each pair of blocks is a *tile*. A task
-    thus holds a bounded number of vectors however hot a cell is, and returns ``k`` per query.
+    Both sides are stored tables of ``id``, ``vector`` and, unless all rows are to be searched,
+    ``cell``. A cell's queries and rows are cut by id into blocks of about the given sizes, and
+    each pair of blocks is a *tile*. A task thus holds a bounded number of vectors however hot a
+    cell is, and returns ``k`` per query.
     """
-    sides = queries.selectExpr("cell", "true AS asks").union(rows.selectExpr("cell", "false"))
-    layout = checkpoint(
-        sides.groupBy("cell")
-        .agg(
-            F.ceil(F.count_if("asks") / query_block).alias("query_blocks"),
-            F.ceil(F.count_if(~F.col("asks")) / row_block).alias("row_blocks"),
-        )
-        .where("query_blocks > 0 AND row_blocks > 0")
-    )
-    n_tiles = layout.agg(F.sum(F.col("query_blocks") * F.col("row_blocks"))).first()[0] or 1
+    queries, rows, n_tiles = _count_blocks(queries, rows, query_block, row_block)
     tasks = min(n_tiles, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def own(blocks: str) -> Column:
@@ -105,9 +97,9 @@ def search_tiles(
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
 
     def tiled(side: DataFrame, across: Column, down: Column):
-        tile = {"tile_cell": F.col("cell"), "across": across, "down": down}
-        placed = join_stored(side, layout, "cell").withColumns(tile).select(*tile, "id", "vector")
-        return placed.repartition(tasks, *tile).groupBy(*tile)
+        placed = side.withColumns({"across": across, "down": down})
+        placed = placed.select(F.struct("cell", "across", "down").alias("tile"), "id", "vector")
+        return placed.repartition(tasks, "tile").groupBy("tile")
 
     def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
         held = held.sort_by("id")
@@ -125,3 +117,25 @@ def search_tiles(
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = matches.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score").distinct()
+
+
+def _count_blocks(
+    queries: DataFrame, rows: DataFrame, query_block: int, row_block: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with their cell's ``query_blocks`` and ``row_blocks``, and the number of tiles."""
+    if "cell" not in rows.columns:
+        across, down = queries.count() // query_block + 1, rows.count() // row_block + 1
+        layout = {"cell": F.lit(0), "query_blocks": F.lit(across), "row_blocks": F.lit(down)}
+        return queries.withColumns(layout), rows.withColumns(layout), across * down
+    sides = queries.selectExpr("cell", "true AS asks").union(rows.selectExpr("cell", "false"))
+    layout = checkpoint(
+        sides.groupBy("cell")
+        .agg(
+            F.ceil(F.count_if("asks") / query_block).alias("query_blocks"),
+            F.ceil(F.count_if(~F.col("asks")) / row_block).alias("row_blocks"),
+        )
+        .where("query_blocks > 0 AND row_blocks > 0")
+    )
+    size, n_tiles = size_of(layout), layout.selectExpr("sum(query_blocks * row_blocks)").first()[0]
+    queries, rows = (lookup_join(side, layout, "cell", size=size) for side in (queries, rows))
+    return queries, rows, n_tiles or 1
