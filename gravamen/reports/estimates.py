@@ -97,7 +97,8 @@ def frequent_phrases(documents: DataFrame, by: str, min_share: float = 0.002) ->
                 yield pa.record_batch({by: pa.repeat(group, len(frequent)), "phrase": frequent})
 
     paired = documents.select(by, word_pairs("words").alias("pairs"))
-    phrases = paired.select(by, F.explode("pairs").alias("phrase"))
+    # Exploding the named column would push a filter with the whole cleaning into the pairing.
+    phrases = documents.select(by, F.explode(word_pairs("words")).alias("phrase"))
     candidates = paired.mapInArrow(locally_frequent, phrases.schema).distinct()
     wanted = candidates.selectExpr("*", "phrase AS wanted")
     # All other phrases of a group are counted as one, with a null phrase, for its total.
