@@ -63,11 +63,11 @@ def quality_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     chance = 0.5 + 0.5 * F.tanh(F.col("log_weight") / 2)
     return resampling.gumbel_top_k(weighed, round(good_share * docs.count())).select(
         "doc_id",
-        recipes.is_held_out().alias("held_out"),
+        "selected",
         F.when(F.col("n_ngrams") > 0, chance).otherwise(0.0).alias("score"),
         "log_weight",
         "draw_rank",
-        "selected",
+        recipes.is_held_out().alias("held_out"),
     )
 
 

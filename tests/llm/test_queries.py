@@ -14,8 +14,8 @@ COLUMNS = {
         "source string, copies int"
     ),
     queries.quality_resample: (
-        "doc_id bigint, held_out boolean, score double, log_weight double, draw_rank bigint, "
-        "selected boolean"
+        "doc_id bigint, selected boolean, score double, log_weight double, draw_rank bigint, "
+        "held_out boolean"
     ),
     queries.exact_neighbours: "query_id bigint, rank int, vec_id bigint, score bigint",
     queries.archive_revisits: (
