@@ -35,6 +35,8 @@ class Relation:
     kind: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    # The relations that its keys refer to. They are built with it, but it needn't wait for them.
+    parents: tuple[str, ...] = ()
 
 
 def _view(build: Callable[..., DataFrame], *inputs: str) -> Relation:
@@ -45,6 +47,10 @@ def _table(build: Callable[..., DataFrame], *inputs: str) -> Relation:
     return Relation("table", build, inputs)
 
 
+def _risk_table(mart: Callable[..., DataFrame], dimension: Callable[..., DataFrame]) -> Relation:
+    return Relation("table", lambda it: mart(it, dimension(it)), ("cells",), (dimension.__name__,))
+
+
 def _calendar(summed: DataFrame) -> DataFrame:
     return star.date_dimension(cells.received_dates(summed))
 
@@ -60,10 +66,10 @@ RELATIONS = {
     "geography_dimension": _table(star.geography_dimension, "cells"),
     "channel_dimension": _table(star.channel_dimension, "cells"),
     "date_dimension": _table(_calendar, "cells"),
-    "company_risk": _table(marts.company_risk, "cells", "company_dimension"),
-    "product_risk": _table(marts.product_risk, "cells", "product_dimension"),
-    "issue_risk": _table(marts.issue_risk, "cells", "issue_dimension"),
-    "geography_risk": _table(marts.geography_risk, "cells", "geography_dimension"),
+    "company_risk": _risk_table(marts.company_risk, star.company_dimension),
+    "product_risk": _risk_table(marts.product_risk, star.product_dimension),
+    "issue_risk": _risk_table(marts.issue_risk, star.issue_dimension),
+    "geography_risk": _risk_table(marts.geography_risk, star.geography_dimension),
     "monthly_trend": _table(marts.monthly_trend, "cells"),
     "company_risk_score": _table(scoring.company_risk_score, "company_risk"),
     "narrative_mart": _table(marts.narrative_mart, "stage_narrative_features", "complaint_fact"),
@@ -92,6 +98,7 @@ class Warehouse:
         self.schema = schema
         self.date_formats = tuple(date_formats)
         self.spark = next(iter(sources.values())).sparkSession
+        self._tables: dict[str, Table] = {}
         stage = partial(staging.stage_complaints, date_formats=self.date_formats)
         self._steps = _STEPS | {"stage_complaints": _view(stage, RAW)}
 
@@ -133,7 +140,9 @@ class Warehouse:
                 self.read(name).createOrReplaceTempView(name)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", PARTITIONS.get(name))
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, f"{self.folder}/{name}", PARTITIONS.get(name))
+        return self._tables[name]
 
     def inventory(self, *names: str) -> DataFrame:
         """The rows of each published relation and, for a mart, the complaints it accounts for."""
@@ -202,7 +211,7 @@ def with_dependencies(names: Iterable[str]) -> list[str]:
     for name in names:
         if name not in _STEPS and name not in SOURCE_COLUMNS:
             raise MissingInput(f"the warehouse has no relation named {name}")
-        inputs = _STEPS[name].inputs if name in _STEPS else ()
+        inputs = _STEPS[name].inputs + _STEPS[name].parents if name in _STEPS else ()
         ordered |= dict.fromkeys([*with_dependencies(inputs), name])
     return list(ordered)
 

@@ -53,6 +53,7 @@ class Table:
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
         self.data = Folder(spark, f"{self.path}/_data")
+        self._last_scan: tuple[list[str], DataFrame] | None = None
         self._versions = Journal(spark, f"{self.path}/_versions")
 
     def version(self) -> Version:
@@ -132,6 +133,13 @@ class Table:
         self._versions.add(asdict(version), version.number)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        """Written folders never change, so reading the same ones again needs no new listing."""
+        last = self._last_scan
+        if not last or last[0] != list(folders):
+            last = self._last_scan = list(folders), self._list(schema, folders)
+        return last[1]
+
+    def _list(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(schema)).add(VERSION_COLUMN, StringType())
         reader = self.spark.read.schema(schema).option("basePath", self.data.path)
         rows = reader.parquet(*(f"{self.data.path}/{folder}" for folder in folders))
