@@ -22,7 +22,10 @@ CHUNK_BYTES = 4 * 2**20
 
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts with at most ``limit`` bytes, unless one text alone has more."""
-    return slices_by_weight(as_numpy(pc.fill_null(pc.binary_length(texts), 0)), limit)
+    yield from slices_by_weight(as_numpy(pc.fill_null(pc.binary_length(texts), 0)), limit)
+    # A worker outlives its task, so what the slices' work has freed goes back to the system.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_chunks(

@@ -26,12 +26,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from gravamen.functions.sql import identifier
 from gravamen.llm import packing
 from gravamen.llm.arrays import (
     as_numpy,
+    binaries,
     flat_bytes,
     lists,
     offsets_of,
@@ -59,15 +60,21 @@ def encode_texts(
     text: str = "text",
     pattern: str = SPLIT_PATTERN,
     block_bytes: int = BLOCK_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Replace the text by ``ids``, its tokens in order, without special tokens.
 
     Each input row gives one output row, repeated or not, and its other columns are kept whatever
     they hold; one named ``ids`` is replaced. A null or empty text has no ids. A text larger than
     a block is a block of its own. An empty table gives an empty table.
+
+    A ``round_trip`` likewise adds ``id_bytes``, the ids as little-endian 32-bit integers, and
+    ``decoded`` as in :func:`decode_ids`. Doing that in the same task saves a second Python worker.
     """
+    added = StructType.fromDDL("ids array<int>" + ", id_bytes binary, decoded binary" * round_trip)
+    others = docs.drop(text, *added.names).columns
     # Parquet can't store an empty struct, so there is always a first field.
-    carried = F.struct(F.lit(0).alias("ids"), *map(identifier, docs.drop(text, "ids").columns))
+    carried = F.struct(F.lit(0).alias("ids"), *map(identifier, others))
     rows = docs.select(carried.alias("carried"), F.col(text).alias("text"))
     carried_type = rows.schema["carried"].dataType
     block_schema = StructType.fromDDL(
@@ -91,10 +98,13 @@ def encode_texts(
     positions = blocks.drop("bundles").groupBy("block")
     answers = encoded.repartition(tasks, "asked_by").groupBy("asked_by")
     stored_type = blocks.schema["carried"].dataType.elementType
-    result_schema = StructType().add("carried", stored_type).add("ids", ArrayType(IntegerType()))
-    joined = positions.cogroup(answers).applyInArrow(_reassemble, result_schema)
+    table = _token_bytes(ranks) if round_trip else None
+    joined = positions.cogroup(answers).applyInArrow(
+        lambda block, found: _reassemble(block, found, table),
+        StructType([StructField("carried", stored_type), *added]),
+    )
     kept = (F.col("carried")[name].alias(name) for name in carried_type.names[1:])
-    return joined.select(*kept, "ids")
+    return joined.select(*kept, *added.names)
 
 
 def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids") -> DataFrame:
@@ -104,10 +114,7 @@ def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids")
     and they never leave their order. No ids give no bytes. The result is null if the list is null
     or holds a null or unknown id.
     """
-    token_bytes = [None] * (max(ranks.values()) + 2)
-    for token, rank in ranks.items():
-        token_bytes[rank] = token
-    table = pa.array(token_bytes, pa.large_binary())
+    table = _token_bytes(ranks)
 
     def decoded(id_lists):
         lengths = as_numpy(pc.fill_null(pc.list_value_length(id_lists), 0))
@@ -206,7 +213,7 @@ def _encode_buckets(ranks: Mapping[bytes, int], batches: Iterable) -> Iterator[p
         yield batch.drop_columns("words").append_column("ids", pa.array(answers, pa.binary()))
 
 
-def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
+def _reassemble(block: pa.Table, answers: pa.Table, token_bytes: pa.Array | None) -> pa.Table:
     bundles = map(packing.unpack_lists, answers.sort_by("bucket")["ids"].to_pylist())
     ids_of_word = pa.chunked_array(bundles, pa.list_(pa.int32())).combine_chunks()
     positions = packing.unpack_by_frequency(block["positions"][0].as_py())
@@ -215,12 +222,25 @@ def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
     for rows in slices_by_weight(n_words, _DECODED_IDS):
         edges = first_words[rows.start : rows.stop + 1]
         found = ids_of_word.take(positions[edges[0] : edges[-1]])
-        parts.append(lists(found.values, as_numpy(found.offsets)[edges - edges[0]]))
-    return pa.table({"carried": block["carried"][0].values, "ids": pa.chunked_array(parts)})
+        offsets = as_numpy(found.offsets)[edges - edges[0]].astype(np.int64)
+        part = {"carried": block["carried"][0].values[rows], "ids": lists(found.values, offsets)}
+        if token_bytes is not None:
+            id_bytes = binaries(as_numpy(found.values).astype("<u4"), 4 * offsets)
+            part["id_bytes"] = id_bytes.cast(pa.binary())
+            part["decoded"] = _join_bytes(part["ids"], token_bytes)
+        parts.append(pa.record_batch(part))
+    return pa.Table.from_batches(parts)
+
+
+def _token_bytes(ranks: Mapping[bytes, int]) -> pa.Array:
+    """Each id's bytes. The last row is null and stands for every id that the vocabulary lacks."""
+    table = [None] * (max(ranks.values()) + 2)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return pa.array(table, pa.large_binary())
 
 
 def _join_bytes(id_lists: pa.Array, table: pa.Array) -> pa.Array:
-    """The table's last row is null and stands for every id that it lacks."""
     ids = as_numpy(pc.fill_null(id_lists.flatten(), -1))
     tokens = table.take(np.where((ids < 0) | (ids >= len(table)), len(table) - 1, ids))
     offsets = offsets_of(as_numpy(pc.fill_null(pc.list_value_length(id_lists), 0)))

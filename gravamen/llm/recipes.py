@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gravamen.llm.arrays import flat_lists
-from gravamen.llm.bpe import decode_ids, encode_texts
+from gravamen.llm.bpe import encode_texts
 from gravamen.llm.deobfuscation import fit_decoder
 from gravamen.llm.labelled import in_fold, labelled_texts
 from gravamen.llm.mixing import cyclic_weights, source_rates
@@ -47,16 +42,10 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     bytes that they decode to, which are those of the text.
     """
     ranks = read_ranks(vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return decode_ids(encode_texts(docs.select("doc_id", "text"), ranks), ranks).select(
+    return encode_texts(docs.select("doc_id", "text"), ranks, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
-
-
-def _digest_ids(id_lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_lists(id_lists)
-    digests = [hashlib.sha256(ids[start:end].astype("<u4")) for start, end in pairwise(offsets)]
-    return pa.array([digest.hexdigest() for digest in digests], pa.string())
