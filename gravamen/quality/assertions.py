@@ -1,8 +1,9 @@
 """Declared assertions on columns, evaluated many at a time.
 
-All four rules say how often a value may occur: a null or unlisted value never, a unique value
-once, and a foreign key any number of times provided its parent has it. So each relation is read
-once, however many assertions it has, and one aggregation settles them all.
+Each relation is read once, however many assertions it has, and one aggregation settles them all.
+Nulls and unlisted values show in the row itself, so only those travel. Uniqueness and relationships
+need every value counted: columns that hold the same key form a *domain*, and a value is shuffled
+once per domain, with a count for each of the columns.
 
 A table and its row-wise views can share even that one read. Give them all as the same frame, in
 which their columns stand side by side under the names that :func:`qualified` gives.
@@ -11,19 +12,25 @@ which their columns stand side by side under the names that :func:`qualified` gi
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gravamen.functions.sql import identifier, literal, literals, named
-from gravamen.operators.frames import small_frame, union_all
+from gravamen.operators.frames import small_frame, union_all, unused_name
 from gravamen.operators.joins import lookup_join, size_of
 
-_ANY_NUMBER = 2**63 - 1
+# An offence is written "<assertion_no>:<value>", or as the bare number if the value is null.
+_OFFENCE = "concat_ws(':', assertion_no, value) AS offence"
+_OFFENCE_PARTS = (
+    "CAST(substring_index(offence, ':', 1) AS INT) AS assertion_no",
+    "get(split(offence, ':', 2), 1) AS value",
+)
 
 Relations = Mapping[str, DataFrame]
+Numbered = Mapping[int, "Assertion"]
 
 
 @dataclass(frozen=True)
@@ -72,17 +79,38 @@ def qualified(relation: str, column: str) -> str:
 
 def offending_values(relations: Relations, assertions: Sequence[Assertion]) -> DataFrame:
     """One row per ``assertion_no`` and ``value`` that breaks it, with its ``violations``."""
-    probes = defaultdict(list)
-    for number, assertion in enumerate(assertions):
-        probes[relations[assertion.relation]].append(_tested_value(number, assertion, relations))
-        if assertion.parent:
-            probes[relations[assertion.parent]].append(_parent_value(number, assertion, relations))
+    sightings, domains = defaultdict(list), defaultdict(dict)
+    for number, it in enumerate(assertions):
+        if it.rule in ("unique", "relationship"):
+            domains[it.parent_column or it.column][number] = it
+        else:
+            column = _column(relations, it.relation, it.column)
+            value = "NULL" if it.rule == "not_null" else column
+            sighting = _sighting(_is_suspect(it, column), number, value, ["0"])
+            sightings[relations[it.relation]].append(sighting)
+
+    # A domain is tallied under the number of its first assertion.
+    verdicts, width = [], 1
+    for domain in domains.values():
+        places = _places(domain)
+        for frame, sighting in _key_sightings(relations, min(domain), places):
+            sightings[frame].append(sighting)
+        judged = (_verdict(number, _key_violations(it, places)) for number, it in domain.items())
+        verdicts.append(f"WHEN tally = {min(domain)} THEN array({', '.join(judged)})")
+        width = max(width, len(places))
+    verdicts.append(f"WHEN true THEN array({_verdict('tally', 'n0')})")
+
+    counts = {f"n{place}": f"count_if(array_contains(places, {place}))" for place in range(width)}
+    seen = (rows.selectExpr(f"explode(array({', '.join(it)}))") for rows, it in sightings.items())
     return (
-        union_all(_probe(frame, found) for frame, found in probes.items())
-        .groupBy("assertion_no", "value")
-        .agg(*named(occurrences="sum(occurrences)", allowed="max(allowed)"))
-        .where("occurrences > allowed")
-        .selectExpr("assertion_no", "value", "IF(allowed = 1, 1L, occurrences) AS violations")
+        union_all(seen)
+        .where("col IS NOT NULL")
+        .select("col.*")
+        .groupBy("tally", "value")
+        .agg(*named(**counts))
+        .selectExpr("value", f"inline(CASE {' '.join(verdicts)} END)")
+        .where("violations > 0")
+        .select("assertion_no", "value", "violations")
     )
 
 
@@ -111,30 +139,31 @@ def violating_rows(
     by_frame = defaultdict(dict)
     for number in failed:
         by_frame[relations[assertions[number].relation]][number] = assertions[number]
-    offence = F.expr("concat_ws(':', assertion_no, value)")
-    known = offences.select(offence.alias("offence"))
+    known = offences.selectExpr(_OFFENCE)
     size = size_of(known)
 
-    def guilty(frame: DataFrame, tested: Mapping[int, Assertion], carried: str) -> DataFrame:
-        found = [_tested_value(*numbered, relations) for numbered in tested.items()]
-        suspects = _probe(frame, found, carried).withColumn("offence", offence)
-        return lookup_join(suspects, known, "offence", size=size)
+    def guilty(frame: DataFrame, tested: Numbered, *carried: str) -> DataFrame:
+        suspects = _suspects(relations, frame, tested, *carried)
+        return lookup_join(suspects, known, "offence", size=size).selectExpr("*", *_OFFENCE_PARTS)
 
     rows = [offences.limit(0).selectExpr("assertion_no", "value", "'' AS row_json")]
     for frame, tested in by_frame.items():
+        names = sorted({it.relation for it in tested.values()})
+        whole = {unused_name(f"_row{at}", frame): name for at, name in enumerate(names)}
+        frame = frame.withColumns({row: _own_row(frame, name) for row, name in whole.items()})
         if not size.fits_broadcast:
             # The join will shuffle, so the tested columns alone first tell which rows to fetch.
             columns = {_column(relations, it.relation, it.column) for it in tested.values()}
-            trace = f"xxhash64({', '.join(sorted(columns))}) AS _trace"
-            traces = guilty(frame, tested, trace).select("_trace").distinct()
-            frame = lookup_join(frame.selectExpr("*", trace), traces, "_trace").drop("_trace")
+            traced = frame.withColumn("_trace", F.xxhash64(*sorted(columns)))
+            traces = guilty(traced, tested, "_trace").select("_trace").distinct()
+            frame = lookup_join(traced, traces, "_trace")
         as_json = (
             f"WHEN assertion_no IN ({literals(n for n in tested if tested[n].relation == name)}) "
-            f"THEN to_json({_own_fields(frame, name, 'tested_row')})"
-            for name in sorted({it.relation for it in tested.values()})
+            f"THEN to_json({row})"
+            for row, name in whole.items()
         )
         rows.append(
-            guilty(frame, tested, "struct(*) AS tested_row").selectExpr(
+            guilty(frame, tested, *whole).selectExpr(
                 "assertion_no", "value", f"CASE {' '.join(as_json)} END AS row_json"
             )
         )
@@ -151,16 +180,19 @@ def row_violations(relations: Relations, assertions: Sequence[Assertion], key: s
     if len(tested) != 1 or any(assertion.rule == "unique" for assertion in assertions):
         raise ValueError("give row-level assertions on a single relation")
     relation = relations[tested.pop()]
-    local, parts = [], []
+
+    def suspects(numbered: Numbered) -> DataFrame:
+        return _suspects(relations, relation, numbered, key).selectExpr(key, *_OFFENCE_PARTS)
+
+    local, parts = {}, []
     for number, assertion in enumerate(assertions):
         if assertion.parent:
             parent = relations[assertion.parent]
             known = parent.select(F.col(assertion.parent_column).cast("string").alias("value"))
-            children = _probe(relation, [_tested_value(number, assertion, relations)], key)
-            parts.append(children.join(known.distinct(), "value", "left_anti"))
+            parts.append(suspects({number: assertion}).join(known.distinct(), "value", "left_anti"))
         else:
-            local.append(_tested_value(number, assertion, relations))
-    broken = union_all(parts + [_probe(relation, local, key)] if local else parts)
+            local[number] = assertion
+    broken = union_all([*parts, suspects(local)] if local else parts)
     return broken.join(F.broadcast(_labels(relation, assertions)), "assertion_no").selectExpr(
         key, "column_name", "rule_name", "value AS bad_value"
     )
@@ -171,39 +203,75 @@ def _column(relations: Relations, relation: str, column: str) -> str:
     return identifier(beside if beside in relations[relation].columns else column)
 
 
-def _own_fields(frame: DataFrame, relation: str, row: str) -> str:
-    """The part of a struct of the frame's columns that is the relation's own row."""
+def _own_row(frame: DataFrame, relation: str) -> Column:
+    """A struct of those of the frame's columns that are the relation's own."""
     prefix = qualified(relation, "")
-    own = [name for name in frame.columns if name.startswith(prefix)]
-    fields = (f"{literal(name.removeprefix(prefix))}, {row}.{identifier(name)}" for name in own)
-    return f"named_struct({', '.join(fields)})" if own else row
+    own = [name for name in frame.columns if name.startswith(prefix)] or frame.columns
+    fields = (f"{literal(name.removeprefix(prefix))}, {identifier(name)}" for name in own)
+    return F.expr(f"named_struct({', '.join(fields)})")
 
 
-def _tested_value(number: int, assertion: Assertion, relations: Relations) -> str:
-    column = _column(relations, assertion.relation, assertion.column)
-    suspect = {
-        "not_null": f"{column} IS NULL",
-        "accepted_values": f"{column} NOT IN ({literals(assertion.values)})",
-        "unique": f"{column} IS NOT NULL",
-        "relationship": f"{column} IS NOT NULL",
-    }[assertion.rule]
-    return _observation(suspect, number, column, 1, 1 if assertion.rule == "unique" else 0)
+def _is_suspect(assertion: Assertion, column: str) -> str:
+    """Whether a row breaks the rule or, where that depends on other rows, might."""
+    if assertion.rule == "accepted_values":
+        return f"{column} NOT IN ({literals(assertion.values)})"
+    return f"{column} IS NULL" if assertion.rule == "not_null" else f"{column} IS NOT NULL"
 
 
-def _parent_value(number: int, assertion: Assertion, relations: Relations) -> str:
-    column = _column(relations, assertion.parent, assertion.parent_column)
-    return _observation(f"{column} IS NOT NULL", number, column, 0, _ANY_NUMBER)
+def _suspects(relations: Relations, frame: DataFrame, tested: Numbered, *carried: str) -> DataFrame:
+    """The ``carried`` columns of each row, once per ``offence`` that it is suspected of.
+
+    Offences are text and are listed in a step of their own, which keeps the generated methods
+    short enough for the JVM to compile.
+    """
+    offences = []
+    for number, it in tested.items():
+        column = _column(relations, it.relation, it.column)
+        value = "" if it.rule == "not_null" else f" || ':' || CAST({column} AS STRING)"
+        offences.append(f"IF({_is_suspect(it, column)}, '{number}'{value}, NULL)")
+    listed = frame.selectExpr(*carried, f"array({', '.join(offences)}) AS offences")
+    # For a plain explode, Spark would build the array a second time to see whether it is empty.
+    suspected = listed.selectExpr(*carried, "explode_outer(offences) AS offence")
+    return suspected.where("offence IS NOT NULL")
+
+
+def _places(domain: Numbered) -> dict[tuple[str, str], int]:
+    """Number the domain's pairs of relation and column, parents included."""
+    tested = [(it.relation, it.column) for it in domain.values()]
+    parents = [(it.parent, it.parent_column) for it in domain.values() if it.parent]
+    return {column: place for place, column in enumerate(dict.fromkeys(tested + parents))}
+
+
+def _key_sightings(
+    relations: Relations, tally: int, places: Mapping[tuple[str, str], int]
+) -> Iterator[tuple[DataFrame, str]]:
+    """Where several columns of one row hold the same value, the first speaks for all of them."""
+    by_frame = defaultdict(dict)
+    for (name, column), place in places.items():
+        by_frame[relations[name]][place] = f"CAST({_column(relations, name, column)} AS STRING)"
+    for frame, values in by_frame.items():
+        for place, value in values.items():
+            differs = (f"NOT {it} <=> {value}" for other, it in values.items() if other < place)
+            later = (f"IF({it} = {value}, {n}, -1)" for n, it in values.items() if n > place)
+            is_first = " AND ".join([f"{value} IS NOT NULL", *differs])
+            yield frame, _sighting(is_first, tally, value, [str(place), *later])
 
 
-def _observation(when: str, number: int, column: str, occurrences: int, allowed: int) -> str:
+def _sighting(when: str, tally: int, value: str, places: Sequence[str]) -> str:
     return f"""IF({when}, named_struct(
-        'assertion_no', {number}, 'value', CAST({column} AS STRING),
-        'occurrences', {occurrences}, 'allowed', {allowed}L), NULL)"""
+        'tally', {tally}, 'value', CAST({value} AS STRING), 'places', array({", ".join(places)})
+    ), NULL)"""
+
+
+def _key_violations(assertion: Assertion, places: Mapping[tuple[str, str], int]) -> str:
+    own = f"n{places[assertion.relation, assertion.column]}"
+    if assertion.rule == "unique":
+        return f"IF({own} > 1, 1L, 0L)"
+    return f"IF(n{places[assertion.parent, assertion.parent_column]} = 0, {own}, 0L)"
 
 
-def _probe(relation: DataFrame, observations: Sequence[str], *carried: str) -> DataFrame:
-    observed = relation.selectExpr(*carried, f"inline(array({', '.join(observations)}))")
-    return observed.where("assertion_no IS NOT NULL")
+def _verdict(number: int | str, violations: str) -> str:
+    return f"named_struct('assertion_no', {number}, 'violations', {violations})"
 
 
 def _labels(beside: DataFrame, assertions: Sequence[Assertion]) -> DataFrame:

@@ -144,6 +144,24 @@ def test_violations_are_counted_by_rule(spark):
     ]
 
 
+def test_columns_that_share_a_key_are_judged_apart(spark):
+    ids = "(' 1', '1'), ('1', '1'), ('a:b', 'a:b'), ('a:b', 'a:b'), ('', NULL), ('', '2')"
+    both = spark.sql(f"SELECT * FROM VALUES {ids} AS t(raw__id, clean__id)")
+    tested = {"raw": both, "clean": both}
+    rules = unique("raw", "id") + unique("clean", "id") + relationship("raw", "id", "clean")
+    offences = assertions.offending_values(tested, rules).checkpoint()
+    assert tuples(offences) == [
+        (0, "", 1),
+        (0, "a:b", 1),
+        (1, "1", 1),
+        (1, "a:b", 1),
+        (2, "", 2),
+        (2, " 1", 1),
+    ]
+    evidence = assertions.violating_rows(tested, rules, offences, [0])
+    assert tuples(evidence, "value") == [("",), ("",), ("a:b",), ("a:b",)]
+
+
 def test_the_rows_behind_violations_are_kept_whole(spark):
     tested = relations(spark)
     offences = assertions.offending_values(tested, RULES)

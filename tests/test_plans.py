@@ -97,3 +97,17 @@ def test_the_raw_table_and_its_views_share_one_scan_for_evidence(spark, small_di
     assert "complaint_what_happened" not in columns_read(offences)
     evidence = assertions.violating_rows(layers, rules, offences.checkpoint(), range(len(rules)))
     assert plan_of(evidence).count("ReadSchema") == 1
+
+
+def test_the_assertions_on_raw_rows_stay_short_enough_to_be_compiled(spark, small_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    layers = complaint_layers(inputs.raw(session, small_dir))
+    rules = [rule for rule in suites.SOURCES_AND_STAGING if rule.relation in layers]
+    offences = assertions.offending_values(layers, rules)
+    evidence = assertions.violating_rows(layers, rules, offences.checkpoint(), range(len(rules)))
+    for plan in (offences, evidence):
+        plan.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets a method of more bytes than this.
+    assert max(map(int, sizes)) <= 8_000
