@@ -8,9 +8,11 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gravamen.errors import BadSettings
@@ -116,7 +118,7 @@ def tfidf_vectors(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Terms outside the vocabulary are ignored.
     """
     carried = [name for name in documents.columns if name != "words"]
-    counter = _term_counter(documents.sparkSession, vocabulary)
+    counter = _term_counter(documents.sparkSession.sparkContext, tuple(vocabulary.terms))
     counted = (
         counter.transform(documents.withColumn("terms", terms_of()))
         .withColumn("counts", F.unwrap_udt("counts"))
@@ -147,9 +149,7 @@ def _constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
-def _term_counter(spark: SparkSession, vocabulary: Vocabulary) -> CountVectorizerModel:
-    # CountVectorizerModel.from_vocabulary takes seconds to hand terms over one at a time.
-    jvm = spark._jvm
-    terms = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(vocabulary.terms))
-    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
-    return counter.setInputCol("terms").setOutputCol("counts")
+@lru_cache(maxsize=2)
+def _term_counter(context: SparkContext, terms: tuple[str, ...]) -> CountVectorizerModel:
+    """Terms reach the JVM one call at a time, so an application reuses its latest counters."""
+    return CountVectorizerModel.from_vocabulary(list(terms or [EVERY_DOCUMENT]), "terms", "counts")
