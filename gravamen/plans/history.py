@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gravamen.functions.strings import content_digest
 from gravamen.operators.dedup import last_per_key
 from gravamen.operators.staging import CONTENT_COLUMNS
-from gravamen.storage.table import Table
+from gravamen.storage.table import MAX_APPENDED_FOLDERS, Table
 
 _VERSION_COLUMNS = ("version_no", "valid_from", "valid_to", "is_current")
 
@@ -41,7 +41,8 @@ class ComplaintHistory:
         """
         if self.versions.version().batch == batch:
             return
-        self._deliveries.append(staged.where("complaint_id IS NOT NULL"), batch)
+        identified = staged.where("complaint_id IS NOT NULL")
+        self._deliveries.append(identified, batch, MAX_APPENDED_FOLDERS)
         deliveries = self._deliveries.read()
         if not self.versions.exists():
             self.versions.replace(complaint_versions(deliveries), batch=batch)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gravamen.functions.sql import literal, named
 from gravamen.reports.common import fill_unknown, fold_labels
-from gravamen.storage.table import Table
+from gravamen.storage.table import MAX_APPENDED_FOLDERS, Table
 
 _CELL = ("received_month", "product")
 
@@ -30,9 +30,10 @@ class MonthlySummary:
 
         A name counts once, so a stopped refresh is finished by applying the batch again.
         """
-        self._by_company.append(_company_counts(enriched, batch), batch)
-        known = self._by_company.read()
         is_new = f"batch = {literal(batch)}"
+        if not self._by_company.exists() or self._by_company.read().where(is_new).isEmpty():
+            self._by_company.append(_company_counts(enriched, batch), batch, MAX_APPENDED_FOLDERS)
+        known = self._by_company.read()
         touched = known.where(is_new).select("received_month").distinct()
         months = sorted(month for (month,) in touched.collect())
         if self.summary.version().batch != batch:

@@ -29,6 +29,9 @@ from gravamen.storage.files import Folder
 from gravamen.storage.journal import Journal
 
 VERSION_COLUMN = "table_version"
+# How many folders a table that is appended to for years should keep.
+MAX_APPENDED_FOLDERS = 32
+_MERGED_FILE_BYTES = 128 * 2**20
 
 Audit = Callable[[DataFrame], object]
 
@@ -93,15 +96,21 @@ class Table:
         before = self.version()
         self._publish(before, df, before.folders | self._write(df, before), batch)
 
-    def append(self, df: DataFrame, batch: str) -> None:
-        """Add the rows of a named batch, unless the table holds that batch already."""
+    def append(self, df: DataFrame, batch: str, max_folders: int | None = None) -> None:
+        """Add the rows of a named batch, unless the table holds that batch already.
+
+        With ``max_folders``, at least 2, earlier batches are merged to stay within that number.
+        They keep their rows but lose their names, so only the latest is sure to be recognized.
+        """
         if self.partition_by:
             raise ValueError(f"{self.path} is partitioned; replace its partitions instead")
         before = self.version()
-        slot = f"batch {batch}"
-        if slot not in before.folders:
+        slot, earlier = f"batch {batch}", before.folders
+        if slot not in earlier:
+            if max_folders and len(earlier) >= max_folders:
+                earlier = self._merge_newest(before)
             (folder,) = self._write(df, before).values()
-            self._publish(before, df, before.folders | {slot: folder}, batch)
+            self._publish(before, df, earlier | {slot: folder}, batch)
 
     def current_folders(self) -> list[str]:
         """Where the published files are, for tools that read them without this library."""
@@ -118,6 +127,17 @@ class Table:
         written = (name for name in self.data.names() if name.startswith(f"{VERSION_COLUMN}="))
         return [f"{self.data.path}/{name}" for name in written if name not in used]
 
+    def _merge_newest(self, before: Version) -> dict[str, str]:
+        """Merge from the oldest folder that its successors outweigh, so old rows seldom move."""
+        slots, folders = zip(*before.folders.items())
+        sizes = [self.data.bytes_below(folder) for folder in folders]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        first = min(next(outweighed, len(sizes)), len(sizes) - 2)
+        rows = self.read_folders(before, folders[first:]).drop(VERSION_COLUMN)
+        files = sum(sizes[first:]) // _MERGED_FILE_BYTES + 1
+        (merged,) = self._write(rows.coalesce(files), before).values()
+        return dict(zip(slots[:first], folders)) | {f"up to version {before.number}": merged}
+
     def _write(self, df: DataFrame, before: Version) -> dict[str, str]:
         name = f"{VERSION_COLUMN}={before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(f"{self.data.path}/{name}", partitionBy=self.partition_by)

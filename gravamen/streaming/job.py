@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gravamen.storage.scratch import is_single_machine
-from gravamen.storage.table import Table
+from gravamen.storage.table import MAX_APPENDED_FOLDERS, Table
 
 # No job drops late rows, so state is never evicted. RocksDB keeps it on disk instead of on the
 # heap, and uploads only each batch's changes.
@@ -73,7 +73,7 @@ class StreamingJob:
 def set_aside(rows: DataFrame, table: Table, batch: str) -> None:
     """Append a batch's rejected rows. The many batches without any add no files."""
     if not table.exists() or not rows.isEmpty():
-        table.append(rows, batch)
+        table.append(rows, batch, MAX_APPENDED_FOLDERS)
 
 
 @contextmanager

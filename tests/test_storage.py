@@ -56,6 +56,17 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert tuples(table.read()) == [(1, "a"), (1, "b")]
 
 
+def test_a_long_lived_table_merges_its_small_batches_and_leaves_a_large_one(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.append(spark.range(5_000).selectExpr("-1 AS k", "md5(string(id)) AS v"), "first", 4)
+    (large,) = table.current_folders()
+    for batch in range(7):
+        for _ in range(2):
+            table.append(rows(spark, f"({batch}, 'small')"), str(batch), max_folders=4)
+        assert len(table.current_folders()) <= 4 and large in table.current_folders()
+    assert tuples(table.read().groupBy("k").count()) == [(-1, 5_000), *((k, 1) for k in range(7))]
+
+
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     table, expected = KeyedTable(spark, tmp_path, ["k"], max_pending=2), {}
     for batch, keys in enumerate([(1, 2), (2, 3), (3, 4), (1, 4)]):

@@ -96,6 +96,14 @@ def test_a_late_batch_rewrites_only_its_months(spark, tmp_path):
     assert kept.endswith("2026-04-01")
 
 
+def test_a_batch_still_counts_once_after_its_folder_was_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gravamen.plans.monthly_summary.MAX_APPENDED_FOLDERS", 2)
+    summary, one = MonthlySummary(spark, tmp_path), enriched_frame(spark, [complaint("1")])
+    for batch in "abca":
+        summary.apply(one, batch)
+    assert tuples(summary.read(), "complaint_count") == [(3,)]
+
+
 def test_only_strictly_newer_hits_change_a_complaint(spark, tmp_path):
     current = CurrentComplaints(spark, tmp_path)
     current.load(raw_frame(spark, [complaint(it) for it in "123"]))
