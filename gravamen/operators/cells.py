@@ -9,12 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gravamen.functions.sql import named
 from gravamen.operators.star import key_columns
 
-RISK_LABELS = ("company", "product", "sub_product", "issue", "sub_issue", "state")
-RISK_KEYS = ("company_key", "product_key", "issue_key", "geography_key")
+KEY_LABELS = {
+    "company_key": ("company",),
+    "product_key": ("product", "sub_product"),
+    "issue_key": ("issue", "sub_issue"),
+    "geography_key": ("state",),
+}
+RISK_KEYS = tuple(KEY_LABELS)
+RISK_LABELS = tuple(label for labels in KEY_LABELS.values() for label in labels)
 COUNTS = {
     "complaint_count": "count(*)",
     "timely_responses": "sum(timely_response_flag)",
@@ -28,6 +35,25 @@ def complaint_cells(enriched: DataFrame, *further_labels: str, **aggregates: str
     return cells.withColumns({key: key_columns()[key] for key in RISK_KEYS})
 
 
+def paired_cells(enriched: DataFrame, key: str) -> DataFrame:
+    """Cells for the mart of ``key`` alone: its labels beside those of one other key at a time.
+
+    Pairs stay few even where combinations of all labels are many. Keys outside a pair are null,
+    and one kind of pair carries the ``COUNTS``, so that each complaint counts once.
+    """
+    others = [other for other in RISK_KEYS if other != key]
+    partner = " ".join(f"WHEN grouping({KEY_LABELS[it][0]}) = 0 THEN '{it}'" for it in others)
+    pairs = (
+        enriched.groupBy(*RISK_LABELS)
+        .agg(*named(**COUNTS))
+        .groupingSets([[*KEY_LABELS[key], *KEY_LABELS[it]] for it in others], *RISK_LABELS)
+        .agg(*named(**{name: f"sum({name})" for name in COUNTS}, partner=f"CASE {partner} END"))
+    )
+    keys = {it: F.when(F.col("partner") == it, key_columns()[it]) for it in others}
+    counts = {name: F.expr(f"IF(partner = '{others[0]}', {name}, 0)") for name in COUNTS}
+    return pairs.withColumns({key: key_columns()[key], **keys, **counts}).drop("partner")
+
+
 def warehouse_cells(enriched: DataFrame) -> DataFrame:
     """Cells fine enough for all six dimensions and five marts."""
     days = {"first_day": "min(received_date)", "last_day": "max(received_date)"}

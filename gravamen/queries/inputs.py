@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravamen.operators import narratives, staging, star
-from gravamen.operators.cells import complaint_cells
+from gravamen.operators.cells import paired_cells
 from gravamen.operators.frames import select_required
 from gravamen.operators.terms import stop_word_list, with_words
 from gravamen.plans.warehouse import FEATURES, RAW, Warehouse
@@ -36,9 +36,9 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.complaint_fact(enriched(spark, data_dir))
 
 
-def cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table, read once and summed by its labels."""
-    return checkpoint(complaint_cells(enriched(spark, data_dir)))
+def cells(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    """The raw table, read once and summed as far as the mart of ``key`` allows."""
+    return checkpoint(paired_cells(enriched(spark, data_dir), key))
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:

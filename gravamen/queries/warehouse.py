@@ -92,25 +92,25 @@ def complaint_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies by volume, timeliness and the breadth of products, issues and states."""
-    cells = inputs.cells(spark, data_dir)
+    cells = inputs.cells(spark, data_dir, "company_key")
     return marts.company_risk(cells, star.company_dimension(cells))
 
 
 def product_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs by volume, timeliness and reach over companies, issues and states."""
-    cells = inputs.cells(spark, data_dir)
+    cells = inputs.cells(spark, data_dir, "product_key")
     return marts.product_risk(cells, star.product_dimension(cells))
 
 
 def issue_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue pairs by volume, timeliness and reach over companies, products and states."""
-    cells = inputs.cells(spark, data_dir)
+    cells = inputs.cells(spark, data_dir, "issue_key")
     return marts.issue_risk(cells, star.issue_dimension(cells))
 
 
 def geography_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """States by volume, timeliness and reach over companies, products and issues."""
-    cells = inputs.cells(spark, data_dir)
+    cells = inputs.cells(spark, data_dir, "geography_key")
     return marts.geography_risk(cells, star.geography_dimension(cells))
 
 
