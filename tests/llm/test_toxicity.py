@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gravamen.llm import deobfuscation, queries
+from gravamen.llm import deobfuscation, queries, recipes
 from gravamen.llm.deobfuscation import fit_decoder, restore_texts
 from gravamen.llm.labelled import labelled_texts
 from gravamen.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from gravamen.operators.frames import small_frame
+from gravamen.sources.tables import read_table_as_stored
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_key,
@@ -131,6 +132,22 @@ def test_held_out_accuracy_with_thousands_of_labels(spark, sample_data):
         assert verdicts.count(toxic) >= least * len(verdicts) > 0
 
 
+def test_very_long_texts_are_judged_like_short_ones(spark, sample_data):
+    folder = str(sample_data / "sf0.1")
+    docs, labels = (read_table_as_stored(spark, folder, name) for name in ("documents", "labels"))
+    fitted = recipes.toxicity_model(docs, labels)
+    clean_ids = {label["doc_id"] for label in stored(folder, "labels") if label["toxic"] == 0}
+    english = [x for x in stored(folder, "documents") if x["lang"] == "en"]
+    clean = " ".join(x["text"] for x in english if x["doc_id"] in clean_ids).split()
+    # The toxic texts are made up for the test: clean prose with an insult as every 60th word.
+    insults = itertools.cycle(["idiot", "loser", "stupid", "worthless", "moron", "clown"])
+    toxic = [word if place % 60 else next(insults) for place, word in enumerate(clean)]
+    assert len(clean) >= 100_000
+    for n_words in (2_000, 30_000, 100_000):
+        scores = fitted.scores(pa.array([" ".join(words[:n_words]) for words in (toxic, clean)]))
+        assert (scores >= 0.5).tolist() == [True, False], n_words
+
+
 def test_held_out_documents_are_classified_without_their_labels(spark, corpus_dir, tmp_path):
     found, labels = by_key(queries.toxicity_scores(spark, corpus_dir)), stored(corpus_dir, "labels")
     assert all(row["held_out"] == (zlib.crc32(b"%d" % key) % 5 == 0) for key, row in found.items())
