@@ -1,5 +1,6 @@
 import itertools
 import random
+import string
 import zlib
 
 import numpy as np
@@ -50,6 +51,11 @@ def insulting(seed, n_words, insults):
     return " ".join(words)
 
 
+def random_words(n_words):
+    draw = random.Random(0)
+    return " ".join("".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(n_words))
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     draw = random.Random(0)
@@ -72,6 +78,14 @@ def test_disguised_words_are_restored_and_plain_ones_stay(spark, model):
     assert {row["text"]: row["restored"] for row in restored} == cases
 
 
+def test_a_rare_word_is_restored_among_very_many_commoner_ngrams(spark):
+    # The corpus and the stretched word are made up for the test.
+    common = random_words(60_000)
+    decoder = fit_decoder(text_frame(spark, [common, common, "ссора"]))
+    restored = restore_texts(text_frame(spark, ["ссора ссссоооора"]), decoder)
+    assert tuples(restored, "restored") == [("ссора ссора",)]
+
+
 @pytest.mark.parametrize("spelling", ["1d!0t", "l.o-o$r", "a a b", "f0ooo1", "!!ta"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, spelling):
     decoder = model.decoder
