@@ -117,6 +117,17 @@ def test_disguised_insults_are_caught_and_clean_texts_kept(spark, model):
     assert {row["score"] for row in found.values() if not row["text"]} == {0.0}
 
 
+def test_a_weak_term_gives_evidence_among_very_many_stronger_ones(spark, model):
+    # These labelled texts are made up for the test.
+    strong = random_words(25_000)
+    rows = [(f"{text} {prose(i, 5)}", 1) for i, text in enumerate([strong] * 3 + ["nitwit"] * 2)]
+    rows += [(prose(i, 50), 0) for i in range(200)]
+    labelled = small_frame(spark, rows, "text string, label int")
+    lexicon = fit_toxicity_model(labelled, model.decoder).lexicon
+    assert lexicon.features(model.decoder.restore(pa.array(["nitwit"])))[0, 0] > 0
+    assert len(lexicon.terms) > 100_000
+
+
 def test_filtering_keeps_repeated_rows_and_clashing_columns(spark, model):
     rows = [(None, "take mino"), (None, "take mino"), (1, None), (2, "idiot loser fool")]
     docs = with_columns_named(text_frame(spark, rows), "score", "predicted", "row", "_results")
