@@ -117,6 +117,21 @@ def test_disguised_insults_are_caught_and_clean_texts_kept(spark, model):
     assert {row["score"] for row in found.values() if not row["text"]} == {0.0}
 
 
+def test_words_wholly_in_look_alikes_are_scored_and_numbers_are_not(spark):
+    # These insults, disguises and numbers are made up for the test.
+    rows = [(prose(i, 100), 0) for i in range(300)]
+    rows += [(insulting(-i, 100, ["ass", "tool"]), 1) for i in range(60)]
+    labelled = small_frame(spark, rows, "text string, label int")
+    fitted = fit_toxicity_model(labelled, fit_decoder(labelled))
+    cases = dict.fromkeys(["@$$", "455", "4 $ $", "4.5.5", "(455)", "@$$!!!", "@$$$$$"], "ass")
+    cases |= {"7001": "tool", "a @$$": "a ass", "@$$ @$$": "ass ass"}
+    cases |= dict.fromkeys(["2024", "1000000", "294553", "555-0455", "10.0.0.1", "4", "!!!"], "")
+    restored = records(restore_texts(text_frame(spark, list(cases)).coalesce(1), fitted.decoder))
+    assert {row["text"]: row["restored"] for row in restored} == cases
+    texts = [insulting(1, 100, added) for added in (["@$$", "7001"], ["2024", "294553"])]
+    assert (fitted.scores(pa.array(texts)) >= 0.5).tolist() == [True, False]
+
+
 def test_a_weak_term_gives_evidence_among_very_many_stronger_ones(spark, model):
     # These labelled texts are made up for the test.
     strong = random_words(25_000)
