@@ -18,7 +18,14 @@ from gravamen.storage.files import new_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-Store = Callable[[DataFrame], DataFrame]
+# Parquet options for rows of a megabyte or more, which the writer would buffer by the hundred.
+LARGE_ROWS = {
+    "parquet.block.size": 8 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
+
+Store = Callable[..., DataFrame]
 
 _choosing_folder = threading.Lock()
 
@@ -58,9 +65,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
+def scratch_table(df: DataFrame, purpose: str, **options: object) -> DataFrame:
     """Compute ``df`` once, into Parquet, so that later readers can skip columns and rows."""
-    return _write_and_read(df, fresh_folder(df.sparkSession, purpose))
+    return _write_and_read(df, fresh_folder(df.sparkSession, purpose), options)
 
 
 @contextmanager
@@ -70,9 +77,9 @@ def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     They lie in a new folder that is made here, and only that folder is removed.
     """
     with new_folder(spark, fresh_folder(spark, purpose)) as folder:
-        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda df, **options: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}", options)
 
 
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _write_and_read(df: DataFrame, path: str, options: dict) -> DataFrame:
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
