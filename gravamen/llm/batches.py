@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gravamen.functions.sql import identifier
 from gravamen.llm.arrays import as_numpy, run_offsets, slices_by_weight
 from gravamen.operators.frames import unused_name
 
@@ -23,7 +24,11 @@ CHUNK_BYTES = 4 * 2**20
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts with at most ``limit`` bytes, unless one text alone has more."""
     yield from slices_by_weight(as_numpy(pc.fill_null(pc.binary_length(texts), 0)), limit)
-    # A worker outlives its task, so what the slices' work has freed goes back to the system.
+    release_memory()
+
+
+def release_memory() -> None:
+    """A worker outlives its task, so what its work has freed goes back to the system."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 
@@ -50,6 +55,37 @@ def grouped_rows(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     )
     for _, group in groupby(pieces, itemgetter(0)):
         yield pa.concat_batches([piece for _, piece in group])
+    release_memory()
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """As :func:`text_chunks` for batches sorted by ``key``, but a key's rows stay in one chunk."""
+    held = []
+    for chunk in text_chunks(batches, limit):
+        keys = as_numpy(chunk[key])
+        last = run_offsets(keys)[-2]
+        if last or (held and held[-1][key][-1].as_py() != keys[0]):
+            yield pa.concat_batches([*held, chunk[:last]])
+            held = []
+        held.append(chunk[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def carry_beside_text(docs: DataFrame, text: str, replaced: Sequence[str]) -> DataFrame:
+    """``text``, and as the struct ``carried`` all other columns but those to be ``replaced``."""
+    others = docs.drop(text, *replaced)
+    # Parquet can't store an empty struct, so there is always a first field.
+    filler = F.lit(0).alias(unused_name("_", others))
+    carried = F.struct(filler, *map(identifier, others.columns))
+    return docs.select(carried.alias("carried"), F.col(text).alias("text"))
+
+
+def unpack_carried(rows: DataFrame) -> DataFrame:
+    """The columns that :func:`carry_beside_text` packed, followed by the other ones."""
+    names = rows.schema["carried"].dataType.names[1:]
+    unpacked = (F.col("carried")[name].alias(name) for name in names)
+    return rows.select(*unpacked, *rows.drop("carried").columns)
 
 
 def with_text_results(

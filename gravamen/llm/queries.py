@@ -11,11 +11,24 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravamen.llm import language, mixing, recipes, resampling, secret_scan, toxicity, warc
+from gravamen.llm import (
+    alignment,
+    language,
+    mixing,
+    recipes,
+    resampling,
+    secret_scan,
+    toxicity,
+    warc,
+    whitening,
+)
 from gravamen.llm.exact_search import exact_top_k
 from gravamen.llm.jaccard_join import similarity_groups
 from gravamen.llm.labelled import in_fold, labelled_texts
 from gravamen.llm.posting_index import build_index
+from gravamen.llm.repeats import RepeatSettings, remove_repeats
+from gravamen.llm.tokenizer_files import read_byte_level, read_sentencepiece
+from gravamen.llm.vectors import is_usable
 from gravamen.llm.vocabulary import read_ranks, vocabulary_path
 from gravamen.sources.tables import read_table_as_stored, spread
 from gravamen.storage.scratch import fresh_folder, scratch_table
@@ -73,10 +86,7 @@ def quality_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 largest inner products of the vectors in 64ths."""
-    in_64ths = "transform(embedding, x -> IF(abs(x) < double('inf'), floor(64 * double(x)), NULL))"
-    vectors = read_table_as_stored(spark, data_dir, "embeddings").select(
-        "vec_id", F.expr(in_64ths).alias("embedding")
-    )
+    vectors = _whole_numbers(spark, data_dir, 64)
     return exact_top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
@@ -135,5 +145,64 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector, in 256ths, along the four strongest components of the distinct ones.
+
+    ``deviation`` is its exact squared distance from their mean, times the square of their number.
+    """
+    vectors = _whole_numbers(spark, data_dir, 256).where(is_usable("embedding"))
+    model = whitening.fit_whitening(vectors, components=4)
+    measured = vectors.withColumn("deviation", model.scaled_deviation("embedding"))
+    along = whitening.whiten(measured, model).select("vec_id", "deviation", F.posexplode("whitened"))
+    return along.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's groups under two tokenizers, and how usual its links are in the corpus."""
+    a = read_byte_level(vocabulary_path("byte_bpe_50k.json"))
+    b = read_sentencepiece(vocabulary_path("piece_bpe_32k.model"))
+    counts = "n_a", "n_b", "n_groups"
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    aligned = alignment.align_tokens(docs, a, b, columns=(*counts, "links", "groups"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = scratch_table(aligned.withColumn("groups", digest), "token-links")
+    return alignment.score_links(stored, alignment.count_links(stored)).select(
+        "doc_id",
+        *counts,
+        F.size("links").cast("long").alias("n_links"),
+        "n_best",
+        "count_sum",
+        F.col("groups").alias("groups_sha256"),
+    )
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur again."""
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    removed = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
+    return remove_repeats(docs, settings=RepeatSettings(min_length=200)).selectExpr(
+        "doc_id",
+        f"length(kept) + {removed} AS n_bytes",
+        f"{removed} AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def _whole_numbers(spark: SparkSession, data_dir: str, scale: int) -> DataFrame:
+    """The embeddings times ``scale``, rounded down. An entry that isn't finite becomes null."""
+    entry = f"IF(abs(x) < double('inf'), floor({scale} * double(x)), NULL)"
+    embeddings = read_table_as_stored(spark, data_dir, "embeddings")
+    return embeddings.selectExpr("vec_id", f"transform(embedding, x -> {entry}) AS embedding")
+
+
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return spread(read_table_as_stored(spark, data_dir, "documents").select(*columns), "doc_id")

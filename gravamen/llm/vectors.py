@@ -18,13 +18,17 @@ _SCORED_CELLS = 2**16
 TileSearch = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], "BestMatches"]
 
 
+def is_usable(vector: str) -> Column:
+    """True for a vector that is present and has only finite components; else false or null."""
+    return F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf"))
+
+
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     """``id`` and ``vector`` of the rows with a key and only finite components.
 
     An id names one vector: repeated rows count once, and of different vectors the greatest stays.
     """
-    is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf"))
-    usable = rows.where(F.isnotnull(key) & is_finite)
+    usable = rows.where(F.isnotnull(key) & is_usable(vector))
     return usable.groupBy(F.col(key).cast("long").alias("id")).agg(F.max(vector).alias("vector"))
 
 

@@ -29,6 +29,17 @@ COLUMNS = {
     queries.near_duplicate_groups: "doc_id bigint, n_shingles bigint, component_id bigint",
     queries.approximate_neighbours: "query_id bigint, rank int, vec_id bigint, score double",
     queries.document_languages: "doc_id bigint, held_out boolean, lang_pred string, score double",
+    queries.whitened_embeddings: (
+        "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+        "explained double, identity_error double"
+    ),
+    queries.token_alignment: (
+        "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
+        "count_sum bigint, groups_sha256 string"
+    ),
+    queries.repeat_removal: (
+        "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
+    ),
 }
 
 
