@@ -10,7 +10,7 @@ from gravamen.functions.sql import identifier, literal, named
 from gravamen.operators.frames import union_all
 from gravamen.operators.marts import topic_summary
 from gravamen.plans.overlap import overlapping
-from gravamen.sources.csv_files import CsvExport, plain_csv, scan_csv
+from gravamen.sources.csv_files import ExportSet, plain_csv, scan_csv
 from gravamen.storage.scratch import checkpoint
 
 MARTS = (
@@ -29,22 +29,21 @@ MANIFEST = "manifest"
 def export_dashboard(relations: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Replace the exports of the seven marts and the topic summary, and return their manifest.
 
-    All are written before any is swapped in, so a failed job leaves the earlier set in place.
+    All are written before any is swapped in, so a failed job leaves the earlier set in place. If
+    one stops among the swaps, the next run first completes that set.
     """
     tables = {name: relations[name] for name in MARTS}
     tables["topic_summary"] = topic_summary(relations["stage_narrative_features"])
     spark = tables["topic_summary"].sparkSession
+    exports = ExportSet(spark, folder)
+    exports.finish_swaps()
     with overlapping(spark) as start:
-        written = [
-            start(CsvExport(spark, f"{folder}/{name}").prepare, rows)
-            for name, rows in tables.items()
-        ]
-    for swap_in in written:
-        swap_in.result()()
+        written = {name: start(exports.export(name).prepare, rows) for name, rows in tables.items()}
+    exports.swap_in({name: version.result() for name, version in written.items()})
     with overlapping(spark) as start:
         entries = [start(_manifest_entry, folder, *table) for table in tables.items()]
     manifest = checkpoint(union_all(entry.result() for entry in entries))
-    CsvExport(spark, f"{folder}/{MANIFEST}").replace(manifest.coalesce(1))
+    exports.export(MANIFEST).replace(manifest.coalesce(1))
     return manifest
 
 

@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 
+from gravamen.functions.csv_text import NULL_CELLS
 from gravamen.operators.joins import broadcast_if_small
 from gravamen.operators.population import (
     RECORD_INDEX,
@@ -21,7 +22,7 @@ from gravamen.operators.population import (
 )
 from gravamen.operators.sampling import DEFAULT_SEED, sample_at_most
 from gravamen.periods import CompleteMonths
-from gravamen.quality.gates import enforce_sample_gate, null_like_id_gate, sample_gate
+from gravamen.quality.gates import enforce_sample_gate, sample_gate
 from gravamen.schemas import COMPLAINT_FIELDS
 from gravamen.sources.archives import BulkExport, ExportSummary
 from gravamen.sources.snapshots import write_snapshot
@@ -76,13 +77,18 @@ def extract_snapshot(
 ) -> ExtractReport:
     """Write a uniform sample of the complaints of ``period`` as a new snapshot, in time order.
 
-    Without a ``size``, all complaints are written. Unusable archives, a failed sample gate and IDs
-    that would be read back as missing are reported. With ``strict`` they stop the job before
-    anything is written. ``date_formats`` are tried after the usual forms of a date.
+    Without a ``size``, all complaints are written. IDs such as "N/A" would be read back as missing,
+    so they are reported and left out. Unusable archives and a failed sample gate are reported too;
+    with ``strict`` they stop the job before anything is written. ``date_formats`` are tried after
+    the usual forms of a date.
     """
     export = BulkExport.of(archives).stored(is_received_in(period, date_formats))
     summary = export.check(strict)
-    population = population_index(export, period, date_formats)
+    index = population_index(export, period, date_formats)
+    is_null_like = index["complaint_id"].isin(*NULL_CELLS)
+    if null_like_ids := index.where(is_null_like).count():
+        log.warning("Leaving out %d IDs that spell a missing value", null_like_ids)
+    population = index.where(~is_null_like)
     if size is None:
         sample, size = population, population.count()
     else:
@@ -93,7 +99,6 @@ def extract_snapshot(
         log.info("%s: population %d (%.2f%%), sample %d (%.2f%%)", *month)
     gate = sample_gate(sample, size, period.count).first()
     enforce_sample_gate(gate, period.count, strict)
-    null_like_ids = null_like_id_gate(sample, strict)
 
     chosen = broadcast_if_small(sample.select(*RECORD_INDEX))
     complaints = export.records().drop("complaint_id").join(chosen, list(RECORD_ORDER))

@@ -19,7 +19,13 @@ from gravamen.operators.staging import type_features
 from gravamen.quality.gates import feature_counts, postload_gate, preload_gate
 from gravamen.schemas import FEATURE_FIELDS, RAW_COMPLAINTS
 from gravamen.sources.csv_files import scan_csv
-from gravamen.sources.snapshots import files_of, latest_snapshot_name, snapshot_records
+from gravamen.sources.snapshots import (
+    files_of,
+    is_listing,
+    latest_snapshot_name,
+    read_snapshots,
+    snapshot_history,
+)
 from gravamen.storage.journal import Journal
 from gravamen.storage.table import Table
 
@@ -76,19 +82,28 @@ class RawComplaints:
     def load_latest(self, files: DataFrame, expected_rows: int | None = None) -> LoadAttempt:
         """Try the most recently written snapshot. Fails if there is none."""
         latest = files_of(files, latest_snapshot_name(files))
-        return self.load_all(latest, expected_rows)[0]
+        return self._load_together(latest, expected_rows)[0]
 
     def load_all(self, files: DataFrame, expected_rows: int | None = None) -> list[LoadAttempt]:
-        """Check all snapshots at once, then try them in the order in which they were written."""
-        checks = preload_gate(files, expected_rows).collect()
+        """Try all snapshots in the order in which they were written."""
+        if not is_listing(files):
+            return self._load_together(files, expected_rows)
+        history = snapshot_history(files).orderBy("written_at", "snapshot_name").collect()
+        return [self._load_together(files_of(files, name), expected_rows)[0] for name, _ in history]
+
+    def _load_together(self, files: DataFrame, expected_rows: int | None) -> list[LoadAttempt]:
+        """One reading of the files serves the headers, the gate and the write."""
+        content = read_snapshots(files, reread=True)
+        checks = preload_gate(files, expected_rows, content).collect()
         attempts, rows = [], self.table.count()
         for check in sorted(checks, key=lambda it: (it.written_at, it.snapshot_name)):
-            attempts.append(self._attempt(files_of(files, check.snapshot_name), check, rows))
+            records = files_of(content.records, check.snapshot_name)
+            attempts.append(self._attempt(records, check, rows))
             rows = attempts[-1].rows_after
         return attempts
 
-    def _attempt(self, files: DataFrame, check: Row, rows_before: int) -> LoadAttempt:
-        status = check.refusal or self._replace(files, check)
+    def _attempt(self, records: DataFrame, check: Row, rows_before: int) -> LoadAttempt:
+        status = check.refusal or self._replace(records, check)
         attempt = LoadAttempt(
             snapshot_name=check.snapshot_name,
             load_no=len(self._attempts) + 1,
@@ -104,9 +119,8 @@ class RawComplaints:
         log.log(logging.INFO if status == LOADED else logging.WARNING, "%s", attempt)
         return attempt
 
-    def _replace(self, files: DataFrame, check: Row) -> str:
-        records = flag_narrative(snapshot_records(files))
-        rows = add_lineage(records, check.snapshot_name, datetime.now(timezone.utc))
+    def _replace(self, records: DataFrame, check: Row) -> str:
+        rows = add_lineage(flag_narrative(records), check.snapshot_name, datetime.now(timezone.utc))
         audit = partial(postload_gate, rows=check.total_rows)
         try:
             self.table.replace(rows.selectExpr(*RAW_COMPLAINTS.names), audit)
@@ -133,5 +147,8 @@ def load_features(cells: DataFrame, table: Table) -> FeatureLoad:
 
 
 def load_feature_file(path: str, table: Table) -> FeatureLoad:
-    """:func:`load_features` from a headed CSV file or export. Fails if it is absent."""
-    return load_features(scan_csv(table.spark, path, FEATURE_FIELDS), table)
+    """:func:`load_features` from a headed CSV file of any name and size, or from an export.
+
+    It is parsed once for both the checks and the write. Fails if it is absent.
+    """
+    return load_features(scan_csv(table.spark, path, FEATURE_FIELDS, reread=True), table)

@@ -27,12 +27,7 @@ from gravamen.operators.terms import stop_word_list, with_words
 from gravamen.plans.overlap import overlapping
 from gravamen.schemas import FEATURE_FIELDS, NARRATIVE
 from gravamen.sources.csv_files import CsvExport
-from gravamen.sources.snapshots import (
-    files_of,
-    latest_snapshot_name,
-    missing_fields,
-    snapshot_records,
-)
+from gravamen.sources.snapshots import files_of, latest_snapshot_name, read_snapshots
 from gravamen.sources.tables import task_count
 from gravamen.storage.scratch import scratch_table
 
@@ -131,10 +126,10 @@ def narrative_features(
 
 def _latest_records(files: DataFrame) -> DataFrame:
     name = latest_snapshot_name(files)
-    latest = files_of(files, name)
-    missing = sorted(row.field for row in missing_fields(latest, FIELDS_USED).collect())
+    latest = read_snapshots(files_of(files, name), FIELDS_USED)
+    missing = sorted(row.field for row in latest.missing_fields.collect())
     if missing:
         raise MissingColumns(f"{name} lacks the columns {', '.join(missing)}")
-    records = snapshot_records(latest, FIELDS_USED).where(f"{NARRATIVE} IS NOT NULL")
+    records = latest.records.where(f"{NARRATIVE} IS NOT NULL")
     # Files differ widely in size, and moving a narrative costs far less than analysing it.
     return records.repartition(task_count(records), "file_id", "record_no").select(*FIELDS_USED)

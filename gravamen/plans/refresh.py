@@ -202,7 +202,8 @@ class Refresh:
         return {"narratives": report.by_sentiment.total()}
 
     def _load_features(self) -> Counts:
-        load = load_features(self.workspace.feature_export.read(), self.workspace.features)
+        cells = self.workspace.feature_export.read(reread=True)
+        load = load_features(cells, self.workspace.features)
         return {"rows_before": load.rows_before, "rows_after": load.rows_loaded}
 
     def _build_warehouse(self) -> Counts:

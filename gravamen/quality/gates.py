@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gravamen.errors import GateFailed
-from gravamen.functions.csv_text import NULL_CELLS
 from gravamen.functions.dates import parse_instant, utc_date
 from gravamen.functions.sql import named
 from gravamen.functions.strings import strip_to_null
 from gravamen.operators.frames import small_frame
 from gravamen.quality.profiling import value_counts
-from gravamen.sources.snapshots import missing_fields, snapshot_history, snapshot_records
+from gravamen.sources.snapshots import SnapshotContent, read_snapshots, snapshot_history
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +58,6 @@ def enforce_sample_gate(gate: Row, months: int, strict: bool) -> None:
         )
 
 
-def null_like_id_gate(sample: DataFrame, strict: bool = False) -> int:
-    """Count and report IDs such as "N/A", which CSV can't hold; ``strict`` stops on any."""
-    count = sample.where(F.col("complaint_id").isin(*NULL_CELLS)).count()
-    if count:
-        _object(f"{count} IDs spell a missing value, so a load will refuse the snapshot", strict)
-    return count
-
-
 def date_gate(raw: DataFrame, strict: bool = False, date_formats: Sequence[str] = ()) -> Row:
     """Count and report the dates that are present but unreadable; ``strict`` stops on any."""
     unreadable = [
@@ -79,18 +70,22 @@ def date_gate(raw: DataFrame, strict: bool = False, date_formats: Sequence[str]
     return counts
 
 
-def preload_gate(files: DataFrame, expected_rows: int | None = None) -> DataFrame:
-    """One row per snapshot with its ID counts and ``refusal``, the first reason not to load it."""
+def preload_gate(
+    files: DataFrame, expected_rows: int | None = None, content: SnapshotContent | None = None
+) -> DataFrame:
+    """One row per snapshot with its ID counts and ``refusal``, the first reason not to load it.
+
+    Pass the files' ``content`` if it has been read already.
+    """
+    content = content or read_snapshots(files)
     ids = (
-        snapshot_records(files, ["complaint_id"])
+        content.records.select("snapshot_name", "complaint_id")
         .withColumn("complaint_id", strip_to_null("complaint_id"))
         .groupBy("snapshot_name")
         .agg(*id_counts())
     )
-    headers = (
-        missing_fields(files)
-        .groupBy("snapshot_name")
-        .agg(*named(missing_columns="array_join(array_sort(collect_set(field)), ',')"))
+    headers = content.missing_fields.groupBy("snapshot_name").agg(
+        *named(missing_columns="array_join(array_sort(collect_set(field)), ',')")
     )
     refusal = f"""CASE
         WHEN missing_columns IS NOT NULL THEN 'missing_columns'

@@ -6,6 +6,8 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,13 @@ from gravamen.errors import GateFailed
 from gravamen.functions.csv_text import null_if_missing
 from gravamen.functions.sql import named
 from gravamen.operators.frames import small_frame
+from gravamen.operators.joins import join_stored
 from gravamen.schemas import COMPLAINT_FIELDS
-from gravamen.sources.landed import list_files, read_streams
-from gravamen.sources.unzip import unpack_batches, unpack_stream, unpacked_schema
-from gravamen.storage.scratch import scratch_table
+from gravamen.sources import unzip
+from gravamen.sources.csv_splits import parse_pieces
+from gravamen.sources.landed import CHUNK_BYTES, full_batches, list_files, read_splits
+from gravamen.storage.files import Folder
+from gravamen.storage.scratch import LARGE_ROWS, Store, scratch_table, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -30,11 +35,11 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     it is empty.
     """
     rows = [
-        (number, file.name, file.modified_at, None, file.uri if file.length else None)
+        (number, file.name, file.modified_at, None, file.uri if file.length else None, file.length)
         for number, file in enumerate(list_files(spark, folder, "*.[zZ][iI][pP]"), 1)
     ]
     landed = "archive_id long, archive_name string, fetched_at timestamp, zip_bytes binary"
-    return small_frame(spark, rows, f"{landed}, zip_uri string")
+    return small_frame(spark, rows, f"{landed}, zip_uri string, zip_length long")
 
 
 @dataclass(frozen=True)
@@ -49,61 +54,76 @@ class ExportSummary:
 class BulkExport:
     """The records of an archive table together with a verdict on each archive."""
 
-    def __init__(self, unpacked: DataFrame) -> None:
-        self._unpacked = unpacked
+    def __init__(self, unpacked: DataFrame, fields: Sequence[str]) -> None:
+        self._unpacked, self._fields = unpacked, tuple(fields)
 
     @classmethod
-    def of(cls, archives: DataFrame, fields: Sequence[str] = COMPLAINT_FIELDS) -> BulkExport:
-        """Unpack lazily, keeping only ``fields``. Every action inflates the archives again.
+    def of(
+        cls,
+        archives: DataFrame,
+        fields: Sequence[str] = COMPLAINT_FIELDS,
+        piece_bytes: int = CHUNK_BYTES,
+    ) -> BulkExport:
+        """Prepare to unpack, keeping only ``fields``. Members beyond ``piece_bytes`` are split.
 
         An archive needs all sixteen fields to be usable, whichever are kept.
         """
-        schema, is_listing = unpacked_schema(fields), "zip_uri" in archives.columns
+        unpacker, schema = unzip.Unpacker(tuple(fields), piece_bytes), unzip.unpacked_schema(fields)
+
+        def unpack_rows(batches):
+            for batch in batches:
+                for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["zip_bytes"]):
+                    rows = unpacker.from_bytes(content.as_py() or b"")
+                    yield from ((archive_id, made) for made in rows)
+
+        is_listing = "zip_uri" in archives.columns
         landed = archives.where("zip_uri IS NULL") if is_listing else archives
         unpacked = landed.select("archive_id", "zip_bytes").mapInArrow(
-            lambda batches: unpack_batches(batches, fields), from_arrow_schema(schema)
+            lambda batches: full_batches(unpack_rows(batches), schema), from_arrow_schema(schema)
         )
-        if not is_listing:
-            return cls(unpacked)
-        ids = dict(archives.where("zip_uri IS NOT NULL").select("zip_uri", "archive_id").collect())
-        streamed = read_streams(
-            archives.sparkSession,
-            ids,
-            lambda uri, file: unpack_stream(ids[uri], file, fields),
-            schema,
-        )
-        return cls(unpacked.union(streamed))
+        if is_listing:
+            unpacked = unpacked.union(_unpack_files(archives, unpacker))
+        return cls(unpacked, fields)
 
-    def stored(self, wanted: Column | None = None) -> BulkExport:
-        """Unpack now, once, into Parquet, where even the largest archive is split among tasks.
+    def stored(self, wanted: Column | None = None, store: Store | None = None) -> BulkExport:
+        """Unpack now, once, into Parquet. The pieces of large members are parsed by many tasks.
 
         Given a condition, only the ``wanted`` records are stored; the verdicts still count all.
         """
-        kept = F.lit(True) if wanted is None else F.isnotnull("status") | wanted
-        return BulkExport(scratch_table(self._unpacked.where(kept), "unpacked-export"))
+        wanted = F.lit(True) if wanted is None else wanted
+        store = store or partial(scratch_table, purpose="unpacked-export")
+        is_piece = F.isnotnull("_header")
+        kept = self._unpacked.where(is_piece | F.isnotnull("status") | wanted)
+        unpacked = store(kept.withColumn("is_piece", is_piece), **LARGE_ROWS)
+        rows = unpacked.where("NOT is_piece").drop("is_piece", "_header", "_content")
+        if not (pieces := unpacked.where("is_piece")).isEmpty():
+            sound = join_stored(pieces, rows.where("status = 'ok'").select("_file"), "_file")
+            parsed = store(parse_pieces(sound, self._fields).where(wanted))
+            rows = rows.unionByName(parsed, allowMissingColumns=True)
+        return BulkExport(rows, self._fields)
 
     @contextmanager
-    def cached(self) -> Iterator[BulkExport]:
+    def stored_briefly(self) -> Iterator[BulkExport]:
         """Unpack once for the length of a ``with`` block, leaving no files behind."""
-        self._unpacked.persist()
-        try:
-            yield self
-        finally:
-            self._unpacked.unpersist()
+        with temporary_tables(self._unpacked.sparkSession, "unpacked-export") as store:
+            yield self.stored(store=store)
 
     def records(self) -> DataFrame:
-        """Every data record of the usable archives, with ``archive_id`` and ``record_no``."""
-        fields = [name for name in self._unpacked.columns if name in COMPLAINT_FIELDS]
+        """Every data record of the usable archives, with ``archive_id`` and ``record_no``.
+
+        An export that isn't :meth:`stored` yet is unpacked for this call.
+        """
+        unpacked = (self.stored() if "_content" in self._unpacked.columns else self)._unpacked
         return (
-            self._unpacked.where("status IS NULL")
-            .selectExpr("archive_id", "record_no", *fields)
-            .withColumns({name: null_if_missing(name) for name in fields})
+            unpacked.where("status IS NULL")
+            .selectExpr("_file AS archive_id", "_record_no AS record_no", *self._fields)
+            .withColumns({name: null_if_missing(name) for name in self._fields})
         )
 
     def verdicts(self) -> DataFrame:
         """One row per archive, whose status is ok, unreadable, no_csv or missing_columns."""
-        return self._unpacked.where("status IS NOT NULL").select(
-            "archive_id", "status", "member_name", "missing_columns", "record_count"
+        return self._unpacked.where("status IS NOT NULL").selectExpr(
+            "_file AS archive_id", "status", "member_name", "missing_columns", "record_count"
         )
 
     def check(self, strict: bool = False) -> ExportSummary:
@@ -122,3 +142,18 @@ class BulkExport:
         if unusable:
             log.warning("Skipping unusable archives: %s", unusable)
         return ExportSummary(usable, sum(group.records for group in groups), unusable)
+
+
+def _unpack_files(listing: DataFrame, unpacker: unzip.Unpacker) -> DataFrame:
+    spark, members = listing.sparkSession, {}
+    files = listing.where("zip_uri IS NOT NULL").withColumn("_file", F.xxhash64("zip_uri"))
+    listed = files.select("zip_uri", "zip_length", "_file").collect()
+    for uri, length, key in listed:
+        if length > unzip.IN_MEMORY_BYTES:
+            folder, _, name = unquote(uri).rpartition("/")
+            with Folder(spark, folder).open(name) as file:
+                members[key] = unzip.find_member(file)
+    read, schema = partial(unpacker.from_stream, members), unzip.unpacked_schema(unpacker.fields)
+    rows = read_splits(spark, [file.zip_uri for file in listed], read, schema, divide=False)
+    numbered = join_stored(rows, files.select("_file", "archive_id"), "_file")
+    return numbered.withColumn("_file", F.col("archive_id")).drop("archive_id")

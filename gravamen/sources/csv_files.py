@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from typing import BinaryIO
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gravamen.errors import BadSettings, MissingColumns, MissingInput
 from gravamen.functions.csv_text import NULL_CELLS, null_if_missing
-from gravamen.operators.frames import require_columns
-from gravamen.sources.csv_stream import pick_cells, split_records, text_lines
-from gravamen.sources.landed import read_streams
+from gravamen.sources.csv_splits import read_csv_files
 from gravamen.storage.files import Folder
+from gravamen.storage.journal import Journal
 
 # Spark's defaults would trim cells and treat a backslash as an escape.
 _DIALECT = {
@@ -23,7 +21,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A file with multi-line cells is read by one task, so none is allowed to grow large.
+# Most readers can't split a file with multi-line cells, so none is allowed to grow large.
 MAX_RECORDS_PER_FILE = 100_000
 _EXPORT_MARK = "_export.json"
 
@@ -43,26 +41,20 @@ def scan_csv(
     path: str,
     columns: Sequence[str],
     null_cells: Sequence[str] = NULL_CELLS,
+    reread: bool = False,
 ) -> DataFrame:
     """The named columns of a CSV file or a folder of them, as unchanged text.
 
-    Fails if the path is absent or a header lacks one of the columns.
+    The files are read now, and even a single one by all cores; see :func:`read_csv_files`. Fails if
+    the path is absent, or naming every column that a header lacks.
     """
     if not Folder(spark, path).exists():
         raise MissingInput(f"{path} does not exist")
-    found = plain_csv(spark, path)
-    require_columns(found, columns, path)
-
-    def read(uri: str, file: BinaryIO) -> Iterator[list]:
-        records = split_records(text_lines(file))
-        header = next(records, columns)
-        if missing := sorted(set(columns) - set(header)):
-            raise MissingColumns(f"{uri} lacks the columns {', '.join(missing)}")
-        return pick_cells(records, header, columns)
-
-    schema = pa.schema((name, pa.string()) for name in columns)
-    cells = read_streams(spark, found.inputFiles(), read, schema)
-    return cells.withColumns({name: null_if_missing(name, null_cells) for name in columns})
+    content = read_csv_files(spark, spark.read.text(str(path)).inputFiles(), columns, reread)
+    in_all = content.headers.agg(*(F.every(F.array_contains("_header", it)) for it in columns))
+    if missing := sorted(name for name, is_there in zip(columns, in_all.first()) if not is_there):
+        raise MissingColumns(f"{path} lacks the columns {', '.join(missing)}")
+    return content.records.select(*(null_if_missing(it, null_cells).alias(it) for it in columns))
 
 
 class CsvExport:
@@ -70,38 +62,78 @@ class CsvExport:
 
     A new export is written below the hidden neighbour ``_<name>.versions`` and swapped in when it
     is complete. The one before it is kept there, for a retention job to remove.
+
+    A swap is recorded first and then takes two renames. If a job stops between them, :meth:`read`
+    still finds the new export, and the next writer finishes the swap before anything else. That
+    needs a file system that renames a folder in one step.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._parent, self._name = Folder(spark, self.path).parent_and_name()
+        self._swaps = Journal(spark, f"{self._parent.path}/_{self._name}.versions/_swaps")
 
     def exists(self) -> bool:
-        return self._parent.exists(f"{self._name}/{_EXPORT_MARK}")
+        return self._parent.exists(f"{self._unswapped() or self._name}/{_EXPORT_MARK}")
 
-    def read(self) -> DataFrame:
+    def read(self, reread: bool = False) -> DataFrame:
         """The cells of the current export, as text; an empty one is null."""
         if not self.exists():
             raise MissingInput(f"nothing has been exported to {self.path}")
-        columns = self._parent.read_json(f"{self._name}/{_EXPORT_MARK}")["columns"]
-        return scan_csv(self.spark, self.path, columns, null_cells=())
+        current = self._unswapped() or self._name
+        columns = self._parent.read_json(f"{current}/{_EXPORT_MARK}")["columns"]
+        return scan_csv(self.spark, f"{self._parent.path}/{current}", columns, (), reread)
 
     def replace(self, df: DataFrame) -> None:
         """Make ``df`` the export. If the job fails, the earlier export stays."""
-        self.prepare(df)()
+        self.swap_in(self.prepare(df))
 
-    def prepare(self, df: DataFrame) -> Callable[[], None]:
-        """Write ``df`` out of sight, and return the step that swaps it in."""
+    def prepare(self, df: DataFrame) -> str:
+        """Write ``df`` out of sight, and return the version to :meth:`swap_in`."""
+        self.finish_swap()
         if not self.exists() and self._parent.names(self._name):
             raise BadSettings(f"{self.path} holds something other than an export")
         version = f"_{self._name}.versions/{uuid.uuid4().hex}"
         write_csv(df, f"{self._parent.path}/{version}")
         self._parent.create_json(f"{version}/{_EXPORT_MARK}", {"columns": df.columns})
-
-        def swap_in() -> None:
+        return version
+
+    def swap_in(self, version: str) -> None:
+        """Make a prepared version the export, unless it has been swapped in before."""
+        self.finish_swap()
+        if self._parent.exists(version):
+            self._swaps.add({"version": version})
+            self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Carry out the recorded swap, if it isn't complete."""
+        if version := self._unswapped():
             if self._parent.exists(self._name):
                 self._parent.reveal(self._name, f"{version}-superseded")
             self._parent.reveal(version, self._name)
 
-        return swap_in
+    def _unswapped(self) -> str | None:
+        version = self._swaps.last().get("version")
+        return version if version and self._parent.exists(version) else None
+
+
+class ExportSet:
+    """Exports in one ``folder`` that belong together, and so are swapped on a single decision."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._swaps = Journal(spark, f"{folder}/_swaps")
+
+    def export(self, name: str) -> CsvExport:
+        return CsvExport(self._spark, f"{self._folder}/{name}")
+
+    def swap_in(self, versions: Mapping[str, str]) -> None:
+        """Make each prepared version the export of its name."""
+        self._swaps.add(versions)
+        self.finish_swaps()
+
+    def finish_swaps(self) -> None:
+        """Complete the last set, if a job stopped with some old and some new exports."""
+        for name, version in self._swaps.last().items():
+            self.export(name).swap_in(version)

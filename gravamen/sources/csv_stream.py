@@ -1,7 +1,10 @@
-"""Splitting a stream of CSV text into records, inside a task.
+"""Turning chunks of CSV bytes into Arrow batches, inside a task.
 
-Spark's own reader turns a quoted CRLF into LF in a file whose records end in CRLF. Narratives must
-stay as they were written, so files are split here instead.
+Spark's own reader turns a quoted CRLF into LF in a file whose records end in CRLF, and can't split
+a file whose cells span lines. Narratives must stay as they were written, so files are read here.
+
+A *chunk* is a run of whole lines. Well-formed records go through Arrow's parser, a chunk at a time.
+Short or long ones, and those with a stray quote or carriage return, go through the csv module.
 """
 
 from __future__ import annotations
@@ -10,32 +13,157 @@ import csv
 import io
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from typing import BinaryIO
+from itertools import chain, islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv as arrow_csv
 
+# Up to this size, setting up Arrow's parser takes longer than the csv module does.
+_FEW_BYTES = 2**16
 _MAX_CELL_CHARS = 2**31 - 1
 # The csv module ends a record at a lone carriage return, which is cell content here. It is
 # swapped for a character that decoded UTF-8 can't hold while the record is split.
 _LONE_RETURN = re.compile("\r(?!\n)")
 _RETURN_STAND_IN = "\udc0d"
 
+# A quote opens a cell only at its start; anywhere else outside quotes it is an ordinary character.
+_QUOTED, _UNQUOTED = '(?:[^"]|"")*', '(?:[^",][^,]*)?'
+_OPENS_A_CELL = f'(?:(?:"{_QUOTED}")?{_UNQUOTED},)*"'
+# The lines that end inside quotes if they start outside, and if they start inside.
+_ENDS_INSIDE = (
+    f"^{_OPENS_A_CELL}{_QUOTED}$",
+    f'^(?:{_QUOTED}"{_UNQUOTED},{_OPENS_A_CELL})?{_QUOTED}$',
+)
+_WELL_FORMED_CELL = rf'(?:"{_QUOTED}"|[^",\r\n]*)'
+
+
+class Lines:
+    """The lines of a chunk, and what each does to the *state*: whether a quote is open."""
+
+    def __init__(self, chunk: bytes) -> None:
+        breaks = np.flatnonzero(np.frombuffer(chunk, np.uint8)[:-1] == ord("\n"))
+        self.offsets = np.concatenate([[0], breaks + 1, [len(chunk)]])
+        lines = _slices(chunk, self.offsets)
+        self.is_blank = _is_blank(lines)
+        self._ends_inside = [_matches(lines, pattern) for pattern in _ENDS_INSIDE]
+
+    def states(self, is_inside: bool, lines: slice = slice(None)) -> np.ndarray:
+        """The state before each of these lines and after the last, given that before the first.
+
+        A line keeps the state, flips it, or sets it whatever it was. So a state follows from the
+        last line that set it and from a prefix sum of the flips since.
+        """
+        from_outside, from_inside = (ends[lines] for ends in self._ends_inside)
+        flips = np.append(0, np.cumsum(from_outside & ~from_inside))
+        is_set = np.append(True, from_outside == from_inside)
+        last_set = np.maximum.accumulate(is_set * np.arange(len(is_set)))
+        return np.append(is_inside, from_outside)[last_set] ^ ((flips - flips[last_set]) % 2 == 1)
+
+
+def split_header(chunks: Iterable[bytes]) -> tuple[list[str], Iterator[bytes]]:
+    """The cells of the first record, if there is one, and the chunks after it."""
+    chunks, current = iter(chunks), io.BytesIO()
+
+    def lines() -> Iterator[bytes]:
+        nonlocal current
+        for current in map(io.BytesIO, chunks):
+            yield from iter(current.readline, b"")
+
+    header = next(_split_records(lines()), [])
+    return header, filter(None, chain([current.read()], chunks))
+
+
+def whole_records(chunks: Iterable[bytes]) -> Iterator[pa.Array]:
+    """The records that end in each chunk, with their line endings. Empty lines are skipped."""
+    unfinished = []
+    for chunk in chunks:
+        lines = Lines(chunk)
+        edges = lines.offsets[~lines.states(bool(unfinished))]
+        if not len(edges):
+            unfinished.append(chunk)
+            continue
+        records = _slices(chunk, edges)
+        if (is_blank := _is_blank(records)).any():
+            records = records.filter(pa.array(~is_blank))
+        if unfinished:
+            finished = pa.array([b"".join([*unfinished, chunk[: edges[0]]])], records.type)
+            records = pa.concat_arrays([finished, records])
+        unfinished = [chunk[edges[-1] :]] if edges[-1] < len(chunk) else []
+        yield records
+    if unfinished:
+        yield pa.array([b"".join(unfinished)], pa.large_binary())
+
 
-def text_lines(
-    file: BinaryIO, encoding: str = "utf-8", errors: str = "replace"
-) -> io.TextIOWrapper:
-    """The stream as text whose lines end at LF and keep their endings."""
-    return io.TextIOWrapper(file, encoding=encoding, errors=errors, newline="\n")
+def parse_chunks(
+    chunks: Iterable[bytes], header: Sequence[str], fields: Sequence[str], first_number: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """``_record_no`` and the ``fields`` of each record; null if it or the header lacks them."""
+    chunks = iter(chunks)
+    head, places = list(islice(chunks, 2)), _places(header, fields)
+    if len(head) < 2 and sum(map(len, head)) <= _FEW_BYTES:
+        parsed = [_parse_plainly(b"".join(head), places)]
+    else:
+        parsed = (_parse(it, len(header), places) for it in whole_records(chain(head, chunks)))
+    for count, columns in parsed:
+        numbers = np.arange(first_number, first_number := first_number + count)
+        yield pa.record_batch([numbers, *columns], ["_record_no", *fields])
 
 
-def split_records(text: Iterable[str]) -> Iterator[list[str]]:
-    """The cells of each record, header first. Empty lines are skipped."""
+def joined(values: pa.Array) -> bytes:
+    """Large binaries without nulls, end to end."""
+    _, offsets, data = values.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return bytes(memoryview(data or b"")[edges[0] : edges[-1]])
+
+
+def _parse(records: pa.Array, width: int, places: Sequence[int | None]) -> tuple[int, list]:
+    wanted = sorted({str(place) for place in places if place is not None})
+    if not wanted:
+        return len(records), [pa.nulls(len(records), pa.string()) for _ in places]
+    is_regular = _matches(records, rf"^{','.join([_WELL_FORMED_CELL] * width)}\r?\n$")
+    # The empty line keeps a record's leading U+FEFF from passing for a byte-order mark.
+    content = b"\n" + _as_utf8(records if is_regular.all() else records.filter(is_regular))
+    table = arrow_csv.read_csv(
+        pa.BufferReader(content),
+        arrow_csv.ReadOptions(
+            column_names=list(map(str, range(width))), use_threads=False, block_size=len(content)
+        ),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(
+            column_types=dict.fromkeys(wanted, pa.string()),
+            include_columns=wanted,
+            check_utf8=False,
+        ),
+    )
+    absent = pa.nulls(len(table), pa.string())
+    columns = [absent if it is None else table[str(it)].combine_chunks() for it in places]
+    if not is_regular.all():
+        _, others = _parse_plainly(joined(records.filter(~is_regular)), places)
+        order = np.argsort(np.argsort(~is_regular, kind="stable"))
+        columns = [pa.concat_arrays(both).take(order) for both in zip(columns, others)]
+    return len(records), columns
+
+
+def _parse_plainly(content: bytes, places: Sequence[int | None]) -> tuple[int, list]:
+    rows = list(_split_records(io.BytesIO(content)))
+    columns = (
+        [None if place is None or place >= len(row) else row[place] for row in rows]
+        for place in places
+    )
+    return len(rows), [pa.array(cells, pa.string()) for cells in columns]
+
+
+def _split_records(encoded: Iterable[bytes]) -> Iterator[list[str]]:
     swaps = 0
 
     def lines() -> Iterator[str]:
         nonlocal swaps
-        for line in text:
-            line, found = _LONE_RETURN.subn(_RETURN_STAND_IN, line)
+        for line in encoded:
+            text, found = _LONE_RETURN.subn(_RETURN_STAND_IN, line.decode(errors="replace"))
             swaps += found
-            yield line
+            yield text
 
     csv.field_size_limit(_MAX_CELL_CHARS)
     for cells in filter(None, csv.reader(lines())):
@@ -43,11 +171,27 @@ def split_records(text: Iterable[str]) -> Iterator[list[str]]:
         swaps = 0
 
 
-def pick_cells(
-    records: Iterable[list[str]], header: Sequence[str], fields: Sequence[str]
-) -> Iterator[list[str | None]]:
-    """Each record's ``fields``, with null for those that the header or a short record lacks."""
-    places = [header.index(name) if name in header else -1 for name in fields]
-    for cells in records:
-        cells += [None] * max(len(header) - len(cells), 1)
-        yield [cells[place] for place in places]
+def _as_utf8(records: pa.Array) -> bytes:
+    """The records end to end, with U+FFFD for bytes that aren't UTF-8."""
+    try:
+        records.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return joined(records).decode(errors="replace").encode()
+    return joined(records)
+
+
+def _places(header: Sequence[str], fields: Sequence[str]) -> list[int | None]:
+    return [header.index(name) if name in header else None for name in fields]
+
+
+def _slices(content: bytes, edges: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+
+
+def _is_blank(lines: pa.Array) -> np.ndarray:
+    return _matches(lines, r"^\r?\n")
+
+
+def _matches(values: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(values, pattern).to_numpy(zero_copy_only=False)

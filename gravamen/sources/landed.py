@@ -1,15 +1,14 @@
-"""Landed files in formats that can't be split: listing them, and reading each in one task."""
+"""Landed files that Spark can't parse itself: listing them, and handing their bytes to tasks."""
 
 from __future__ import annotations
 
-import io
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 from itertools import groupby
 from operator import itemgetter
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import numpy as np
@@ -24,8 +23,9 @@ from gravamen.functions.sql import named
 from gravamen.operators.frames import no_rows, small_frame, union_all
 from gravamen.storage.files import Folder
 
-_BATCH_ROWS, _BATCH_BYTES = 4_096, 8 * 2**20
-_BUFFER_BYTES = 2**20
+# About how many bytes of a file a task takes on at once.
+CHUNK_BYTES = 4 * 2**20
+_BATCH_BYTES, _BATCH_OVERHEAD_BYTES = 2 * 2**20, 2**12
 
 
 class LandedFile(NamedTuple):
@@ -37,6 +37,23 @@ class LandedFile(NamedTuple):
     length: int
 
 
+class Split(NamedTuple):
+    """The lines that begin in some bytes of a ``file``, which is the ``xxhash64`` of its URI."""
+
+    file: int
+    start: int
+    length: int
+    file_length: int
+
+    @property
+    def is_whole_file(self) -> bool:
+        return self.length == self.file_length
+
+
+# Makes rows of a split, given its chunks of whole lines: batches, or single rows as dictionaries.
+Reader = Callable[[Split, Iterator[bytes]], Iterable[pa.RecordBatch | dict]]
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[LandedFile]:
     """The visible files in and below ``folder`` that match ``pattern``, empty ones included.
 
@@ -61,64 +78,50 @@ def whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     return listed.union(files.select(_name(root), "modificationTime", "content"))
 
 
-def read_streams(
-    spark: SparkSession,
-    uris: Iterable[str],
-    read: Callable[[str, BinaryIO], Iterable[tuple]],
-    schema: pa.Schema,
+def read_splits(
+    spark: SparkSession, uris: Iterable[str], read: Reader, schema: pa.Schema, divide: bool = True
 ) -> DataFrame:
-    """The rows that ``read`` makes of each non-empty file, given its URI and a stream of it.
+    """The rows that ``read`` makes of each split of the non-empty files, with their ``_file``.
+
+    Columns that ``read`` leaves out are null. Without ``divide``, each file that has a suffix is
+    one split.
 
     The bytes come through Spark's own file systems and credentials, a batch at a time, so a file
     may have any size. A storage failure fails the task before ``read`` could mistake it for
-    damage. A leading byte-order mark is dropped.
+    damage. A leading byte-order mark is dropped, and the last line is ended if it wasn't.
     """
+    chunk_bytes = CHUNK_BYTES
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for (uri, length), parts in groupby(_joined_lines(batches), itemgetter(0)):
-            content = _exact_content((part for _, part in parts), length)
-            yield from read(uri, io.BufferedReader(_Concatenation(content), _BUFFER_BYTES))
+        for split, parts in groupby(_joined_lines(batches), itemgetter(0)):
+            chunks = _gathered((part for _, part in parts), chunk_bytes)
+            yield from ((split.file, made) for made in read(split, chunks))
 
     by_suffix = defaultdict(list)
     for uri in uris:
         unglobbed = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
-        by_suffix[uri.rpartition(".")[2].lower()].append(unglobbed)
+        by_suffix[None if divide else uri.rpartition(".")[2].lower()].append(unglobbed)
     if not by_suffix:
         return no_rows(spark, from_arrow_schema(schema))
-    lines = union_all(_unsplit_lines(spark, paths, suffix) for suffix, paths in by_suffix.items())
-    return lines.mapInArrow(lambda it: row_batches(rows(it), schema), from_arrow_schema(schema))
-
-
-def row_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows as Arrow batches of a few megabytes, going by the width of the batch before."""
-    chunk, wanted = [], 64
-
-    def batch() -> pa.RecordBatch:
-        columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)]
-        return pa.record_batch(columns, schema=schema)
-
-    for row in rows:
-        chunk.append(row)
-        if len(chunk) == wanted:
-            yield (full := batch())
-            fitting = wanted * _BATCH_BYTES // max(full.nbytes, 1)
-            chunk, wanted = [], max(1, min(_BATCH_ROWS, fitting))
-    if chunk:
-        yield batch()
-
-
-class _Concatenation(io.RawIOBase):
-    def __init__(self, parts: Iterator[bytes]) -> None:
-        self._parts, self._rest = filter(None, parts), memoryview(b"")
-
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, buffer) -> int:
-        self._rest = self._rest or memoryview(next(self._parts, b""))
-        count = min(len(buffer), len(self._rest))
-        buffer[:count], self._rest = self._rest[:count], self._rest[count:]
-        return count
+    lines = union_all(_lines(spark, paths, suffix) for suffix, paths in by_suffix.items())
+    return lines.mapInArrow(lambda it: full_batches(rows(it), schema), from_arrow_schema(schema))
+
+
+def full_batches(made: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """What was made of each ``_file``, with all columns, in batches of a few megabytes."""
+    held, size = [], 0
+    for file, rows in made:
+        if isinstance(rows, dict):
+            rows = pa.RecordBatch.from_pylist([rows], pa.schema(map(schema.field, rows)))
+        given = dict(zip(rows.schema.names, rows.columns), _file=pa.repeat(file, len(rows)))
+        absent = {it.name: pa.nulls(len(rows), it.type) for it in schema if it.name not in given}
+        held.append(pa.record_batch(given | absent, schema))
+        size += rows.get_total_buffer_size() + _BATCH_OVERHEAD_BYTES
+        if size >= _BATCH_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _binary_files(spark: SparkSession, folder: str, pattern: str) -> tuple[Folder, DataFrame]:
@@ -139,32 +142,42 @@ def _name_below(root: Folder, uri: str) -> str:
     return unquote(uri.partition(f"{root.uri_path()}/")[2])
 
 
-def _unsplit_lines(spark: SparkSession, paths: list[str], suffix: str) -> DataFrame:
+def _lines(spark: SparkSession, paths: list[str], undivided_suffix: str | None) -> DataFrame:
     """Hadoop's pass-through codec changes no byte, but makes one task read a whole file."""
     codec = {
         "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
-        "io.compress.passthrough.extension": f".{suffix}",
+        "io.compress.passthrough.extension": f".{undivided_suffix}",
         # The same setting, as it is spelled in the Hadoop client that Spark ships with.
-        "org.apache.hadoop.shaded.io.compress.passthrough.extension": f".{suffix}",
+        "org.apache.hadoop.shaded.io.compress.passthrough.extension": f".{undivided_suffix}",
     }
-    length = """IF(_metadata.file_block_length = _metadata.file_size, _metadata.file_size,
-        raise_error('to be read whole, a file needs a suffix: ' || _metadata.file_path))"""
-    lines = spark.read.options(**codec).text(paths, lineSep="\n")
-    return lines.select(*named(uri="_metadata.file_path", length=length, line="binary(value)"))
-
-
-def _joined_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
-    for batch in batches:
-        ends = pc.run_end_encode(batch["uri"]).run_ends.to_numpy()
-        runs = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), batch["line"])
-        for end, joined in zip(ends, pc.binary_join(runs, pa.scalar(b"\n", batch["line"].type))):
-            yield (batch["uri"][end - 1].as_py(), batch["length"][end - 1].as_py()), joined.as_py()
-
-
-def _exact_content(parts: Iterable[bytes], length: int) -> Iterator[bytes]:
-    """The file's length tells whether its last line was ended; a byte-order mark took 3 bytes."""
-    for number, part in enumerate(parts):
-        yield from (b"\n", part) if number else (part,)
-        length -= len(part) + bool(number)
-    if length in (1, 4):
-        yield b"\n"
+    lines = spark.read.options(**codec if undivided_suffix else {}).text(paths, lineSep="\n")
+    return lines.select(
+        *named(
+            line="binary(value)",
+            file="xxhash64(_metadata.file_path)",
+            start="_metadata.file_block_start",
+            length="_metadata.file_block_length",
+            file_length="_metadata.file_size",
+        )
+    )
+
+
+def _joined_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Split, bytes]]:
+    for batch in filter(len, batches):
+        files, starts = batch["file"].to_numpy(), batch["start"].to_numpy()
+        firsts = np.flatnonzero(np.append(True, (files[1:] != files[:-1]) | (np.diff(starts) != 0)))
+        runs = pa.ListArray.from_arrays(np.append(firsts, len(batch)).astype("i4"), batch["line"])
+        splits = batch.select(Split._fields).take(firsts).to_pylist()
+        for split, run in zip(splits, pc.binary_join(runs, pa.scalar(b"\n", batch["line"].type))):
+            yield Split(**split), run.as_py()
+
+
+def _gathered(parts: Iterable[bytes], chunk_bytes: int) -> Iterator[bytes]:
+    held, size = [], 0
+    for part in parts:
+        held += part, b"\n"
+        if (size := size + len(part) + 1) >= chunk_bytes:
+            yield b"".join(held)
+            held, size = [], 0
+    if held:
+        yield b"".join(held)

@@ -2,15 +2,15 @@
 
 A snapshot is one CSV file or one folder of them. Readers work on a table with one row per file
 (``schemas.SNAPSHOT_FILES``), which is either landed as such or listed from a folder. A listed
-file has a ``csv_uri`` in place of its text, and is streamed from there whatever its size.
+file has a ``csv_uri`` in place of its text, and is read from there once, whatever its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +24,11 @@ from gravamen.functions.csv_text import (
 )
 from gravamen.functions.sql import computed_once, literal, literals, named
 from gravamen.operators.frames import small_frame
+from gravamen.operators.joins import join_stored
 from gravamen.schemas import COMPLAINT_FIELDS
 from gravamen.sources.csv_files import write_csv
-from gravamen.sources.csv_stream import pick_cells, split_records, text_lines
-from gravamen.sources.landed import list_files, read_streams
+from gravamen.sources.csv_splits import read_csv_files
+from gravamen.sources.landed import list_files
 from gravamen.storage.files import Folder, pending_name
 
 NAME_PREFIX = "complaints_raw_"
@@ -45,43 +46,40 @@ def list_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def snapshot_records(files: DataFrame, fields: Sequence[str] = COMPLAINT_FIELDS) -> DataFrame:
-    """One row per data record: its file, ``record_no`` and ``fields`` as unchanged text.
+@dataclass(frozen=True)
+class SnapshotContent:
+    """What some snapshot files hold.
 
-    Fields are found by name in each file's own header, and are null where that or a short
-    record lacks them.
+    ``records`` has a row per data record: its file, ``record_no`` and the fields as unchanged text.
+    Fields are found by name in each file's own header, and are null where that or a short record
+    lacks them. ``missing_fields`` has a row per snapshot and ``field`` that a header lacks.
     """
-    if "csv_uri" in files.columns:
 
-        def numbered(header: list[str], records: Iterator) -> Iterator[tuple]:
-            return ((no, *cells) for no, cells in enumerate(pick_cells(records, header, fields), 1))
+    records: DataFrame
+    missing_fields: DataFrame
 
-        columns = [("record_no", pa.int32()), *((name, pa.string()) for name in fields)]
-        cells = _stream(files, numbered, columns)
-        return cells.withColumns({name: null_if_missing(name) for name in fields})
-    places = ", ".join(f"array_position(header, {literal(name)}) - 1" for name in fields)
-    cells = {name: f"get(cells, places[{i}])" for i, name in enumerate(fields)}
-    return (
-        files.withColumn("header", csv_header("csv_text"))
-        .withColumn("places", F.expr(f"CAST(array({places}) AS ARRAY<INT>)"))
-        .select("*", F.posexplode(csv_records("csv_text")).alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("cells", computed_once(csv_cells("record")))
-        .select("file_id", "snapshot_name", "record_no", *named(**cells))
-        .withColumns({name: csv_value(name) for name in fields})
-    )
 
-
-def missing_fields(files: DataFrame, fields: Sequence[str] = COMPLAINT_FIELDS) -> DataFrame:
-    """One row per snapshot and ``field`` that the header of one of its files lacks."""
-    if "csv_uri" in files.columns:
-        found = _stream(files, lambda header, _: [(header,)], [("header", pa.list_(pa.string()))])
-        files = files.join(found, ["file_id", "snapshot_name"], "left")
-        header = F.coalesce("header", F.array())
+def read_snapshots(
+    files: DataFrame, fields: Sequence[str] = COMPLAINT_FIELDS, reread: bool = False
+) -> SnapshotContent:
+    """The content of ``files``. Listed ones are read now; see :func:`read_csv_files`."""
+    if is_listing(files):
+        records, headed = _read_listed(files, fields, reread)
     else:
-        header = csv_header("csv_text")
-    lacking = F.array_except(F.expr(f"array({literals(fields)})"), header)
-    return files.select("snapshot_name", F.explode(lacking).alias("field")).distinct()
+        headed = files.withColumn("header", csv_header("csv_text"))
+        records = _split_texts(headed, fields)
+    lacking = F.array_except(F.expr(f"array({literals(fields)})"), "header")
+    missing = headed.select("snapshot_name", F.explode(lacking).alias("field")).distinct()
+    return SnapshotContent(records, missing)
+
+
+def snapshot_records(files: DataFrame, fields: Sequence[str] = COMPLAINT_FIELDS) -> DataFrame:
+    """The ``records`` of :func:`read_snapshots`."""
+    return read_snapshots(files, fields).records
+
+
+def is_listing(files: DataFrame) -> bool:
+    return "csv_uri" in files.columns
 
 
 def snapshot_history(files: DataFrame) -> DataFrame:
@@ -130,16 +128,29 @@ def write_snapshot(complaints: DataFrame, folder: str, taken_at: datetime | None
     return name
 
 
-def _stream(
-    files: DataFrame, rows_of: Callable[[list[str], Iterator], Iterable[tuple]], columns: list
-) -> DataFrame:
-    """The rows made of each listed file's header and records, behind the file's ID and snapshot."""
-    listed = files.where("csv_uri IS NOT NULL").select("csv_uri", "file_id", "snapshot_name")
-    origins = {uri: origin for uri, *origin in listed.collect()}
+def _split_texts(headed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    places = ", ".join(f"array_position(header, {literal(name)}) - 1" for name in fields)
+    cells = {name: f"get(cells, places[{i}])" for i, name in enumerate(fields)}
+    return (
+        headed.withColumn("places", F.expr(f"CAST(array({places}) AS ARRAY<INT>)"))
+        .select("*", F.posexplode(csv_records("csv_text")).alias("record_no", "record"))
+        .where("record_no > 0")
+        .withColumn("cells", computed_once(csv_cells("record")))
+        .select("file_id", "snapshot_name", "record_no", *named(**cells))
+        .withColumns({name: csv_value(name) for name in fields})
+    )
 
-    def read(uri: str, file) -> Iterator[tuple]:
-        records = split_records(text_lines(file))
-        return ((*origins[uri], *row) for row in rows_of(next(records, []), records))
 
-    schema = pa.schema([("file_id", pa.int64()), ("snapshot_name", pa.string()), *columns])
-    return read_streams(files.sparkSession, origins, read, schema)
+def _read_listed(files: DataFrame, fields: Sequence[str], reread: bool) -> tuple[DataFrame, ...]:
+    """The records, and the files with their ``header``."""
+    uris = [uri for (uri,) in files.select("csv_uri").dropna().collect()]
+    content = read_csv_files(files.sparkSession, uris, fields, reread)
+    origins = files.selectExpr("xxhash64(csv_uri) AS _file", "file_id", "snapshot_name")
+    records = join_stored(content.records, origins, "_file").select(
+        "file_id",
+        "snapshot_name",
+        F.col("_record_no").alias("record_no"),
+        *(null_if_missing(name).alias(name) for name in fields),
+    )
+    headed = origins.join(content.headers, "_file", "left")
+    return records, headed.withColumn("header", F.coalesce("_header", F.array()))

@@ -1,27 +1,28 @@
 """What a task does with ZIP archives, a format that Spark can't read itself.
 
-Members are inflated as streams and leave as Arrow batches of bounded size, so memory use doesn't
-depend on how many records an archive holds.
+A member is inflated once, as a stream, so memory use doesn't depend on its size. A small one is
+parsed at once. Inflating can't be shared among tasks, but parsing can: a large member leaves as
+pieces of whole records, which :func:`gravamen.sources.csv_splits.parse_pieces` takes from there.
 """
 
 from __future__ import annotations
 
-import errno
+import codecs
 import io
 import lzma
 import re
-import shutil
-import tempfile
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import BinaryIO
 
 import pyarrow as pa
 
 from gravamen.schemas import COMPLAINT_FIELDS
-from gravamen.sources.csv_stream import pick_cells, split_records, text_lines
-from gravamen.sources.landed import row_batches
+from gravamen.sources.csv_splits import record_schema
+from gravamen.sources.csv_stream import joined, parse_chunks, split_header, whole_records
+from gravamen.sources.landed import Split
 
 # The export's normalized headers that differ from the complaint field they hold.
 HEADER_RENAMES = {
@@ -30,9 +31,11 @@ HEADER_RENAMES = {
     "timely_response": "timely",
 }
 
-# A ZIP's directory is at its end, so a task holds the archive; beyond this size it spills.
+# A ZIP's directory is at its end, so a task holds an archive up to this size. In a larger one the
+# job finds the member beforehand, and the task only streams it.
 IN_MEMORY_BYTES = 64 * 2**20
-_READ_CHARS = 1 << 20
+UNREADABLE, NO_CSV = "unreadable", "no_csv"
+_BUFFER_BYTES = 2**20
 # What zipfile and its codecs raise for cut-off, corrupt, encrypted or undecodable content.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -53,78 +56,109 @@ def normalize_header(header: str) -> str:
 
 
 def unpacked_schema(fields: Sequence[str]) -> pa.Schema:
-    """An archive gives one row per record and then one verdict row, the only one with a status."""
-    return pa.schema(
-        [
-            ("archive_id", pa.int64()),
-            ("status", pa.string()),
-            ("member_name", pa.string()),
-            ("missing_columns", pa.string()),
-            ("record_count", pa.int64()),
-            ("record_no", pa.int64()),
-            *((name, pa.string()) for name in fields),
-        ]
-    )
-
-
-def unpack_batches(
-    batches: Iterable[pa.RecordBatch], fields: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (archive_id, zip_bytes) into the :func:`unpacked_schema`."""
-    archives = (
-        cells for batch in batches for cells in zip(batch["archive_id"], batch["zip_bytes"])
-    )
-    rows = (
-        row
-        for archive_id, content in archives
-        for row in _unpack(archive_id.as_py(), io.BytesIO(content.as_py() or b""), fields)
-    )
-    return row_batches(rows, unpacked_schema(fields))
-
-
-def unpack_stream(archive_id: int, stream: BinaryIO, fields: Sequence[str]) -> Iterator[tuple]:
-    """The rows of the :func:`unpacked_schema` for one archive of any size."""
-    with tempfile.SpooledTemporaryFile(IN_MEMORY_BYTES) as file:
-        shutil.copyfileobj(stream, file)
-        file.flush()
-        yield from _unpack(archive_id, file, fields)
-
-
-def _unpack(archive_id: int, file: BinaryIO, fields: Sequence[str]) -> Iterator[tuple]:
-    def verdict(status, member_name=None, missing=None, record_count=0):
-        no_record = [None] * (1 + len(fields))
-        return (archive_id, status, member_name, missing, record_count, *no_record)
+    """An archive gives records or pieces, which have a ``_header``, and one row with a status."""
+    piece = [("_header", pa.list_(pa.string())), ("_content", pa.binary())]
+    verdict = [(name, pa.string()) for name in ("status", "member_name", "missing_columns")]
+    return pa.schema([*record_schema(fields), *piece, *verdict, ("record_count", pa.int64())])
 
+
+@dataclass(frozen=True)
+class Member:
+    """An archive's first CSV file, and the ``offset`` at which its compressed bytes begin."""
+
+    info: zipfile.ZipInfo
+    offset: int
+
+
+def find_member(file: BinaryIO) -> Member | str:
+    """The member, at which this leaves the file, or else a status. Few bytes are read."""
     try:
         archive = zipfile.ZipFile(file)
-        member = next((m for m in archive.infolist() if m.filename.lower().endswith(".csv")), None)
-        if member is not None:
-            # Damage may show only at the very end, and a damaged archive must give no rows.
-            with _open_text(archive, member) as text:
-                while text.read(_READ_CHARS):
-                    pass
-    except _DAMAGE as error:
-        if getattr(error, "errno", None) == errno.EIO:
-            # A disk that fails says nothing about the archive, so Spark should try again.
-            raise
-        yield verdict("unreadable")
-        return
-    if member is None:
-        yield verdict("no_csv")
-        return
-
-    with _open_text(archive, member) as text:
-        records = split_records(text)
-        header = [normalize_header(cell) for cell in next(records, [])]
-        missing = sorted(set(COMPLAINT_FIELDS) - set(header))
-        if missing:
-            yield verdict("missing_columns", member.filename, ",".join(missing))
-            return
-        record_no = 0
-        for record_no, cells in enumerate(pick_cells(records, header, fields), 1):
-            yield (archive_id, None, None, None, None, record_no, *cells)
-    yield verdict("ok", member.filename, record_count=record_no)
-
-
-def _open_text(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> io.TextIOWrapper:
-    return text_lines(archive.open(member), "utf-8-sig", "strict")
+        for info in archive.infolist():
+            if info.filename.lower().endswith(".csv"):
+                with archive.open(info):
+                    return Member(info, file.tell())
+    except _DAMAGE:
+        return UNREADABLE
+    return NO_CSV
+
+
+@dataclass(frozen=True)
+class Unpacker:
+    """Makes the rows of the :func:`unpacked_schema`. Pieces have about ``piece_bytes``."""
+
+    fields: tuple[str, ...]
+    piece_bytes: int
+
+    def from_bytes(self, content: bytes) -> Iterator:
+        file = io.BytesIO(content)
+        return self._rows(find_member(file), file)
+
+    def from_stream(self, found: Mapping, split: Split, chunks: Iterable[bytes]) -> Iterator:
+        """A whole file, which is held in memory unless its member was ``found`` already."""
+        stream = io.BufferedReader(_Concatenation(chunks), _BUFFER_BYTES)
+        if (member := found.get(split.file)) is None:
+            return self.from_bytes(stream.read(split.file_length))
+        if isinstance(member, Member):
+            for skipped in range(0, member.offset, _BUFFER_BYTES):
+                stream.read(min(_BUFFER_BYTES, member.offset - skipped))
+        return self._rows(member, stream)
+
+    def _rows(self, member: Member | str, file: BinaryIO) -> Iterator:
+        """Damage may show only at the very end. The verdict then disowns the pieces before it."""
+        if isinstance(member, str):
+            verdict = {"status": member}
+        else:
+            try:
+                verdict = yield from self._read(member.info, file)
+            except _Damaged:
+                verdict = {"status": UNREADABLE}
+        yield {"record_count": 0} | verdict
+
+    def _read(self, info: zipfile.ZipInfo, file: BinaryIO) -> Iterator:
+        chunks, is_small = self._inflate(info, file), info.file_size <= self.piece_bytes
+        header, chunks = split_header(list(chunks) if is_small else chunks)
+        header, verdict = list(map(normalize_header, header)), {"member_name": info.filename}
+        if missing := sorted(set(COMPLAINT_FIELDS) - set(header)):
+            for _ in chunks:
+                pass
+            return verdict | {"status": "missing_columns", "missing_columns": ",".join(missing)}
+        count = 0
+        if is_small:
+            for records in parse_chunks(chunks, header, self.fields):
+                yield records
+                count += len(records)
+        else:
+            for records in whole_records(chunks):
+                yield {"_record_no": count + 1, "_header": header, "_content": joined(records)}
+                count += len(records)
+        return verdict | {"status": "ok", "record_count": count}
+
+    def _inflate(self, info: zipfile.ZipInfo, file: BinaryIO) -> Iterator[bytes]:
+        """Chunks of whole lines of valid UTF-8, without a byte-order mark."""
+        try:
+            member, mark = zipfile.ZipExtFile(file, "r", info), codecs.BOM_UTF8
+            while chunk := member.read(self.piece_bytes) + member.readline():
+                pa.array([chunk], pa.large_binary()).cast(pa.large_string())
+                yield chunk.removeprefix(mark)
+                mark = b""
+        except _DAMAGE as error:
+            raise _Damaged from error
+
+
+class _Damaged(Exception):
+    """The member can't be inflated, fails its checksum or isn't UTF-8."""
+
+
+class _Concatenation(io.RawIOBase):
+    def __init__(self, parts: Iterable[bytes]) -> None:
+        self._parts, self._rest = filter(None, parts), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        self._rest = self._rest or memoryview(next(self._parts, b""))
+        count = min(len(buffer), len(self._rest))
+        buffer[:count], self._rest = self._rest[:count], self._rest[count:]
+        return count

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from typing import Any
+from typing import Any, BinaryIO
 
 from pyspark.sql import SparkSession
 
@@ -47,8 +48,10 @@ class Folder:
         milliseconds = self._fs.getFileStatus(self._child(name)).getModificationTime()
         return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
 
-    def bytes_below(self, name: str) -> int:
-        return self._fs.getContentSummary(self._child(name)).getLength()
+    def open(self, name: str) -> BinaryIO:
+        """A file for a few small reads at any place. Tasks read whole files, not this process."""
+        length = self._fs.getFileStatus(self._child(name)).getLen()
+        return _Seekable(self._fs.open(self._child(name)), length)
 
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._child(name))
@@ -76,6 +79,35 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
+class _Seekable(io.BufferedIOBase):
+    def __init__(self, stream, length: int) -> None:
+        self._stream, self._length, self._position = stream, length, 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._length)[whence]
+        if position < 0:
+            raise OSError("can't seek before the start of a file")
+        self._position = position
+        return position
+
+    def read(self, size: int | None = -1) -> bytes:
+        left = max(self._length - self._position, 0)
+        size = left if size is None or size < 0 else min(size, left)
+        if not size:
+            return b""
+        self._stream.seek(self._position)
+        self._position += size
+        return bytes(self._stream.readNBytes(size))
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()
+
+
 @contextmanager
 def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """Make a folder for the length of the block. A path that exists already is refused."""

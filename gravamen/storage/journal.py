@@ -34,6 +34,10 @@ class Journal:
     def entry(self, number: int) -> dict[str, Any]:
         return self._folder.read_json(_file_name(number))
 
+    def last(self) -> dict[str, Any]:
+        """The newest entry; an empty one if there is none."""
+        return self.entry(number) if (number := len(self)) else {}
+
     def entries(self) -> list[dict[str, Any]]:
         return [self.entry(number) for number in range(1, len(self) + 1)]
 

@@ -32,7 +32,8 @@ class SampleStream(StreamingJob):
         sample = RunningSample(self.table, RECORD_ORDER, size, seed)
 
         def store(arrived: DataFrame, batch: str) -> None:
-            with BulkExport.of(arrived, ["complaint_id", "date_received"]).cached() as export:
+            unopened = BulkExport.of(arrived, ["complaint_id", "date_received"])
+            with unopened.stored_briefly() as export:
                 set_aside(export.verdicts().where("status != 'ok'"), self.unusable, batch)
                 sample.add(eligible_records(export.records(), period).select(*RECORD_INDEX), batch)
 

@@ -12,6 +12,7 @@ from gravamen.plans.extract import extract_snapshot
 from gravamen.plans.refresh import Workspace
 from gravamen.queries import warehouse
 from gravamen.sources.archives import BulkExport
+from gravamen.sources.snapshots import list_snapshot_files, snapshot_records
 from tests.support import archive, complaint, frame, stored_rows, tuples, write_table
 
 AUGUST, SEPTEMBER, OCTOBER = (date(2026, month, 15) for month in (8, 9, 10))
@@ -124,9 +125,9 @@ def test_each_archive_is_read_in_the_form_that_fits_it_best(spark, tmp_path):
     ]
 
 
-def test_ids_that_spell_a_missing_value_are_reported_at_the_extract(spark, tmp_path):
+def test_ids_that_spell_a_missing_value_are_reported_and_left_out(spark, tmp_path):
     archives = frame(spark, "bulk_archives", [archive(1, [complaint(" N/A "), complaint("1")])])
     march = CompleteMonths(date(2026, 4, 1), 1)
-    assert extract_snapshot(archives, tmp_path, march, size=None).null_like_ids == 1
-    with pytest.raises(GateFailed, match="spell a missing value"):
-        extract_snapshot(archives, tmp_path, march, size=None, strict=True)
+    assert extract_snapshot(archives, tmp_path, march, size=None, strict=True).null_like_ids == 1
+    written = snapshot_records(list_snapshot_files(spark, tmp_path))
+    assert tuples(written, "complaint_id") == [("1",)]

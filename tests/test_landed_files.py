@@ -14,7 +14,7 @@ from gravamen.schemas import COMPLAINT_FIELDS
 from gravamen.sources import unzip
 from gravamen.sources.archives import BulkExport, list_archives
 from gravamen.sources.csv_files import scan_csv
-from gravamen.sources.landed import list_files, read_streams
+from gravamen.sources.landed import list_files, read_splits
 from gravamen.sources.search import flatten_hits, list_search_responses, unreadable_responses
 from gravamen.sources.snapshots import list_snapshot_files, snapshot_records
 from tests.support import EXPORT_HEADERS, archive, complaint, csv_text, frame, response, tuples
@@ -44,15 +44,18 @@ def test_streams_give_the_exact_bytes_of_any_file(small_splits, tmp_path):
     files = list_files(small_splits, tmp_path)
     assert {file.name: file.length for file in files} == {n: len(it) for n, it in contents.items()}
 
-    names = {file.uri: file.name for file in files if file.length}
-    schema = pa.schema([("name", pa.string()), ("content", pa.binary())])
-    found = read_streams(small_splits, names, lambda uri, file: [(names[uri], file.read())], schema)
-    assert dict(tuples(found)) == {
-        name: content.removeprefix(b"\xef\xbb\xbf") for name, content in contents.items() if content
-    }
+    def read(split, chunks):
+        yield {"length": split.file_length, "content": b"".join(chunks)}
+
+    schema = pa.schema([("_file", pa.int64()), ("length", pa.int64()), ("content", pa.binary())])
+    found = read_splits(small_splits, [file.uri for file in files], read, schema, divide=False)
+    assert tuples(found, "length", "content") == sorted(
+        (len(it), it.removeprefix(b"\xef\xbb\xbf").removesuffix(b"\n") + b"\n")
+        for it in filter(None, contents.values())
+    )
 
 
-@pytest.mark.parametrize("in_memory_bytes", [2**20, 1], ids=["held", "spilled"])
+@pytest.mark.parametrize("in_memory_bytes", [2**20, 1], ids=["held", "streamed"])
 def test_damage_gets_one_verdict_for_every_codec_and_route(
     spark, tmp_path, monkeypatch, in_memory_bytes
 ):

@@ -10,8 +10,9 @@ from gravamen.plans import dashboard_files, descriptions
 from gravamen.plans import warehouse as building
 from gravamen.plans.warehouse import RAW, Warehouse
 from gravamen.queries import warehouse, warehouse_sql
-from gravamen.sources.csv_files import CsvExport
+from gravamen.sources.csv_files import CsvExport, ExportSet
 from gravamen.storage.catalog import CatalogSchema
+from gravamen.storage.files import Folder
 from gravamen.storage.table import Table
 from tests.support import complaint, raw_frame, records, tuples
 
@@ -25,6 +26,52 @@ def test_a_plain_reader_finds_only_the_last_complete_export(spark, tmp_path):
     assert tuples(spark.read.csv(export.path, header=True)) == [("10",), ("11",), ("12",)]
 
 
+@pytest.fixture
+def stop_before_showing(monkeypatch):
+    """Makes the next rename to the given name fail, as if the job had stopped there."""
+    reveal = Folder.reveal
+
+    def arm(doomed):
+        def stopping(folder, pending, name):
+            if name == doomed:
+                monkeypatch.undo()
+                raise InterruptedError
+            reveal(folder, pending, name)
+
+        monkeypatch.setattr(Folder, "reveal", stopping)
+
+    return arm
+
+
+def test_a_rerun_finishes_a_swap_that_stopped_between_its_renames(
+    spark, tmp_path, stop_before_showing
+):
+    export = CsvExport(spark, tmp_path / "numbers")
+    export.replace(spark.range(1))
+    stop_before_showing("numbers")
+    with pytest.raises(InterruptedError):
+        export.replace(spark.range(7, 8))
+    assert not (tmp_path / "numbers").exists() and tuples(export.read()) == [("7",)]
+    with pytest.raises(PySparkException):
+        CsvExport(spark, export.path).replace(spark.sql("SELECT string(raise_error('no')) AS id"))
+    assert tuples(spark.read.csv(export.path, header=True)) == [("7",)]
+
+
+def test_a_set_that_stopped_half_swapped_is_completed(spark, tmp_path, stop_before_showing):
+    def publish(number):
+        exports, rows = ExportSet(spark, tmp_path), spark.sql(f"SELECT {number} AS id")
+        exports.swap_in({name: exports.export(name).prepare(rows) for name in "abc"})
+
+    publish(1)
+    stop_before_showing("b")
+    with pytest.raises(InterruptedError):
+        publish(2)
+    for _ in range(2):
+        ExportSet(spark, tmp_path).finish_swaps()
+        found = spark.read.csv([f"{tmp_path}/{name}" for name in "abc"], header=True)
+        assert tuples(found) == [("2",)] * 3
+
+
 def test_an_export_never_displaces_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not an export")
     for path in (tmp_path, tmp_path / "notes.txt"):
