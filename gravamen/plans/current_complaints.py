@@ -7,9 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gravamen.operators.dedup import last_per_key
 from gravamen.operators.versions import classify_changes, latest_deliveries, latest_hits
-from gravamen.storage.keyed_table import KeyedTable
+from gravamen.storage.batch_log import BatchLog
 from gravamen.storage.scratch import checkpoint
+from gravamen.storage.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -18,14 +20,19 @@ class CurrentComplaints:
     """One row per complaint, with the time of its version and what last happened to the row."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, ["complaint_id"])
+        self._loaded = Table(spark, f"{path}/loaded")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        loaded, merges = self._loaded.read(), self._merges()
+        if not merges.exists():
+            return loaded
+        changes = merges.read().drop("batch")
+        untouched = loaded.join(changes.select("complaint_id"), "complaint_id", "left_anti")
+        return last_per_key(changes, ["complaint_id"], ["version_at"]).unionByName(untouched)
 
     def load(self, raw: DataFrame) -> None:
         """Start over from each complaint's last delivery in the raw table."""
-        self.table.replace(latest_deliveries(raw).withColumn("last_action", F.lit("loaded")))
+        self._loaded.replace(latest_deliveries(raw).withColumn("last_action", F.lit("loaded")))
 
     def merge(self, hits: DataFrame) -> dict[str, int]:
         """Apply search hits all at once, and count the inserted, updated and ignored changes.
@@ -36,6 +43,12 @@ class CurrentComplaints:
         counts = {"inserted": 0, "updated": 0, "ignored": 0}
         counts.update(changes.groupBy("last_action").count().collect())
         if counts["inserted"] or counts["updated"]:
-            self.table.upsert(changes.where("last_action != 'ignored'"))
+            merges = self._merges()
+            merges.append(changes.where("last_action != 'ignored'"), str(len(merges) + 1))
         log.info("Merged search hits: %s", counts)
         return counts
+
+    def _merges(self) -> BatchLog:
+        """The changes since the last load."""
+        since = f"{self._loaded.path}_merges/{self._loaded.version().number}"
+        return BatchLog(self._loaded.spark, since)

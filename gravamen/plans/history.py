@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gravamen.functions.strings import content_digest
 from gravamen.operators.dedup import last_per_key
 from gravamen.operators.staging import CONTENT_COLUMNS
-from gravamen.storage.table import MAX_APPENDED_FOLDERS, Table
+from gravamen.storage.batch_log import BatchLog
 
 _VERSION_COLUMNS = ("version_no", "valid_from", "valid_to", "is_current")
 
@@ -23,11 +23,14 @@ class ComplaintHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.versions = Table(spark, f"{folder}/versions")
-        self._deliveries = Table(spark, f"{folder}/deliveries")
+        self.versions = BatchLog(spark, f"{folder}/versions")
+        self._deliveries = BatchLog(spark, f"{folder}/deliveries")
 
     def read(self) -> DataFrame:
-        return self.versions.read()
+        """Each complaint's versions as the last batch that touched it has derived them."""
+        derived = self.versions.read().drop("batch")
+        newest = derived.groupBy("complaint_id").agg(F.max("revision").alias("revision"))
+        return derived.join(newest, newest.columns, "left_semi").drop("revision")
 
     def as_of(self, instant: datetime) -> DataFrame:
         """The complaints as they stood at ``instant``."""
@@ -35,22 +38,17 @@ class ComplaintHistory:
         return self.read().where((F.col("valid_from") <= instant) & ~has_ended)
 
     def apply(self, staged: DataFrame, batch: str) -> None:
-        """Add a named batch of staged rows. Only its complaints' versions are derived again.
+        """Add a named batch of staged rows. Only its complaints' versions are written again.
 
         Applying the same rows twice changes nothing, under the same name or another.
         """
-        if self.versions.version().batch == batch:
-            return
-        identified = staged.where("complaint_id IS NOT NULL")
-        self._deliveries.append(identified, batch, MAX_APPENDED_FOLDERS)
-        deliveries = self._deliveries.read()
-        if not self.versions.exists():
-            self.versions.replace(complaint_versions(deliveries), batch=batch)
-            return
-        touched = staged.select("complaint_id").distinct()
-        redone = complaint_versions(deliveries.join(touched, "complaint_id", "left_semi"))
-        untouched = self.read().join(touched, "complaint_id", "left_anti")
-        self.versions.replace(redone.unionByName(untouched), batch=batch)
+        self._deliveries.append(staged.where("complaint_id IS NOT NULL"), batch)
+        deliveries, revision = self._deliveries.read(), len(self.versions) + 1
+        if revision > 1:
+            touched = self._deliveries.read_batch(batch).select("complaint_id").distinct()
+            deliveries = deliveries.join(touched, "complaint_id", "left_semi")
+        redone = complaint_versions(deliveries).withColumn("revision", F.lit(revision))
+        self.versions.append(redone, batch)
 
 
 def complaint_versions(staged: DataFrame) -> DataFrame:

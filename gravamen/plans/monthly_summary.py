@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gravamen.functions.sql import literal, named
 from gravamen.reports.common import fill_unknown, fold_labels
-from gravamen.storage.table import MAX_APPENDED_FOLDERS, Table
+from gravamen.storage.batch_log import BatchLog
+from gravamen.storage.table import Table
 
 _CELL = ("received_month", "product")
 
@@ -23,20 +24,18 @@ class MonthlySummary:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.summary = Table(spark, f"{folder}/summary", partition_by="received_month")
-        self._by_company = Table(spark, f"{folder}/by_company")
+        self._by_company = BatchLog(spark, f"{folder}/by_company")
 
     def apply(self, enriched: DataFrame, batch: str) -> list[date]:
         """Add a named batch of complaints and return the months that it touches.
 
         A name counts once, so a stopped refresh is finished by applying the batch again.
         """
-        is_new = f"batch = {literal(batch)}"
-        if not self._by_company.exists() or self._by_company.read().where(is_new).isEmpty():
-            self._by_company.append(_company_counts(enriched, batch), batch, MAX_APPENDED_FOLDERS)
-        known = self._by_company.read()
-        touched = known.where(is_new).select("received_month").distinct()
+        self._by_company.append(_company_counts(enriched, batch), batch)
+        known, is_new = self._by_company.read(), f"added_by = {literal(batch)}"
+        touched = self._by_company.read_batch(batch).select("received_month").distinct()
         months = sorted(month for (month,) in touched.collect())
-        if self.summary.version().batch != batch:
+        if not self.summary.has_batch(batch):
             cells = known.where(F.col("received_month").isin(months)).groupBy(*_CELL)
             summary = cells.agg(
                 *named(
@@ -71,7 +70,9 @@ def _company_counts(enriched: DataFrame, batch: str) -> DataFrame:
         .groupBy(*_CELL, "company")
         .agg(
             *named(
-                complaints="count(*)", untimely="sum(untimely_response_flag)", batch=literal(batch)
+                complaints="count(*)",
+                untimely="sum(untimely_response_flag)",
+                added_by=literal(batch),
             )
         )
         .sortWithinPartitions("received_month")

@@ -25,13 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from gravamen.errors import MissingInput
+from gravamen.functions.sql import identifier
 from gravamen.storage.files import Folder
 from gravamen.storage.journal import Journal
 
 VERSION_COLUMN = "table_version"
-# How many folders a table that is appended to for years should keep.
-MAX_APPENDED_FOLDERS = 32
-_MERGED_FILE_BYTES = 128 * 2**20
 
 Audit = Callable[[DataFrame], object]
 
@@ -42,7 +40,7 @@ class Version:
 
     number: int = 0
     schema: dict[str, Any] | None = None
-    # Data folders, oldest first, by the partition or batch that each holds.
+    # Data folders, by the partition that each holds.
     folders: dict[str, str] = field(default_factory=dict)
     # The batch that led to this state, so that a restarted job can tell it was applied.
     batch: str | None = None
@@ -69,13 +67,13 @@ class Table:
     def read(self) -> DataFrame:
         """The published rows. The result keeps showing them after later writes."""
         version = self.version()
-        return self.read_folders(version, list(version.folders.values())).drop(VERSION_COLUMN)
-
-    def read_folders(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        """Some folders of a version, with a ``table_version`` column that sorts by their age."""
         if not version.number:
             raise MissingInput(f"nothing has been published at {self.path}")
-        return self._scan(StructType.fromJson(version.schema), folders)
+        return self._scan(StructType.fromJson(version.schema), list(version.folders.values()))
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether that batch led to the published rows."""
+        return self.version().batch == batch
 
     def count(self) -> int:
         """The number of published rows; 0 if there is no table yet."""
@@ -86,7 +84,7 @@ class Table:
         before = self.version()
         folders = self._write(df, before)
         if audit:
-            audit(self._scan(df.schema, list(folders.values())).drop(VERSION_COLUMN))
+            audit(self._scan(df.schema, list(folders.values())))
         self._publish(before, df, folders, batch)
 
     def replace_partitions(self, df: DataFrame, batch: str | None = None) -> None:
@@ -96,22 +94,6 @@ class Table:
         before = self.version()
         self._publish(before, df, before.folders | self._write(df, before), batch)
 
-    def append(self, df: DataFrame, batch: str, max_folders: int | None = None) -> None:
-        """Add the rows of a named batch, unless the table holds that batch already.
-
-        With ``max_folders``, at least 2, earlier batches are merged to stay within that number.
-        They keep their rows but lose their names, so only the latest is sure to be recognized.
-        """
-        if self.partition_by:
-            raise ValueError(f"{self.path} is partitioned; replace its partitions instead")
-        before = self.version()
-        slot, earlier = f"batch {batch}", before.folders
-        if slot not in earlier:
-            if max_folders and len(earlier) >= max_folders:
-                earlier = self._merge_newest(before)
-            (folder,) = self._write(df, before).values()
-            self._publish(before, df, earlier | {slot: folder}, batch)
-
     def current_folders(self) -> list[str]:
         """Where the published files are, for tools that read them without this library."""
         return [f"{self.data.path}/{folder}" for folder in self.version().folders.values()]
@@ -127,17 +109,6 @@ class Table:
         written = (name for name in self.data.names() if name.startswith(f"{VERSION_COLUMN}="))
         return [f"{self.data.path}/{name}" for name in written if name not in used]
 
-    def _merge_newest(self, before: Version) -> dict[str, str]:
-        """Merge from the oldest folder that its successors outweigh, so old rows seldom move."""
-        slots, folders = zip(*before.folders.items())
-        sizes = [self.data.bytes_below(folder) for folder in folders]
-        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-        first = min(next(outweighed, len(sizes)), len(sizes) - 2)
-        rows = self.read_folders(before, folders[first:]).drop(VERSION_COLUMN)
-        files = sum(sizes[first:]) // _MERGED_FILE_BYTES + 1
-        (merged,) = self._write(rows.coalesce(files), before).values()
-        return dict(zip(slots[:first], folders)) | {f"up to version {before.number}": merged}
-
     def _write(self, df: DataFrame, before: Version) -> dict[str, str]:
         name = f"{VERSION_COLUMN}={before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(f"{self.data.path}/{name}", partitionBy=self.partition_by)
@@ -160,8 +131,7 @@ class Table:
         return last[1]
 
     def _list(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        schema = StructType(list(schema)).add(VERSION_COLUMN, StringType())
-        reader = self.spark.read.schema(schema).option("basePath", self.data.path)
+        stored = StructType(list(schema)).add(VERSION_COLUMN, StringType())
+        reader = self.spark.read.schema(stored).option("basePath", self.data.path)
         rows = reader.parquet(*(f"{self.data.path}/{folder}" for folder in folders))
-        # Spark moves a partition column to the end.
-        return rows.select(schema.names) if self.partition_by else rows
+        return rows.selectExpr(*map(identifier, schema.names))

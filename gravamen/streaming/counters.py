@@ -1,4 +1,4 @@
-"""Running totals. Spark keeps them as state, and each batch upserts only those it changed."""
+"""Running totals. Spark keeps them as state, and each batch appends only those it changed."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from gravamen.functions.sql import named
 from gravamen.operators.narratives import urgency_categories, usable_narratives
 from gravamen.operators.staging import enrich_complaints, stage_complaints
 from gravamen.reports.common import fill_unknown, fold_labels
-from gravamen.storage.keyed_table import KeyedTable
-from gravamen.streaming.job import StreamingJob
+from gravamen.storage.batch_log import BatchLog
+from gravamen.streaming.job import StreamingJob, latest_updates
 
 LATE_AFTER_HOURS = 30 * 24
 _MICROS_PER_HOUR = 3_600_000_000
@@ -20,15 +20,15 @@ class _Counters(StreamingJob):
     keys: tuple[str, ...]
 
     @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/totals", self.keys)
+    def updates(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/totals")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return latest_updates(self.updates, self.keys)
 
     def _count(self, rows: DataFrame, **aggregates: str) -> StreamingQuery:
         totals = rows.groupBy(*self.keys).agg(*named(**aggregates))
-        return self._start_batches(totals, self.table.upsert, self.table.stored, mode="update")
+        return self._start_batches(totals, self.updates.append, self.updates, mode="update")
 
 
 class DailyVolumeStream(_Counters):

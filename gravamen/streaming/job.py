@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gravamen.operators.dedup import last_per_key
+from gravamen.storage.batch_log import BatchLog
 from gravamen.storage.scratch import is_single_machine
-from gravamen.storage.table import MAX_APPENDED_FOLDERS, Table
+from gravamen.storage.table import Table
 
 # No job drops late rows, so state is never evicted. RocksDB keeps it on disk instead of on the
 # heap, and uploads only each batch's changes.
@@ -52,7 +54,7 @@ class StreamingJob:
         self,
         rows: DataFrame,
         store: Callable[[DataFrame, str], None],
-        written_last: Table,
+        written_last: Table | BatchLog,
         mode: str = "append",
     ) -> StreamingQuery:
         """Hand each micro-batch and its name to ``store``, until ``written_last`` shows that name.
@@ -61,7 +63,7 @@ class StreamingJob:
         """
 
         def store_once(batch: DataFrame, number: int) -> None:
-            if written_last.version().batch == str(number):
+            if written_last.has_batch(str(number)):
                 # Spark saves its own state only while a batch is computed.
                 batch.write.format("noop").mode("append").save()
             else:
@@ -70,10 +72,17 @@ class StreamingJob:
         return self._start(rows.writeStream.outputMode(mode).foreachBatch(store_once))
 
 
-def set_aside(rows: DataFrame, table: Table, batch: str) -> None:
+def set_aside(rows: DataFrame, log: BatchLog, batch: str) -> None:
     """Append a batch's rejected rows. The many batches without any add no files."""
-    if not table.exists() or not rows.isEmpty():
-        table.append(rows, batch, MAX_APPENDED_FOLDERS)
+    if not log.exists() or not rows.isEmpty():
+        log.append(rows, batch)
+
+
+def latest_updates(log: BatchLog, keys: Sequence[str]) -> DataFrame:
+    """Of the rows that a stream in update mode has appended, the last of each key."""
+    updates = log.read()
+    numbered = updates.withColumn("batch", updates["batch"].cast("long"))
+    return last_per_key(numbered, keys, ["batch"]).drop("batch")
 
 
 @contextmanager

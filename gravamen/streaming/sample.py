@@ -10,6 +10,7 @@ from gravamen.operators.sampling import DEFAULT_SEED
 from gravamen.periods import CompleteMonths
 from gravamen.plans.running_sample import RunningSample
 from gravamen.sources.archives import BulkExport
+from gravamen.storage.batch_log import BatchLog
 from gravamen.storage.table import Table
 from gravamen.streaming.job import StreamingJob, set_aside
 
@@ -22,9 +23,9 @@ class SampleStream(StreamingJob):
         return Table(self.spark, f"{self.folder}/sample")
 
     @property
-    def unusable(self) -> Table:
+    def unusable(self) -> BatchLog:
         """The verdicts on the archives that gave no records."""
-        return Table(self.spark, f"{self.folder}/unusable_archives")
+        return BatchLog(self.spark, f"{self.folder}/unusable_archives")
 
     def start(
         self, archives: DataFrame, period: CompleteMonths, size: int, seed: int = DEFAULT_SEED

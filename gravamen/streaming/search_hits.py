@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gravamen.functions.sql import computed_once, named
 from gravamen.functions.strings import blank_to_null
 from gravamen.sources.search import HIT_ORDER, distinct_responses, parsed_hits
-from gravamen.storage.keyed_table import KeyedTable
-from gravamen.storage.table import Table
-from gravamen.streaming.job import StreamingJob, set_aside
+from gravamen.storage.batch_log import BatchLog
+from gravamen.streaming.job import StreamingJob, latest_updates, set_aside
 
 TRACKED_FIELDS = ("company", "product", "company_response", "timely")
 
@@ -24,20 +23,20 @@ class ComplaintStateStream(StreamingJob):
     """
 
     @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/complaints", ["complaint_id"])
+    def updates(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/complaints")
 
     @property
-    def unreadable(self) -> Table:
+    def unreadable(self) -> BatchLog:
         """The responses that were set aside."""
-        return Table(self.spark, f"{self.folder}/unreadable")
+        return BatchLog(self.spark, f"{self.folder}/unreadable")
 
     def start(self, responses: DataFrame) -> StreamingQuery:
         states = _states(distinct_responses(responses))
-        return self._start_batches(states, self._store, self.table.stored, mode="update")
+        return self._start_batches(states, self._store, self.updates, mode="update")
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
+        return latest_updates(self.updates, ["complaint_id"]).selectExpr(
             "complaint_id",
             *(f"latest.{name}" for name in TRACKED_FIELDS),
             "first_fetched_at",
@@ -50,7 +49,7 @@ class ComplaintStateStream(StreamingJob):
         try:
             unreadable = states.where("unreadable IS NOT NULL").select("unreadable.*")
             set_aside(unreadable, self.unreadable, batch)
-            self.table.upsert(states.where("unreadable IS NULL").drop("unreadable"), batch)
+            self.updates.append(states.where("unreadable IS NULL").drop("unreadable"), batch)
         finally:
             states.unpersist()
 

@@ -18,6 +18,7 @@ def test_loads_in_any_order_give_the_history_of_a_rebuild(spark, tmp_path):
     assert history.read().count() == 2
     for batch in ("late", "late", "late again"):
         history.apply(staged.where(is_late), batch)
+    assert set(tuples(history.versions.read_batch("late"), "complaint_id")) == {("1",)}
     shown = ("complaint_id", "version_no", "state", "raw_row_id", "valid_to", "is_current")
     assert tuples(history.read(), *shown) == [
         ("1", 1, "CA", 1, utc("2026-01-03"), False),

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gravamen.errors import BadSettings, GateFailed, MissingInput
+from gravamen.storage.batch_log import BatchLog
 from gravamen.storage.journal import Journal
-from gravamen.storage.keyed_table import KeyedTable
 from gravamen.storage.scratch import checkpoint, scratch_table, shared_folder
 from gravamen.storage.table import Table
+from gravamen.streaming.job import latest_updates
 from tests.support import tuples
 
 
@@ -49,33 +50,25 @@ def test_of_two_overlapping_writers_the_later_fails(spark, tmp_path):
     assert tuples(table.read()) == [(2, "fast")]
 
 
-def test_a_batch_is_appended_once(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    for batch in "aba":
-        table.append(rows(spark, f"(1, '{batch}')"), batch)
-    assert tuples(table.read()) == [(1, "a"), (1, "b")]
+def test_a_batch_is_appended_once_and_whole_for_any_reader(spark, tmp_path):
+    log = BatchLog(spark, tmp_path)
+    for batch in ["a", "b/c d=*", "a"]:
+        log.append(rows(spark, f"(1, '{batch}')"), batch)
+    with pytest.raises(PySparkException):
+        log.append(spark.range(9).selectExpr("IF(id < 8, id, raise_error('stopped')) AS k"), "e")
+    expected = [(1, "a", "a"), (1, "b/c d=*", "b/c d=*")]
+    assert tuples(log.read()) == tuples(spark.read.parquet(str(tmp_path))) == expected
+    assert tuples(log.read_batch("b/c d=*")) == [expected[1][:2]] and not log.has_batch("e")
 
 
-def test_a_long_lived_table_merges_its_small_batches_and_leaves_a_large_one(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    table.append(spark.range(5_000).selectExpr("-1 AS k", "md5(string(id)) AS v"), "first", 4)
-    (large,) = table.current_folders()
-    for batch in range(7):
-        for _ in range(2):
-            table.append(rows(spark, f"({batch}, 'small')"), str(batch), max_folders=4)
-        assert len(table.current_folders()) <= 4 and large in table.current_folders()
-    assert tuples(table.read().groupBy("k").count()) == [(-1, 5_000), *((k, 1) for k in range(7))]
-
-
-def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, ["k"], max_pending=2), {}
-    for batch, keys in enumerate([(1, 2), (2, 3), (3, 4), (1, 4)]):
+def test_the_last_update_of_each_key_wins_and_a_replay_changes_nothing(spark, tmp_path):
+    log, expected = BatchLog(spark, tmp_path), {}
+    for batch, keys in enumerate([(1, 2), (2, 3), (3, 4), (1, 4)], 8):
         changes = rows(spark, ", ".join(f"({key}, {batch})" for key in keys))
-        table.upsert(changes, str(batch))
-        table.upsert(changes.selectExpr("k", "-1 AS v"), str(batch))
+        log.append(changes, str(batch))
+        log.append(changes.selectExpr("k", "-1 AS v"), str(batch))
         expected |= dict.fromkeys(keys, batch)
-        assert tuples(table.read()) == sorted(expected.items())
-    assert len(table.stored.current_folders()) == 2
+        assert tuples(latest_updates(log, ["k"])) == sorted(expected.items())
 
 
 def test_a_journal_counts_and_returns_its_entries(spark, tmp_path):

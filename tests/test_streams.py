@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gravamen.periods import CompleteMonths
+from gravamen.storage.batch_log import BatchLog
 from gravamen.storage.table import Table
 from gravamen.streaming.arrivals import backfill, watch_folder
 from gravamen.streaming.counters import DailyVolumeStream, UrgentAlertStream
@@ -51,17 +52,20 @@ def raw(spark, tmp_path):
 @pytest.fixture
 def crash_then_resume(monkeypatch):
     """Run a stream that dies right after publishing a given table, and then run it again."""
-    publish = Table._publish
 
     def run(start, table_name):
-        def publish_and_die(table, *arguments):
-            publish(table, *arguments)
-            if table.path.endswith(table_name):
-                raise RuntimeError("simulated crash")
+        def then_die(publish):
+            def publish_and_die(table, *arguments):
+                publish(table, *arguments)
+                if table.path.endswith(table_name):
+                    raise RuntimeError("simulated crash")
+
+            return publish_and_die
 
         crash = pytest.raises(StreamingQueryException, match="simulated")
         with monkeypatch.context() as patch, crash:
-            patch.setattr(Table, "_publish", publish_and_die)
+            patch.setattr(Table, "_publish", then_die(Table._publish))
+            patch.setattr(BatchLog, "append", then_die(BatchLog.append))
             start().awaitTermination()
         start().awaitTermination()
 

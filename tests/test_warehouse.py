@@ -96,8 +96,7 @@ def test_a_late_batch_rewrites_only_its_months(spark, tmp_path):
     assert kept.endswith("2026-04-01")
 
 
-def test_a_batch_still_counts_once_after_its_folder_was_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("gravamen.plans.monthly_summary.MAX_APPENDED_FOLDERS", 2)
+def test_a_batch_still_counts_once_after_later_ones(spark, tmp_path):
     summary, one = MonthlySummary(spark, tmp_path), enriched_frame(spark, [complaint("1")])
     for batch in "abca":
         summary.apply(one, batch)
