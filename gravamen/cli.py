@@ -22,6 +22,7 @@ from gravamen.plans import dashboard_files
 from gravamen.plans.backfill import Backfill
 from gravamen.plans.conform import ConformedExport
 from gravamen.plans.extract import SAMPLE_SIZE, extract_snapshot
+from gravamen.plans.incremental import IncrementalWarehouse
 from gravamen.plans.load import LOADED, load_feature_file
 from gravamen.plans.narrative_features import build_narrative_features
 from gravamen.plans.refresh import Refresh, Workspace
@@ -95,10 +96,21 @@ def load_features(spark: SparkSession, options: Options) -> None:
 def build(spark: SparkSession, options: Options) -> None:
     """Rebuild the warehouse, or the named relations and what they depend on."""
     warehouse = _workspace(spark, options).warehouse()
-    warehouse.build(*options.relations, strict=options.strict)
+    given = {name: warehouse.read(name) for name in options.keep}
+    warehouse.build(*options.relations, strict=options.strict, given=given)
     _show(warehouse.inventory(*options.relations).orderBy("relation_name"))
 
 
+def update(spark: SparkSession, options: Options) -> None:
+    """Apply a batch of raw rows to the warehouse of current complaints, without a rebuild."""
+    workspace, folder = _workspace(spark, options), f"{options.workspace}/current_warehouse"
+    live = IncrementalWarehouse(folder, workspace.features.read(), workspace.date_formats)
+    done = live.apply(spark.read.parquet(options.rows), options.batch)
+    print(f"{done.inserted} inserted, {done.replaced} replaced and {done.set_aside} set aside")
+    for check, (expected, actual) in done.discrepancies.items():
+        print(f"{check} accounts for {actual} of {expected}")
+
+
 def verify(spark: SparkSession, options: Options) -> None:
     """Run all assertions, or the named suites, and fail if any is violated."""
     warehouse = _workspace(spark, options).warehouse()
@@ -240,6 +252,10 @@ def _parser() -> argparse.ArgumentParser:
     building = add(build, space)
     building.add_argument("relations", nargs="*")
     building.add_argument("--strict", action="store_true", help="stop on an unreadable date")
+    building.add_argument("--keep", action="append", default=[], help="a table to use as stored")
+    updating = add(update, space)
+    updating.add_argument("batch", help="a name for these rows; each name is applied once")
+    updating.add_argument("rows", help="Parquet with the columns of the raw table")
     add(verify, space).add_argument("suites", nargs="*", help=", ".join(SUITE_NAMES))
     whole = add(refresh, space, source, export, words, model)
     whole.add_argument("--until", metavar="STAGE", help="stop after this stage")

@@ -1,7 +1,7 @@
 """Complaints summed by their labels: the one aggregate behind the dimensions and the marts.
 
-A *cell* stands for all complaints with the same labels. There are far fewer cells than
-complaints, so keys are hashed and distinct values counted over cells, never over raw rows.
+A *cell* stands for all complaints with the same labels. A *member* is what a key is the hash of,
+so members can be grouped and counted as they are, and only a mart's own rows need hashing.
 """
 
 from __future__ import annotations
@@ -9,19 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from gravamen.functions.keys import UNKNOWN_MEMBER
 from gravamen.functions.sql import named
-from gravamen.operators.star import key_columns
 
-KEY_LABELS = {
+RISK_LABELS = ("company", "product", "sub_product", "issue", "sub_issue", "state")
+# How a cell spells each risk key's member.
+SPELLINGS = {
     "company_key": ("company",),
     "product_key": ("product", "sub_product"),
     "issue_key": ("issue", "sub_issue"),
-    "geography_key": ("state",),
+    "geography_key": (f"coalesce(state, '{UNKNOWN_MEMBER}')",),
 }
-RISK_KEYS = tuple(KEY_LABELS)
-RISK_LABELS = tuple(label for labels in KEY_LABELS.values() for label in labels)
+RISK_KEYS = tuple(SPELLINGS)
 COUNTS = {
     "complaint_count": "count(*)",
     "timely_responses": "sum(timely_response_flag)",
@@ -29,29 +29,39 @@ COUNTS = {
 }
 
 
+def member(key: str) -> str:
+    """SQL for a cell's member of that key; null where the key is."""
+    parent, *children = SPELLINGS[key]
+    return "lower({})".format(" || '|' || ".join([parent, *(f"nvl({it}, '')" for it in children)]))
+
+
 def complaint_cells(enriched: DataFrame, *further_labels: str, **aggregates: str) -> DataFrame:
-    """The ``COUNTS`` and the four risk keys of every combination of labels."""
-    cells = enriched.groupBy(*RISK_LABELS, *further_labels).agg(*named(**COUNTS, **aggregates))
-    return cells.withColumns({key: key_columns()[key] for key in RISK_KEYS})
+    """The ``COUNTS`` of every combination of labels."""
+    return enriched.groupBy(*RISK_LABELS, *further_labels).agg(*named(**COUNTS, **aggregates))
 
 
-def paired_cells(enriched: DataFrame, key: str) -> DataFrame:
-    """Cells for the mart of ``key`` alone: its labels beside those of one other key at a time.
+def member_facets(cells: DataFrame, key: str) -> DataFrame:
+    """Each ``member`` of ``key`` once with each of its spellings and each member that it meets.
 
-    Pairs stay few even where combinations of all labels are many. Keys outside a pair are null,
-    and one kind of pair carries the ``COUNTS``, so that each complaint counts once.
+    ``facet`` is the place in ``RISK_KEYS`` of the key that ``label`` and ``sub_label`` belong to.
+    Only the spellings carry the ``COUNTS``, so that each complaint counts once. However many rows a
+    member has, they are spread by their labels.
     """
-    others = [other for other in RISK_KEYS if other != key]
-    partner = " ".join(f"WHEN grouping({KEY_LABELS[it][0]}) = 0 THEN '{it}'" for it in others)
-    pairs = (
-        enriched.groupBy(*RISK_LABELS)
-        .agg(*named(**COUNTS))
-        .groupingSets([[*KEY_LABELS[key], *KEY_LABELS[it]] for it in others], *RISK_LABELS)
-        .agg(*named(**{name: f"sum({name})" for name in COUNTS}, partner=f"CASE {partner} END"))
+
+    def facet(other: str) -> list[str]:
+        if other == key:
+            return [*(*SPELLINGS[key], "string(NULL)")[:2], *COUNTS]
+        return [member(other), "string(NULL)", *["0L"] * len(COUNTS)]
+
+    rows = ", ".join(", ".join([str(place), *facet(it)]) for place, it in enumerate(RISK_KEYS))
+    columns = f"facet, label, sub_label, {', '.join(COUNTS)}"
+    return (
+        cells.where(f"{SPELLINGS[key][0]} IS NOT NULL")
+        .selectExpr("*", f"{member(key)} AS member")
+        .selectExpr("member", f"stack({len(RISK_KEYS)}, {rows}) AS ({columns})")
+        .groupBy("member", "facet", "label", "sub_label")
+        .agg(*named(**{name: f"sum({name})" for name in COUNTS}))
     )
-    keys = {it: F.when(F.col("partner") == it, key_columns()[it]) for it in others}
-    counts = {name: F.expr(f"IF(partner = '{others[0]}', {name}, 0)") for name in COUNTS}
-    return pairs.withColumns({key: key_columns()[key], **keys, **counts}).drop("partner")
 
 
 def warehouse_cells(enriched: DataFrame) -> DataFrame:

@@ -92,13 +92,15 @@ def join_stored(
     return lookup_join(rows, table, on, how, size_of(table))
 
 
-def salts_needed(keys: DataFrame) -> DataFrame:
+def salts_needed(keys: DataFrame, tasks: int | None = None, total: int | None = None) -> DataFrame:
     """Each value of the only column that is too frequent for one task, and its number of parts.
 
-    The parts add up to a small multiple of the shuffle partitions, which bounds the result.
+    The parts add up to a small multiple of the ``tasks``, by default the shuffle partitions, which
+    bounds the result. Pass ``total`` if the number of rows is known.
     """
-    parts = _PARTS_PER_TASK * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, parts * _SAMPLED_ROWS_PER_PART / max(keys.count(), 1))
+    tasks = tasks or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = _PARTS_PER_TASK * tasks * _SAMPLED_ROWS_PER_PART
+    fraction = min(1.0, sampled / max(keys.count() if total is None else total, 1))
     counts = keys.toDF("key").sample(fraction=fraction, seed=0).groupBy("key").count()
     salts = F.ceil(F.col("count") / _SAMPLED_ROWS_PER_PART).cast("int")
     return checkpoint(counts.select("key", salts.alias("salts")).where("salts > 1"))

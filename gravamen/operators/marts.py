@@ -1,7 +1,7 @@
 """The marts: the fact summarized by company, product, issue, state and month, and by narrative.
 
-Where a ``fact`` is summarized, the cells of :mod:`gravamen.operators.cells` do as well and cost
-less.
+The four risk marts are built from the cells of :mod:`gravamen.operators.cells`, which hold both the
+names and the counts, so they need no join to a dimension.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from gravamen.functions.numbers import rounded_mean, rounded_percent
 from gravamen.functions.sql import named
-from gravamen.operators.cells import COUNTS, as_cells
-from gravamen.operators.dedup import first_per_key
-from gravamen.operators.joins import lookup_join
-from gravamen.operators.ranking import period_change, volume_rank
+from gravamen.operators.cells import COUNTS, RISK_KEYS, as_cells, member, member_facets
+from gravamen.operators.joins import join_stored
+from gravamen.operators.ranking import period_change, with_totals
 from gravamen.storage.scratch import checkpoint
 
 # How widely a group's complaints spread: each measure and the fact key whose values it counts.
@@ -24,6 +23,7 @@ REACH = {
     "distinct_issues": "issue_key",
     "distinct_states": "geography_key",
 }
+_SUMS = {name: f"sum({name})" for name in COUNTS}
 _RESPONSE_COLUMNS = (
     "timely_responses",
     "untimely_responses",
@@ -45,35 +45,36 @@ NARRATIVE_FACT_COLUMNS = (
 def risk_measures(fact: DataFrame, key: str, *within: str) -> DataFrame:
     """Volume, timeliness and exact reach for each non-null ``key``, optionally within groups.
 
-    Rates divide by all complaints, so with unknown timeliness they add up to less than 100.
+    Rates divide by all complaints, so with unknown timeliness they add up to less than 100. Cells
+    that have the ``key`` do as well as a fact.
     """
-    counts = named(**{name: f"sum({name})" for name in COUNTS}, **_reach_of(key))
-    rates = {
-        "timely_response_pct": rounded_percent("timely_responses", "complaint_count"),
-        "untimely_response_pct": rounded_percent("untimely_responses", "complaint_count"),
-    }
     cells = as_cells(fact, [key, *within])
-    return cells.where(f"{key} IS NOT NULL").groupBy(key, *within).agg(*counts).withColumns(rates)
+    reach = {
+        name: f"count(DISTINCT {other if other in cells.columns else member(other)})"
+        for name, other in _reach_of(key).items()
+    }
+    groups = cells.where(f"{key} IS NOT NULL").groupBy(key, *within)
+    return _with_rates(groups.agg(*named(**_SUMS, **reach)))
 
 
-def company_risk(fact: DataFrame, companies: DataFrame) -> DataFrame:
+def company_risk(cells: DataFrame) -> DataFrame:
     """Volume, share, timeliness, reach and rank of every company."""
-    return _risk_mart(fact, companies, "company_key", "company_rank")
+    return _risk_mart(cells, "company_key", ["company_name"], "company_rank")
 
 
-def product_risk(fact: DataFrame, products: DataFrame) -> DataFrame:
+def product_risk(cells: DataFrame) -> DataFrame:
     """Volume, share, timeliness, reach and rank of every product and sub-product pair."""
-    return _risk_mart(fact, _smallest_spellings(products), "product_key", "product_rank")
+    return _risk_mart(cells, "product_key", ["product_name", "sub_product_name"], "product_rank")
 
 
-def issue_risk(fact: DataFrame, issues: DataFrame) -> DataFrame:
+def issue_risk(cells: DataFrame) -> DataFrame:
     """Volume, share, timeliness, reach and rank of every issue and sub-issue pair."""
-    return _risk_mart(fact, _smallest_spellings(issues), "issue_key", "issue_rank")
+    return _risk_mart(cells, "issue_key", ["issue_name", "sub_issue_name"], "issue_rank")
 
 
-def geography_risk(fact: DataFrame, states: DataFrame) -> DataFrame:
+def geography_risk(cells: DataFrame) -> DataFrame:
     """Volume, share, timeliness, reach and rank of every state."""
-    return _risk_mart(fact, _smallest_spellings(states), "geography_key", "state_rank")
+    return _risk_mart(cells, "geography_key", ["state_code"], "state_rank")
 
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
@@ -94,9 +95,12 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
 
 
 def narrative_mart(features: DataFrame, fact: DataFrame) -> DataFrame:
-    """Staged narrative features with the keys of their complaint, once per fact row."""
+    """Staged narrative features with the keys of their complaint, once per fact row.
+
+    The features are read twice, first to measure them.
+    """
     complaints = fact.selectExpr(*NARRATIVE_FACT_COLUMNS)
-    return narrative_mart_columns(lookup_join(complaints, features, "complaint_id"))
+    return narrative_mart_columns(join_stored(complaints, features, "complaint_id"))
 
 
 def narrative_mart_columns(pairs: DataFrame, *carried: str) -> DataFrame:
@@ -161,28 +165,41 @@ def topic_load_report(features: DataFrame) -> DataFrame:
     )
 
 
-def _risk_mart(fact: DataFrame, members: DataFrame, key: str, rank: str) -> DataFrame:
-    """Aggregate first and name afterwards, so that the join sees one row per member."""
-    mart = checkpoint(risk_measures(fact, key).join(members, key))
+def _risk_mart(cells: DataFrame, key: str, names: list[str], rank: str) -> DataFrame:
+    """One row per member, under its smallest spelling.
+
+    Ties share a rank and leave no gap, so a rank is a place among the distinct counts. N complaints
+    have at most sqrt(2N) of those, and a count of c is among the c smallest.
+    """
+    own, reach = RISK_KEYS.index(key), _reach_of(key)
+    met = {it: f"count(label) FILTER (WHERE facet = {RISK_KEYS.index(reach[it])})" for it in reach}
+    spelling = f"min(struct(label, sub_label)) FILTER (WHERE facet = {own})"
+    members = member_facets(cells, key).groupBy("member")
+    mart = checkpoint(members.agg(*named(**_SUMS, **met, spelling=spelling)))
+    totals = {"total": "sum(complaint_count)", "levels": "sort_array(collect_set(complaint_count))"}
     return (
-        volume_rank(mart, "complaint_count", rank, total="total")
+        _with_rates(with_totals(mart, **totals))
         .withColumn("complaint_share_pct", rounded_percent("complaint_count", "total"))
         .selectExpr(
-            *members.columns,
+            f"md5(member) AS {key}",
+            *(f"spelling.{part} AS {name}" for part, name in zip(("label", "sub_label"), names)),
             "complaint_count",
             "complaint_share_pct",
             *_RESPONSE_COLUMNS,
-            *_reach_of(key),
-            rank,
+            *reach,
+            f"size(levels) + 1 - array_position(levels, complaint_count) AS {rank}",
         )
     )
 
 
-def _smallest_spellings(dimension: DataFrame) -> DataFrame:
-    """One row per key, so that case variants can't multiply a member's complaints."""
-    key, *labels = dimension.columns
-    return first_per_key(dimension, [key], labels)
+def _with_rates(counts: DataFrame) -> DataFrame:
+    return counts.withColumns(
+        {
+            "timely_response_pct": rounded_percent("timely_responses", "complaint_count"),
+            "untimely_response_pct": rounded_percent("untimely_responses", "complaint_count"),
+        }
+    )
 
 
 def _reach_of(key: str) -> dict[str, str]:
-    return {name: f"count(DISTINCT {other})" for name, other in REACH.items() if other != key}
+    return {name: other for name, other in REACH.items() if other != key}

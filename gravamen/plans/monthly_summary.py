@@ -46,8 +46,7 @@ class MonthlySummary:
                     written_by=literal(batch),
                 )
             )
-            one_file_each = summary.repartition(max(len(months), 1), "received_month")
-            self.summary.replace_partitions(one_file_each, batch)
+            self.summary.replace_partitions(summary, batch)
         return months
 
     def read(self) -> DataFrame:

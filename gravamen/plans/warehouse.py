@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from gravamen.errors import GateFailed, MissingInput
 from gravamen.functions.sql import identifier, literal, named
 from gravamen.operators import cells, marts, scoring, staging, star
+from gravamen.operators.colocation import SALT, SaltedBuckets
 from gravamen.operators.frames import require_columns, small_frame, union_all
 from gravamen.plans import descriptions
 from gravamen.plans.overlap import overlapping
@@ -19,10 +20,11 @@ from gravamen.quality.gates import date_gate
 from gravamen.schemas import FEATURE_FIELDS, RAW_COMPLAINTS
 from gravamen.storage.catalog import CatalogSchema
 from gravamen.storage.scratch import scratch_table
-from gravamen.storage.table import Table
+from gravamen.storage.table import Bucketed, Table
 
 RAW = "raw_complaints"
 FEATURES = "load_narrative_features"
+FACT = "complaint_fact"
 SOURCE_COLUMNS = {RAW: RAW_COMPLAINTS.names, FEATURES: (*FEATURE_FIELDS, "loaded_at")}
 
 Sources = Mapping[str, DataFrame]
@@ -47,8 +49,8 @@ def _table(build: Callable[..., DataFrame], *inputs: str) -> Relation:
     return Relation("table", build, inputs)
 
 
-def _risk_table(mart: Callable[..., DataFrame], dimension: Callable[..., DataFrame]) -> Relation:
-    return Relation("table", lambda it: mart(it, dimension(it)), ("cells",), (dimension.__name__,))
+def _risk_table(mart: Callable[..., DataFrame], dimension: str) -> Relation:
+    return Relation("table", mart, ("cells",), (dimension,))
 
 
 def _calendar(summed: DataFrame) -> DataFrame:
@@ -66,17 +68,19 @@ RELATIONS = {
     "geography_dimension": _table(star.geography_dimension, "cells"),
     "channel_dimension": _table(star.channel_dimension, "cells"),
     "date_dimension": _table(_calendar, "cells"),
-    "company_risk": _risk_table(marts.company_risk, star.company_dimension),
-    "product_risk": _risk_table(marts.product_risk, star.product_dimension),
-    "issue_risk": _risk_table(marts.issue_risk, star.issue_dimension),
-    "geography_risk": _risk_table(marts.geography_risk, star.geography_dimension),
+    "company_risk": _risk_table(marts.company_risk, "company_dimension"),
+    "product_risk": _risk_table(marts.product_risk, "product_dimension"),
+    "issue_risk": _risk_table(marts.issue_risk, "issue_dimension"),
+    "geography_risk": _risk_table(marts.geography_risk, "geography_dimension"),
     "monthly_trend": _table(marts.monthly_trend, "cells"),
     "company_risk_score": _table(scoring.company_risk_score, "company_risk"),
     "narrative_mart": _table(marts.narrative_mart, "stage_narrative_features", "complaint_fact"),
 }
 # The raw table is summed once, into scratch space, for eleven of the tables.
 _STEPS = RELATIONS | {"cells": Relation("step", cells.warehouse_cells, ("enrich_complaints",))}
-PARTITIONS = {"complaint_fact": "received_month"}
+PARTITIONS = {FACT: "received_month"}
+# About how many fact rows one task joins to their features.
+ROWS_PER_BUCKET = 4_000_000
 
 
 class Warehouse:
@@ -84,6 +88,9 @@ class Warehouse:
 
     With a ``schema``, the tables are also published under that name in the session's catalog.
     ``date_formats`` are tried after the usual forms of a date.
+
+    The fact is stored by month, and within a month in buckets by complaint ID. The one shuffle that
+    sizes its files thus also serves every later join to the features.
     """
 
     def __init__(
@@ -92,30 +99,51 @@ class Warehouse:
         sources: Sources,
         schema: str | None = None,
         date_formats: Sequence[str] = (),
+        rows_per_bucket: int = ROWS_PER_BUCKET,
     ) -> None:
         self.folder = str(folder).rstrip("/")
         self.sources = sources
         self.schema = schema
         self.date_formats = tuple(date_formats)
+        self.rows_per_bucket = rows_per_bucket
         self.spark = next(iter(sources.values())).sparkSession
         self._tables: dict[str, Table] = {}
         stage = partial(staging.stage_complaints, date_formats=self.date_formats)
-        self._steps = _STEPS | {"stage_complaints": _view(stage, RAW)}
+        self._steps = _STEPS | {
+            "stage_complaints": _view(stage, RAW),
+            "narrative_mart": _table(self.join_narratives, *RELATIONS["narrative_mart"].inputs),
+        }
 
-    def build(self, *names: str, strict: bool = False) -> None:
+    def build(self, *names: str, strict: bool = False, given: Sources | None = None) -> None:
         """Rebuild the named relations and all they depend on; without names, everything.
 
+        Relations and steps that are ``given`` are taken as they are. Give the stored fact, for
+        instance, to renew the narrative mart after a feature load without moving a complaint.
+
         Each table is counted and then replaced all at once, so a stopped build leaves none half
         written and can simply be run again. Unreadable dates are reported; with ``strict`` they
         stop the build before it changes anything. ``spark.sql`` finds everything built by name.
         """
-        needed = _checked_dependencies(self.sources, names or RELATIONS)
+        known = {**self.sources, **(given or {})}
+        needed = _checked_dependencies(known, names or RELATIONS)
         with overlapping(self.spark) as start:
             if RAW in needed:
                 gate = start(date_gate, self.sources[RAW], strict, self.date_formats)
                 if strict:
                     gate.result()
-            _resolve(self.sources, needed, self._steps, partial(self._publish, self._catalog()))
+            _resolve(known, needed, self._steps, partial(self._publish, self._catalog()))
+
+    def join_narratives(self, features: DataFrame, fact: DataFrame) -> DataFrame:
+        """The narrative mart of the stored ``fact``, bucket by bucket if that has buckets."""
+        table = self.table(FACT)
+        if not (recorded := table.version().layout):
+            return marts.narrative_mart(features, fact)
+        layout = SaltedBuckets(**recorded)
+        stored = fact.drop(table.partition_by).schema.add(SALT, "integer")
+        complaints = layout.buckets.read(self.spark, table.location(), stored)
+        copies = layout.store_copies(features, "bucketed-features")
+        pairs = layout.join(complaints.selectExpr(*marts.NARRATIVE_FACT_COLUMNS, SALT), copies)
+        return marts.narrative_mart_columns(pairs)
 
     def read(self, name: str) -> DataFrame:
         """A source, a view, or the published rows of a table."""
@@ -172,16 +200,25 @@ class Warehouse:
 
     def _publish(self, catalog: CatalogSchema | None, name: str, rows: DataFrame) -> DataFrame:
         if RELATIONS[name].kind == "table":
-            table, computed = self.table(name), Observation()
-            counted = rows.observe(computed, *named(rows="count(*)"))
-            table.replace(
-                counted, lambda written: _require_rows(name, written, computed.get["rows"])
-            )
+            (self._store_bucketed if name == FACT else self._store)(name, rows)
             self._name_in(catalog, name)
-            rows = table.read()
+            rows = self.table(name).read()
         rows.createOrReplaceTempView(name)
         return rows
 
+    def _store(self, name: str, rows: DataFrame) -> None:
+        counted = rows.observe(computed := Observation(), *named(rows="count(*)"))
+        self.table(name).replace(counted, lambda it: _require_rows(name, it, computed.get["rows"]))
+
+    def _store_bucketed(self, name: str, rows: DataFrame) -> None:
+        total = rows.count()
+        layout = SaltedBuckets.fit(rows, "complaint_id", total, self.rows_per_bucket)
+        self.table(name).replace(
+            layout.salted(rows),
+            lambda written: _require_rows(name, written, total),
+            bucketed=Bucketed(layout.buckets, vars(layout), hidden=[SALT]),
+        )
+
 
 def derive(sources: Sources, names: Iterable[str]) -> dict[str, DataFrame]:
     """The named relations straight from the sources, publishing nothing: a dry run."""
@@ -205,19 +242,20 @@ def data_dictionary(spark: SparkSession, schema: str) -> DataFrame:
     return union_all(entries).selectExpr("inline(columns)")
 
 
-def with_dependencies(names: Iterable[str]) -> list[str]:
-    """The names and everything they are built from, each after its inputs."""
+def with_dependencies(names: Iterable[str], given: Container[str] = ()) -> list[str]:
+    """The names and all they are built from, as far as what is ``given``; each after its inputs."""
     ordered: dict[str, None] = {}
     for name in names:
         if name not in _STEPS and name not in SOURCE_COLUMNS:
             raise MissingInput(f"the warehouse has no relation named {name}")
-        inputs = _STEPS[name].inputs + _STEPS[name].parents if name in _STEPS else ()
-        ordered |= dict.fromkeys([*with_dependencies(inputs), name])
+        is_built = name in _STEPS and name not in given
+        inputs = _STEPS[name].inputs + _STEPS[name].parents if is_built else ()
+        ordered |= dict.fromkeys([*with_dependencies(inputs, given), name])
     return list(ordered)
 
 
 def _checked_dependencies(sources: Sources, names: Iterable[str]) -> list[str]:
-    needed = with_dependencies(names)
+    needed = with_dependencies(names, sources)
     for name in SOURCE_COLUMNS.keys() & needed:
         if name not in sources:
             raise MissingInput(f"the source table {name} was not given")
@@ -239,7 +277,7 @@ def _resolve(
     """Build and ``finish`` each relation as soon as its inputs are."""
 
     def build(name: str) -> DataFrame:
-        if name in SOURCE_COLUMNS:
+        if name in sources:
             return sources[name]
         rows = steps[name].build(*(pending[other].result() for other in steps[name].inputs))
         return finish(name, rows) if name in RELATIONS else scratch_table(rows, name)

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravamen.operators import narratives, staging, star
-from gravamen.operators.cells import paired_cells
+from gravamen.operators.cells import complaint_cells
 from gravamen.operators.frames import select_required
 from gravamen.operators.terms import stop_word_list, with_words
 from gravamen.plans.warehouse import FEATURES, RAW, Warehouse
 from gravamen.schemas import FEATURE_FIELDS, NARRATIVE
 from gravamen.sources.tables import read_table, read_table_as_stored, spread
-from gravamen.storage.scratch import checkpoint, fresh_folder
+from gravamen.storage.scratch import fresh_folder
 
 # The day for which queries report unless they are given another.
 RUN_DATE = date(2026, 9, 15)
@@ -36,9 +36,9 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.complaint_fact(enriched(spark, data_dir))
 
 
-def cells(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    """The raw table, read once and summed as far as the mart of ``key`` allows."""
-    return checkpoint(paired_cells(enriched(spark, data_dir), key))
+def cells(spark: SparkSession, data_dir: str, *further_labels: str) -> DataFrame:
+    """The raw table summed by its labels."""
+    return complaint_cells(enriched(spark, data_dir), *further_labels)
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:

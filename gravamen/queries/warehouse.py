@@ -5,19 +5,21 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravamen.models.reviewed import ReviewedTopics
 from gravamen.operators import marts, scoring, staging, star
-from gravamen.operators.cells import complaint_cells
+from gravamen.operators.frames import union_all
 from gravamen.operators.joins import lookup_join
 from gravamen.periods import CompleteMonths
 from gravamen.plans import dashboard_files, relational
 from gravamen.plans.backfill import Backfill
 from gravamen.plans.extract import SAMPLE_SIZE
 from gravamen.plans.history import ComplaintHistory
+from gravamen.plans.incremental import IncrementalWarehouse
 from gravamen.plans.load import load_features
 from gravamen.plans.monthly_summary import MonthlySummary
 from gravamen.plans.refresh import Refresh, Workspace
@@ -92,31 +94,27 @@ def complaint_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies by volume, timeliness and the breadth of products, issues and states."""
-    cells = inputs.cells(spark, data_dir, "company_key")
-    return marts.company_risk(cells, star.company_dimension(cells))
+    return marts.company_risk(inputs.cells(spark, data_dir))
 
 
 def product_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs by volume, timeliness and reach over companies, issues and states."""
-    cells = inputs.cells(spark, data_dir, "product_key")
-    return marts.product_risk(cells, star.product_dimension(cells))
+    return marts.product_risk(inputs.cells(spark, data_dir))
 
 
 def issue_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue pairs by volume, timeliness and reach over companies, products and states."""
-    cells = inputs.cells(spark, data_dir, "issue_key")
-    return marts.issue_risk(cells, star.issue_dimension(cells))
+    return marts.issue_risk(inputs.cells(spark, data_dir))
 
 
 def geography_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """States by volume, timeliness and reach over companies, products and issues."""
-    cells = inputs.cells(spark, data_dir, "geography_key")
-    return marts.geography_risk(cells, star.geography_dimension(cells))
+    return marts.geography_risk(inputs.cells(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, growth, timeliness and breadth of every month that has complaints."""
-    return marts.monthly_trend(complaint_cells(inputs.enriched(spark, data_dir), "received_month"))
+    return marts.monthly_trend(inputs.cells(spark, data_dir, "received_month"))
 
 
 def company_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +147,25 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.inventory()
 
 
+def update_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    batches_from: Sequence[date] = (date(2026, 8, 1), date(2026, 9, 1)),
+) -> DataFrame:
+    """Apply the loads to a stored warehouse in batches, and list its scores after each batch."""
+    live = IncrementalWarehouse(fresh_folder(spark, "warehouse"), inputs.features(spark, data_dir))
+    is_before = [F.lit(False), *map(inputs.ingested_before, batches_from), F.lit(True)]
+    shown = "company_name", "complaint_count", "untimely_responses", "risk_score", "risk_tier"
+    states = []
+    for number, (earlier, so_far) in enumerate(pairwise(is_before), 1):
+        live.apply(inputs.raw(spark, data_dir).where(so_far & ~earlier), str(number))
+        told = live.warehouse.read("narrative_mart").groupBy("company_key").count()
+        scores = live.warehouse.read("company_risk_score").join(told, "company_key", "left")
+        states.append(scores.withColumn("batch_no", F.lit(number)))
+    narratives = "coalesce(count, 0) AS narratives"
+    return union_all(states).selectExpr("batch_no", "company_key", *shown, narratives)
+
+
 def publish_warehouse_catalog(
     spark: SparkSession, data_dir: str, schema: str | None = None, location: str | None = None
 ) -> DataFrame:

@@ -201,6 +201,26 @@ BUILD_WAREHOUSE = " UNION ALL ".join(
     for name, rows in RELATIONS.items()
 )
 
+
+def _scores_of_current_rows(batch_no: int, before: str) -> str:
+    return f"""(
+    WITH raw_complaints AS (
+        FROM deliveries WHERE trim(complaint_id, ' ') != '' AND ingested_at < TIMESTAMPTZ '{before}'
+        QUALIFY row_number() OVER (
+            PARTITION BY trim(complaint_id, ' ') ORDER BY ingested_at DESC, raw_row_id DESC) = 1)
+    SELECT {batch_no} AS batch_no, company_key, company_name, complaint_count, untimely_responses,
+        risk_score, risk_tier, coalesce(told, 0) AS narratives
+    FROM ({COMPANY_RISK_SCORE})
+    LEFT JOIN (SELECT company_key, count(*) AS told FROM ({NARRATIVE_MART}) GROUP BY ALL)
+        USING (company_key))
+    """
+
+
+UPDATE_WAREHOUSE = "WITH deliveries AS (FROM raw_complaints) " + " UNION ALL ".join(
+    _scores_of_current_rows(*batch)
+    for batch in enumerate(["2026-08-01 00:00:00+00", "2026-09-01 00:00:00+00", "infinity"], 1)
+)
+
 REFRESH_LATE_MONTHS = f"""
 SELECT *, sum(new_rows) OVER (PARTITION BY received_month) > 0 AS month_rewritten
 FROM (

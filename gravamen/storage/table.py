@@ -17,8 +17,9 @@ Nothing is ever deleted; :meth:`Table.unused_folders` tells a retention job what
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,12 @@ from pyspark.sql.types import StringType, StructType
 
 from gravamen.errors import MissingInput
 from gravamen.functions.sql import identifier
+from gravamen.storage.buckets import Buckets
 from gravamen.storage.files import Folder
 from gravamen.storage.journal import Journal
 
 VERSION_COLUMN = "table_version"
+_BUCKET, _NULL_PARTITION = "_bucket", "__HIVE_DEFAULT_PARTITION__"
 
 Audit = Callable[[DataFrame], object]
 
@@ -44,6 +47,17 @@ class Version:
     folders: dict[str, str] = field(default_factory=dict)
     # The batch that led to this state, so that a restarted job can tell it was applied.
     batch: str | None = None
+    # How the files are bucketed, in whatever terms their writer chose.
+    layout: dict[str, Any] | None = None
+
+
+@dataclass(frozen=True)
+class Bucketed:
+    """How to bucket a write, what to record as its ``layout``, and the columns only joins need."""
+
+    buckets: Buckets
+    layout: dict[str, Any]
+    hidden: Sequence[str] = ()
 
 
 class Table:
@@ -79,20 +93,36 @@ class Table:
         """The number of published rows; 0 if there is no table yet."""
         return self.read().count() if self.exists() else 0
 
-    def replace(self, df: DataFrame, audit: Audit | None = None, batch: str | None = None) -> None:
+    def replace(
+        self,
+        df: DataFrame,
+        audit: Audit | None = None,
+        batch: str | None = None,
+        bucketed: Bucketed | None = None,
+    ) -> None:
         """Make ``df`` the whole table. ``audit`` sees the written rows and refuses by raising."""
         before = self.version()
-        folders = self._write(df, before)
+        folders = self._write(df, before, bucketed and bucketed.buckets)
+        schema = df.drop(*bucketed.hidden).schema if bucketed else df.schema
         if audit:
-            audit(self._scan(df.schema, list(folders.values())))
-        self._publish(before, df, folders, batch)
+            audit(self._scan(schema, list(folders.values())))
+        layout = bucketed and bucketed.layout
+        self._publish(Version(before.number + 1, schema.jsonValue(), folders, batch, layout))
 
-    def replace_partitions(self, df: DataFrame, batch: str | None = None) -> None:
-        """Replace the partitions that ``df`` has rows for. The others keep their files."""
+    def replace_partitions(
+        self, df: DataFrame, batch: str | None = None, emptied: Iterable[date | None] = ()
+    ) -> None:
+        """Replace the partitions that ``df`` has rows for, and leave out other ``emptied`` ones.
+
+        The rest keep their files.
+        """
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
         before = self.version()
-        self._publish(before, df, before.folders | self._write(df, before), batch)
+        gone = {f"{self.partition_by}={value or _NULL_PARTITION}" for value in emptied}
+        kept = {name: folder for name, folder in before.folders.items() if name not in gone}
+        folders = kept | self._write(df, before)
+        self._publish(Version(before.number + 1, df.schema.jsonValue(), folders, batch))
 
     def current_folders(self) -> list[str]:
         """Where the published files are, for tools that read them without this library."""
@@ -109,18 +139,28 @@ class Table:
         written = (name for name in self.data.names() if name.startswith(f"{VERSION_COLUMN}="))
         return [f"{self.data.path}/{name}" for name in written if name not in used]
 
-    def _write(self, df: DataFrame, before: Version) -> dict[str, str]:
+    def _write(
+        self, df: DataFrame, before: Version, buckets: Buckets | None = None
+    ) -> dict[str, str]:
+        """A rebalance gathers the rows of each folder and bucket, and splits only large ones.
+
+        The files thus grow with the bytes, and not with the tasks that the rows came from.
+        """
         name = f"{VERSION_COLUMN}={before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(f"{self.data.path}/{name}", partitionBy=self.partition_by)
+        path, by_folder = f"{self.data.path}/{name}", filter(None, [self.partition_by])
+        if buckets:
+            numbered = df.withColumn(_BUCKET, buckets.number())
+            gathered = numbered.hint("rebalance", *by_folder, _BUCKET).drop(_BUCKET)
+            buckets.write(gathered, path, self.partition_by)
+        else:
+            gathered = df.hint("rebalance", *by_folder) if self.partition_by else df
+            gathered.write.parquet(path, partitionBy=self.partition_by)
         if not self.partition_by:
             return {"all": name}
         partitions = {partition: f"{name}/{partition}" for partition in self.data.names(name)}
         return partitions or {"none": name}
 
-    def _publish(
-        self, before: Version, df: DataFrame, folders: dict[str, str], batch: str | None
-    ) -> None:
-        version = Version(before.number + 1, df.schema.jsonValue(), folders, batch)
+    def _publish(self, version: Version) -> None:
         self._versions.add(asdict(version), version.number)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:

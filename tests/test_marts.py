@@ -10,6 +10,7 @@ import pytest
 from gravamen.errors import GateFailed
 from gravamen.functions.numbers import rounded_percent
 from gravamen.operators import marts, star
+from gravamen.operators.cells import complaint_cells
 from gravamen.operators.frames import small_frame
 from gravamen.operators.scoring import Component, ScoreCard, company_risk_score
 from gravamen.operators.staging import stage_complaints
@@ -41,7 +42,7 @@ def enriched(spark):
 
 
 def test_company_scores(enriched):
-    risk = marts.company_risk(star.complaint_fact(enriched), star.company_dimension(enriched))
+    risk = marts.company_risk(complaint_cells(enriched))
     shown = "company_name complaint_share_pct timely_response_pct company_rank risk_score risk_tier"
     assert tuples(company_risk_score(risk), *shown.split()) == [
         ("ALPHA BANK", 55.56, 60.0, 1, 96.0, "High"),
@@ -51,7 +52,7 @@ def test_company_scores(enriched):
 
 
 def test_tied_states_share_a_rank_without_a_gap(enriched):
-    risk = marts.geography_risk(star.complaint_fact(enriched), star.geography_dimension(enriched))
+    risk = marts.geography_risk(complaint_cells(enriched))
     ranks = dict(tuples(risk, "state_code", "state_rank"))
     assert ranks == {"CA": 1, "NY": 2, "TX": 2, "UNKNOWN": 3}
 

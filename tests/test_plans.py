@@ -77,6 +77,7 @@ def test_a_mart_scans_the_raw_table_once_and_sums_before_it_hashes(
     stored = frame.checkpoint
     monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(plan_of(df)) or stored(df))
     plans.append(plan_of(query(spark, small_dir)))
+    assert len(plans) <= 2 and not any("Join" in plan for plan in plans)
     (reading,) = [plan for plan in plans if "ReadSchema" in plan]
     assert reading.count("ReadSchema") == 1
     # Operators are described from the scan upwards.

@@ -1,26 +1,31 @@
 """Building and verifying the warehouse, and the jobs that maintain tables beside it."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from gravamen.errors import BadSettings, MissingColumns, MissingInput
+from gravamen.operators import marts
 from gravamen.operators.staging import type_features
+from gravamen.operators.star import FACT_COLUMNS
 from gravamen.plans import relational
 from gravamen.plans.current_complaints import CurrentComplaints
 from gravamen.plans.monthly_summary import MonthlySummary
 from gravamen.plans.quarantine import Quarantine
 from gravamen.plans.verification import VIOLATIONS_TABLE, verify_warehouse
-from gravamen.plans.warehouse import FEATURES, RAW, Warehouse
+from gravamen.plans.warehouse import FACT, FEATURES, RAW, Warehouse
 from gravamen.sources.relational import Database
 from gravamen.sources.search import flatten_hits, list_search_responses, unreadable_responses
+from gravamen.storage.table import Table
 from tests.support import (
     complaint,
     deliveries,
     enriched_frame,
     feature,
     frame,
+    plan_of,
     raw_frame,
     records,
     response,
@@ -61,6 +66,40 @@ def test_one_relation_is_built_with_its_inputs_and_replaced_in_full(spark, tmp_p
     assert tuples(spark.sql(joined)) == [("New",)]
 
 
+def test_the_narrative_join_needs_no_exchange_and_splits_a_hot_id(spark, tmp_path):
+    ids = [*map(str, range(400)), *["7"] * 400, *[None] * 400]
+    raw = raw_frame(spark, [complaint(key, zip_code=str(n)) for n, key in enumerate(ids)])
+    features = type_features(frame(spark, "feature_rows", [feature(str(7 * n)) for n in range(70)]))
+    Warehouse(tmp_path, {RAW: raw}, rows_per_bucket=100).build(FACT)
+
+    later = Warehouse(tmp_path, {FEATURES: features})
+    later.build("narrative_mart", given={FACT: (fact := later.read(FACT))})
+    expected = tuples(marts.narrative_mart(features, fact))
+    assert tuples(later.read("narrative_mart")) == expected and len(expected) == 458
+    assert later.table(FACT).version().number == 1 and fact.columns == list(FACT_COLUMNS)
+    joined = later.join_narratives(features, fact)
+    assert "Exchange" not in plan_of(joined)
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in tuples(per_task)) < 200
+
+
+def test_the_fact_has_a_file_per_month_however_many_tasks_feed_it(spark, tmp_path):
+    rows = [complaint(str(n), date_received=f"2026-0{n % 3 + 1}-01") for n in range(90)]
+    warehouse = Warehouse(tmp_path, {RAW: raw_frame(spark, rows).repartition(8)})
+    warehouse.build(FACT)
+    assert len(warehouse.read(FACT).inputFiles()) == 3
+
+
+def test_a_large_partition_is_split_among_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    rows = session.range(0, 20_000, 1, 8).selectExpr("md5(string(id)) AS v", "id % 100 = 0 AS rare")
+    table = Table(session, tmp_path, partition_by="rare")
+    table.replace(rows)
+    files = Counter("rare=true" in file for file in table.read().inputFiles())
+    assert files[True] == 1 and files[False] >= 4
+
+
 def test_a_failed_build_keeps_the_earlier_tables(spark, tmp_path):
     raw = raw_frame(spark, [complaint("1")]).repartition(1)
     Warehouse(tmp_path, {RAW: raw}).build("complaint_fact", "monthly_trend")

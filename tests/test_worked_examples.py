@@ -289,3 +289,36 @@ def test_agreement_shows_the_size_of_the_sample_asked_for(spark, folder):
     whole, nothing = (sampling.sample_risk_agreement(spark, folder, size) for size in (100, 0))
     assert tuples(whole, *shown) == [(6, 2, 0, True), (6, 4, 100, True)]
     assert tuples(nothing, *shown) == [(0, 0, None, None)] * 2
+
+
+def test_feature_gate_counts(spark, folder):
+    assert tuples(quality.feature_gate_report(spark, folder)) == [
+        ("distinct_topics", None, 2),
+        ("missing_ids", None, 0),
+        ("repeated_ids", None, 0),
+        ("rows", None, 4),
+        ("sentiment_label", "Angry", 1),
+        ("sentiment_label", "Negative", 2),
+        ("sentiment_label", "Positive", 1),
+        ("topic_name", " Fees", 1),
+        ("topic_name", "Fees", 2),
+        ("topic_name", "Loans", 1),
+        ("unique_ids", None, 4),
+        ("urgency_flag", "0", 2),
+        ("urgency_flag", "1", 1),
+        ("urgency_flag", "2", 1),
+    ]
+
+
+def test_term_weights(spark, tmp_path):
+    # Of ten narratives, five hold "fee" and six "loan". No pair of words is in five.
+    texts = ["fee fee fee loan", *["fee"] * 4, *["loan"] * 5]
+    raw = deliveries(complaint("1", complaint_what_happened="the " * 6 + text) for text in texts)
+    write_table(tmp_path / "raw_complaints.parquet", "raw_complaints", raw)
+    write_table(tmp_path / "stop_words.parquet", "stop_words", [{"word": "the"}])
+    fee, loan = (1 + math.log(3)) * (1 + math.log(11 / 6)), 1 + math.log(11 / 7)
+    assert tuples(narratives.narrative_tfidf(spark, tmp_path)) == [
+        (1, "fee", 3, pytest.approx(fee / math.hypot(fee, loan))),
+        (1, "loan", 1, pytest.approx(loan / math.hypot(fee, loan))),
+        *((row_id, text, 1, pytest.approx(1)) for row_id, text in enumerate(texts[1:], 2)),
+    ]
