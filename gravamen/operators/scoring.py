@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gravamen.functions.sql import literal, named
+from gravamen.operators.joins import lookup_join
 from gravamen.operators.ranking import with_totals
 
 
@@ -48,6 +49,17 @@ class ScoreCard:
     def tier_names(self) -> list[str]:
         return [name for name, _ in self.tiers]
 
+    def score_sql(self, weights: Sequence[str] | None = None) -> str:
+        """The score of the unrounded components, under the card's weights or these decimals."""
+        weights = weights or [f"{part.weight:f}" for part in self.components]
+        total = " + ".join(f"{it} * {part.name}" for it, part in zip(weights, self.components))
+        # The inner rounding removes the last-digit error of thirds that add up to an exact half.
+        return _shown(f"round({total}, 16)")
+
+    def tier_sql(self, score: str) -> str:
+        cases = (f"WHEN {score} >= {start} THEN {literal(it)}" for it, start in self.tiers[::-1])
+        return f"CASE {' '.join(cases)} END"
+
 
 def minmax_scale(df: DataFrame, columns: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``100 * (x - min) / (max - min)`` for each new name and measure in ``columns``.
@@ -73,13 +85,20 @@ def company_risk_score(
     The score weighs the unrounded components, and the tier follows the rounded score.
     """
     scaled = minmax_scale(company_risk, {part.name: part.measure for part in card.components}, by)
-    total = " + ".join(f"{part.weight:f} * {part.name}" for part in card.components)
-    # The inner rounding removes the last-digit error of thirds that add up to an exact half.
-    shown = {"risk_score": f"round({total}, 16)"}
-    shown = {part.name: part.name for part in card.components} | shown
-    tiers = " ".join(
-        f"WHEN risk_score >= {start} THEN {literal(name)}" for name, start in reversed(card.tiers)
-    )
-    return scaled.withColumns(
-        {name: F.expr(f"CAST(round({exact}, 2) AS DOUBLE)") for name, exact in shown.items()}
-    ).withColumn("risk_tier", F.expr(f"CASE {tiers} END"))
+    shown = {it.name: _shown(it.name) for it in card.components} | {"risk_score": card.score_sql()}
+    scored = scaled.withColumns({name: F.expr(sql) for name, sql in shown.items()})
+    return scored.withColumn("risk_tier", F.expr(card.tier_sql("risk_score")))
+
+
+def rank_scores(scored: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Add each row's dense rank by ``risk_score`` within its group, largest first.
+
+    Only a group's distinct scores are ranked, of which there are at most 10,001.
+    """
+    rank = F.dense_rank().over(Window.partitionBy(*by).orderBy(F.desc("risk_score")))
+    levels = scored.select(*by, "risk_score").distinct()
+    return lookup_join(scored, levels.withColumn(name, rank.cast("long")), [*by, "risk_score"])
+
+
+def _shown(exact: str) -> str:
+    return f"CAST(round({exact}, 2) AS DOUBLE)"

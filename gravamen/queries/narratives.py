@@ -13,6 +13,7 @@ from gravamen.errors import MissingColumns, MissingInput
 from gravamen.functions.dates import parse_date
 from gravamen.functions.strings import blank_to_null
 from gravamen.functions.text import BOILERPLATE
+from gravamen.models.issues import IssueModel, suggestion_quality
 from gravamen.operators import narratives, sentiment, terms
 from gravamen.operators.frames import no_rows
 from gravamen.operators.staging import type_features
@@ -24,6 +25,7 @@ from gravamen.reports.common import fill_unknown
 from gravamen.reports.estimates import frequent_phrases
 from gravamen.schemas import FEATURE_ROWS, NARRATIVE
 from gravamen.sources.tables import read_table
+from gravamen.storage.journal import Journal
 from gravamen.storage.scratch import fresh_folder, scratch_table
 from gravamen.storage.table import Table
 
@@ -100,3 +102,27 @@ def build_narrative_features(
     except (MissingInput, MissingColumns) as reason:
         log.error("No features were built: %s", reason)
         return type_features(no_rows(spark, FEATURE_ROWS)).drop("loaded_at")
+
+
+def suggest_narrative_issues(
+    spark: SparkSession, data_dir: str, scored_from: date = date(2026, 1, 1)
+) -> DataFrame:
+    """The three likeliest issues of newer and unfiled narratives, from a saved model of older ones.
+
+    A row ``needs_review`` if it was filed under none of them.
+    """
+    texts = inputs.texts(spark, data_dir, "issue", "date_received")
+    issue = F.lower(blank_to_null("issue"))
+    teaches = (parse_date("date_received") < scored_from).eqNullSafe(True) & issue.isNotNull()
+    columns = "raw_row_id", "cleaned_narrative", issue.alias("issue"), teaches.alias("teaches")
+    cleaned = scratch_table(narratives.clean_narratives(texts).select(*columns), "issue-texts")
+    IssueModel.fit(cleaned.where("teaches")).save(path := fresh_folder(spark, "issue-model"))
+    suggested = IssueModel.load(spark, path).suggest(cleaned.where("NOT teaches"), "raw_row_id")
+    reviewed = suggested.drop("cleaned_narrative", "teaches").selectExpr(
+        "*", "issue IS NULL OR NOT array_contains(suggested_issues, issue) AS needs_review"
+    )
+    reviewed = scratch_table(reviewed, "suggested-issues")
+    quality = suggestion_quality(reviewed).first().asDict()
+    Journal(spark, f"{path}/_quality").add(quality)
+    log.info("Suggestion quality: %s", quality)
+    return reviewed

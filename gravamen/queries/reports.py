@@ -8,10 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gravamen.models.peers import peer_groups
 from gravamen.models.untimely import UntimelyModel, prediction_quality
+from gravamen.operators.scoring import rank_scores
+from gravamen.operators.star import with_dimension_keys
 from gravamen.periods import CompleteMonths
 from gravamen.queries import inputs, warehouse
-from gravamen.reports import anomalies, concentration, dashboard, estimates, trends
+from gravamen.reports import anomalies, concentration, dashboard, estimates, sensitivity, trends
 from gravamen.storage.journal import Journal
 from gravamen.storage.scratch import checkpoint, fresh_folder
 from gravamen.storage.table import Table
@@ -148,3 +151,17 @@ def predict_untimely_response(
     Journal(spark, f"{path}/_quality").add(quality)
     log.info("Prediction quality: %s", quality)
     return scored
+
+
+def risk_score_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each company's score, rank and tier move when each weight shifts by up to 0.10."""
+    return sensitivity.score_sensitivity(warehouse.company_risk(spark, data_dir))
+
+
+def company_peer_groups(spark: SparkSession, data_dir: str, groups: int = 10) -> DataFrame:
+    """Companies grouped by their mix of products and issues, and ranked by risk among peers."""
+    placed = peer_groups(with_dimension_keys(inputs.enriched(spark, data_dir)), groups)
+    shown = "company_key", "company_name", "complaint_count", "risk_score"
+    scores = warehouse.company_risk_score(spark, data_dir).select(*shown)
+    peers = checkpoint(scores.join(placed, "company_key"))
+    return rank_scores(peers, ["peer_group"], "peer_rank").select(*peers.columns, "peer_rank")
