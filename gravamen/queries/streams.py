@@ -69,12 +69,9 @@ def stream_running_sample(
     return job.read()
 
 
-def stream_narrative_mart(spark: SparkSession, data_dir: str, salts: int = 4) -> DataFrame:
-    """Each delivery of a complaint with its narrative features, from two independent streams.
-
-    A complaint's deliveries are spread over ``salts`` tasks; raise it if one ID may be very hot.
-    """
+def stream_narrative_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery of a complaint with its narrative features, from two independent streams."""
     job = NarrativeMartStream(spark, fresh_folder(spark, "narrative-stream"))
-    raw = backfill(spark, data_dir, "raw_complaints")
-    job.start(raw, backfill(spark, data_dir, "feature_rows"), salts).awaitTermination()
+    raw, features = (backfill(spark, data_dir, name) for name in ("raw_complaints", "feature_rows"))
+    job.start(raw, features, typical_raw=inputs.raw(spark, data_dir)).awaitTermination()
     return job.read()

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gravamen.functions.sql import literal
 from gravamen.operators.frames import no_rows
+from gravamen.operators.joins import salts_needed
 from gravamen.operators.marts import NARRATIVE_FACT_COLUMNS, narrative_mart_columns
 from gravamen.operators.staging import (
     enrich_complaints,
@@ -40,32 +44,44 @@ class NarrativeMartStream(StreamingJob):
     amount. Only the paired columns wait in the state, not the narratives.
     """
 
-    def start(self, raw: DataFrame, feature_cells: DataFrame, salts: int = 4) -> StreamingQuery:
+    def start(
+        self,
+        raw: DataFrame,
+        feature_cells: DataFrame,
+        salts: int = 1,
+        typical_raw: DataFrame | None = None,
+    ) -> StreamingQuery:
         """Start or resume pairing.
 
-        Spark can't split a hot key of a stateful join by itself, so each complaint's deliveries
-        are spread over ``salts`` tasks, at the price of as many copies of each feature row. Rows
-        wait under their salt, so the number given at the first start holds from then on.
+        Spark can't split a hot key of a stateful join by itself, so a complaint's deliveries are
+        spread over several tasks, at the price of as many copies of its feature row. IDs that are
+        hot in a table of ``typical_raw`` rows get as many as they need, and all others ``salts``.
+        Rows wait under their salt, so what is decided at the first start holds from then on.
         """
         folder = Folder(self.spark, self.folder)
         if not folder.exists(_SALTS_FILE):
-            folder.create_json(_SALTS_FILE, salts)
-        salts = folder.read_json(_SALTS_FILE)
-        writer = _pairs(raw, feature_cells, salts).writeStream.format("parquet")
-        return self._start(writer.option("path", f"{self.folder}/pairs"))
+            hot = []
+            if typical_raw is not None:
+                ids = stage_complaints(typical_raw).select("complaint_id").dropna()
+                hot = salts_needed(ids).collect()
+            folder.create_json(_SALTS_FILE, {"salts": salts, "hot": hot})
+        writer = _pairs(raw, feature_cells, **folder.read_json(_SALTS_FILE)).writeStream
+        return self._start(writer.format("parquet").option("path", f"{self.folder}/pairs"))
 
     def read(self) -> DataFrame:
         nothing = no_rows(self.spark, RAW_COMPLAINTS), no_rows(self.spark, FEATURE_ROWS)
-        schema = _pairs(*nothing, salts=1).schema
+        schema = _pairs(*nothing, salts=1, hot=()).schema
         return self.spark.read.schema(schema).parquet(f"{self.folder}/pairs")
 
 
-def _pairs(raw: DataFrame, feature_cells: DataFrame, salts: int) -> DataFrame:
+def _pairs(raw: DataFrame, feature_cells: DataFrame, salts: int, hot: Sequence) -> DataFrame:
+    cases = (f"WHEN {literal(key)} THEN {max(needed, salts)}" for key, needed in hot)
+    count = f"CASE complaint_id {' '.join(cases)} ELSE {salts} END" if hot else salts
     complaints = with_dimension_keys(enrich_complaints(stage_complaints(raw))).selectExpr(
-        "raw_row_id", *NARRATIVE_FACT_COLUMNS, f"pmod(hash(raw_row_id), {salts}) AS salt"
+        "raw_row_id", *NARRATIVE_FACT_COLUMNS, f"pmod(hash(raw_row_id), {count}) AS salt"
     )
     features = stage_features(type_features(feature_cells)).selectExpr(
-        "*", f"explode(sequence(0, {salts - 1})) AS salt"
+        "*", f"explode(sequence(0, {count} - 1)) AS salt"
     )
     pairs = complaints.join(features, ["complaint_id", "salt"])
     return narrative_mart_columns(pairs, "raw_row_id").selectExpr(*PAIR_COLUMNS)

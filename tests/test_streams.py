@@ -164,3 +164,14 @@ def test_either_side_of_a_pair_may_wait_through_a_restart(spark, tmp_path, raw):
     job.start(repeats, features.stream, salts=64).awaitTermination()
     expected = [(100, "1", 4), *((row_id, "2", 1) for row_id in range(200, 210))]
     assert tuples(job.read(), "raw_row_id", "complaint_id", "topic_id") == expected
+
+
+def test_only_the_features_of_a_hot_id_wait_in_several_copies(spark, tmp_path, raw):
+    features = Landing(spark, tmp_path, "feature_rows")
+    raw.add(*[complaint("0")] * 500, *(complaint(str(n)) for n in range(100)))
+    features.add(*(feature(str(n)) for n in range(100)))
+    job, landed = NarrativeMartStream(spark, tmp_path / "job"), spark.read.parquet(str(raw.folder))
+    (running := job.start(raw.stream, features.stream, typical_raw=landed)).awaitTermination()
+    assert tuples(job.read(), "raw_row_id") == [(row_id,) for row_id in range(100, 700)]
+    held = sum(batch["stateOperators"][0]["numRowsUpdated"] for batch in running.recentProgress)
+    assert 600 + 100 < held <= 600 + 100 + 20
