@@ -6,7 +6,7 @@ Joining findings back to a corpus would shuffle all of its text. Here each task'
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravamen.storage.buckets import Buckets
@@ -14,6 +14,7 @@ from gravamen.storage.scratch import LARGE_ROWS, fresh_folder
 
 # A block's number holds its task's number above this many bits.
 _BLOCK_BITS = 33
+_TRIES_PER_BUCKET = 20
 
 
 class StoredBlocks:
@@ -23,10 +24,11 @@ class StoredBlocks:
     """
 
     def __init__(self, blocks: DataFrame, tasks: int, purpose: str) -> None:
-        spark = blocks.sparkSession
+        spark, folder = blocks.sparkSession, fresh_folder(blocks.sparkSession, purpose)
+        self._buckets = Buckets(min(tasks, Buckets.MAX_COUNT), ("shelf",))
+        self._shelf = _shelf_of_block(spark, self._buckets)
         numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-        shelved, folder = numbered.withColumn("shelf", _shelf()), fresh_folder(spark, purpose)
-        self._buckets = Buckets(min(2 * tasks, Buckets.MAX_COUNT), ("shelf",))
+        shelved = numbered.withColumn("shelf", self._shelf)
         self._buckets.write(shelved, folder, compression="zstd", **LARGE_ROWS)
         self._shelved = self._buckets.read(spark, folder, shelved.schema)
 
@@ -40,7 +42,7 @@ class StoredBlocks:
         """
         listed = F.collect_list(F.struct(*notes.drop("block").columns)).alias("notes")
         gathered = (
-            notes.withColumn("for_shelf", _shelf())
+            notes.withColumn("for_shelf", self._shelf)
             .repartition(self._buckets.count, "for_shelf")
             .groupBy("for_shelf", F.col("block").alias("for_block"))
             .agg(listed)
@@ -51,5 +53,9 @@ class StoredBlocks:
         return joined.drop("shelf", "for_shelf", "for_block")
 
 
-def _shelf() -> Column:
-    return F.shiftright("block", _BLOCK_BITS)
+def _shelf_of_block(spark: SparkSession, buckets: Buckets) -> Column:
+    """Shelves are numbered so that they hash to a bucket each, which keeps the tasks even."""
+    tried = spark.range(0, _TRIES_PER_BUCKET * buckets.count, numPartitions=1).toDF("shelf")
+    shelves = sorted(shelf for _, shelf in tried.groupBy(buckets.number()).min("shelf").collect())
+    task = F.shiftright("block", _BLOCK_BITS)
+    return F.from_json(F.lit(str(shelves)), "array<long>")[task % len(shelves)]

@@ -89,8 +89,8 @@ def find_repeats(
 
     The columns are ``repeat_id``, its ``length`` and ``n_occurrences``, the document's key, and the
     ``start`` in its UTF-8 bytes, from 0. Occurrences may overlap and share a text, but never cross
-    texts. A null or empty text has none, and a long one is searched whole. Repeated rows repeat each
-    other, and keys may be null. Other columns are ignored, and an empty table gives no rows.
+    texts. A null or empty text has none, and a long one is searched whole. Repeated rows repeat
+    each other, and keys may be null. Other columns are ignored, and an empty table gives no rows.
     """
     keyed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     blocks = _store_texts(carry_beside_text(keyed, "text", ()), settings)
@@ -175,7 +175,8 @@ def _search(
 def _repeated_runs(blocks: StoredBlocks, settings: RepeatSettings) -> DataFrame:
     """The runs whose anchor comes again. However common, an anchor has one row per block."""
     layout = "block long, anchor long, context long, is_again boolean, edges array<int>"
-    listed = blocks.read().select("block", "texts").mapInArrow(partial(_post_runs, settings), layout)
+    texts = blocks.read().select("block", "texts")
+    listed = texts.mapInArrow(partial(_post_runs, settings), layout)
     alike = Window.partitionBy("anchor")
     is_junction = (
         (F.min("context").over(alike) != F.max("context").over(alike))
@@ -197,8 +198,9 @@ def _list_suffixes(pieces: DataFrame, settings: RepeatSettings, store: Store) ->
     def windows(batches):
         for chunk in text_chunks(batches, _SCANNED_BYTES):
             owners, offsets, names, left = _windows(chunk, settings.min_length)
-            found = {"offset": offsets.astype(np.int32), "window": names, "left": left}
-            yield pa.record_batch({it: chunk[it].take(owners) for it in ("piece", "copies")} | found)
+            found = {name: chunk[name].take(owners) for name in ("piece", "copies")}
+            found |= {"offset": offsets.astype(np.int32), "window": names, "left": left}
+            yield pa.record_batch(found)
 
     def suffixes(batches):
         for chunk in text_chunks(batches, _SCANNED_BYTES):
@@ -212,7 +214,8 @@ def _list_suffixes(pieces: DataFrame, settings: RepeatSettings, store: Store) ->
                 part = slice(start, start + settings.scan.rows)
                 yield rows[part].append_column("text", texts.take(slots[part]))
 
-    listed = pieces.mapInArrow(windows, "piece binary, copies long, offset int, window long, left int")
+    described = "piece binary, copies long, offset int, window long, left int"
+    listed = pieces.mapInArrow(windows, described)
     is_opening = f"(min(left) < max(left) OR max(left) = {DIVERSE}) AND sum(copies) > 1"
     census = listed.groupBy("window").agg(F.expr(is_opening).alias("is_opening"))
     openings = join_stored(listed, store(census.where("is_opening").select("window")), "window")
@@ -352,8 +355,8 @@ def _cut_suffixes(
 ) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The distinct suffixes in order, and the number and left byte of the one at each offset.
 
-    Only a periodic run has more than ``length`` offsets. There a suffix ends where the one that many
-    places on takes over, so that they don't add up to the square of the run.
+    Only a periodic run has more than ``length`` offsets. There a suffix ends where the one that
+    many places on takes over, so that they don't add up to the square of the run.
     """
     data, firsts = flat_bytes(pieces["text"])
     starts, ends = firsts[owners] + offsets, firsts[owners + 1]

@@ -116,7 +116,7 @@ def repeats_among(
 ) -> DataFrame:
     """The maximal repeats of a suffix array of any size, as ``suffix`` and ``REPEAT_COLUMNS``.
 
-    ``suffixes`` is a stored table of a unique ``suffix`` name, its ``text``, ``left`` and ``copies``.
+    ``suffixes`` is a stored table of a unique ``suffix``, its ``text``, ``left`` and ``copies``.
     Spark sorts them, and each block of that order is scanned alone. An interval that touches an end
     of its block may go on beyond it, so one *proxy* suffix stands in for those directly below it.
     The few proxies are treated in the same way, and hand their repeats back.

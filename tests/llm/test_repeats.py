@@ -35,7 +35,7 @@ def maximal_repeats(texts, min_length):
         for key, at in (place for places in groups for place in places):
             if at + length <= len(texts[key]):
                 strings[texts[key][at : at + length]].append((key, at))
-        strings = {it: places for it, places in strings.items() if places[1:] and differ(places, -1)}
+        strings = {it: at for it, at in strings.items() if len(at) > 1 and differ(at, -1)}
         found |= {it: sorted(places) for it, places in strings.items() if differ(places, length)}
         groups, length = list(strings.values()), length + 1
     return found
@@ -91,7 +91,7 @@ def test_the_stack_scan_finds_each_maximal_repeat_with_all_its_places(texts, min
     found = defaultdict(list)
     for rank, string in zip(ranks, tree.prefixes(intervals)):
         found[string].append(entries[rank][2])
-    assert {it: sorted(places) for it, places in found.items()} == maximal_repeats(texts, min_length)
+    assert {it: sorted(at) for it, at in found.items()} == maximal_repeats(texts, min_length)
 
 
 def groups_of(spark, texts, chosen):
