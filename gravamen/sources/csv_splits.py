@@ -5,8 +5,9 @@ the middle of one doesn't know if it starts inside a quoted cell. It stores its
 and notes for both cases how each ends and how many records it begins. Prefix sums over those notes
 then give every piece its true state and first record number, and the pieces are parsed in parallel.
 
-The two cases soon agree in a file with quotes. Nearly all of it then lies in pieces of *whole*
-records, which are parsed where they are stored. Only the *loose* rest is shuffled to be joined up.
+A piece of whole records is parsed where it is stored, and only the records that cross a cut are
+shuffled to be joined up. The two cases soon agree in a file with quotes, so most of it is known to
+be ``whole`` from the start, and the search for those records reads only the ``loose`` rest.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gravamen.functions.sql import identifier, named
@@ -38,7 +38,6 @@ _PIECE = pa.struct(
         "open_from_inside": pa.bool_(),
         "records_from_outside": pa.int64(),
         "records_from_inside": pa.int64(),
-        "is_whole": pa.bool_(),
         "whole": pa.binary(),
         "loose": pa.binary(),
     }
@@ -100,17 +99,18 @@ def _parse_split_files(
     placed = lookup_join(pieces, checkpoint(_place_pieces(pieces)), _PLACE, size=size)
     in_order = "array_sort(collect_list(struct(split, number, loose))).loose"
     content = f"aggregate({in_order}, X'', (so_far, piece) -> concat(so_far, piece))"
-    runs = placed.where("NOT is_whole").groupBy("_file", "run")
+    runs = placed.where("is_cut OR _record_no = 0").groupBy("_file", "run")
     mended = checkpoint(runs.agg(*named(_record_no="min(_record_no)", _content=content)))
     first = mended.where("_record_no = 0")
     headers = checkpoint(first.mapInArrow(_headers, "_file long, _header array<string>"))
-    whole = placed.where("is_whole").select("_file", "_record_no", F.col("whole").alias("_content"))
+    intact = placed.where("NOT is_cut")
+    whole = intact.selectExpr("_file", "_record_no", "coalesce(whole, loose) AS _content")
     data = whole.union(mended.drop("run")).where("_record_no > 0")
     return headers, parse_pieces(join_stored(data, headers, "_file"), fields)
 
 
 def _place_pieces(pieces: DataFrame) -> DataFrame:
-    """Each piece's first ``_record_no``, the header's being 0, and the ``run`` that it continues.
+    """Each piece's first ``_record_no``, the header's being 0, and if it ``is_cut``, its ``run``.
 
     This is :meth:`Lines.states` once more, over a few narrow rows per chunk of a file.
     """
@@ -125,6 +125,7 @@ def _place_pieces(pieces: DataFrame) -> DataFrame:
             *_PLACE,
             f"sum({records}) {so_far} - {records} AS _record_no",
             f"count_if(NOT is_inside) {so_far} AS run",
+            "is_inside OR parity % 2 = 1 AS is_cut",
         )
     )
 
@@ -142,7 +143,7 @@ def _read_split(fields: Sequence[str], split: Split, chunks: Iterable[bytes]) ->
 def _cut_pieces(chunks: Iterable[bytes], may_be_inside: bool) -> Iterator[dict]:
     """Cut each chunk after its first and last record, in either case.
 
-    One of those cuts is a true one, so a run of loose pieces is never much longer than a chunk.
+    One of those cuts is a true one, so a run of joined pieces is never much longer than a chunk.
     The first record stays loose, as it may be the header.
     """
     cases = False, may_be_inside
@@ -156,7 +157,7 @@ def _cut_pieces(chunks: Iterable[bytes], may_be_inside: bool) -> Iterator[dict]:
         for start, end in pairwise(sorted(cuts)):
             is_whole = bool(start) and not any(trail[start] or trail[end] for trail in trails)
             content = chunk[lines.offsets[start] : lines.offsets[end]]
-            piece = {"is_whole": is_whole, "whole" if is_whole else "loose": content}
+            piece = {"whole" if is_whole else "loose": content}
             for case, is_inside in (("outside", False), ("inside", True)):
                 states = lines.states(is_inside, slice(start, end))
                 piece[f"open_from_{case}"] = bool(states[-1])

@@ -4,7 +4,6 @@ import re
 from collections import Counter
 from datetime import date
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +14,9 @@ from gravamen.plans.extract import extract_population, extract_snapshot
 from gravamen.queries import intake, sampling, streams
 from gravamen.schemas import COMPLAINT_FIELDS
 from gravamen.sources.archives import BulkExport, list_archives
-from gravamen.sources.unzip import normalize_header, unpack_batches
+from gravamen.sources.csv_stream import parse_chunks
+from gravamen.sources.landed import CHUNK_BYTES, full_batches
+from gravamen.sources.unzip import Unpacker, normalize_header, unpacked_schema
 from tests import brute_force
 from tests.support import (
     EXPORT_HEADERS,
@@ -173,9 +174,13 @@ def test_deliberately_corrupted_bytes_give_all_records_or_none(damage):
     content = bytearray(archive(1, [complaint("1"), complaint("2")])["zip_bytes"])
     for place, value in damage.items():
         content[place % len(content)] = value
-    batch = pa.record_batch({"archive_id": [1], "zip_bytes": [bytes(content)], "zip_uri": [None]})
-    (unpacked,) = unpack_batches([batch], ["complaint_id"])
+    made = Unpacker(("complaint_id",), CHUNK_BYTES).from_bytes(bytes(content))
+    (unpacked,) = full_batches(((1, rows) for rows in made), unpacked_schema(["complaint_id"]))
     *found, verdict = unpacked.to_pylist()
+    if found and (piece := found[0])["_content"]:
+        # The member claims to be large, so it leaves as a piece that counts if the verdict is ok.
+        (parsed,) = parse_chunks([piece["_content"]], piece["_header"], ["complaint_id"])
+        found = parsed.to_pylist() * (verdict["status"] == "ok")
     assert [it["complaint_id"] for it in found] == (["1", "2"] if verdict["status"] == "ok" else [])
 
 

@@ -24,7 +24,7 @@ from gravamen.storage.table import Table
 from tests.support import EXPORT_HEADERS, complaint, csv_text, feature, tuples, zipped
 
 # What follows is made up for the tests, and much of it is broken CSV on purpose.
-TROUBLE = ['"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é", "﻿", '",', ',"', "x,y,z\n"]
+TROUBLE = ['"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é", "\ufeff", '",', ',"', "x,y,z\n"]
 NARRATIVES = ['said "no"\r\nand\rleft', 'a,b\n"1","2"\n\n"3","4"\n', "plain", "line\n" * 90]
 
 
@@ -81,7 +81,7 @@ def test_split_files_have_the_records_and_numbers_of_a_single_reading(small_spli
     draw, regular = random.Random(0), io.StringIO()
     csv.writer(regular).writerows((i, draw.choice(NARRATIVES), "z") for i in range(60))
     texts = {
-        "regular.csv": "﻿a,b,c\r\n" + regular.getvalue(),
+        "regular.csv": "\ufeffa,b,c\r\n" + regular.getvalue(),
         "noise.csv": "a,b,c\n" + "".join(draw.choices(TROUBLE, k=5_000)) + "\n",
         "no quotes.csv": "\n" * 400 + "a,b,c\n" + "1,2,3\n" * 1_000 + "4,5",
         "one long cell.csv": 'a,b,c\n1,"' + "1,2,3\n" * 2_000 + '",3\n4,5,6\n',
@@ -148,7 +148,7 @@ def test_a_load_reads_each_file_once_and_refuses_as_before(small_splits, tmp_pat
 
 def test_every_header_is_checked_and_odd_bytes_are_replaced(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"a,b\n" + b"1,\xff\n" * 30_000))
-    assert tuples(scan_csv(spark, tmp_path, ["b"]).groupBy("b").count()) == [("�", 30_000)]
+    assert tuples(scan_csv(spark, tmp_path, ["b"]).groupBy("b").count()) == [("\ufffd", 30_000)]
     (tmp_path / "z.csv").write_text("a\n1\n")
     with pytest.raises(MissingColumns, match="columns b"):
         scan_csv(spark, tmp_path, ["a", "b"])
@@ -159,7 +159,7 @@ def test_pieces_of_archives_give_the_same_rows_and_verdicts(
     spark, tmp_path, monkeypatch, in_memory_bytes
 ):
     monkeypatch.setattr(unzip, "IN_MEMORY_BYTES", in_memory_bytes)
-    text = "﻿" + csv_text(told(200), EXPORT_HEADERS) + "\nshort"
+    text = "\ufeff" + csv_text(told(200), EXPORT_HEADERS) + "\nshort"
     with zipfile.ZipFile(plain := io.BytesIO(), "w") as archive:
         archive.writestr("a.csv", text)
     contents = [
