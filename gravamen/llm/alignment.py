@@ -30,9 +30,14 @@ from gravamen.llm.arrays import (
     offsets_of,
     slices_by_weight,
 )
-from gravamen.llm.batches import carry_beside_text, text_chunks, unpack_carried
+from gravamen.llm.batches import (
+    carry_beside_text,
+    sum_counts,
+    text_chunks,
+    unpack_carried,
+    with_text_results,
+)
 from gravamen.llm.tokenizer_files import Tokenizer, encode_words, spaced_words
-from gravamen.operators.frames import unused_name
 
 # What an alignment can show, and the type of each.
 COLUMNS = {
@@ -40,14 +45,13 @@ COLUMNS = {
     "b_ids": "array<int>",
     "a_sizes": "array<int>",
     "b_sizes": "array<int>",
-    "links": "array<long>",
+    "links": "binary",
     "groups": "string",
     "n_a": "long",
     "n_b": "long",
     "n_groups": "long",
 }
-_ID_BITS = 32
-_ALIGNED_WORDS, _SCORED_LINKS = 2**14, 2**18
+_ALIGNED_WORDS = 2**14
 
 
 def align_tokens(
@@ -62,11 +66,12 @@ def align_tokens(
     - ``a_ids``, ``b_ids``: the tokens, without special ones. ``n_a`` and ``n_b`` count them.
     - ``a_sizes``, ``b_sizes``: how many of them each group takes. ``n_groups`` counts the groups.
     - ``groups``: the same as text, such as ``a1,a2|b1;a3|b2,b3``.
-    - ``links``: each link as ``a_id * 2**32 + b_id``.
+    - ``links``: the A id and B id of each link, as little-endian 32-bit integers. Spark stores and
+      reads these many times faster than a list.
 
-    A text has no tokens if it is null or empty, or if either side's bytes don't add up to it. A long
-    text is aligned whole. Each row gives one row, repeated or not, and an empty table stays empty.
-    Other columns are kept, unless one of ``columns`` replaces them.
+    A text has no tokens if it is null or empty, or if either side's bytes don't add up to it. A
+    long text is aligned whole. Each row gives one row, repeated or not, and an empty table stays
+    empty. Other columns are kept, unless one of ``columns`` replaces them.
     """
     if unknown := sorted(set(columns) - COLUMNS.keys()):
         raise ValueError(f"an alignment has no column {', '.join(unknown)}")
@@ -79,15 +84,17 @@ def align_tokens(
 def count_links(aligned: DataFrame, links: str = "links") -> DataFrame:
     """Per linked ``a_id`` and ``b_id``: its ``count``, and if that ``is_best`` for the B id.
 
-    Ties are all best. Repeated rows count each time, null lists add nothing, and an empty table
+    Ties are all best. Repeated rows count each time, null adds nothing, and an empty table
     gives no rows. Of two tokens that end together, one is a suffix of the other. So the
     vocabularies' bytes bound the size of the result, whatever the corpus.
     """
-    counted = aligned.select(F.explode(links).alias("link")).groupBy("link").count().dropna()
-    pairs = counted.select(
-        F.shiftright("link", _ID_BITS).cast("int").alias("a_id"),
-        (F.col("link") % 2**_ID_BITS).cast("int").alias("b_id"),
-        "count",
+
+    def count(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        slots, distinct = pd.factorize(flat_bytes(chunk["text"])[0].view("<i8"))
+        return distinct, np.bincount(slots)
+
+    pairs = sum_counts(aligned.select(F.col(links).alias("text")), count).selectExpr(
+        f"int(key % {2**32}) AS a_id", "int(shiftright(key, 32)) AS b_id", "bigint(amount) AS count"
     )
     highest = F.max("count").over(Window.partitionBy("b_id"))
     return pairs.withColumn("is_best", F.col("count") == highest)
@@ -96,30 +103,23 @@ def count_links(aligned: DataFrame, links: str = "links") -> DataFrame:
 def score_links(aligned: DataFrame, counts: DataFrame, links: str = "links") -> DataFrame:
     """Add how many of a row's links are best, ``n_best``, and their ``count_sum``.
 
-    ``counts`` comes from :func:`count_links`, which bounds it, so each task gets a copy. A link that
-    it lacks counts 0, as does a null list. Every row is kept, repeated or not, and an empty table
+    ``counts`` comes from :func:`count_links`, which bounds it, so each task gets a copy. A link
+    that it lacks counts 0, as does null. Every row is kept, repeated or not, and an empty table
     stays empty. Existing columns of the two names are replaced.
     """
     a_ids, b_ids, totals, is_best = map(
         as_numpy, counts.select("a_id", "b_id", "count", "is_best").toArrow().columns
     )
-    known = pd.Index(a_ids.astype(np.int64) << _ID_BITS | b_ids)
+    known = pd.Index(_packed(a_ids, b_ids))
     # A link that is not found gets index -1, and so the appended zero.
-    tables = {"n_best": np.append(is_best, False), "count_sum": np.append(totals, 0)}
+    tables = np.append(is_best, False), np.append(totals, 0)
 
-    def scores(link_lists):
-        lengths = as_numpy(pc.fill_null(pc.list_value_length(link_lists), 0))
-        sums = {name: np.zeros(len(lengths), np.int64) for name in tables}
-        for rows in slices_by_weight(lengths, _SCORED_LINKS):
-            values, offsets = flat_lists(link_lists[rows])
-            entries = known.get_indexer(values)
-            for name, table in tables.items():
-                sums[name][rows] = np.diff(offsets_of(table[entries])[offsets])
-        return pa.StructArray.from_arrays(list(sums.values()), list(sums))
+    def scores(chunk: pa.Array) -> list[np.ndarray]:
+        data, offsets = flat_bytes(chunk)
+        entries = known.get_indexer(data.view("<i8"))
+        return [np.diff(offsets_of(table[entries])[offsets // 8]) for table in tables]
 
-    packed = unused_name("_scores", aligned)
-    scored = aligned.withColumn(packed, F.arrow_udf(scores, "n_best long, count_sum long")(links))
-    return scored.withColumns({name: F.col(packed)[name] for name in tables}).drop(packed)
+    return with_text_results(aligned, links, scores, "n_best long, count_sum long")
 
 
 def shared_cuts(
@@ -187,12 +187,13 @@ class _Side:
 def _align_batches(
     a: Tokenizer, b: Tokenizer, columns: Sequence[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoders = a.load(), b.load()
+    encode_a, encode_b = a.load(), b.load()
     widths = [np.diff(flat_bytes(side.token_bytes)[1]) for side in (a, b)]
-    numerals = pa.array([f"{number}," for number in range(max(map(len, widths)))], pa.large_string())
+    numerals = pa.array([f"{rank}," for rank in range(max(map(len, widths)))], pa.large_string())
     for chunk in text_chunks(batches):
         words = spaced_words(chunk["text"], a.splits_at_spaces and b.splits_at_spaces)
-        (a_ids, a_fits), (b_ids, b_fits) = map(partial(encode_words, words.distinct), (a, b), encoders)
+        a_ids, a_fits = encode_words(words.distinct, a, encode_a)
+        b_ids, b_fits = encode_words(words.distinct, b, encode_b)
         is_faulty = ~(a_fits & b_fits)
         for rows in slices_by_weight(np.diff(words.offsets), _ALIGNED_WORDS):
             edges = words.offsets[rows.start : rows.stop + 1]
@@ -210,12 +211,13 @@ def _align_batches(
 
 def _show(a: _Side, b: _Side, columns: Sequence[str], numerals: pa.Array) -> dict[str, object]:
     first_groups = np.searchsorted(a.lasts, a.offsets)
+    links = _packed(a.ids[a.lasts], b.ids[b.lasts])
     makers = {
         "a_ids": lambda: lists(a.ids, a.offsets),
         "b_ids": lambda: lists(b.ids, b.offsets),
         "a_sizes": lambda: lists(a.sizes(), first_groups),
         "b_sizes": lambda: lists(b.sizes(), first_groups),
-        "links": lambda: lists(np.int64(a.ids[a.lasts]) << _ID_BITS | b.ids[b.lasts], first_groups),
+        "links": lambda: binaries(links, 8 * first_groups).cast(pa.binary()),
         "groups": lambda: _spell_groups(a, b, numerals),
         "n_a": lambda: np.diff(a.offsets),
         "n_b": lambda: np.diff(b.offsets),
@@ -224,6 +226,10 @@ def _show(a: _Side, b: _Side, columns: Sequence[str], numerals: pa.Array) -> dic
     return {name: makers[name]() for name in columns}
 
 
+def _packed(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
+    return np.column_stack([a_ids, b_ids]).astype("<i4").view("<i8").ravel()
+
+
 def _spell_groups(a: _Side, b: _Side, numerals: pa.Array) -> pa.Array:
     """Every id is followed by a comma, which becomes a bar or a semicolon where a side ends."""
     sizes = np.column_stack([a.sizes(), b.sizes()]).ravel()

@@ -177,7 +177,7 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.score_links(stored, alignment.count_links(stored)).select(
         "doc_id",
         *counts,
-        F.size("links").cast("long").alias("n_links"),
+        F.expr("length(links) DIV 8").alias("n_links"),
         "n_best",
         "count_sum",
         F.col("groups").alias("groups_sha256"),

@@ -17,13 +17,13 @@ import sentencepiece
 import tokenizers
 
 from gravamen.errors import BadSettings
-from gravamen.llm.arrays import as_numpy, binaries, flat_bytes, lists, slices_by_weight
+from gravamen.llm.arrays import as_numpy, binaries, flat_bytes, lists, offsets_of, slices_by_weight
 from gravamen.llm.vocabulary import MAX_TOKENS
 from gravamen.llm.words import Words
 
 Encode = Callable[[list[str]], list[list[int]]]
 
-_ENCODED_BYTES = 2**16
+_ENCODED_BYTES = 2**13
 # The first UTF-8 bytes of the white space beyond ASCII, by the length of the character.
 _WHITE_SPACE_LEADS = {2: [0xC2], 3: [0xE1, 0xE2, 0xE3]}
 
@@ -73,16 +73,14 @@ def read_sentencepiece(path: str | Path) -> Tokenizer:
 def spaced_words(texts: pa.Array, split: bool) -> Words:
     """Each text behind a space, and if ``split``, cut before the spaces that follow a word.
 
-    The parts of a text add up to all of it, and none is a lone space. A null or empty text has none.
+    The parts add up to the whole text, and none is a lone space. A null or empty text has none.
     """
     spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
     data, offsets = flat_bytes(spaced)
     is_edge = np.zeros(len(data) + 1, bool)
     if split:
-        cuts = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" "))) + 1
-        for length, leads in _WHITE_SPACE_LEADS.items():
-            cuts = cuts[~np.isin(data.take(cuts - length, mode="clip"), leads)]
-        is_edge[cuts] = True
+        spaces = np.flatnonzero(data == ord(" "))
+        is_edge[spaces] = _follows_word(data, spaces)
         is_edge[offsets[1:] - 1] = False
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
@@ -91,17 +89,44 @@ def spaced_words(texts: pa.Array, split: bool) -> Words:
 
 
 def encode_words(
-    words: pa.Array, tokenizer: Tokenizer, encode: Encode
+    words: pa.Array, tokenizer: Tokenizer, encode: Encode, per_call: int = 24
 ) -> tuple[pa.Array, np.ndarray]:
-    """Each word's ids, and whether their bytes add up to the word."""
+    """Each word's ids, and whether their bytes add up to the word. If not, it has none.
+
+    A string costs the libraries more than a short word does, so ``per_call`` words are encoded as
+    one where the tokenizer would split them anyway. Their bytes then tell whose the ids are.
+    """
+    data, offsets = flat_bytes(words)
+    is_edge = np.arange(len(offsets)) % (per_call if tokenizer.splits_at_spaces else 1) == 0
+    is_edge[1:] |= ~_follows_word(data, offsets[1:]) | (offsets[1:] == len(data))
+    strings = binaries(data, offsets[is_edge])
     parts = [
-        pa.array(encode(words[rows].cast(pa.large_string()).to_pylist()), pa.list_(pa.int32()))
-        for rows in slices_by_weight(as_numpy(pc.binary_length(words)), _ENCODED_BYTES)
+        pa.array(encode(strings[rows].cast(pa.large_string()).to_pylist()), pa.list_(pa.int32()))
+        for rows in slices_by_weight(np.diff(offsets[is_edge]), _ENCODED_BYTES)
     ]
     ids = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
     tokens = lists(tokenizer.token_bytes.take(ids.values), as_numpy(ids.offsets))
-    is_faithful = pc.equal(pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())), words)
-    return ids, as_numpy(pc.fill_null(is_faithful, False))
+    spelled = pc.binary_join(tokens, pa.scalar(b"", pa.large_binary()))
+    fits = pc.fill_null(pc.equal(spelled, strings), False)
+
+    is_faithful = np.repeat(as_numpy(fits), np.diff(np.flatnonzero(is_edge)))
+    _, token_offsets = flat_bytes(tokens.filter(fits).flatten())
+    firsts = np.searchsorted(token_offsets, offsets_of(np.diff(offsets) * is_faithful))
+    ids = lists(ids.filter(fits).flatten(), firsts)
+    if len(doubtful := np.flatnonzero(~is_faithful)) and not is_edge.all():
+        alone, is_faithful[doubtful] = encode_words(words.take(doubtful), tokenizer, encode, 1)
+        places = np.arange(len(words))
+        places[doubtful] = len(words) + np.arange(len(doubtful))
+        ids = pa.concat_arrays([ids, alone]).take(places)
+    return ids, is_faithful
+
+
+def _follows_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is certainly no white space."""
+    follows = data[places - 1] > ord(" ")
+    for length, leads in _WHITE_SPACE_LEADS.items():
+        follows &= ~np.isin(data.take(places - length, mode="clip"), leads)
+    return follows
 
 
 def _load_byte_level(source: str) -> Encode:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import struct
 from collections import Counter
 from itertools import accumulate
 
@@ -17,6 +18,7 @@ from gravamen.llm.alignment import COLUMNS, align_tokens, count_links, score_lin
 from gravamen.llm.batches import CHUNK_BYTES
 from gravamen.llm.tokenizer_files import read_byte_level, read_sentencepiece
 from gravamen.llm.vocabulary import read_ranks, vocabulary_path
+from gravamen.operators.frames import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_key, stored, text_frame, with_columns_named
 from tests.support import records, tuples
 
@@ -59,6 +61,10 @@ def groups_of():
     return groups
 
 
+def packed(*links):
+    return b"".join(struct.pack("<2i", *link) for link in links)
+
+
 def spell(groups):
     return ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
 
@@ -98,7 +104,7 @@ def test_the_query_equals_a_plain_walk(spark, corpus_dir, groups_of):
 
 def test_encoding_by_word_changes_nothing_around_any_white_space(spark, pair, groups_of):
     draw = random.Random(3)
-    parts = [*"   \n\t\r\x1c\x85\xa0   　﻿.é文я😀7", "'s", "the", "<s>"]
+    parts = [*"   \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000\ufeff.é文я😀7", "'s", "the", "<s>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3_000)]
     texts += [*ODD_TEXTS, "a▁b", "same", "same"]
     docs = with_columns_named(text_frame(spark, texts), "carried", "_", "links", "a.b")
@@ -106,7 +112,7 @@ def test_encoding_by_word_changes_nothing_around_any_white_space(spark, pair, gr
     for key, text in enumerate(texts):
         groups, row = groups_of(text), found[key]
         assert row["groups"] == spell(groups), repr(text)
-        assert row["links"] == [a[-1] * 2**32 + b[-1] for a, b in groups]
+        assert row["links"] == packed(*((a[-1], b[-1]) for a, b in groups))
         for name, side in (("a", 0), ("b", 1)):
             assert row[f"{name}_ids"] == [token for group in groups for token in group[side]]
             assert row[f"{name}_sizes"] == [len(group[side]) for group in groups]
@@ -122,10 +128,10 @@ def test_a_text_larger_than_a_chunk_is_aligned_whole(spark, pair, groups_of):
 
 
 def test_tied_links_are_all_best_and_unknown_ones_count_nothing(spark):
-    a, other = 2**32, 2 * 2**32
-    known = spark.sql(f"VALUES (array({a + 5}, {other + 5}, {a + 6})), (NULL) AS t(links)")
-    counts = count_links(known.union(spark.sql(f"SELECT array({a + 6}, {other + 6})")))
+    cells = [packed((1, 5), (2, 5), (1, 6)), None]
+    counts = count_links(small_frame(spark, zip([*cells, packed((1, 6), (2, 6))]), "links binary"))
     assert tuples(counts) == [(1, 5, 1, True), (1, 6, 2, True), (2, 5, 1, True), (2, 6, 1, False)]
-    rows = with_columns_named(known.union(spark.sql("SELECT array(9L)")), "n_best", "_scores")
+    rows = small_frame(spark, zip([*cells, packed((0, 9))]), "links binary")
+    rows = with_columns_named(rows, "n_best", "_results")
     scored = [(it["n_best"], it["count_sum"]) for it in records(score_links(rows, counts))]
     assert sorted(scored) == [(0, 0), (0, 0), (3, 4)]
