@@ -8,13 +8,14 @@
 3. The ids are joined back to the stored blocks and put in order of position.
 
 Words, ids and positions travel in compressed bundles. A row per occurrence would shuffle several
-times the size of the corpus.
+times the size of the corpus. Where there are many buckets, words take several hops
+(:mod:`gravamen.llm.routes`), and the bundles that meet on the way become the texts of a new block.
 """
 
 from __future__ import annotations
 
+import hashlib
 import heapq
-import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import pairwise
@@ -26,32 +27,37 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from gravamen.functions.sql import identifier
 from gravamen.llm import packing
 from gravamen.llm.arrays import (
     as_numpy,
-    binaries,
     flat_bytes,
     lists,
     offsets_of,
     run_offsets,
     slices_by_weight,
 )
-from gravamen.llm.batches import text_chunks, text_slices
+from gravamen.llm.batches import (
+    carry_beside_text,
+    grouped_rows,
+    release_memory,
+    text_chunks,
+    text_slices,
+    unpack_carried,
+)
+from gravamen.llm.blocks import StoredBlocks
+from gravamen.llm.routes import Route
 from gravamen.llm.words import Words
 from gravamen.sources.tables import task_count
-from gravamen.storage.scratch import fresh_folder
 
 # The pre-tokens of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BLOCK_BYTES = 8 * 2**20
 _SPLIT_BYTES = 2**18
-_DECODED_IDS = 2**19
-# Spark's limit for a bucketed table. Beyond it, a task just reassembles more blocks in turn.
-_MAX_TABLE_BUCKETS = 100_000
+_DECODED_IDS = 2**17
+_ANSWER = "block long, digit int, ids binary"
 
 
 def encode_texts(
@@ -60,51 +66,27 @@ def encode_texts(
     text: str = "text",
     pattern: str = SPLIT_PATTERN,
     block_bytes: int = BLOCK_BYTES,
-    round_trip: bool = False,
+    max_bundles: int = 128,
+    digests: bool = False,
 ) -> DataFrame:
     """Replace the text by ``ids``, its tokens in order, without special tokens.
 
     Each input row gives one output row, repeated or not, and its other columns are kept whatever
     they hold; one named ``ids`` is replaced. A null or empty text has no ids. A text larger than
-    a block is a block of its own. An empty table gives an empty table.
+    a block is a block of its own. An empty table gives an empty table. No block sends more than
+    ``max_bundles``; neither that nor the size of blocks changes the result.
 
-    A ``round_trip`` likewise adds ``id_bytes``, the ids as little-endian 32-bit integers, and
-    ``decoded`` as in :func:`decode_ids`. Doing that in the same task saves a second Python worker.
+    ``digests`` likewise adds ``ids_sha256``, of the ids as little-endian 32-bit integers, and
+    ``decoded_sha256``, of what :func:`decode_ids` makes of them.
     """
-    added = StructType.fromDDL("ids array<int>" + ", id_bytes binary, decoded binary" * round_trip)
-    others = docs.drop(text, *added.names).columns
-    # Parquet can't store an empty struct, so there is always a first field.
-    carried = F.struct(F.lit(0).alias("ids"), *map(identifier, others))
-    rows = docs.select(carried.alias("carried"), F.col(text).alias("text"))
-    carried_type = rows.schema["carried"].dataType
-    block_schema = StructType.fromDDL(
-        "n_words array<int>, positions binary, bundles array<struct<bucket: int, words: binary>>"
-    ).add("carried", ArrayType(carried_type))
-
+    rows, tasks = carry_beside_text(docs, text, _added(digests).names), task_count(docs)
     # With more buckets than input tasks, a bucket has fewer distinct words than a task has.
-    buckets = 2 * task_count(docs)
-    explode = partial(_explode_blocks, pattern, block_bytes, buckets, to_arrow_schema(block_schema))
-    numbered = rows.mapInArrow(explode, block_schema).withColumn(
-        "block", F.monotonically_increasing_id()
-    )
-    blocks = _store_by_block(numbered, tasks := min(buckets, _MAX_TABLE_BUCKETS))
-
-    encoded = (
-        blocks.select(F.col("block").alias("asked_by"), F.inline("bundles"))
-        .repartition(buckets, "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_encode_buckets, dict(ranks)), "asked_by long, bucket int, ids binary")
-    )
-    positions = blocks.drop("bundles").groupBy("block")
-    answers = encoded.repartition(tasks, "asked_by").groupBy("asked_by")
-    stored_type = blocks.schema["carried"].dataType.elementType
-    table = _token_bytes(ranks) if round_trip else None
-    joined = positions.cogroup(answers).applyInArrow(
-        lambda block, found: _reassemble(block, found, table),
-        StructType([StructField("carried", stored_type), *added]),
-    )
-    kept = (F.col("carried")[name].alias(name) for name in carried_type.names[1:])
-    return joined.select(*kept, *added.names)
+    route, carried = Route.to(2 * tasks, max_bundles), rows.schema["carried"].dataType
+    explode = partial(_explode_blocks, pattern, block_bytes, route, _block_schema(carried))
+    blocks = _with_ids(rows.mapInArrow(explode, _block_schema(carried)), tasks, route, 0, ranks)
+    schema = StructType([StructField("carried", carried.toNullable()), *_added(digests)])
+    table = _token_bytes(ranks) if digests else None
+    return unpack_carried(blocks.mapInArrow(partial(_reassemble_texts, table), schema))
 
 
 def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids") -> DataFrame:
@@ -148,42 +130,72 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-def _store_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Writing fixes the blocks for both sides of the join, even if tasks are retried.
+def _added(digests: bool) -> StructType:
+    optional = ", ids_sha256 string, decoded_sha256 string" if digests else ""
+    return StructType.fromDDL(f"ids array<int>{optional}")
 
-    The table is bucketed, so the ids come to the positions and those are never shuffled. Only a
-    catalog knows of buckets; the name is given up at once, which leaves the files in place.
-    """
-    spark, name = blocks.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
-    writer = blocks.write.bucketBy(buckets, "block")
-    writer.saveAsTable(name, "parquet", path=fresh_folder(spark, "word-blocks"))
-    stored = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return stored
+
+def _block_schema(carried: DataType) -> StructType:
+    bundles = "bundles array<struct<digit: int, bucket: int, words: binary>>"
+    own = StructType.fromDDL(f"n_words array<int>, positions binary, {bundles}")
+    return own.add("carried", ArrayType(carried))
+
+
+def _with_ids(
+    blocks: DataFrame, tasks: int, route: Route, hop: int, ranks: Mapping[bytes, int]
+) -> DataFrame:
+    """The blocks, stored, with the ids of each bundle's words as their ``notes``."""
+    stored = StoredBlocks(blocks, tasks, "word-blocks")
+    sent = stored.read().select("block", F.inline("bundles"))
+    arrived = sent.repartition(route.buckets, "bucket").sortWithinPartitions("bucket")
+    if hop + 1 == route.hops:
+        answers = arrived.mapInArrow(partial(_encode_buckets, dict(ranks)), _ANSWER)
+    else:
+        schema = _block_schema(StructType.fromDDL("block long, digit int"))
+        merged = arrived.mapInArrow(partial(_merge_bundles, route, hop + 1, schema), schema)
+        answered = _with_ids(merged, route.buckets, route, hop + 1, ranks)
+        answers = answered.mapInArrow(_reassemble_bundles, _ANSWER)
+    return stored.with_notes(answers, "left").drop("bundles")
 
 
 def _explode_blocks(
-    pattern: str, block_bytes: int, buckets: int, schema: pa.Schema, batches: Iterable
+    pattern: str, block_bytes: int, route: Route, schema: StructType, batches: Iterable
 ) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, block_bytes):
         words = _pre_tokens(chunk["text"], regex.compile(pattern))
-        bucket_of = (words.hashes() % buckets).astype(np.int32)
-        # Words are listed by bucket, which is the order in which their ids will come back, and
-        # then alphabetically, which compresses well.
-        listing = as_numpy(pc.sort_indices(words.distinct))
-        listing = listing[np.argsort(bucket_of[listing], kind="stable")]
-        listed, slots = words.distinct.take(listing), np.argsort(listing).astype(np.int32)
-        bundles = [
-            {"bucket": bucket_of[listing[start]], "words": packing.pack_binaries(listed[start:end])}
-            for start, end in pairwise(run_offsets(bucket_of[listing]))
-        ]
-        block = {
-            "n_words": [np.diff(words.offsets)],
-            "positions": [packing.pack_by_frequency(slots[words.slots])],
-            "bundles": [bundles],
-            "carried": lists(chunk["carried"], np.array([0, len(chunk)])),
-        }
-        yield pa.record_batch(block, schema)
+        yield _block(words, chunk["carried"], route.start(words.slots), route, 0, schema)
+
+
+def _merge_bundles(route: Route, hop: int, schema: StructType, batches: Iterable) -> Iterator:
+    for bundles in grouped_rows(batches, "bucket"):
+        listed = [packing.unpack_binaries(bundle.as_py()) for bundle in bundles["words"]]
+        words = _listed_once(listed, [len(bundle) for bundle in listed])
+        senders = bundles.select(["block", "digit"]).to_struct_array()
+        yield _block(words, senders, bundles["bucket"][0].as_py(), route, hop, schema)
+
+
+def _block(
+    words: Words, carried: pa.Array, address: int, route: Route, hop: int, schema: StructType
+) -> pa.RecordBatch:
+    digits = route.digits(words.hashes(), hop)
+    # Words are listed by bundle, which is the order in which their ids will come back, and then
+    # alphabetically, which compresses well.
+    listing = as_numpy(pc.sort_indices(words.distinct))
+    listing = listing[np.argsort(digits[listing], kind="stable")]
+    listed, slots = words.distinct.take(listing), np.argsort(listing).astype(np.int32)
+    edges = run_offsets(digits[listing])
+    sent = digits[listing[edges[:-1]]]
+    bundles = [
+        {"digit": digit, "bucket": bucket, "words": packing.pack_binaries(listed[start:end])}
+        for digit, bucket, (start, end) in zip(sent, route.onward(address, sent), pairwise(edges))
+    ]
+    block = {
+        "n_words": [np.diff(words.offsets)],
+        "positions": [packing.pack_by_frequency(slots[words.slots])],
+        "bundles": [bundles],
+        "carried": lists(carried, np.array([0, len(carried)])),
+    }
+    return pa.record_batch(block, to_arrow_schema(schema))
 
 
 def _pre_tokens(texts: pa.Array, splitter: regex.Pattern) -> Words:
@@ -193,8 +205,12 @@ def _pre_tokens(texts: pa.Array, splitter: regex.Pattern) -> Words:
         found = pa.array(matches, pa.list_(pa.string()))
         parts.append(found.values.cast(pa.binary()))
         counts.append(np.diff(found.offsets))
-    encoded = pa.chunked_array(parts).dictionary_encode().combine_chunks()
-    return Words(encoded.dictionary, as_numpy(encoded.indices), offsets_of(np.concatenate(counts)))
+    return _listed_once(parts, np.concatenate(counts))
+
+
+def _listed_once(words: list[pa.Array], counts: Iterable[int]) -> Words:
+    encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    return Words(encoded.dictionary, as_numpy(encoded.indices), offsets_of(counts))
 
 
 def _encode_buckets(ranks: Mapping[bytes, int], batches: Iterable) -> Iterator[pa.RecordBatch]:
@@ -210,26 +226,47 @@ def _encode_buckets(ranks: Mapping[bytes, int], batches: Iterable) -> Iterator[p
                     known[word] = np.array(encode_word(word, ranks), "<i4").tobytes()
             data, offsets = flat_bytes(pa.array([known[word] for word in words], pa.binary()))
             answers.append(packing.pack_lists(lists(data.view("<i4"), offsets // 4)))
-        yield batch.drop_columns("words").append_column("ids", pa.array(answers, pa.binary()))
-
-
-def _reassemble(block: pa.Table, answers: pa.Table, token_bytes: pa.Array | None) -> pa.Table:
-    bundles = map(packing.unpack_lists, answers.sort_by("bucket")["ids"].to_pylist())
-    ids_of_word = pa.chunked_array(bundles, pa.list_(pa.int32())).combine_chunks()
-    positions = packing.unpack_by_frequency(block["positions"][0].as_py())
-    n_words = as_numpy(block["n_words"][0].values)
-    first_words, parts = offsets_of(n_words), []
-    for rows in slices_by_weight(n_words, _DECODED_IDS):
-        edges = first_words[rows.start : rows.stop + 1]
-        found = ids_of_word.take(positions[edges[0] : edges[-1]])
-        offsets = as_numpy(found.offsets)[edges - edges[0]].astype(np.int64)
-        part = {"carried": block["carried"][0].values[rows], "ids": lists(found.values, offsets)}
-        if token_bytes is not None:
-            id_bytes = binaries(as_numpy(found.values).astype("<u4"), 4 * offsets)
-            part["id_bytes"] = id_bytes.cast(pa.binary())
-            part["decoded"] = _join_bytes(part["ids"], token_bytes)
-        parts.append(pa.record_batch(part))
-    return pa.Table.from_batches(parts)
+        yield batch.select(["block", "digit"]).append_column("ids", pa.array(answers, pa.binary()))
+    known.clear()
+    release_memory()
+
+
+def _answered_blocks(batches: Iterable) -> Iterator[tuple[pa.Array, Words]]:
+    """Each block's carried columns, and its words with their ids in place of their bytes."""
+    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        answers = pa.RecordBatch.from_struct_array(block["notes"].flatten()).sort_by("digit")
+        bundles = map(packing.unpack_lists, answers["ids"].to_pylist())
+        ids = pa.chunked_array(bundles, pa.list_(pa.int32())).combine_chunks()
+        positions = packing.unpack_by_frequency(block["positions"][0].as_py())
+        first_words = offsets_of(as_numpy(block["n_words"].flatten()))
+        yield block["carried"].flatten(), Words(ids, positions, first_words)
+        release_memory()
+
+
+def _reassemble_bundles(batches: Iterable) -> Iterator[pa.RecordBatch]:
+    for senders, words in _answered_blocks(batches):
+        asked = (words.slots[start:end] for start, end in pairwise(words.offsets))
+        answers = pa.array([packing.pack_lists(words.distinct.take(slots)) for slots in asked])
+        yield pa.RecordBatch.from_struct_array(senders).append_column("ids", answers)
+
+
+def _reassemble_texts(token_bytes: pa.Array | None, batches: Iterable) -> Iterator[pa.RecordBatch]:
+    for carried, words in _answered_blocks(batches):
+        for rows in slices_by_weight(np.diff(words.offsets), _DECODED_IDS):
+            edges = words.offsets[rows.start : rows.stop + 1]
+            found = words.distinct.take(words.slots[edges[0] : edges[-1]])
+            offsets = as_numpy(found.offsets)[edges - edges[0]]
+            part = {"carried": carried[rows], "ids": lists(found.values, offsets)}
+            if token_bytes is not None:
+                decoded = _join_bytes(part["ids"], token_bytes)
+                part["ids_sha256"] = _digests(as_numpy(found.values).astype("<u4"), offsets)
+                part["decoded_sha256"] = _digests(*flat_bytes(decoded))
+            yield pa.record_batch(part)
+
+
+def _digests(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    parts = (values[start:end] for start, end in pairwise(offsets.tolist()))
+    return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
 
 
 def _token_bytes(ranks: Mapping[bytes, int]) -> pa.Array:

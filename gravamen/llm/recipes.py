@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from gravamen.llm.batches import limit_batches
 from gravamen.llm.bpe import encode_texts
-from gravamen.llm.deobfuscation import fit_decoder
 from gravamen.llm.labelled import in_fold, labelled_texts
 from gravamen.llm.mixing import cyclic_weights, source_rates
 from gravamen.llm.secret_scan import RandomnessModel, fit_randomness_model, label_samples
@@ -42,10 +41,6 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     bytes that they decode to, which are those of the text.
     """
     ranks = read_ranks(vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return encode_texts(docs.select("doc_id", "text"), ranks, round_trip=True).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("id_bytes", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
+    return encode_texts(docs.select("doc_id", "text"), ranks, digests=True).selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids_sha256", "decoded_sha256", "ids"
     )

@@ -61,6 +61,35 @@ def test_blocks_keep_repeated_rows_null_keys_and_other_columns(spark, ranks, lib
     ) == sorted(expected, key=str)
 
 
+def test_words_reach_one_bucket_in_hops_of_a_few_bundles(spark, ranks, library, monkeypatch):
+    hops, store = [], bpe.StoredBlocks
+    monkeypatch.setattr(bpe, "StoredBlocks", lambda *it: hops.append(store(*it)) or hops[-1])
+    texts = [None, *(prose(seed, 300) for seed in range(40))]
+    docs = text_frame(spark, texts).repartition(13)
+    found = by_key(bpe.encode_texts(docs, ranks, block_bytes=3_000, max_bundles=3))
+    assert [found[key]["ids"] for key in range(len(texts))] == [
+        library.encode_ordinary(text or "") for text in texts
+    ]
+    sent = [[row["bundles"] for row in records(blocks.read())] for blocks in hops]
+    assert len(sent) >= 3 and all(len(bundles) <= 3 for blocks in sent for bundles in blocks)
+    arrivals = {
+        (word, bundle["bucket"])
+        for bundles in sent[-1]
+        for bundle in bundles
+        for word in packing.unpack_binaries(bundle["words"]).to_pylist()
+    }
+    assert len(arrivals) == len(dict(arrivals)) and len(set(dict(arrivals).values())) >= 26
+
+
+def test_a_text_larger_than_a_block_is_encoded_whole(spark, ranks, library):
+    text = (" " + prose(0, 20_000)) * 80
+    assert len(text) > bpe.BLOCK_BYTES
+    (row,) = records(bpe.encode_texts(text_frame(spark, [text]), ranks, digests=True).drop("ids"))
+    ids = np.array(library.encode_ordinary(text), "<u4")
+    assert row["ids_sha256"] == hashlib.sha256(ids).hexdigest()
+    assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.text("abeinst", min_size=1, max_size=60) | st.text("éя文a", min_size=1, max_size=20))
 def test_merges_are_those_of_tiktoken(ranks, library, word):
@@ -72,7 +101,8 @@ def test_a_word_is_encoded_once_however_many_blocks_ask(ranks, monkeypatch):
     monkeypatch.setattr(bpe, "encode_word", lambda word, _: calls.append(word) or [1])
     asked = [b" the", b" a"], [b" the"], [b" a", b" b"]
     bundles = [packing.pack_binaries(pa.array(words)) for words in asked]
-    batch = pa.record_batch({"asked_by": [1, 2, 3], "bucket": [0, 0, 0], "words": bundles})
+    senders = {"block": [1, 2, 3], "digit": [0, 0, 0], "bucket": [0, 0, 0]}
+    batch = pa.record_batch(senders | {"words": bundles})
     list(bpe._encode_buckets(ranks, [batch[:1], batch[1:]]))
     assert calls == [b" the", b" a", b" b"]
 
