@@ -9,7 +9,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,8 +17,22 @@ from pyspark.sql.types import StructType
 from gravamen.functions.sql import identifier
 from gravamen.llm.arrays import as_numpy, run_offsets, slices_by_weight
 from gravamen.operators.frames import unused_name
+from gravamen.storage.scratch import checkpoint
 
 CHUNK_BYTES = 4 * 2**20
+_ROW_BYTES = 16
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over about a chunk at a time, unless the session has its own limit.
+
+    By default a batch has 10,000 texts. The buffers for those lie outside the executor's heap, and
+    stay with its process long after the stage that needed them.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        # A batch ends with the row that crosses the limit, and should still fit one chunk.
+        spark.conf.set(_BATCH_SETTING, CHUNK_BYTES * 15 // 16)
 
 
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
@@ -36,10 +50,18 @@ def release_memory() -> None:
 def text_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in chunks whose column ``text`` has a bounded size."""
-    for batch in batches:
-        for rows in text_slices(batch["text"], limit):
-            yield batch[rows]
+    """The same rows in chunks whose column ``text`` has a bounded size. Small ones are joined."""
+    held, size = [], 0
+    for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit)):
+        added = pc.sum(pc.binary_length(part["text"]), min_count=0).as_py() + _ROW_BYTES * len(part)
+        if held and size + added > limit:
+            chunk, held, size = pa.concat_batches(held), [], 0
+            yield chunk
+        held.append(part)
+        size += added
+    if held:
+        yield pa.concat_batches(held)
+    release_memory()
 
 
 def grouped_rows(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -58,7 +80,7 @@ def grouped_rows(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     release_memory()
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, limit: int) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Iterable, key: str, limit: int) -> Iterator[pa.RecordBatch]:
     """As :func:`text_chunks` for batches sorted by ``key``, but a key's rows stay in one chunk."""
     held = []
     for chunk in text_chunks(batches, limit):
@@ -144,6 +166,24 @@ def bounded_sample(rows: DataFrame, size: int, *key: str, total: int | None = No
     return rows.where(F.pmod(draw, F.lit(max(total, 1))) < size).orderBy(draw).limit(size)
 
 
+def bounded_texts(rows: DataFrame, max_bytes: int, max_texts: int = 100_000) -> DataFrame:
+    """The rows of at most ``max_texts`` distinct texts, which add up to at most ``max_bytes``.
+
+    If not all fit, whole texts are taken in the order of their hash, so the same in every run.
+    """
+    draw = uniform_draw(0, "text").alias("draw")
+    size = F.coalesce(F.max(F.octet_length("text")), F.lit(0)).alias("size")
+    sizes = checkpoint(rows.groupBy(draw).agg(size))
+    count, total = sizes.agg(F.count("*"), F.sum("size")).first()
+    if count <= max_texts and (total or 0) <= max_bytes:
+        return rows
+    early = sizes.where((F.col("draw") < 2 * max_texts / count) & (F.col("size") <= max_bytes))
+    taken = F.sum("size").over(Window.orderBy("draw"))
+    first = early.orderBy("draw").limit(max_texts).withColumn("taken", taken)
+    chosen = F.broadcast(checkpoint(first.where(F.col("taken") <= max_bytes).select("draw")))
+    return rows.join(chosen, draw == chosen["draw"], "left_semi")
+
+
 def uniform_draw(seed: int, *key: str) -> Column:
     """A number strictly between 0 and 1 that depends on the seed and the key columns alone."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 12) + 0.5) / float(2**52)

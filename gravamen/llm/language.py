@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,17 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gravamen.errors import BadSettings
-from gravamen.llm.arrays import as_numpy, flat_bytes, owners_of, slices_by_weight
+from gravamen.llm.arrays import as_numpy, flat_bytes, owners_of, run_offsets, slices_by_weight
 from gravamen.llm.batches import as_vector, text_chunks, with_text_results
 from gravamen.llm.words import split_words
 from gravamen.storage.scratch import temporary_tables
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
-# A longer run without white space is scored as several words; no byte is left out.
-_MAX_WORD_BYTES = 512
+# Languages are fitted and scored in groups of this many, which bounds each step's sums.
+_GROUP = 32
 _LATTICE_CELLS = 2**20
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 0.01
@@ -50,55 +49,65 @@ class PieceTrie:
 class Lattice:
     """Every occurrence of a piece in some words, each of which gets a leading space.
 
-    A word owns one node per byte boundary, from ``firsts`` to ``lasts``. ``arcs`` lists groups of
-    (from node, to node, piece), ordered so that a node is reached before it is left.
+    Where no piece spans a byte boundary, every segmentation cuts there, and the sums of the two
+    sides multiply. A word of any length thus falls into *stretches* that are summed side by side.
+    A stretch owns one node per byte boundary, from ``firsts`` to ``lasts``. The arcs lead from
+    ``starts`` to ``ends``, in ``steps`` ordered so that a node is reached before it is left.
     """
 
     def __init__(self, words: pa.Array, trie: PieceTrie) -> None:
-        space, nothing = (pa.scalar(value, words.type) for value in (b" ", b""))
-        data, self.offsets = flat_bytes(pc.binary_join_element_wise(space, words, space, nothing))
+        data, offsets = flat_bytes(pc.binary_replace_slice(words, 0, 0, b" "))
+        room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+        places, nodes = np.arange(len(data), dtype=np.int32), np.full(len(data), -1)
+        found, reach, length = [], np.zeros(len(data), np.int32), 0
+        while len(places):
+            nodes = trie.steps.get_indexer(nodes * 256 + data.take(places + length, mode="clip"))
+            alive = np.flatnonzero((nodes >= 0) & (room[places] > length))
+            places, nodes, length = places[alive], nodes[alive], length + 1
+            whole = np.flatnonzero(trie.piece_at[nodes] >= 0)
+            reach[places[whole]] = places[whole] + length
+            lengths = np.full(len(whole), length, np.int32)
+            found.append((places[whole], lengths, trie.piece_at[nodes[whole]]))
+        places, lengths, pieces = map(np.concatenate, zip(*found))
+
+        is_cut = np.maximum.accumulate(reach) == np.arange(1, len(data) + 1)
+        cuts = np.flatnonzero(np.append(True, is_cut))
+        stretches = owners_of(cuts).astype(np.int32)[places]
+        turns = (places - cuts[stretches]) * length + lengths
+        order = np.argsort(turns.astype(np.min_scalar_type(turns.max())), kind="stable")
+        self.starts, self.pieces = (places + stretches)[order], pieces[order]
+        self.ends, self.steps = self.starts + lengths[order], run_offsets(turns[order])
+        self.offsets = cuts + np.arange(len(cuts))
         self.firsts, self.lasts = self.offsets[:-1], self.offsets[1:] - 1
-        self.arcs = []
-        is_last = np.zeros(len(data), bool)
-        is_last[self.lasts] = True
-        origins = self.firsts
-        while len(origins):
-            starts, nodes, length = origins, np.full(len(origins), -1), 0
-            while len(starts):
-                nodes = trie.steps.get_indexer(nodes * 256 + data[starts + length])
-                alive = np.flatnonzero((nodes >= 0) & ~is_last[starts + length])
-                starts, nodes, length = starts[alive], nodes[alive], length + 1
-                pieces = trie.piece_at[nodes]
-                if len(whole := np.flatnonzero(pieces >= 0)):
-                    self.arcs.append((starts[whole], starts[whole] + length, pieces[whole]))
-            origins = origins[~is_last[origins + 1]] + 1
-
-    def forward(self, log_probs: np.ndarray) -> np.ndarray:
-        """Per node and language: the log of the summed probability of all paths to the node."""
-        return self._sweep(self.firsts, self.arcs, log_probs)
+        self.first_stretches = np.searchsorted(cuts, offsets)
+
+    def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
+        """Per word and language: the log of the summed probability of all segmentations."""
+        return np.add.reduceat(self._sweep(log_probs)[self.lasts], self.first_stretches[:-1])
 
     def expected_counts(self, log_probs: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often one language is expected to use each piece, given each word's weight."""
-        before = self.forward(log_probs)
-        backwards = [(ends, starts, pieces) for starts, ends, pieces in reversed(self.arcs)]
-        after = self._sweep(self.lasts, backwards, log_probs)
-        after += (np.log(weights) - before[self.lasts])[owners_of(self.offsets)]
-        starts, ends, pieces = map(np.concatenate, zip(*self.arcs))
-        shares = np.exp(before[starts] + log_probs[pieces] + after[ends])
-        return np.bincount(pieces, shares, len(log_probs))
-
-    def _sweep(self, sources: np.ndarray, arcs: list, log_probs: np.ndarray) -> np.ndarray:
+        before, after = self._sweep(log_probs), self._sweep(log_probs, backwards=True)
+        log_weights = np.log(weights)[owners_of(self.first_stretches)]
+        after += (log_weights - before[self.lasts])[owners_of(self.offsets)]
+        shares = np.exp(before[self.starts] + log_probs[self.pieces] + after[self.ends])
+        return np.bincount(self.pieces, shares, len(log_probs))
+
+    def _sweep(self, log_probs: np.ndarray, backwards: bool = False) -> np.ndarray:
+        """The forward algorithm: per node, the log of the probability of all paths to it."""
         totals = np.full((self.offsets[-1], *log_probs.shape[1:]), -np.inf)
-        totals[sources] = 0
-        for starts, ends, pieces in arcs:
-            through = totals.take(starts, axis=0) + log_probs.take(pieces, axis=0)
-            totals[ends] = np.logaddexp(totals.take(ends, axis=0), through)
+        totals[self.lasts if backwards else self.firsts] = 0
+        sources, targets = (self.ends, self.starts) if backwards else (self.starts, self.ends)
+        for edges in pairwise(self.steps[::-1] if backwards else self.steps):
+            arcs = slice(*sorted(edges))
+            through = totals.take(sources[arcs], axis=0) + log_probs.take(self.pieces[arcs], axis=0)
+            totals[targets[arcs]] = np.logaddexp(totals.take(targets[arcs], axis=0), through)
         return totals
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probs[piece, language]``; its size is bounded by the vocabulary and MAX_LANGUAGES."""
+    """``log_probs[piece, language]``: four bytes for each, whatever the size of the corpus."""
 
     trie: PieceTrie
     languages: tuple[str, ...]
@@ -106,13 +115,17 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, summed over all segmentations."""
-        words = split_words(texts, max_bytes=_MAX_WORD_BYTES)
-        of_word = np.zeros((len(self.languages), len(words.distinct)))
-        for rows in _word_slices(words.distinct, len(self.languages)):
-            lattice = Lattice(words.distinct[rows], self.trie)
-            of_word[:, rows] = lattice.forward(self.log_probs)[lattice.lasts].T
-        owners = words.owners()
-        return np.stack([np.bincount(owners, row[words.slots], len(texts)) for row in of_word], 1)
+        words, sums = split_words(texts), []
+        owners, longest = words.owners(), as_numpy(pc.binary_length(words.distinct)).max(initial=1)
+        size = min(_GROUP, _LATTICE_CELLS // longest + 1)
+        for first in range(0, len(self.languages), size):
+            log_probs = np.ascontiguousarray(self.log_probs[:, first : first + size])
+            of_word = np.zeros((log_probs.shape[1], len(words.distinct)))
+            for rows in _word_slices(words.distinct, len(of_word)):
+                lattice = Lattice(words.distinct[rows], self.trie)
+                of_word[:, rows] = lattice.log_likelihoods(log_probs).T
+            sums += (np.bincount(owners, row[words.slots], len(texts)) for row in of_word)
+        return np.stack(sums, 1)
 
 
 def fit_language_model(
@@ -124,8 +137,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every word of every labelled text, in a few ``passes`` over the distinct words.
 
-    Rows without a label or without words teach nothing; repeated rows count each time. More than
-    ``MAX_LANGUAGES`` labels are refused.
+    Rows without a label or without words teach nothing; repeated rows count each time. An empty
+    table gives a model that knows no language.
     """
     trie = PieceTrie(pieces)
     labelled = docs.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"))
@@ -137,27 +150,23 @@ def fit_language_model(
     )
     with temporary_tables(docs.sparkSession, "language-words") as store:
         counts = store(word_counts)
-        found = counts.select("lang").distinct().take(MAX_LANGUAGES + 1)
-        if len(found) > MAX_LANGUAGES:
-            raise BadSettings(f"{label} has more than {MAX_LANGUAGES} values")
-        languages = tuple(sorted(row.lang for row in found))
-        shape = (trie.size, len(languages))
-        model = LanguageModel(trie, languages, np.full(shape, -np.log(trie.size), np.float32))
-        for _ in range(passes if languages else 0):
-            partial_sums = counts.mapInArrow(partial(_expect, model), "key long, amount double")
-            sums = partial_sums.groupBy("key").agg(F.sum("amount").alias("amount"))
-            expected = as_vector(sums, model.log_probs.size).reshape(shape)
-            probs = (1 - _SMOOTHING) * expected / expected.sum(axis=0) + _SMOOTHING / trie.size
-            model = LanguageModel(trie, languages, np.log(probs).astype(np.float32))
-    return model
+        languages = tuple(sorted(row.lang for row in counts.select("lang").distinct().collect()))
+        log_probs = np.full((trie.size, len(languages)), -np.log(trie.size), np.float32)
+        for first in range(0, len(languages), _GROUP):
+            columns = slice(first, first + _GROUP)
+            for _ in range(passes):
+                group = LanguageModel(trie, languages[columns], log_probs[:, columns])
+                log_probs[:, columns] = _maximise(counts, group)
+    return LanguageModel(trie, languages, log_probs)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language, and ``score``, its posterior under equal priors.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
-    no language. Ties go to the language that sorts first. Long texts are scored whole. Every row
-    is kept, repeated or not; existing columns of the two names are replaced.
+    no language. Ties go to the language that sorts first. Texts and words of any length are scored
+    whole. Every row is kept, repeated or not, and an empty table stays empty. Existing columns of
+    the two names are replaced.
     """
 
     def predict(texts: pa.Array):
@@ -172,6 +181,15 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     return with_text_results(docs, text, predict, "lang_pred string, score double")
 
 
+def _maximise(counts: DataFrame, group: LanguageModel) -> np.ndarray:
+    """The group's log probabilities after one more pass over its words."""
+    words = counts.where(F.col("lang").isin(*group.languages))
+    partial_sums = words.mapInArrow(partial(_expect, group), "key long, amount double")
+    sums = partial_sums.groupBy("key").agg(F.sum("amount").alias("amount"))
+    expected = as_vector(sums, group.log_probs.size).reshape(group.log_probs.shape)
+    return np.log((1 - _SMOOTHING) * expected / expected.sum(axis=0) + _SMOOTHING / len(expected))
+
+
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
     for language in batch["lang"].unique():
         yield language.as_py(), batch.filter(pc.equal(batch["lang"], language))
@@ -181,7 +199,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language, rows in _by_language(batch):
             for chunk in text_chunks([rows]):
-                words = split_words(chunk["text"], max_bytes=_MAX_WORD_BYTES)
+                words = split_words(chunk["text"])
                 distinct = words.distinct.cast(pa.binary())
                 columns = [pa.repeat(language, len(distinct)), distinct, words.counts()]
                 yield pa.record_batch(columns, ["lang", "word", "count"])

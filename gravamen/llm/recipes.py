@@ -19,9 +19,8 @@ def is_held_out() -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The decoder learns from all texts, and the scorer from the labels that aren't held out."""
-    examples = labelled_texts(docs, labels.where(~is_held_out()), "toxic")
-    return fit_toxicity_model(examples, fit_decoder(docs))
+    """The decoder and the scorer learn from the labelled texts that aren't held out."""
+    return fit_toxicity_model(labelled_texts(docs, labels.where(~is_held_out()), "toxic"))
 
 
 def randomness_model(docs: DataFrame) -> RandomnessModel:

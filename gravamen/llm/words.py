@@ -44,24 +44,14 @@ class Words:
         return np.fromiter(digests, np.uint64, len(self.distinct))
 
 
-def split_words(texts: pa.Array, classes: bytes = BY_SPACE, max_bytes: int | None = None) -> Words:
-    """The words of ``texts`` as UTF-8; a null text has none.
-
-    A word of more than ``max_bytes`` becomes several, cut between characters.
-    """
+def split_words(texts: pa.Array, classes: bytes = BY_SPACE) -> Words:
+    """The words of ``texts`` as UTF-8, however long; a null text has none."""
     data, offsets = flat_bytes(texts)
     kinds = np.frombuffer(data.tobytes().translate(classes), np.uint8)
     is_edge = np.ones(len(data) + 1, bool)
     is_edge[1:-1] = kinds[1:] != kinds[:-1]
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
-    if max_bytes and len(long_runs := np.flatnonzero(np.diff(edges) > max_bytes)):
-        step = max_bytes - 3
-        cuts = np.concatenate([np.arange(edges[i] + step, edges[i + 1], step) for i in long_runs])
-        for _ in range(3):
-            cuts -= data[cuts] & 0xC0 == 0x80
-        is_edge[cuts] = True
-        edges = np.flatnonzero(is_edge)
     is_word = kinds[edges[:-1]] != 0
     encoded = binaries(data, edges).filter(pa.array(is_word)).dictionary_encode()
     first_words = np.searchsorted(edges[:-1][is_word], offsets)

@@ -1,14 +1,20 @@
 import math
+import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from gravamen.errors import BadSettings
-from gravamen.llm import language, queries
-from gravamen.llm.language import Lattice, PieceTrie, fit_language_model, identify_language
-from gravamen.llm.words import split_words
+from gravamen.llm import queries
+from gravamen.llm.language import (
+    LanguageModel,
+    Lattice,
+    PieceTrie,
+    fit_language_model,
+    identify_language,
+)
 from gravamen.operators.frames import small_frame
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -18,8 +24,9 @@ from tests.llm.corpus import (
     stored,
     text_frame,
     with_columns_named,
+    write_like,
 )
-from tests.support import records, tuples
+from tests.support import assert_same_rows, records, tuples
 
 PIECES = [b" a", b"ab", b"aba", b"ba", b" ab", b"bab", b"b ", "é".encode()]
 
@@ -42,15 +49,56 @@ def test_forward_and_backward_sum_over_all_segmentations():
         for way in ways:
             np.add.at(counts, way, weight * math.prod(probs[way]) / totals[-1])
     lattice = Lattice(pa.array(words), trie)
-    assert lattice.forward(np.log(probs))[lattice.lasts] == pytest.approx(np.log(totals))
+    assert lattice.log_likelihoods(np.log(probs)) == pytest.approx(np.log(totals))
     assert lattice.expected_counts(np.log(probs), weights) == pytest.approx(counts)
 
 
-def test_long_words_are_cut_between_characters_and_lose_nothing():
-    text = "a" + "é文😀" * 500
-    words = split_words(pa.array([text]), max_bytes=64)
-    parts = words.distinct.take(words.slots).to_pylist()
-    assert max(map(len, parts)) <= 64 and "".join(part.decode() for part in parts) == text
+def test_a_long_run_without_spaces_is_summed_uncut():
+    trie, draw = PieceTrie(PIECES), random.Random(0)
+    pieces = sorted({*PIECES, *(bytes([byte]) for byte in range(256))})
+    log_probs = np.log(np.random.default_rng(0).dirichlet(np.ones(trie.size), 2)).T
+    of_piece = dict(zip(pieces, log_probs))
+    for text in ("ab" * 900, "".join(draw.choices("abé文", k=3_000))):
+        word, reached = f" {text}".encode(), [np.zeros(2)]
+        for end in range(1, len(word) + 1):
+            starts = [at for at in range(max(end - 3, 0), end) if word[at:end] in of_piece]
+            through = [reached[at] + of_piece[word[at:end]] for at in starts]
+            reached.append(np.logaddexp.reduce(through))
+        found = LanguageModel(trie, ("x", "y"), log_probs).log_likelihoods(pa.array([text]))
+        assert found[0] == pytest.approx(reached[-1], rel=1e-12)
+
+
+def test_training_and_prediction_equal_plain_enumeration(spark):
+    rows = [("x", "abab ab b"), ("x", "aba abab"), ("y", "é baé bab"), ("y", "ba"), ("y", "ba")]
+    pieces = sorted({*PIECES, *(bytes([byte]) for byte in range(256))})
+    probs = {lang: dict.fromkeys(pieces, 1 / len(pieces)) for lang in "xy"}
+
+    def ways(lang, word):
+        found = segmentations(f" {word}".encode(), pieces)
+        return [(way, math.prod(probs[lang][piece] for piece in way)) for way in found]
+
+    for lang in "xy" * 2:
+        used = Counter()
+        for word in " ".join(text for label, text in rows if label == lang).split():
+            total = sum(chance for _, chance in ways(lang, word))
+            for way, chance in ways(lang, word):
+                for piece in way:
+                    used[piece] += chance / total
+        probs[lang] = {it: 0.99 * used[it] / used.total() + 0.01 / len(pieces) for it in pieces}
+
+    model = fit_language_model(small_frame(spark, rows, "lang string, text string"), PIECES, 2)
+    for row in records(identify_language(text_frame(spark, ["b", "ab ba", "babé z"]), model)):
+        sums = {it: [sum(p for _, p in ways(it, x)) for x in row["text"].split()] for it in "xy"}
+        chances = {lang: math.prod(words) for lang, words in sums.items()}
+        assert row["lang_pred"] == max(chances, key=chances.get)
+        assert row["score"] == pytest.approx(max(chances.values()) / sum(chances.values()), 1e-5)
+
+
+def test_hundreds_of_languages_are_learned(spark):
+    rows = [(f"l{i}", f"{chr(0x4E00 + i)} " * 9) for i in range(300)]
+    docs = small_frame(spark, rows, "lang string, text string").coalesce(1)
+    model = fit_language_model(docs, [text[0].encode() for _, text in rows], passes=1)
+    assert all(row["lang_pred"] == row["lang"] for row in records(identify_language(docs, model)))
 
 
 def test_short_long_and_odd_texts(spark):
@@ -59,7 +107,7 @@ def test_short_long_and_odd_texts(spark):
     model = fit_language_model(small_frame(spark, rows, "lang string, text string"), PIECES)
     assert model.languages == ("aa", "bb", "cc")
     expected = {prose(99, 4, lang): lang for lang in SYLLABLES}
-    expected[prose(1, 5_000, "aa") + " " + prose(1, 50_000, "bb")] = "bb"
+    expected[prose(1, 5_000, "aa") + " " + (prose(1, 50_000, "bb") + " ") * 14] = "bb"
     expected |= dict.fromkeys([None, "", " \n", "12345 ... !!!", "😀"], "und")
     docs = text_frame(spark, [(None, text) for text in [*expected, *expected, *ODD_TEXTS]])
     found = records(identify_language(with_columns_named(docs, "score", "lang_pred"), model))
@@ -68,19 +116,21 @@ def test_short_long_and_odd_texts(spark):
     assert all((0 < x["score"] <= 1) == (x["lang_pred"] != "und") for x in found)
 
 
-def test_ties_no_languages_and_too_many(spark, monkeypatch):
+def test_ties_and_no_languages(spark):
     twins = small_frame(spark, [("zz", "same"), ("yy", "same")], "lang string, text string")
     for labelled, verdict in ((twins, ("yy", 0.5)), (twins.limit(0), ("und", 0.0))):
         found = identify_language(twins, fit_language_model(labelled, PIECES, passes=1))
         assert tuples(found, "lang_pred", "score") == [verdict] * 2
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
-    with pytest.raises(BadSettings):
-        fit_language_model(twins, PIECES)
 
 
-def test_held_out_documents_get_their_language(spark, corpus_dir):
+def test_held_out_documents_get_their_language_without_their_labels(spark, corpus_dir, tmp_path):
     found = by_key(queries.document_languages(spark, corpus_dir))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % key) % 4 == 2) for key, row in found.items())
     labelled = [x for x in stored(corpus_dir, "documents") if x["lang"]]
     held_out = [x for x in labelled if found[x["doc_id"]]["held_out"]]
     assert np.mean([found[x["doc_id"]]["lang_pred"] == x["lang"] for x in held_out]) > 0.98
+
+    docs = stored(corpus_dir, "documents")
+    relabelled = [x | {"lang": "other"} if found[x["doc_id"]]["held_out"] else x for x in docs]
+    write_like(corpus_dir, tmp_path, "documents", relabelled)
+    assert_same_rows(records(queries.document_languages(spark, str(tmp_path))), [*found.values()])

@@ -1,13 +1,17 @@
 import itertools
+import math
 import random
 import string
 import zlib
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from gravamen.llm import deobfuscation, queries, recipes
+from gravamen.llm.batches import CHUNK_BYTES, bounded_texts
 from gravamen.llm.deobfuscation import fit_decoder, restore_texts
 from gravamen.llm.labelled import labelled_texts
 from gravamen.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
@@ -86,9 +90,10 @@ def test_a_rare_word_is_restored_among_very_many_commoner_ngrams(spark):
     assert tuples(restored, "restored") == [("ссора ссора",)]
 
 
-@pytest.mark.parametrize("spelling", ["1d!0t", "l.o-o$r", "a a b", "f0ooo1", "!!ta"])
-def test_viterbi_finds_the_cheapest_of_all_paths(model, spelling):
-    decoder = model.decoder
+@pytest.mark.parametrize("spelling", ["1d!0t", "l.o-o$r", "a a b", "f0ooo1", "!!ta", "54.10"])
+@pytest.mark.parametrize("part_length", [2, 256])
+def test_viterbi_finds_the_cheapest_of_all_paths(model, spelling, part_length):
+    decoder = replace(model.decoder, part_length=part_length)
     codes, offsets = deobfuscation._code_points(pa.array([spelling]))
     kinds, readings, costs = decoder._arcs(codes, offsets)
     options = [{r: c for r, c in zip(readings[kind], costs[kind]) if r >= 0} for kind in kinds]
@@ -106,10 +111,73 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, spelling):
     assert cost_of(decoder._best_paths(codes, offsets).tolist()) == pytest.approx(cheapest)
 
 
+def test_long_tokens_are_decoded_alike_in_parts_of_any_length(model):
+    draw = random.Random(1)
+    texts = ["the/" * n + "a/idiot/the/the" for n in range(58, 66)]
+    texts += ["".join(draw.choices(it, k=300)) for it in ("tak3 m1n0.-oo", "7410$", "a ", "o")]
+    texts += [" ".join(prose(2, 60).replace(" ", "")), "lo" + "-" * 400 + "ser"]
+
+    def restored(part_length):
+        words = replace(model.decoder, part_length=part_length).restore(pa.array(texts))
+        return words.distinct.take(words.slots).to_pylist(), words.offsets.tolist()
+
+    assert restored(10**6) == restored(256) == restored(7)
+    assert restored(256)[0].count(b"idiot") == 8
+
+
+def test_fit_and_scores_equal_a_plain_version(spark, model):
+    draw = random.Random(6)
+    rows = [(prose(i, draw.randint(5, 260)), 0) for i in range(50)] + [(prose(0, 9) + " fool", 0)]
+    rows += [(insulting(-i, 30 * i, draw.choices(INSULTS, k=1 + i % 4)), 1) for i in range(1, 13)]
+    fitted = fit_toxicity_model(small_frame(spark, rows, "text string, label int"), model.decoder)
+
+    def terms(word):
+        return [(word,), *(word[:size] for size in range(4, 9) if len(word) >= size)]
+
+    def counted(texts):
+        return Counter(term for text in texts for word in set(text.split()) for term in terms(word))
+
+    counts = [counted(text for text, label in rows if label == side) for side in (0, 1)]
+    share = (12 + 1) / (len(rows) + 2)
+
+    def evidence(toxic, clean):
+        return math.log((toxic / share + 5) / (max(clean, 0) / (1 - share) + 5)) - 1.3
+
+    telling = {it for it, n in counts[1].items() if n > 1 and evidence(n, counts[0][it] - 1) > 0}
+
+    def features(text, label=None):
+        clean, toxic = (it - counted([text] * (label == side)) for side, it in enumerate(counts))
+        of_word = {
+            word: max([0, *(evidence(toxic[it], clean[it]) for it in {*terms(word)} & telling)])
+            for word in text.split()
+        }
+        squares = [of_word[word] ** 2 for word in text.split()]
+        densest = max(sum(squares[at : at + 100]) for at in range(len(squares)))
+        strongest = sorted([*of_word.values(), 0, 0], reverse=True)[:3]
+        return [1, *strongest, math.log1p(densest)]
+
+    weights, design = fitted.logistic.weights, np.array([features(*row) for row in rows])
+    errors = [label for _, label in rows] - 1 / (1 + np.exp(-design @ weights))
+    assert errors @ design == pytest.approx([0, *0.1 * weights[1:]], abs=1e-4)
+    unseen = [insulting(100 + n, 500, INSULTS[:n]) for n in range(5)]
+    expected = [1 / (1 + math.exp(-weights @ features(text))) for text in unseen]
+    assert fitted.scores(pa.array(unseen)) == pytest.approx(expected)
+
+
+def test_the_training_sample_is_bounded_whole_and_the_same_in_every_run(spark):
+    texts = [prose(i, 40) for i in range(400)] + ["x" * 9_000]
+    docs = text_frame(spark, texts)
+    sample = tuples(bounded_texts(docs, max_bytes=8_000), "text")
+    assert 7_500 < sum(len(text) for text, in sample) <= 8_000 and set(sample) < set(zip(texts))
+    assert tuples(bounded_texts(docs.repartition(3), max_bytes=8_000), "text") == sample
+    assert bounded_texts(docs, max_bytes=10**6, max_texts=50).count() == 50
+
+
 def test_disguised_insults_are_caught_and_clean_texts_kept(spark, model):
     pairs = zip(DISGUISES, ["1d10t", "f00l", *["l0ser", "w0rthless"] * len(DISGUISES)][1:])
     toxic = [insulting(i, 80, [*pair, "5tupid"]) for i, pair in enumerate(pairs)]
-    toxic.append(prose(1, 40_000) + " 1d10t l o s e r stuuupid")
+    toxic.append((prose(1, 40_000) + " ") * 20 + "1d10t l o s e r stuuupid")
+    assert len(toxic[-1]) > CHUNK_BYTES
     clean = [prose(1_000 + i, 20 * i) for i in range(30)] + ODD_TEXTS
     found = by_key(score_toxicity(text_frame(spark, toxic + clean), model))
     assert [found[i]["predicted"] for i in sorted(found)] == [1] * len(toxic) + [0] * len(clean)
@@ -187,6 +255,11 @@ def test_very_long_texts_are_judged_like_short_ones(spark, sample_data):
         scores = fitted.scores(pa.array([" ".join(words[:n_words]) for words in (toxic, clean)]))
         assert (scores >= 0.5).tolist() == [True, False], n_words
 
+    texts = pa.array([x["text"] for x in english[:400]])
+    caught = texts.filter(fitted.scores(texts) >= 0.5).to_pylist()
+    padded = pa.array([" ".join([text, *clean[:30_000]]) for text in caught])
+    assert len(caught) >= 20 and (fitted.scores(padded) >= 0.5).all()
+
 
 def test_held_out_documents_are_classified_without_their_labels(spark, corpus_dir, tmp_path):
     found, labels = by_key(queries.toxicity_scores(spark, corpus_dir)), stored(corpus_dir, "labels")
