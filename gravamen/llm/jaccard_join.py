@@ -1,7 +1,8 @@
 """An exact similarity self-join in the metric space of Jaccard distance.
 
-Documents with equal shingle sets are one *node*. Nodes start in the regions of
-:mod:`gravamen.llm.neighbourhoods`, and a region is joined recursively (Jacox and Samet, 2008):
+Documents with equal shingle sets are one *node*. As a first step, a prefix filter sets aside the
+nodes that are far from all others and gives the rest their first regions (see
+:mod:`gravamen.llm.neighbourhoods`). Every region is joined recursively (Jacox and Samet, 2008):
 
 - Pivots cut it into Voronoi cells. If x and y are within distance e and y's nearest pivot is p,
   the triangle inequality gives ``d(x, p) <= d(x, x's nearest pivot) + 2 e``. Copying x into each
@@ -49,7 +50,8 @@ class JoinSettings:
 
     The other settings shape the work and never the result. A block has about ``block_nodes``
     nodes or ``block_shingles`` shingles, whichever comes first. Pivots are picked among about
-    ``pivot_sample`` nodes, and a cell of ``leaf_nodes`` is not cut further.
+    ``pivot_sample`` nodes, and a cell of ``leaf_nodes`` is not cut further. In the prefix filter, a
+    chunk of texts sends at most ``max_bundles``.
     """
 
     shingle_size: int = 5
@@ -57,7 +59,8 @@ class JoinSettings:
     block_nodes: int = 256
     block_shingles: int = 2**19
     pivot_sample: int = 32
-    leaf_nodes: int = 32
+    leaf_nodes: int = 1
+    max_bundles: int = 128
 
     def __post_init__(self) -> None:
         if not (self.shingle_size > 0 and 0 < self.percent <= 100):
@@ -145,23 +148,34 @@ def voronoi_cells(distances: np.ndarray, settings: JoinSettings) -> np.ndarray:
 
 
 def link_matrix(left: pa.Array, right: pa.Array, settings: JoinSettings) -> np.ndarray:
-    """Whether each left set links to each right set, cutting by pivots while that pays."""
+    """Whether each left set links to each right set, cutting by pivots while that pays.
+
+    Pass one array as both sides to join it with itself.
+    """
+    sides = Sets.of(left), Sets.of(right)
     if min(len(left), len(right)) > settings.leaf_nodes:
-        sample = left[:: max(1, len(left) // settings.pivot_sample)]
-        if pivots := choose_pivots(Sets.of(sample), settings):
-            centres = Sets.of(sample.take(pivots))
-            in_left, in_right = (
-                voronoi_cells(_distances(Sets.of(side), centres), settings)
-                for side in (left, right)
-            )
-            pairs = in_left.sum(axis=0) @ in_right.sum(axis=0)
-            if pairs <= (1 - _MIN_SAVING) * len(left) * len(right):
-                links = np.zeros((len(left), len(right)), bool)
-                for rows, columns in zip(in_left.T, in_right.T):
-                    cell = link_matrix(left.filter(rows), right.filter(columns), settings)
-                    links[np.ix_(rows, columns)] |= cell
-                return links
-    return settings.links(*jaccard_parts(Sets.of(left), Sets.of(right)))
+        pivots, to_left = _spread_pivots(left, settings)
+        to_right = to_left if right is left else _distances(sides[1], Sets.of(left.take(pivots)))
+        in_left, in_right = voronoi_cells(to_left, settings), voronoi_cells(to_right, settings)
+        pairs = in_left.sum(axis=0) @ in_right.sum(axis=0)
+        if pairs <= (1 - _MIN_SAVING) * len(left) * len(right):
+            links = np.zeros((len(left), len(right)), bool)
+            for rows, columns in zip(in_left.T, in_right.T):
+                own = left.filter(rows)
+                other = own if right is left else right.filter(columns)
+                links[np.ix_(rows, columns)] |= link_matrix(own, other, settings)
+            return links
+    return settings.links(*jaccard_parts(*sides))
+
+
+def _spread_pivots(sets: pa.Array, settings: JoinSettings) -> tuple[list[int], np.ndarray]:
+    """Pivots that don't link, each the farthest from those before, and all distances to them."""
+    members = Sets.of(sets)
+    pivots, distances = [0], _distances(members, Sets.of(sets[:1]))
+    while len(pivots) < settings.pivot_sample and distances.min(axis=1).max() > settings.window / 2:
+        pivots.append(int(distances.min(axis=1).argmax()))
+        distances = np.hstack([distances, _distances(members, Sets.of(sets.take(pivots[-1:])))])
+    return pivots, distances
 
 
 def _group_rows(
@@ -190,7 +204,8 @@ def _group_rows(
             .groupBy("fingerprint", "n_shingles")
             .agg(F.min(this_row).alias("first"), F.count("*").alias("copies"))
         )
-        placed = first_regions(texts.select("text"), sets, settings.shingle_size, settings.percent)
+        census = settings.shingle_size, settings.percent, settings.max_bundles
+        placed = first_regions(texts.select("text"), sets, *census)
         nodes = store(placed.withColumn("node", F.monotonically_increasing_id()))
         members = _members(texts, nodes, settings, store)
         found = store(_join_regions(members, settings, count_links, store))
@@ -309,7 +324,10 @@ def _assign_cells(block: pa.Table, sample: pa.Table, settings: JoinSettings) ->
 
 
 def _join_tiles(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A loose block and any block of its region make a tile; most regions are a single one."""
+    """A loose block and any block of its region make a tile; most regions are a single one.
+
+    Tiles differ in size, so tasks get ranges of them with equally many rows.
+    """
     is_loose = F.col("block") < F.col("loose_blocks")
     partners = F.when(is_loose, F.col("blocks")).otherwise(F.col("loose_blocks"))
     tile = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))
@@ -318,7 +336,7 @@ def _join_tiles(members: DataFrame, settings: JoinSettings) -> DataFrame:
         members.where("loose_blocks > 0")
         .select("*", F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
         .select(tile.alias("tile"), F.sign(F.col("block") - F.col("other")).alias("side"), *_MEMBER)
-        .repartition(tasks, "tile")
+        .repartitionByRange(tasks, "tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_link_tiles, settings), "node long, root long, links long")
     )
@@ -328,7 +346,8 @@ def _link_tiles(settings: JoinSettings, batches) -> Iterator[pa.RecordBatch]:
     for tile in grouped_rows(batches, "tile"):
         side, nodes, copies = (as_numpy(tile[name]) for name in ("side", "node", "copies"))
         left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        links = link_matrix(tile["shingles"].take(left), tile["shingles"].take(right), settings)
+        own = tile["shingles"].take(left)
+        links = link_matrix(own, tile["shingles"].take(right) if side.any() else own, settings)
         links &= overlaps(*(Sets.of(tile["earlier"].take(rows)) for rows in (left, right))) == 0
         rows, columns = np.nonzero(links if side.any() else np.triu(links, 1))
         ends = left[rows], right[columns]

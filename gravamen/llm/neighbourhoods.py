@@ -1,12 +1,12 @@
-"""The first regions of the Jaccard join: which documents could be similar at all.
+"""The prefix filter before the Jaccard join: which documents could be similar at all.
 
 Unrelated documents share no shingle and lie at distance 1 from each other and from every pivot,
-where the triangle inequality separates nothing. So the first pivots are chosen by the shingles
-themselves: each shingle elects the smallest set that holds it.
+where the triangle inequality separates nothing. So the first regions are chosen by the shingles
+themselves: each shingle names its region after the first set that holds it.
 
 Order all shingles from rare to common. If two sets reach a similarity of t, the first shingle
 they share is among the first ``n - ceil(t n) + 1`` of each, where n is the set's size (Chaudhuri
-et al., 2006). A set joins the regions of those shingles' pivots, so two similar sets always meet.
+et al., 2006). A set joins the regions of those shingles, so two similar sets always meet.
 Common passages sort last and attract almost nobody, and most sets join no region at all.
 """
 
@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gravamen.llm.arrays import binaries, flat_bytes, owners_of, run_offsets, run_starts
-from gravamen.llm.batches import text_chunks
+from gravamen.llm.batches import grouped_rows, text_chunks
+from gravamen.llm.routes import Route
 from gravamen.llm.shingles import shingle_sets
 
 _SHINGLES_PER_BUCKET = 2**21
+_BUNDLE = "bucket int, tags binary, counts binary, keys binary"
 
 
 def tag_of(fingerprint: str) -> Column:
@@ -33,7 +35,9 @@ def tag_of(fingerprint: str) -> Column:
     return F.conv(F.hex(F.substring(fingerprint, 1, 7)), 16, 10).cast("long")
 
 
-def first_regions(texts: DataFrame, sets: DataFrame, shingle_size: int, percent: int) -> DataFrame:
+def first_regions(
+    texts: DataFrame, sets: DataFrame, shingle_size: int, percent: int, max_bundles: int
+) -> DataFrame:
     """The rows of ``sets`` that belong to a region, with the sorted list of their ``regions``.
 
     ``sets`` has one stored row per distinct set of ``texts``, with ``fingerprint`` and
@@ -41,63 +45,81 @@ def first_regions(texts: DataFrame, sets: DataFrame, shingle_size: int, percent:
     """
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     cores = sets.sparkSession.sparkContext.defaultParallelism
-    buckets = max(total // _SHINGLES_PER_BUCKET + 1, 2 * cores)
+    route = Route.to(max(total // _SHINGLES_PER_BUCKET + 1, 2 * cores), max_bundles)
+    bundles = texts.mapInArrow(partial(_post_shingles, shingle_size, route), _BUNDLE)
+    for hop in range(1, route.hops):
+        arrived = bundles.repartition(route.buckets, "bucket").sortWithinPartitions("bucket")
+        bundles = arrived.mapInArrow(partial(_forward, route, hop), _BUNDLE)
     shared = (
-        texts.mapInArrow(
-            partial(_post_shingles, shingle_size, buckets),
-            "bucket int, tags binary, counts binary, keys binary",
-        )
-        .repartition(buckets, "bucket")
+        bundles.repartition(route.buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_take_census, "tag long, holders long, pivot long, shingles long")
+        .applyInArrow(_take_census, "tag long, holders long, region long, shingles long")
         .repartition("tag")
-        .groupBy("tag", "holders", "pivot")
+        .groupBy("tag", "holders", "region")
         .agg(F.sum("shingles").alias("shingles"))
     )
-    from_commonest = Window.partitionBy("tag").orderBy(F.desc("holders"), F.desc("pivot"))
+    from_commonest = Window.partitionBy("tag").orderBy(F.desc("holders"), F.desc("region"))
     counted = shared.withColumn("reached", F.sum("shingles").over(from_commonest))
     # A shingle is early enough if ceil(t n) shingles, itself included, are at least as common.
     return (
         counted.join(sets.withColumn("tag", tag_of("fingerprint")).hint("merge"), "tag")
         .where(100 * F.col("reached") >= percent * F.col("n_shingles"))
         .groupBy("tag", *sets.columns)
-        .agg(F.sort_array(F.collect_set("pivot")).alias("regions"))
+        .agg(F.sort_array(F.collect_set("region")).alias("regions"))
         .drop("tag")
     )
 
 
-def _post_shingles(shingle_size: int, buckets: int, batches: Iterable) -> Iterator[pa.RecordBatch]:
-    """One row per chunk and bucket, with 32 bits for each shingle and a tag for each set."""
+def _post_shingles(shingle_size: int, route: Route, batches: Iterable) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         sets = shingle_sets(chunk["text"], shingle_size)
         tags = np.array([int.from_bytes(digest[:7]) for digest in sets.fingerprints()], np.int64)
-        owners = owners_of(sets.offsets)
-        is_first_copy = ~pd.Index(tags).duplicated()[owners]
-        owners, hashes = owners[is_first_copy], sets.elements[is_first_copy].view(np.uint64)
-        bucket_of = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket_of, kind="stable")
-        bucket_of, owners = bucket_of[order], owners[order]
-        runs, edges = run_offsets(bucket_of, owners), run_offsets(bucket_of)
-        first_runs = np.searchsorted(runs, edges)
-        columns = {
-            "bucket": bucket_of[edges[:-1]].astype(np.int32),
-            "tags": binaries(tags[owners[runs[:-1]]], 8 * first_runs).cast(pa.binary()),
-            "counts": binaries(np.diff(runs).astype(np.int32), 4 * first_runs).cast(pa.binary()),
-            "keys": binaries(hashes[order].astype(np.uint32), 4 * edges).cast(pa.binary()),
-        }
-        yield pa.record_batch(columns)
+        yield _deal(tags, sets.sizes(), sets.elements.view(np.uint64), route, route.start(tags), 0)
+
+
+def _forward(route: Route, hop: int, batches: Iterable) -> Iterator[pa.RecordBatch]:
+    for bundles in grouped_rows(batches, "bucket"):
+        merged = _unbundle(pa.table(bundles), np.uint64)
+        yield _deal(*merged, route, bundles["bucket"][0].as_py(), hop)
+
+
+def _deal(
+    tags: np.ndarray, counts: np.ndarray, hashes: np.ndarray, route: Route, address: int, hop: int
+) -> pa.RecordBatch:
+    """Bundles of the shingles of each set's first copy. A hash's upper half chooses the route.
+
+    The last hop needs only the lower half.
+    """
+    owners = np.repeat(np.arange(len(tags)), counts)
+    is_first_copy = ~pd.Index(tags).duplicated()[owners]
+    owners, hashes = owners[is_first_copy], hashes[is_first_copy]
+    digits = route.digits((hashes >> 32).astype(np.uint32), hop)
+    order = np.argsort(digits, kind="stable")
+    digits, owners = digits[order], owners[order]
+    keys = hashes[order].astype(np.uint32 if hop + 1 == route.hops else np.uint64)
+    runs, edges = run_offsets(digits, owners), run_offsets(digits)
+    first_runs = np.searchsorted(runs, edges)
+    columns = {
+        "bucket": route.onward(address, digits[edges[:-1]]),
+        "tags": binaries(tags[owners[runs[:-1]]], 8 * first_runs).cast(pa.binary()),
+        "counts": binaries(np.diff(runs).astype(np.int32), 4 * first_runs).cast(pa.binary()),
+        "keys": binaries(keys, keys.itemsize * edges).cast(pa.binary()),
+    }
+    return pa.record_batch(columns)
+
+
+def _unbundle(bundles: pa.Table, key_type: type) -> Iterator[np.ndarray]:
+    for name, kind in (("tags", np.int64), ("counts", np.int32), ("keys", key_type)):
+        yield flat_bytes(bundles[name].combine_chunks())[0].view(kind)
 
 
 def _take_census(bucket: pa.Table) -> pa.Table:
-    """Per set: how many of its shingles in this bucket have each number of holders and pivot.
+    """Per set: how many of its shingles in this bucket have each number of holders and region.
 
     Shingles whose keys collide count as one, held by the holders of both. That only changes their
     place in the order, which is still the same for all sets.
     """
-    tags, counts, keys = (
-        flat_bytes(bucket[name].combine_chunks())[0].view(kind)
-        for name, kind in (("tags", np.int64), ("counts", np.int32), ("keys", np.uint32))
-    )
+    tags, counts, keys = _unbundle(bucket, np.uint32)
     distinct, firsts, numbers = np.unique(tags, return_index=True, return_inverse=True)
     is_first_copy = np.repeat(firsts[numbers] == np.arange(len(tags)), counts)
     postings = np.sort((keys.astype(np.int64) << 31 | np.repeat(numbers, counts))[is_first_copy])
@@ -107,7 +129,7 @@ def _take_census(bucket: pa.Table) -> pa.Table:
     key_of = owners_of(edges)
     holders = np.bincount(key_of[run_starts(postings)])[key_of]
     found = pa.table(
-        {"tag": distinct[owners], "holders": holders, "pivot": distinct[owners[edges[key_of]]]}
+        {"tag": distinct[owners], "holders": holders, "region": distinct[owners[edges[key_of]]]}
     )
     summed = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
     return summed.rename_columns({"count_all": "shingles"}).sort_by("tag")

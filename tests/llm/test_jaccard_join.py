@@ -7,13 +7,22 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gravamen.llm import jaccard_join
+from gravamen.llm import jaccard_join, queries
+from gravamen.llm.batches import CHUNK_BYTES
 from gravamen.llm.components import connected_components
 from gravamen.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_groups
 from gravamen.llm.shingles import Sets, overlaps, shingle_sets
 from gravamen.operators.frames import small_frame
 from gravamen.storage.scratch import temporary_tables
-from tests.llm.corpus import ODD_TEXTS, edited, prose, text_frame, with_columns_named
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    edited,
+    prose,
+    stored,
+    text_frame,
+    with_columns_named,
+    write_like,
+)
 from tests.support import tuples
 
 
@@ -69,7 +78,7 @@ def test_recursive_cuts_and_tiles_count_each_link_once(spark, monkeypatch):
     rows, cuts = list(enumerate(texts + texts[:20])), []
     cut_regions = jaccard_join._cut_regions
     monkeypatch.setattr(jaccard_join, "_cut_regions", lambda *a: cuts.append(1) or cut_regions(*a))
-    small_tiles = JoinSettings(shingle_size=1, block_nodes=10, leaf_nodes=4)
+    small_tiles = JoinSettings(shingle_size=1, block_nodes=10, leaf_nodes=4, max_bundles=3)
     found = similarity_groups(text_frame(spark, rows), settings=small_tiles)
     assert Counter(tuples(found)) == brute_force(rows, size=1)
     assert cuts
@@ -102,6 +111,29 @@ def test_windows_lose_no_link_inside_a_task(percent):
     assert found.tolist() == [[is_linked(a, b, percent) for b in plain] for a in plain]
 
 
+def test_at_default_settings_even_a_small_region_needs_its_windows(monkeypatch):
+    sets = shingle_sets(pa.array(drifting(12, step=6)), 5).column()
+    whole = jaccard_join.link_matrix(sets, sets, JoinSettings())
+    assert np.diagonal(whole, 1).all()
+
+    def nearest_only(distances, _):
+        return np.arange(distances.shape[1]) == distances.argmin(axis=1)[:, None]
+
+    monkeypatch.setattr(jaccard_join, "voronoi_cells", nearest_only)
+    assert not np.diagonal(jaccard_join.link_matrix(sets, sets, JoinSettings()), 1).all()
+
+
+def test_the_query_equals_brute_force_even_on_texts_beyond_a_chunk(spark, corpus_dir, tmp_path):
+    huge = " ".join(f"{word}{'_' * 60}" for word in prose(3, 70_000).split())
+    added = [{"doc_id": -1, "text": huge}, {"doc_id": -2, "text": edited(huge, 0, 50)}]
+    docs = stored(corpus_dir, "documents")[-300:] + added
+    write_like(corpus_dir, tmp_path, "documents", docs)
+    expected = brute_force([(row["doc_id"], row["text"]) for row in docs])
+    assert len(huge) > CHUNK_BYTES and any(row[3] for row in expected if row[0] > 0)
+    found = tuples(queries.near_duplicate_groups(spark, str(tmp_path)))
+    assert found == sorted(row[:3] for row in expected)
+
+
 def test_pivots_separate_clusters_and_leave_one_ball_whole():
     clusters = [[edited(prose(seed, 200), i, 1) for i in range(8)] for seed in range(3)]
     apart, together = (shingle_sets(pa.array(x), 5) for x in (sum(clusters, []), clusters[0]))
