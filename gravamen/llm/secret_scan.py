@@ -43,12 +43,17 @@ RULES = (
 MODEL_KIND = "random"
 KINDS = (*(rule.kind for rule in RULES), MODEL_KIND)
 
+# Short names that are common in code and package names, and unlike the words of any language.
+_ACRONYMS = (
+    "amd64 api arm64 cfg cmd css csv db dns gpu html http id io jdbc jpg json lib pdf pkg png "
+    "req rpc sdk sql src ssh ssl svg tcp tls tmp ui url utf8 v2 x86 xml"
+).split()
 _ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _CODES = 128
 # The share of each transition's probability that comes from plain character frequencies.
 _BACKOFF = 0.1
-_SCAN_BLOCK = 128
+_SCAN_BLOCK, _PAGE = 128, 256
 _SPANS = "array<struct<start: int, place: int, end: int>>"
 
 
@@ -77,8 +82,8 @@ def label_samples(
     """Training rows (``sample``, ``is_random``) for a corpus that comes without any.
 
     From each of at most ``max_documents`` texts, ``per_document`` evenly spaced runs of words are
-    spelled as identifiers in the usual styles. Their digests, in the usual key alphabets, are the
-    random strings. Texts without words give no rows.
+    spelled as identifiers in the usual styles, also with acronyms and version numbers. Their
+    digests, in the usual key alphabets, are the random strings. Texts without words give no rows.
     """
     sample = bounded_sample(docs.select(F.col(text).alias("text")), max_documents, "text")
     texts = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text").distinct()
@@ -97,7 +102,12 @@ def label_samples(
     base64 = F.substring(F.base64(F.unhex(digest)), 1, 40)
     letters_and_digits = F.translate(base64, "+/", "")
     number = (F.crc32(phrase.cast("binary")) % 3_000).cast("string")
+    acronyms = F.lit(list(_ACRONYMS))
+    first, second = (acronyms[F.pmod(F.hash(phrase, F.lit(i)), len(_ACRONYMS))] for i in range(2))
+    digits = F.array_join(F.split(number, ""), "_")
     ordinary = [
+        F.concat(F.upper(first), F.initcap(second), spelled(F.initcap(phrase), "")),
+        F.format_string("%s%s%s-%s_%s", spelled(phrase, ""), first, digits, digits, second),
         spelled(phrase, ""),
         spelled(phrase, "_"),
         spelled(phrase, "/"),
@@ -148,7 +158,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text") ->
     Offsets count code points from 0, and the end is exclusive. A rule's matches are leftmost and
     don't overlap, but those of different rules may. The model adds tokens that no rule has found
     exactly. Null and empty texts have no spans, and long ones are scanned whole. Every row is
-    kept, repeated or not, with its other columns; one named ``secrets`` is replaced.
+    kept, repeated or not, with its other columns; one named ``secrets`` is replaced. An empty table
+    stays empty.
     """
     kinds = F.lit(list(KINDS))
 
@@ -164,25 +175,35 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace each span of :func:`find_secrets` by ``mask``; spans that overlap share one.
 
-    All rows, all other columns and texts without secrets, null included, stay as they are.
+    All rows, repeated or not, all other columns and texts without secrets, null included, stay as
+    they are, and so does an empty table. The work on a long text grows with its length alone.
     """
     whole = F.col(text)
 
     def masked(spans: Column) -> Column:
-        def rebuilt(covered: Column) -> Column:
+        def rebuilt(pages: Column, covered: Column) -> Column:
             def lead_in(span: Column, i: Column) -> Column:
-                gap = F.substring(whole, covered[i] + 1, span["start"] - covered[i])
+                gap = _between(pages, covered[i], span["start"])
                 return F.when(span["start"] >= covered[i], F.concat(gap, F.lit(mask)))
 
             rest = F.substr(whole, F.element_at(covered, -1) + 1)
             return F.concat(F.array_join(F.transform(spans, lead_in), ""), rest)
 
-        ends = F.transform(spans, lambda span: span["end"])
-        return F.when(F.size(spans) > 0, _let(_running(ends, F.greatest), rebuilt)).otherwise(whole)
+        ends = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
+        cut = F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{_PAGE}}}"), 0)
+        redone = _let(cut, lambda pages: _let(ends, lambda covered: rebuilt(pages, covered)))
+        return F.when(F.size(spans) > 0, redone).otherwise(whole)
 
     return docs.withColumn(text, _let(_spans(whole, model), masked))
 
 
+def _between(pages: Column, start: Column, end: Column) -> Column:
+    """A part of a text that was cut into pages. ``substring`` would walk it from its start."""
+    first, last = (F.floor(offset / _PAGE).cast("int") for offset in (start, end))
+    around = F.array_join(F.transform(F.sequence(first, last), lambda i: F.get(pages, i)), "")
+    return F.substring(around, start % _PAGE + 1, end - start)
+
+
 def _spans(text: Column, model: RandomnessModel) -> Column:
     def looks_random(token: Column) -> Column:
         return token.rlike("[A-Za-z]") & (model.log_ratio(token) > model.threshold)

@@ -1,17 +1,28 @@
 """All credentials here are made up, most of them by a seeded random generator."""
 
 import hashlib
+import math
 import random
 import re
 import string
+import time
+from collections import Counter
 
 import pytest
 
 from gravamen.llm import queries, secret_scan
 from gravamen.llm.secret_scan import find_secrets, fit_randomness_model, redact_secrets
 from gravamen.operators.frames import small_frame
-from tests.llm.corpus import ODD_TEXTS, by_key, prose, stored, text_frame, with_columns_named
-from tests.support import plan_of, tuples
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_key,
+    prose,
+    stored,
+    text_frame,
+    with_columns_named,
+    write_like,
+)
+from tests.support import plan_of, records, tuples
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 FRAGMENTS = [
@@ -88,6 +99,55 @@ def test_log_ratios_add_up_along_the_chain(spark, model):
     assert docs.select(model.log_ratio(docs.text)).first()[0] == pytest.approx(expected)
 
 
+def test_fit_and_verdict_equal_two_plain_markov_chains(spark):
+    draw, alphabet = random.Random(2), string.ascii_letters + string.digits + "+/_-"
+    samples = {
+        True: ["".join(draw.choices(alphabet, k=30)) for _ in range(200)],
+        False: [prose(i, 5).replace(" ", "_") for i in range(200)],
+    }
+
+    def log_chance(token, texts):
+        pairs = Counter(pair for text in texts for pair in zip("^" + text, text))
+        letters, leaving = Counter("".join(texts)), Counter(a for a, _ in pairs.elements())
+        total = 0
+        for a, b in zip("^" + token, token):
+            plain = 0.9 * (letters[b] + 1) / (letters.total() + len(alphabet)) + 0.1 / len(alphabet)
+            total += math.log(0.9 * (pairs[a, b] + plain) / (leaving[a] + 1) + 0.1 * plain)
+        return total
+
+    rows = [(text, label) for label, texts in samples.items() for text in texts]
+    fitted = fit_randomness_model(small_frame(spark, rows, "sample string, is_random boolean"))
+    tokens = ["take_mino_rusalo_ven" + "".join(draw.choices(alphabet, k=n)) for n in range(40)]
+    docs = text_frame(spark, tokens)
+    found = records(find_secrets(docs, fitted).withColumn("ratio", fitted.log_ratio(docs.text)))
+    for row in found:
+        ratio = log_chance(row["text"], samples[True]) - log_chance(row["text"], samples[False])
+        assert row["ratio"] == pytest.approx(ratio, abs=0.005 * len(row["text"]))
+        assert spans_of(row) == [("random", 0, len(row["text"]))] * (ratio > 10)
+    assert 5 < sum(bool(row["secrets"]) for row in found) < 35
+
+
+def test_the_query_finds_planted_keys_and_spares_technical_names(spark, corpus_dir, tmp_path):
+    draw = random.Random(3)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=32)) for _ in range(20)]
+    tokens = [*keys, "XMLHttpRequestUpload", "libssl1_1_1w-0_amd64", "JSONSerializationError"]
+    planted = [{"doc_id": -i, "text": f"see {token} here"} for i, token in enumerate(tokens, 1)]
+    write_like(corpus_dir, tmp_path, "documents", stored(corpus_dir, "documents") + planted)
+    found = by_key(queries.secret_spans(spark, str(tmp_path)))
+    assert [found[row["doc_id"]]["spans"] for row in planted] == ["random:4:36"] * 20 + [""] * 3
+
+
+def test_masking_a_huge_text_takes_about_as_long_as_finding_its_secrets(spark, model):
+    draw = random.Random(4)
+    log = "".join(f"é commit {draw.randbytes(20).hex()}\n" for _ in range(10**5))
+    docs, began = text_frame(spark, [log]), time.monotonic()
+    (found,) = records(find_secrets(docs.repartition(1), model).selectExpr("size(secrets) AS n"))
+    finding = time.monotonic() - began
+    (masked,) = records(redact_secrets(docs.repartition(1), model))
+    assert (found["n"], masked["text"]) == (10**5, "é commit [REDACTED]\n" * 10**5)
+    assert time.monotonic() - began - finding < 3 * finding
+
+
 def test_a_model_that_saw_one_label_finds_nothing(spark):
     rows = [("q8Zr", True), (None, False), ("é", False), ("name", None)]
     model = fit_randomness_model(small_frame(spark, rows, "sample string, is_random boolean"))
