@@ -3,7 +3,8 @@
 Cut two vectors into segments of length l. Their squared distance is at least the sum over the
 segments of ``l * ((mean_x - mean_y)**2 + (sd_x - sd_y)**2)``, and shorter segments give a tighter
 bound (Hwang et al., 2012). As ``2 <x, y> = |x|**2 + |y|**2 - |x - y|**2``, that also bounds the
-inner product from above. A pair is scored exactly only if no level's bound rules it out.
+inner product from above. Each level is given only the pairs that the one before has left, and the
+last one's survivors are scored exactly.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from gravamen.storage.scratch import checkpoint
 
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 
-_BOUND_CELLS = 2**20
+_BOUND_CELLS = 2**18
+# From this share of the pairs of some queries and rows, one matrix product is the cheaper way.
+_DENSE_SHARE = 1 / 32
 # Bounds are loosened by this share of the vectors' squared lengths, far more than they round by.
 _SLACK = 1e-9
 
@@ -33,17 +36,19 @@ def exact_top_k(
     metric: str = INNER_PRODUCT,
     key: str = "vec_id",
     vector: str = "embedding",
-    segment_lengths: Sequence[int] = (16, 4, 2),
+    segment_lengths: Sequence[int] = (16, 4),
     query_block: int = 1_024,
     row_block: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: query_id, rank, vec_id and score.
 
-    The score is the inner product, or minus the squared Euclidean distance. It is a long, and must
-    fit one, if both sides hold integers, and a double otherwise. Ties go to the smaller id, and a
-    query never matches its own id. Rows with a null key or a null vector, or with a null or
-    non-finite component, take no part; repeated ids count once. Shorter vectors are padded with
-    zeros. Other columns are ignored, and an empty side gives no rows.
+    The score is the inner product, or minus the squared Euclidean distance. If both sides hold
+    integers it is a long, and the search fails on one that doesn't fit; otherwise it is a double.
+    Ties go to the smaller id, and a query never matches its own id.
+
+    Rows with a null key or a null vector, or with a null or non-finite component, take no part;
+    repeated ids count once. Shorter vectors are padded with zeros. Other columns are ignored, and
+    an empty side gives no rows.
     """
     if metric not in (INNER_PRODUCT, EUCLIDEAN) or k < 1:
         raise ValueError(f"k must be positive and the metric {INNER_PRODUCT} or {EUCLIDEAN}")
@@ -79,33 +84,50 @@ def search_block(
     best = BestMatches(len(queries), k, rows.dtype)
     query_levels = [segment_statistics(queries, length) for length in segment_lengths]
     query_squares, row_squares = (np.square(x, dtype=float).sum(axis=1) for x in (queries, rows))
-    start = 0
-    while start < len(rows):
+    query_slack, row_slack, start = _SLACK * query_squares, _SLACK * row_squares, 0
+    # The inner product that a pair needs is a sum of these; the statistics' own bounds it above.
+    row_need = (row_squares / 2 if metric == EUCLIDEAN else 0) - row_slack
+    while start < len(rows) and len(queries):
         part = slice(start, start + max(k + 1, min(start, _BOUND_CELLS // len(queries))))
-        # The inner product that a pair needs; the statistics' own is an upper bound of it.
-        if metric == EUCLIDEAN:
-            query_need, row_need = (best.bar + query_squares) / 2, row_squares[part] / 2
-        else:
-            query_need, row_need = best.bar, 0
-        needed = np.add.outer(
-            query_need - _SLACK * query_squares, row_need - _SLACK * row_squares[part]
-        )
-        alive = query_ids[:, None] != ids[part]
+        query_need = (best.bar + query_squares) / 2 if metric == EUCLIDEAN else best.bar
+        alive, needs = query_ids[:, None] != ids[part], (query_need - query_slack, row_need[part])
         for length, query_level in zip(segment_lengths, query_levels):
-            open_queries = alive.any(axis=1)
-            open_queries = slice(None) if open_queries.all() else open_queries
-            bound = query_level[open_queries] @ segment_statistics(rows[part], length).T
-            alive[open_queries] &= bound >= needed[open_queries]
-
-        asking, found = np.nonzero(alive)
+            alive = _reaching(alive, query_level, segment_statistics(rows[part], length), needs)
+        asking, found = np.nonzero(_reaching(alive, queries, rows[part], needs))
         scores = _exact_scores(queries, rows[part], asking, found, metric)
         best.add(asking, ids[part][found], scores)
         start = part.stop
     return best
 
 
+def _reaching(alive: np.ndarray, left: np.ndarray, right: np.ndarray, needs: tuple) -> np.ndarray:
+    """The ``alive`` pairs whose inner product, in doubles, reaches what their two sides need."""
+    left, right = np.asarray(left, float), np.asarray(right, float)
+    (left_need, right_need), still = needs, alive.copy()
+    asking = np.flatnonzero(alive.any(axis=1))
+    if np.count_nonzero(alive) > _DENSE_SHARE * len(asking) * len(right):
+        still[asking] &= left[asking] @ right.T - right_need >= left_need[asking, None]
+    else:
+        asking, found = np.nonzero(alive)
+        products = paired_products(left, right, asking, found)
+        still[asking, found] = products - right_need[found] >= left_need[asking]
+    return still
+
+
 def _exact_scores(
     queries: np.ndarray, rows: np.ndarray, asking: np.ndarray, found: np.ndarray, metric: str
+) -> np.ndarray:
+    """In the vectors' own type. Integers wrap around silently, which doubles bring to light."""
+    scores = _scores(queries, rows, asking, found, metric)
+    if scores.dtype.kind == "i":
+        rough = _scores(queries.astype(float), rows.astype(float), asking, found, metric)
+        if (np.abs(rough - scores) > 2.0**62).any():
+            raise OverflowError("a score doesn't fit a long; search the vectors as doubles instead")
+    return scores
+
+
+def _scores(
+    queries: np.ndarray, rows: np.ndarray, asking: np.ndarray, found: np.ndarray, metric: str
 ) -> np.ndarray:
     if metric == INNER_PRODUCT:
         return paired_products(queries, rows, asking, found)

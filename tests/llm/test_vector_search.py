@@ -75,6 +75,36 @@ def test_bounds_spare_most_exact_distances_on_smooth_series(monkeypatch):
     assert sum(map(len, scored)) < 0.05 * 50 * len(series)
 
 
+def test_each_level_gets_only_the_survivors_of_the_one_before(monkeypatch):
+    series, calls = np.random.default_rng(0).normal(size=(4_000, 64)).cumsum(axis=1), []
+    reaching, ids = exact_search._reaching, np.arange(len(series))
+
+    def watched(alive, *others):
+        calls.append((alive, reaching(alive, *others)))
+        return calls[-1][1]
+
+    monkeypatch.setattr(exact_search, "_reaching", watched)
+    exact_search.search_block(ids[:50], series[:50], ids, series, 5, EUCLIDEAN, (16, 4))
+    assert all(calls[i][0] is calls[i - 1][1] for i in range(len(calls)) if i % 3)
+    coarse, fine, exact = (sum(given.sum() for given, _ in calls[level::3]) for level in range(3))
+    assert exact < fine / 2 < coarse / 10
+
+
+@pytest.mark.parametrize("metric", [INNER_PRODUCT, EUCLIDEAN])
+def test_a_score_beyond_a_long_fails_the_search(metric):
+    vectors, ids = np.array([[64 * 10**8] * 64, [-64 * 10**8] * 64]), np.arange(2)
+    with pytest.raises(OverflowError):
+        exact_search.search_block(ids, vectors, ids, vectors, 1, metric, (16, 4))
+
+
+def test_the_exact_query_equals_brute_force(spark, sample_data):
+    folder = str(sample_data / "sf0.01")
+    rows = sorted(stored(folder, "embeddings"), key=lambda row: row["vec_id"])
+    vectors = np.floor(64 * np.array([row["embedding"] for row in rows])).astype(int)
+    expected = ranked(vectors @ vectors.T, range(0, len(rows), 20), 20)
+    assert tuples(queries.exact_neighbours(spark, folder)) == expected
+
+
 def test_exact_search_on_odd_rows(spark):
     rows = with_columns_named(vector_frame(spark, ODD_ROWS), "id", "vector", "cell", "score")
     found = exact_top_k(rows.where("vec_id IS NULL OR vec_id NOT IN (2, 3, 4)"), rows, 20)
