@@ -153,8 +153,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = _whole_numbers(spark, data_dir, 256).where(is_usable("embedding"))
     model = whitening.fit_whitening(vectors, components=4)
     measured = vectors.withColumn("deviation", model.scaled_deviation("embedding"))
-    along = whitening.whiten(measured, model).select("vec_id", "deviation", F.posexplode("whitened"))
-    return along.select(
+    # Before a plain explode, Spark would whiten every vector a second time to filter out nulls.
+    along = whitening.whiten(measured, model).select("*", F.posexplode_outer("whitened"))
+    return along.where("pos IS NOT NULL").select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(model.count).cast("long").alias("n"),
@@ -205,4 +206,4 @@ def _whole_numbers(spark: SparkSession, data_dir: str, scale: int) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return spread(read_table_as_stored(spark, data_dir, "documents").select(*columns), "doc_id")
+    return recipes.prepare(read_table_as_stored(spark, data_dir, "documents").select(*columns))

@@ -11,6 +11,13 @@ from gravamen.llm.mixing import cyclic_weights, source_rates
 from gravamen.llm.secret_scan import RandomnessModel, fit_randomness_model, label_samples
 from gravamen.llm.toxicity import ToxicityModel, fit_toxicity_model
 from gravamen.llm.vocabulary import read_ranks, vocabulary_path
+from gravamen.sources.tables import spread
+
+
+def prepare(docs: DataFrame) -> DataFrame:
+    """Get documents ready for costly work: on all cores, and in batches of bounded size."""
+    limit_batches(docs.sparkSession)
+    return spread(docs, "doc_id")
 
 
 def is_held_out() -> Column:

@@ -80,7 +80,8 @@ def fit_importance_model(
 def weigh_texts(docs: DataFrame, model: ImportanceModel, text: str = "text") -> DataFrame:
     """Add ``log_weight`` and ``n_ngrams`` for the whole text; both are 0 if it is null or empty.
 
-    Every row is kept, repeated or not; existing columns of the two names are replaced.
+    Every row is kept, repeated or not, and an empty table stays empty. Existing columns of the two
+    names are replaced.
     """
     return with_text_results(docs, text, model.log_weights, "log_weight double, n_ngrams long")
 

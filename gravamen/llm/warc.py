@@ -54,7 +54,7 @@ def deduplicate(captures: DataFrame, min_bytes: int = 0) -> DataFrame:
     Among equal payloads of at least ``min_bytes``, the largest page id is the response; null is
     the smallest, and ties go by record id. Smaller payloads are all responses. A null payload is
     empty. Each row gives one record, so a row repeated in full is the same record twice. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no records.
     """
     payload = F.coalesce("payload", F.lit(b""))
     records = captures.select(

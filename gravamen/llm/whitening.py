@@ -66,9 +66,9 @@ class Whitening:
 
         def square(x: Column, total: Column) -> Column:
             scaled = F.try_multiply(F.coalesce(x.cast("long"), F.lit(0)), F.lit(self.count))
-            return F.try_multiply(*[F.try_subtract(scaled, total.try_cast("long"))] * 2)
+            return F.try_multiply(*[F.try_subtract(scaled, total)] * 2)
 
-        sums = F.lit([str(total) for total in self.sums]).cast("array<string>")
+        sums = F.lit([it if abs(it) < 2**63 else None for it in self.sums]).cast("array<long>")
         squares = F.zip_with(vector, sums, square)
         return F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: F.try_add(total, x))
 

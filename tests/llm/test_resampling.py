@@ -6,8 +6,17 @@ import pyarrow as pa
 import pytest
 
 from gravamen.llm import queries, resampling
-from tests.llm.corpus import ODD_TEXTS, by_key, prose, stored, text_frame, with_columns_named
-from tests.support import records, tuples
+from gravamen.llm.batches import uniform_draw
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_key,
+    prose,
+    stored,
+    text_frame,
+    with_columns_named,
+    write_like,
+)
+from tests.support import assert_same_rows, records, tuples
 
 
 def ngrams(text):
@@ -30,6 +39,22 @@ def test_weights_are_the_ratio_of_two_ngram_models(spark):
         assert (weights[0], sizes[0]) == (pytest.approx(expected), len(ngrams(text)))
 
 
+def test_the_selected_texts_are_those_of_a_plain_gumbel_draw(spark):
+    raw = [prose(i, 6, "aa" if i % 3 else "bb") for i in range(60)]
+    docs, target = text_frame(spark, raw), raw[:12]
+    in_target, in_raw = (Counter(x for text in it for x in ngrams(text)) for it in (target, raw))
+    scale = in_target.total() / in_raw.total()
+    model = resampling.fit_importance_model(text_frame(spark, target), docs, "text", 2**22, 1)
+    weighed = resampling.weigh_texts(docs, model)
+    keys = {
+        key: sum(math.log((in_target[x] + 1) / (in_raw[x] * scale + 1)) for x in ngrams(raw[key]))
+        - math.log(-math.log(uniform))
+        for key, uniform in tuples(weighed, "doc_id", uniform_draw(7, "doc_id", "log_weight"))
+    }
+    drawn = tuples(resampling.gumbel_top_k(weighed, 25, 7).where("selected"), "draw_rank", "doc_id")
+    assert [key for _, key in drawn] == sorted(keys, key=keys.get, reverse=True)[:25]
+
+
 def test_rows_are_drawn_in_proportion_to_their_weights(spark):
     weighed = spark.range(40_000).selectExpr(
         "id AS doc_id", "IF(id % 2 = 0, ln(3), 0D) AS log_weight", "1L AS n_ngrams"
@@ -54,7 +79,7 @@ def test_odd_rows_are_ranked_with_wordless_texts_last(spark):
         } == {("row", "rank", 0)}
 
 
-def test_good_held_out_documents_are_kept_and_junk_is_not(spark, corpus_dir):
+def test_good_held_out_documents_are_kept_and_junk_is_not(spark, corpus_dir, tmp_path):
     found = by_key(queries.quality_resample(spark, corpus_dir))
     assert len(found) == len(stored(corpus_dir, "documents"))
     held_out = [x for x in stored(corpus_dir, "labels") if found[x["doc_id"]]["held_out"]]
@@ -63,3 +88,9 @@ def test_good_held_out_documents_are_kept_and_junk_is_not(spark, corpus_dir):
         for quality in (1, 0)
     )
     assert good > 0.95 and junk < 0.2
+
+    labels = stored(corpus_dir, "labels")
+    flipped = [x | {"quality": int(not x["quality"])} if x in held_out else x for x in labels]
+    write_like(corpus_dir, tmp_path, "labels", flipped)
+    write_like(corpus_dir, tmp_path, "documents", stored(corpus_dir, "documents"))
+    assert_same_rows(records(queries.quality_resample(spark, str(tmp_path))), [*found.values()])
