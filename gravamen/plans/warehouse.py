@@ -81,6 +81,7 @@ _STEPS = RELATIONS | {"cells": Relation("step", cells.warehouse_cells, ("enrich_
 PARTITIONS = {FACT: "received_month"}
 # About how many fact rows one task joins to their features.
 ROWS_PER_BUCKET = 4_000_000
+_ROWS_PER_WRITER = 30_000
 
 
 class Warehouse:
@@ -140,10 +141,11 @@ class Warehouse:
             return marts.narrative_mart(features, fact)
         layout = SaltedBuckets(**recorded)
         stored = fact.drop(table.partition_by).schema.add(SALT, "integer")
-        complaints = layout.buckets.read(self.spark, table.location(), stored)
-        copies = layout.store_copies(features, "bucketed-features")
-        pairs = layout.join(complaints.selectExpr(*marts.NARRATIVE_FACT_COLUMNS, SALT), copies)
-        return marts.narrative_mart_columns(pairs)
+        with overlapping(self.spark) as start:
+            copies = start(layout.store_copies, features, "bucketed-features")
+            complaints = layout.buckets.read(self.spark, table.location(), stored)
+        narrow = complaints.selectExpr(*marts.NARRATIVE_FACT_COLUMNS, SALT)
+        return marts.narrative_mart_columns(layout.join(narrow, copies.result()))
 
     def read(self, name: str) -> DataFrame:
         """A source, a view, or the published rows of a table."""
@@ -213,10 +215,11 @@ class Warehouse:
     def _store_bucketed(self, name: str, rows: DataFrame) -> None:
         total = rows.count()
         layout = SaltedBuckets.fit(rows, "complaint_id", total, self.rows_per_bucket)
+        writers = min(total // _ROWS_PER_WRITER + layout.count, layout.buckets.MAX_COUNT)
         self.table(name).replace(
             layout.salted(rows),
             lambda written: _require_rows(name, written, total),
-            bucketed=Bucketed(layout.buckets, vars(layout), hidden=[SALT]),
+            bucketed=Bucketed(layout.buckets, writers, vars(layout), hidden=[SALT]),
         )
 
 

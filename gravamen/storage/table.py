@@ -53,9 +53,13 @@ class Version:
 
 @dataclass(frozen=True)
 class Bucketed:
-    """How to bucket a write, what to record as its ``layout``, and the columns only joins need."""
+    """A write in ``buckets`` by about so many ``tasks``, and what to record as its ``layout``.
+
+    The ``hidden`` columns are stored for joins, and aren't part of the table.
+    """
 
     buckets: Buckets
+    tasks: int
     layout: dict[str, Any]
     hidden: Sequence[str] = ()
 
@@ -102,7 +106,7 @@ class Table:
     ) -> None:
         """Make ``df`` the whole table. ``audit`` sees the written rows and refuses by raising."""
         before = self.version()
-        folders = self._write(df, before, bucketed and bucketed.buckets)
+        folders = self._write(df, before, bucketed)
         schema = df.drop(*bucketed.hidden).schema if bucketed else df.schema
         if audit:
             audit(self._scan(schema, list(folders.values())))
@@ -140,7 +144,7 @@ class Table:
         return [f"{self.data.path}/{name}" for name in written if name not in used]
 
     def _write(
-        self, df: DataFrame, before: Version, buckets: Buckets | None = None
+        self, df: DataFrame, before: Version, bucketed: Bucketed | None = None
     ) -> dict[str, str]:
         """A rebalance gathers the rows of each folder and bucket, and splits only large ones.
 
@@ -148,10 +152,10 @@ class Table:
         """
         name = f"{VERSION_COLUMN}={before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         path, by_folder = f"{self.data.path}/{name}", filter(None, [self.partition_by])
-        if buckets:
-            numbered = df.withColumn(_BUCKET, buckets.number())
-            gathered = numbered.hint("rebalance", *by_folder, _BUCKET).drop(_BUCKET)
-            buckets.write(gathered, path, self.partition_by)
+        if bucketed:
+            numbered = df.withColumn(_BUCKET, bucketed.buckets.number())
+            gathered = numbered.hint("rebalance", bucketed.tasks, *by_folder, _BUCKET)
+            bucketed.buckets.write(gathered.drop(_BUCKET), path, self.partition_by)
         else:
             gathered = df.hint("rebalance", *by_folder) if self.partition_by else df
             gathered.write.parquet(path, partitionBy=self.partition_by)
