@@ -75,6 +75,16 @@ def read_csv_files(
     return CsvContent(headers.union(split_headers), parsed.union(records))
 
 
+def stream_csv_files(spark: SparkSession, uris: Iterable[str], fields: Sequence[str]) -> DataFrame:
+    """The same records without storing them, for files that have a suffix and need no splitting."""
+
+    def read(_: Split, chunks: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+        header, rest = split_header(chunks)
+        return parse_chunks(rest, header, fields)
+
+    return read_splits(spark, uris, read, record_schema(fields), divide=False)
+
+
 def record_schema(fields: Sequence[str]) -> pa.Schema:
     origin = [("_file", pa.int64()), ("_record_no", pa.int64())]
     return pa.schema([*origin, *((name, pa.string()) for name in fields)])

@@ -26,9 +26,9 @@ from gravamen.functions.sql import computed_once, literal, literals, named
 from gravamen.operators.frames import small_frame
 from gravamen.operators.joins import join_stored
 from gravamen.schemas import COMPLAINT_FIELDS
+from gravamen.sources import landed
 from gravamen.sources.csv_files import write_csv
-from gravamen.sources.csv_splits import read_csv_files
-from gravamen.sources.landed import list_files
+from gravamen.sources.csv_splits import read_csv_files, stream_csv_files
 from gravamen.storage.files import Folder, pending_name
 
 NAME_PREFIX = "complaints_raw_"
@@ -38,11 +38,12 @@ NAME_SUFFIX = ".csv"
 def list_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files in and below ``folder``. Files in a subfolder form one snapshot."""
     listed = "name string, at timestamp, uri string, length long"
-    return small_frame(spark, list_files(spark, folder, "*.csv"), listed).selectExpr(
+    return small_frame(spark, landed.list_files(spark, folder, "*.csv"), listed).selectExpr(
         "xxhash64(name) AS file_id",
         "substring_index(name, '/', 1) AS snapshot_name",
         "at AS modified_at",
         "IF(length > 0, uri, NULL) AS csv_uri",
+        "length AS csv_length",
     )
 
 
@@ -74,7 +75,11 @@ def read_snapshots(
 
 
 def snapshot_records(files: DataFrame, fields: Sequence[str] = COMPLAINT_FIELDS) -> DataFrame:
-    """The ``records`` of :func:`read_snapshots`."""
+    """The ``records`` of :func:`read_snapshots`. Small listed files are read only when needed."""
+    if is_listing(files):
+        lengths = dict(files.select("csv_uri", "csv_length").dropna().collect())
+        if max(lengths.values(), default=0) <= landed.CHUNK_BYTES:
+            return _with_origin(stream_csv_files(files.sparkSession, lengths, fields), files)
     return read_snapshots(files, fields).records
 
 
@@ -145,12 +150,19 @@ def _read_listed(files: DataFrame, fields: Sequence[str], reread: bool) -> tuple
     """The records, and the files with their ``header``."""
     uris = [uri for (uri,) in files.select("csv_uri").dropna().collect()]
     content = read_csv_files(files.sparkSession, uris, fields, reread)
-    origins = files.selectExpr("xxhash64(csv_uri) AS _file", "file_id", "snapshot_name")
-    records = join_stored(content.records, origins, "_file").select(
+    headed = _origins(files).join(content.headers, "_file", "left")
+    header = F.coalesce("_header", F.array())
+    return _with_origin(content.records, files), headed.withColumn("header", header)
+
+
+def _origins(files: DataFrame) -> DataFrame:
+    return files.selectExpr("xxhash64(csv_uri) AS _file", "file_id", "snapshot_name")
+
+
+def _with_origin(records: DataFrame, files: DataFrame) -> DataFrame:
+    return join_stored(records, _origins(files), "_file").select(
         "file_id",
         "snapshot_name",
         F.col("_record_no").alias("record_no"),
-        *(null_if_missing(name).alias(name) for name in fields),
+        *(null_if_missing(it).alias(it) for it in records.drop("_file", "_record_no").columns),
     )
-    headed = origins.join(content.headers, "_file", "left")
-    return records, headed.withColumn("header", F.coalesce("_header", F.array()))
