@@ -102,9 +102,12 @@ def archive_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, counting and digesting the rules' own."""
+    """Every document's secrets as ``kind:start:end``, counting and digesting the rules' own.
+
+    A rule's span is its whole match, so that of an assignment includes the keyword.
+    """
     docs = _documents(spark, data_dir, "doc_id", "text")
-    found = secret_scan.find_secrets(docs, recipes.randomness_model(docs))
+    found = secret_scan.find_secrets(docs, recipes.randomness_model(docs), whole_matches=True)
 
     def of_kinds(*kinds: str):
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -54,7 +54,8 @@ _CODES = 128
 # The share of each transition's probability that comes from plain character frequencies.
 _BACKOFF = 0.1
 _SCAN_BLOCK, _PAGE = 128, 256
-_SPANS = "array<struct<start: int, place: int, end: int>>"
+# ``start`` is where the secret begins, and ``match_start`` where the match around it does.
+_SPANS = "array<struct<start: int, place: int, end: int, match_start: int>>"
 
 
 @dataclass(frozen=True)
@@ -152,7 +153,9 @@ def fit_randomness_model(samples: DataFrame, **settings: float) -> RandomnessMod
     return RandomnessModel(ratios, **settings)
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: each span's ``kind``, ``start`` and ``end``, by start and then ``KINDS``.
 
     Offsets count code points from 0, and the end is exclusive. A rule's matches are leftmost and
@@ -160,14 +163,20 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text") ->
     exactly. Null and empty texts have no spans, and long ones are scanned whole. Every row is
     kept, repeated or not, with its other columns; one named ``secrets`` is replaced. An empty table
     stays empty.
+
+    A span covers the secret alone, which is what gets masked. With ``whole_matches`` it covers all
+    that its rule matched, so an assignment starts at its keyword.
     """
-    kinds = F.lit(list(KINDS))
+    kinds, spans = F.lit(list(KINDS)), _spans(F.col(text), model)
+    if whole_matches:
+        widened = F.transform(spans, lambda span: span.withField("start", span["match_start"]))
+        spans = F.sort_array(widened)
 
     def named(span: Column) -> Column:
         kind = kinds[span["place"]].alias("kind")
         return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
 
-    return docs.withColumn("secrets", F.transform(_spans(F.col(text), model), named))
+    return docs.withColumn("secrets", F.transform(spans, named))
 
 
 def redact_secrets(
@@ -208,10 +217,13 @@ def _spans(text: Column, model: RandomnessModel) -> Column:
     def looks_random(token: Column) -> Column:
         return token.rlike("[A-Za-z]") & (model.log_ratio(token) > model.threshold)
 
+    def as_token(span: Column) -> Column:
+        return span.withField("place", F.lit(len(RULES))).withField("match_start", span["start"])
+
     def with_model_spans(found: Column) -> Column:
         tokens = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{model.min_length},}}"
         suspected = _matches(text, Rule(MODEL_KIND, tokens), looks_random)
-        known = F.transform(found, lambda span: span.withField("place", F.lit(len(RULES))))
+        known = F.transform(found, as_token).cast(_SPANS)
         return F.sort_array(F.concat(found, _without(suspected, known)))
 
     by_rule = [
@@ -229,13 +241,14 @@ def _matches(text: Column, rule: Rule, accept: Callable[[Column], Column]) -> Co
         return F.when(accept(value), F.length(value))
 
     def located(matches: Column, lengths: Column) -> Column:
-        def span(end: Column, length: Column) -> Column:
-            return F.struct(end - length, F.lit(KINDS.index(rule.kind)), end)
+        def span(end: Column, i: Column) -> Column:
+            place = F.lit(KINDS.index(rule.kind))
+            return F.struct(end - lengths[i], place, end, end - F.length(matches[i]))
 
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.slice(_running(steps, lambda a, b: a + b), 2, F.size(matches))
-        spans = F.zip_with(ends, lengths, span).cast(_SPANS)
+        spans = F.transform(ends, span).cast(_SPANS)
         accepted = F.filter(spans, lambda found: found["start"].isNotNull())
         return F.when(F.array_max(lengths).isNotNull(), accepted).otherwise(F.array().cast(_SPANS))
 

@@ -31,14 +31,14 @@ FRAGMENTS = [
 ]
 
 
-def rule_spans(text):
+def rule_spans(text, whole_matches=False):
     rules = [
         ("assign", re.compile(ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -67,7 +67,7 @@ def test_the_whole_table_has_the_rules_spans_and_no_false_alarms(spark, corpus_d
     assert not any(word in plan_of(result) for word in ("Python", "Arrow", "Pandas"))
     found = by_key(result)
     for document in stored(corpus_dir, "documents"):
-        row, spans = found[document["doc_id"]], rule_spans(document["text"])
+        row, spans = found[document["doc_id"]], rule_spans(document["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in ("assign", "access", "hex"))
@@ -80,6 +80,25 @@ def test_rules_match_as_python_does(spark, model, jumbles):
         assert [x for x in spans_of(row) if x[0] != "random"] == rule_spans(row["text"])
 
 
+def test_whole_matches_are_found_as_python_finds_them(spark, model, jumbles):
+    for row in records(find_secrets(text_frame(spark, jumbles), model, whole_matches=True)):
+        expected = rule_spans(row["text"], whole_matches=True)
+        assert [x for x in spans_of(row) if x[0] != "random"] == expected
+
+
+def test_the_query_lists_an_assignment_from_its_keyword(spark, corpus_dir, tmp_path):
+    cases = {
+        "😀 Password = 'hunter22'": "assign:2:22",
+        "token=short api_key:" + "0a" * 12: "assign:12:44,hex:20:44",
+        "secret=AKIA" + "EXAMPLE2" * 2: "assign:0:27,access:7:27",
+    }
+    rows = [{"doc_id": i, "text": text} for i, text in enumerate(cases)]
+    write_like(corpus_dir, tmp_path, "documents", rows)
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in cases.values()]
+    found = queries.secret_spans(spark, str(tmp_path))
+    assert tuples(found, "doc_id", "base_sha256") == list(enumerate(digests))
+
+
 def test_the_model_finds_keys_of_any_shape_but_not_identifiers(spark, model):
     draw = random.Random(1)
     alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567"]
@@ -117,7 +136,7 @@ def test_fit_and_verdict_equal_two_plain_markov_chains(spark):
 
     rows = [(text, label) for label, texts in samples.items() for text in texts]
     fitted = fit_randomness_model(small_frame(spark, rows, "sample string, is_random boolean"))
-    tokens = ["take_mino_rusalo_ven" + "".join(draw.choices(alphabet, k=n)) for n in range(40)]
+    tokens = ["take_mino_rusalo_ven" + "".join(draw.choices(alphabet, k=n)) for n in range(70)]
     docs = text_frame(spark, tokens)
     found = records(find_secrets(docs, fitted).withColumn("ratio", fitted.log_ratio(docs.text)))
     for row in found:
