@@ -37,7 +37,7 @@ from gravamen.llm.arrays import (
     run_starts,
     sum_by_key,
 )
-from gravamen.llm.batches import bounded_texts, sum_counts, with_text_results
+from gravamen.llm.batches import sum_counts, with_text_results
 from gravamen.llm.words import Words, split_words
 
 # The letters that a symbol may stand for.
@@ -77,8 +77,6 @@ _MAX_TRUST, _HALF_TRUST_COUNT = 0.9, 3.0
 _HISTORY_BITS = _BITS * (ORDER - 1)
 # The most that a path's history can save it later, by making that many characters certain.
 _MAX_ADVANTAGE = (ORDER - 1) * (_BITS * np.log(2) - ORDER * np.log(1 - _MAX_TRUST))
-# The most text that a character model learns from. It has no more n-grams than that has bytes.
-MAX_TRAINING_BYTES = 64 * 2**20
 _OUTER_PUNCTUATION = ".,;:?\"')"
 _LETTER = regex.compile(r"[\p{L}\p{M}]")
 _LETTER_OR_LOOK_ALIKE = rf"[\pL{regex.escape(''.join(LOOK_ALIKES))}]"
@@ -338,19 +336,13 @@ class Decoder:
         return kinds, readings, costs
 
 
-def fit_decoder(
-    docs: DataFrame,
-    text: str = "text",
-    channel: Channel = Channel(),
-    max_bytes: int = MAX_TRAINING_BYTES,
-) -> Decoder:
-    """Count the character n-grams of whole texts, sampled if together they exceed ``max_bytes``.
+def fit_decoder(docs: DataFrame, text: str = "text", channel: Channel = Channel()) -> Decoder:
+    """Count the character n-grams of all whole texts.
 
-    The model holds every n-gram of those, however rare. Null and empty texts add nothing, repeated
-    rows count each time, and without any text all characters are equally likely.
+    The model holds every n-gram, however rare. Null and empty texts add nothing, repeated rows
+    count each time, and without any text all characters are equally likely.
     """
-    texts = bounded_texts(docs.select(F.col(text).alias("text")), max_bytes)
-    counts = sum_counts(texts, _count_ngrams).toArrow()
+    counts = sum_counts(docs.select(F.col(text).alias("text")), _count_ngrams).toArrow()
     return Decoder(CharacterModel(as_numpy(counts["key"]), as_numpy(counts["amount"])), channel)
 
 

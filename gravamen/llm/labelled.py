@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gravamen.functions.sql import identifier
 from gravamen.operators.joins import lookup_join
 
 _NEWTON_STEPS = 50
+_SMALLEST_STEP = 1e-8
+# Sums that are added up in another order may differ by this share.
+_ROUNDING = 1e-12
 
 
 def in_fold(key: str, folds: int, fold: int) -> Column:
@@ -42,30 +47,52 @@ class Logistic:
         return 0.5 + 0.5 * np.tanh((self.weights[0] + (features * self.weights[1:]).sum(1)) / 2)
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> Logistic:
-    """Ridge logistic regression on a few features of a bounded sample, by Newton's method.
+def fit_logistic(rows: DataFrame, features: Sequence[str], penalty: float = 0.1) -> Logistic:
+    """Ridge logistic regression of a 0 or 1 ``label`` on a few columns, by Newton's method.
 
-    Without examples of both labels the probability is constant: near the one label seen, or near
-    0 if there is none.
+    Each step is one aggregate over all ``rows``, which should be cheap to read again. Without
+    examples of both labels the probability is constant: near the one label seen, or near 0 if there
+    is none.
     """
-    design = np.column_stack([np.ones(len(labels)), features])
-    weights = np.zeros(design.shape[1])
-    if len(set(labels.tolist())) < 2:
-        weights[0] = np.log(len(labels) + 2) * (1 if labels.any() else -1)
+    weights = np.zeros(len(features) + 1)
+    total, positive = rows.selectExpr("count(*)", "count_if(label = 1)").first()
+    if positive in (0, total):
+        weights[0] = np.log(total + 2) * (1 if positive else -1)
         return Logistic(weights)
-    ridge = np.diag([1e-6, *[penalty] * features.shape[1]])
+    design = ["1D", *map(identifier, features)]
+    ridge = np.diag([1e-6, *[penalty] * len(features)])
 
-    def loss(candidate: np.ndarray) -> float:
-        margins = (design @ candidate) * (2 * labels - 1)
-        return np.logaddexp(0, -margins).sum() + candidate @ ridge @ candidate / 2
+    def loss_and_step(candidate: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, slope, curvature = _newton_sums(rows, design, candidate)
+        step = np.linalg.solve(curvature + ridge, slope - ridge @ candidate)
+        return loss + candidate @ ridge @ candidate / 2, step
 
+    loss, step = loss_and_step(weights)
     for _ in range(_NEWTON_STEPS):
-        fitted = Logistic(weights).probability(features)
-        curvature = (design.T * (fitted * (1 - fitted))) @ design + ridge
-        step = np.linalg.solve(curvature, design.T @ (labels - fitted) - ridge @ weights)
-        while loss(weights + step) > loss(weights):
-            step /= 2
-        weights = weights + step
-        if np.abs(step).max() < 1e-8:
-            break
+        while np.abs(step).max() >= _SMALLEST_STEP:
+            next_loss, next_step = loss_and_step(weights + step)
+            if next_loss <= loss * (1 + _ROUNDING):
+                break
+            step = step / 2
+        else:
+            return Logistic(weights + step)
+        weights, loss, step = weights + step, next_loss, next_step
     return Logistic(weights)
+
+
+def _newton_sums(
+    rows: DataFrame, design: Sequence[str], weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The log loss of all rows, the direction in which it falls, and its second derivatives."""
+    logit = " + ".join(f"({weight!r}D) * {x}" for weight, x in zip(weights.tolist(), design))
+    fitted = rows.selectExpr("*", f"{logit} AS _logit").selectExpr(
+        "*", "0.5D + 0.5D * tanh(_logit / 2) AS _chance"
+    )
+    terms = [
+        "greatest((1 - 2 * label) * _logit, 0D) + log1p(exp(-abs(_logit)))",
+        *(f"(label - _chance) * {x}" for x in design),
+        *(f"_chance * (1 - _chance) * {x} * {y}" for x in design for y in design),
+    ]
+    sums = np.array(fitted.selectExpr(*(f"sum({term})" for term in terms)).first())
+    width = len(design)
+    return sums[0], sums[1 : width + 1], sums[width + 1 :].reshape(width, width)

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from gravamen.llm.arrays import as_numpy, flat_bytes, places_in_runs, scramble, sorted_distinct
 from gravamen.llm.batches import bounded_texts, text_chunks, with_text_results
-from gravamen.llm.deobfuscation import MAX_TRAINING_BYTES, Decoder, fit_decoder, restore_texts
+from gravamen.llm.deobfuscation import Decoder, fit_decoder, restore_texts
 from gravamen.llm.labelled import Logistic, fit_logistic
 from gravamen.llm.words import Words, split_words
-from gravamen.storage.scratch import temporary_tables
+from gravamen.operators.joins import join_stored
+from gravamen.storage.scratch import Store, temporary_tables
 
 _STEM_BYTES = range(4, 9)
 _NO_TERM = 0
@@ -34,6 +35,9 @@ _MIN_EVIDENCE = 1.3
 # A passage has this many words. A shorter text counts as if clean words filled it up.
 _PASSAGE_WORDS = 100
 _TRAINING_CHUNK_BYTES = 2**21
+_FEATURES = (*(f"word_{place}" for place in range(_TELLING_WORDS)), "passage")
+# Stored texts take little disk, and small row groups let many tasks share a file.
+_STORED_TEXTS = {"compression": "zstd", "parquet.block.size": 8 * 2**20}
 
 
 @dataclass(frozen=True)
@@ -91,36 +95,27 @@ class ToxicityModel:
         return self.logistic.probability(self.lexicon.features(words)) * has_words
 
 
-def fit_toxicity_model(
-    examples: DataFrame,
-    decoder: Decoder | None = None,
-    max_examples: int = 100_000,
-    max_bytes: int = MAX_TRAINING_BYTES,
-) -> ToxicityModel:
-    """Learn from rows of ``text`` and a 0 or 1 ``label``.
+def fit_toxicity_model(examples: DataFrame, decoder: Decoder | None = None) -> ToxicityModel:
+    """Learn from all rows of ``text`` and a 0 or 1 ``label``.
 
-    Everything is fitted on one sample of at most ``max_examples`` whole texts and ``max_bytes``,
-    the ``decoder`` too unless it is given. So the model doesn't grow with the corpus, although it
-    keeps every term of the sample that gives evidence. Copies of a text count once, as toxic if
-    any is; rows without a label are ignored. With no toxic example, nothing scores as toxic.
+    Every whole text counts for the terms, the weights and, unless it is given, the ``decoder``.
+    Only totals are collected, so the model grows with the vocabulary and not with the rows. Copies
+    of a text count once, as toxic if any is; rows without a label are ignored. With no toxic
+    example, nothing scores as toxic.
     """
-    distinct = (
-        bounded_texts(examples.where(F.isnotnull("label")), max_bytes, max_examples)
-        .groupBy("text")
-        .agg(F.max(F.col("label").cast("int")).alias("label"))
-    )
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    with temporary_tables(examples.sparkSession, "toxicity-examples") as store:
-        chosen = store(distinct).repartition(cores, "text")
-        decoder = decoder or fit_decoder(chosen, max_bytes=max_bytes)
-        restored = store(restore_texts(chosen, decoder).selectExpr("restored AS text", "label"))
+    spark = examples.sparkSession
+    labelled = examples.where(F.isnotnull("label")).select("text", F.col("label").cast("int"))
+    with temporary_tables(spark, "toxicity-words") as store:
+        with temporary_tables(spark, "toxicity-examples") as store_examples:
+            distinct = _merge_copies(labelled, store_examples)
+            decoder = decoder or fit_decoder(distinct)
+            words = restore_texts(distinct, decoder).selectExpr("restored AS text", "label")
+            restored = store(words, **_STORED_TEXTS)
         n_texts, n_toxic = restored.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         lexicon = _count_terms(restored, (n_toxic + 1) / (n_texts + 2))
-        summarise = partial(_summarise, lexicon)
-        sample = restored.mapInArrow(summarise, "features array<double>, label int").toArrow()
-    features = as_numpy(sample["features"].combine_chunks().flatten())
-    logistic = fit_logistic(features.reshape(-1, _TELLING_WORDS + 1), as_numpy(sample["label"]))
-    return ToxicityModel(decoder, lexicon, logistic)
+        schema = ", ".join([*(f"{name} double" for name in _FEATURES), "label int"])
+        summaries = store(restored.mapInArrow(partial(_summarise, lexicon), schema))
+        return ToxicityModel(decoder, lexicon, fit_logistic(summaries, _FEATURES))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -144,6 +139,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
     return score_toxicity(wrapped, model).where("predicted = 0").select("row.*")
 
 
+def _merge_copies(labelled: DataFrame, store: Store) -> DataFrame:
+    """Each distinct text with its greatest label. Only texts whose hash repeats are grouped."""
+    hashed = store(labelled.withColumn("hash", F.xxhash64("text")), **_STORED_TEXTS)
+    repeats = store(hashed.groupBy("hash").count().where("count > 1"))
+    counted = join_stored(hashed, repeats, "hash", "left")
+    merged = counted.where("count IS NOT NULL").groupBy("text").agg(F.max("label").alias("label"))
+    return counted.where("count IS NULL").select("text", "label").unionByName(merged)
+
+
 def _count_terms(restored: DataFrame, toxic_share: float) -> Lexicon:
     counts = (
         restored.mapInArrow(_partial_term_counts, "term long, toxic int, clean int")
@@ -175,7 +179,7 @@ def _summarise(lexicon: Lexicon, batches):
     for chunk in text_chunks(batches, _TRAINING_CHUNK_BYTES):
         words = split_words(chunk["text"])
         features = lexicon.features(words, as_numpy(chunk["label"]))
-        yield pa.record_batch({"features": features.tolist(), "label": chunk["label"]})
+        yield pa.record_batch(dict(zip(_FEATURES, features.T), label=chunk["label"]))
 
 
 def _lift(toxic, clean, toxic_share: float):

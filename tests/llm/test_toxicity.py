@@ -173,6 +173,30 @@ def test_the_training_sample_is_bounded_whole_and_the_same_in_every_run(spark):
     assert bounded_texts(docs, max_bytes=10**6, max_texts=50).count() == 50
 
 
+def test_every_labelled_text_is_counted_however_many_there_are(spark):
+    # These labelled texts are made up for the test; their numbers only keep them apart.
+    texts, toxic = 120_000, 12_000
+    labelled = spark.range(texts).selectExpr(
+        "IF(id % 10 = 0, 'fool ', 'take ') || (id + 9990000000) AS text",
+        "int(id % 10 = 0) AS label",
+    )
+    copies = labelled.where("label = 1").limit(50).selectExpr("text", "0 AS label")
+    fitted = fit_toxicity_model(labelled.union(copies))
+    lexicon, weights = fitted.lexicon, fitted.logistic.weights
+    assert lexicon.toxic_share == (toxic + 1) / (texts + 2)
+    assert set(zip(lexicon.toxic, lexicon.clean)) == {(toxic, 0)}
+
+    words = pa.record_batch({"text": ["fool " * toxic, "take " * (texts - toxic)]})
+    ngrams, counts = deobfuscation._count_ngrams(words)
+    expected = deobfuscation.CharacterModel(ngrams, counts).cost(ngrams)
+    assert fitted.decoder.language.cost(ngrams) == pytest.approx(expected, rel=1e-12)
+
+    labels = np.array([1, 0])
+    features = lexicon.features(fitted.decoder.restore(pa.array(["fool", "take"])), labels)
+    errors = (labels - fitted.logistic.probability(features)) * [toxic, texts - toxic]
+    assert errors @ features == pytest.approx(0.1 * weights[1:], abs=1e-4)
+
+
 def test_disguised_insults_are_caught_and_clean_texts_kept(spark, model):
     pairs = zip(DISGUISES, ["1d10t", "f00l", *["l0ser", "w0rthless"] * len(DISGUISES)][1:])
     toxic = [insulting(i, 80, [*pair, "5tupid"]) for i, pair in enumerate(pairs)]
