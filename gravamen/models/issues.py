@@ -6,6 +6,7 @@ of new narratives, so neither the vocabulary nor the list of issues has to fit i
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ _UNITS = 2**30
 _PROBABILITY_STEPS = 2**40
 # Every narrative also has the empty word, once. Its entries hold what an issue starts from.
 _WORDS = "explode(split(cleaned_narrative || ' ', ' ')) AS word"
+# About how many sums one scoring task holds: one per word and one per issue of each narrative.
+SUMS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -64,14 +67,18 @@ class IssueModel:
     def suggest(self, cleaned: DataFrame, key: str, count: int = 3) -> DataFrame:
         """Add the likeliest ``suggested_issues`` and their ``probabilities``; ties go by name.
 
-        ``cleaned`` has a unique ``key`` and is read twice. Unknown words are ignored. Both lists
-        are empty if the model knows no issue.
+        ``cleaned`` has a unique ``key`` and is read more than once. Unknown words are ignored.
+        Both lists are empty if the model knows no issue. Each task scores a bounded number of whole
+        narratives, so more narratives take more tasks and not more memory.
         """
-        words = cleaned.selectExpr(key, _WORDS).groupBy(key, "word").count()
+        tasks = self._scoring_tasks(cleaned)
+        dealt = cleaned.repartition(tasks, key)
+        words = dealt.selectExpr(key, _WORDS).groupBy(key, "word").count()
+        # A model too large to broadcast scatters the words. Otherwise Spark omits this shuffle.
+        matched = join_stored(words, self.words, "word").repartition(tasks, key)
         # A known word is counted with its first entry alone.
         sums = (
-            join_stored(words, self.words, "word")
-            .selectExpr(key, "word", "count", "posexplode(entries) AS (place, entry)")
+            matched.selectExpr(key, "word", "count", "posexplode(entries) AS (place, entry)")
             .groupBy(key, "entry.issue")
             .agg(
                 *named(
@@ -96,7 +103,14 @@ class IssueModel:
             )
         )
         or_empty = {name: F.coalesce(name, F.array()) for name in likeliest.columns[1:]}
-        return cleaned.join(likeliest, key, "left").withColumns(or_empty)
+        return dealt.join(likeliest, key, "left").withColumns(or_empty)
+
+    def _scoring_tasks(self, cleaned: DataFrame) -> int:
+        issues = self.words.where("word = ''").selectExpr("explode(entries)").count()
+        sizes = "count(*)", "coalesce(sum(array_size(split(cleaned_narrative, ' '))), 0)"
+        rows, words = cleaned.selectExpr(*sizes).first()
+        needed = math.ceil((words + rows * issues) / SUMS_PER_TASK)
+        return max(needed, cleaned.sparkSession.sparkContext.defaultParallelism)
 
 
 def suggestion_quality(suggested: DataFrame) -> DataFrame:

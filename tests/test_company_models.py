@@ -1,6 +1,7 @@
 """Weight sensitivity, peer groups and issue suggestions, each against a plain computation."""
 
 import math
+import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -8,7 +9,9 @@ from itertools import product
 
 import pytest
 
+from gravamen.models import issues
 from gravamen.models.peers import peer_groups
+from gravamen.operators import joins
 from gravamen.operators.star import with_dimension_keys
 from gravamen.queries import inputs_sql, narratives, reports, warehouse_sql
 from tests.support import (
@@ -16,6 +19,7 @@ from tests.support import (
     complaint,
     deliveries,
     enriched_frame,
+    plan_of,
     records,
     tuples,
     write_table,
@@ -141,6 +145,24 @@ def test_suggestions_equal_plain_naive_bayes(spark, duck, data_dir):
         assert (found[key]["issue"], found[key]["needs_review"]) == (issue, issue not in best)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_more_narratives_take_more_scoring_tasks(spark, tmp_path, monkeypatch, broadcast_bytes):
+    def told(rows):
+        text = "format_string('w%d w%d w%d', id % 3, id % 5, id % 7) AS cleaned_narrative"
+        return spark.range(rows).selectExpr("id", "string(id % 7) AS issue", text)
+
+    issues.IssueModel.fit(told(100)).save(tmp_path)
+    model = issues.IssueModel.load(spark, tmp_path)
+    rows = 10 * max(spark.sparkContext.defaultParallelism, 10)
+    expected = tuples(model.suggest(told(2 * rows), "id"))
+    monkeypatch.setattr(issues, "SUMS_PER_TASK", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    few, many = (model.suggest(told(size), "id") for size in (rows, 2 * rows))
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (rows // 10, rows // 5)
+    assert not re.search(r"hashpartitioning\(id#\w+, issue", plan_of(many))
+    assert tuples(many) == expected
+
+
 def test_without_training_rows_nothing_is_suggested(spark, tmp_path):
     rows = deliveries([complaint("1", complaint_what_happened="a made up narrative about fees")])
     write_table(tmp_path / "raw_complaints.parquet", "raw_complaints", rows)
