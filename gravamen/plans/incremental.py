@@ -3,6 +3,9 @@
 A batch rewrites only the months that gain or lose a row: of the fact, of a narrow index of the
 current rows, and of their cells. Dimensions and marts then follow from the stored cells, so the raw
 rows of earlier batches are never needed again.
+
+Most rows are shuffled whole only once, to store the batch's changes by month. The fact and the
+index are written from there as they lie, and so are the stored rows that a rewritten month keeps.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from pyspark.sql import functions as F
 from gravamen.functions.sql import named
 from gravamen.operators.cells import RISK_LABELS, warehouse_cells
 from gravamen.operators.dedup import last_per_key
+from gravamen.operators.joins import size_of
+from gravamen.operators.key_filter import KeyFilter, key_hash
 from gravamen.operators.staging import enrich_complaints, stage_complaints
 from gravamen.operators.star import complaint_fact
 from gravamen.plans.overlap import overlapping
@@ -24,7 +29,7 @@ from gravamen.plans.warehouse import FACT, FEATURES, RELATIONS, Warehouse
 from gravamen.quality import reconciliation
 from gravamen.storage.batch_log import BatchLog
 from gravamen.storage.journal import Journal
-from gravamen.storage.table import Table
+from gravamen.storage.table import Table, unsorted_writes
 
 log = logging.getLogger(__name__)
 
@@ -86,18 +91,27 @@ class IncrementalWarehouse:
             return next(Update(**it) for it in self._ledger.entries() if it.get("batch") == batch)
         self._ledger.add({"started": batch})
         self.quarantine.append(raw.where("coalesce(trim(complaint_id), '') = ''"), batch)
-        self._changes.append(self._newer_rows(raw), batch)
+        self._changes.append(self._newer_rows(raw), batch, compression="zstd")
         return self._finish(batch)
 
     def _newer_rows(self, raw: DataFrame) -> DataFrame:
         """The rows that become current, each with the version and month that it ``ousts``."""
         staged = stage_complaints(raw, date_formats=self.warehouse.date_formats)
         identified = staged.where("complaint_id IS NOT NULL")
-        latest = enrich_complaints(last_per_key(identified, ["complaint_id"], _VERSION))
-        known = self._index.read() if self._index.exists() else latest.limit(0)
+        known = self._index.read() if self._index.exists() else enrich_complaints(staged.limit(0))
+        ids = identified.select("complaint_id").union(known.select("complaint_id"))
+        repeats = ids.groupBy(key_hash("complaint_id")).count().where("count > 1")
+        # Only the rows of a complaint that has several versions have to meet.
+        repeated = KeyFilter.of(repeats.drop("count"))
+        contested, unrivalled = repeated.split(identified, "complaint_id")
+        rivals, _ = repeated.split(known, "complaint_id")
+
+        latest = last_per_key(contested, ["complaint_id"], _VERSION)
         ousts = F.struct(F.struct(*_VERSION).alias("version"), _MONTH).alias("ousts")
-        paired = latest.join(known.select("complaint_id", ousts), "complaint_id", "left")
-        return paired.where(F.isnull("ousts") | (F.struct(*_VERSION) > F.col("ousts.version")))
+        paired = latest.join(rivals.select("complaint_id", ousts), "complaint_id", "left")
+        winners = paired.where(F.isnull("ousts") | (F.struct(*_VERSION) > F.col("ousts.version")))
+        newer = winners.unionByName(unrivalled, allowMissingColumns=True)
+        return enrich_complaints(newer, "ousts").hint("rebalance", _MONTH)
 
     def _finish(self, batch: str) -> Update:
         changes = self._changes.read_batch(batch)
@@ -109,14 +123,21 @@ class IncrementalWarehouse:
         if None in months:
             is_touched |= F.isnull(_MONTH)
 
+        ousted = changes.where("ousts IS NOT NULL").select("complaint_id")
+        are_few = size_of(ousted).fits_broadcast
+
+        def without_ousted(rows: DataFrame) -> DataFrame:
+            if are_few:
+                return rows.join(F.broadcast(ousted), "complaint_id", "left_anti")
+            return rows.join(ousted, "complaint_id", "left_anti").hint("rebalance", _MONTH)
+
         def merge(table: Table, rows: DataFrame) -> None:
             if table.exists():
-                touched, ids = table.read().where(is_touched), changes.select("complaint_id")
-                rows = rows.unionByName(touched.join(ids, "complaint_id", "left_anti"))
+                rows = rows.unionByName(without_ousted(table.read().where(is_touched)))
             if not table.has_batch(batch):
-                table.replace_partitions(rows, batch, months)
+                table.replace_partitions(rows, batch, months, gather=False)
 
-        with overlapping(self.warehouse.spark) as start:
+        with unsorted_writes(self.warehouse.spark), overlapping(self.warehouse.spark) as start:
             start(merge, self.warehouse.table(FACT), complaint_fact(changes))
             merge(self._index, changes.select(*_INDEXED))
             summed = warehouse_cells(self._index.read().where(is_touched))

@@ -14,6 +14,7 @@ from gravamen.functions.sql import identifier, literal, named
 from gravamen.operators import cells, marts, scoring, staging, star
 from gravamen.operators.colocation import SALT, SaltedBuckets
 from gravamen.operators.frames import require_columns, small_frame, union_all
+from gravamen.operators.key_filter import KeyFilter, key_hash
 from gravamen.plans import descriptions
 from gravamen.plans.overlap import overlapping
 from gravamen.quality.gates import date_gate
@@ -138,7 +139,9 @@ class Warehouse:
         """The narrative mart of the stored ``fact``, bucket by bucket if that has buckets."""
         table = self.table(FACT)
         if not (recorded := table.version().layout):
-            return marts.narrative_mart(features, fact)
+            featured = KeyFilter.of(features.select(key_hash("complaint_id")))
+            candidates, _ = featured.split(fact, "complaint_id")
+            return marts.narrative_mart(features, candidates)
         layout = SaltedBuckets(**recorded)
         stored = fact.drop(table.partition_by).schema.add(SALT, "integer")
         with overlapping(self.spark) as start:

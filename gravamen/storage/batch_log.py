@@ -30,11 +30,11 @@ class BatchLog:
     def has_batch(self, batch: str) -> bool:
         return self._folder.exists(_partition(batch))
 
-    def append(self, df: DataFrame, batch: str) -> None:
-        """Add the rows of a named batch, unless that batch is there already."""
+    def append(self, df: DataFrame, batch: str, **options: object) -> None:
+        """Add the rows of a named batch, unless it is there already. ``options`` go to Parquet."""
         if self.has_batch(batch):
             return
-        df.write.parquet(f"{self.path}/{(pending := pending_name())}")
+        df.write.options(**options).parquet(f"{self.path}/{(pending := pending_name())}")
         if not self.exists():
             self._folder.create_json(_SCHEMA_FILE, df.schema.jsonValue())
         self._folder.reveal(pending, _partition(batch))

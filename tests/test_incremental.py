@@ -2,11 +2,13 @@
 
 import pytest
 
+from gravamen.operators import joins, key_filter
 from gravamen.operators.staging import type_features
-from gravamen.plans import descriptions
+from gravamen.plans import descriptions, incremental
 from gravamen.plans.incremental import IncrementalWarehouse
 from gravamen.plans.warehouse import FACT, FEATURES, RAW, Warehouse, derive
-from tests.support import complaint, deliveries, feature, frame, tuples, utc
+from gravamen.storage.table import Table
+from tests.support import complaint, deliveries, feature, frame, plan_of, tuples, utc
 
 FIRST = deliveries(
     [
@@ -56,3 +58,42 @@ def test_batches_replays_and_a_stop_leave_the_tables_of_a_rebuild(spark, tmp_pat
     (untouched,) = folders & set(live.warehouse.table(FACT).current_folders())
     assert untouched.endswith("2026-01-01")
     assert tuples(live.quarantine.read(), "raw_row_id", "batch") == [(5, "first")]
+
+
+def test_only_rival_versions_meet_and_stored_rows_are_not_shuffled(spark, tmp_path, monkeypatch):
+    compared, plans = [], []
+    pick, replace = incremental.last_per_key, Table.replace_partitions
+
+    def watched_pick(rows, *others):
+        compared.append(tuples(rows, "complaint_id"))
+        return pick(rows, *others)
+
+    def watched_replace(table, rows, *others, **settings):
+        if table.path.endswith(FACT):
+            plans.append((plan_of(rows), settings.get("gather", True)))
+        replace(table, rows, *others, **settings)
+
+    monkeypatch.setattr(incremental, "last_per_key", watched_pick)
+    monkeypatch.setattr(Table, "replace_partitions", watched_replace)
+    live = IncrementalWarehouse(tmp_path, type_features(frame(spark, "feature_rows", [])))
+    live.apply(frame(spark, RAW, FIRST), "first")
+    live.apply(frame(spark, RAW, SECOND), "second")
+    assert compared == [[], [("dated later",), ("moves",), ("moves",), ("stays",)]]
+    assert [("hashpartitioning" in plan, gather) for plan, gather in plans] == [(False, False)] * 2
+
+
+def test_a_full_filter_and_many_replacements_change_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_filter, "WORDS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    first = deliveries([complaint(str(i), date_received="2026-01-05") for i in range(90)])
+    second = deliveries([complaint(str(i), company="Beta") for i in range(60, 150)], 100)
+    told = [feature(str(i)) for i in range(0, 150, 5)]
+    features = type_features(frame(spark, "feature_rows", told))
+    live = IncrementalWarehouse(tmp_path, features)
+    live.apply(frame(spark, RAW, first), "first")
+    report = live.apply(frame(spark, RAW, second * 2), "second")
+    assert (report.inserted, report.replaced) == (60, 30)
+    current = {RAW: frame(spark, RAW, first[:60] + second), FEATURES: features}
+    rebuilt = derive(current, [FACT, "narrative_mart"])
+    for name in (FACT, "narrative_mart"):
+        assert tuples(live.warehouse.read(name)) == tuples(rebuilt[name]), name
