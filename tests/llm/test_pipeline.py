@@ -86,3 +86,26 @@ def test_every_copy_is_encoded_and_decodes_to_its_text(stages):
 
 def test_an_empty_corpus_stays_empty(spark, empty_corpus_dir):
     assert records(corpus_pipeline.run(spark, empty_corpus_dir)) == []
+
+
+def test_the_toxicity_stage_learns_from_every_label_of_a_large_corpus(spark, tmp_path, monkeypatch):
+    # These labelled texts are made up for the test; their numbers only keep them apart.
+    rows = spark.range(150_000).selectExpr(
+        "id AS doc_id",
+        "IF(id % 10 = 0, 'fool ', 'take ') || (id + 9990000000) AS text",
+        "int(id % 10 = 0) AS toxic",
+    )
+    rows.drop("text").write.parquet(str(tmp_path / "labels.parquet"))
+    models, drop_toxic = [], corpus_pipeline.drop_toxic
+
+    def watched(docs, model):
+        models.append(model)
+        return drop_toxic(docs, model)
+
+    monkeypatch.setattr(corpus_pipeline, "drop_toxic", watched)
+    kept = corpus_pipeline.remove_toxic(spark, rows.drop("toxic"), str(tmp_path))
+    training = rows.where("crc32(binary(string(doc_id))) % 5 != 0")
+    texts, toxic = training.selectExpr("count(*)", "sum(toxic)").first()
+    assert models[0].lexicon.toxic_share == (toxic + 1) / (texts + 2)
+    assert set(models[0].lexicon.toxic) == {toxic}
+    assert kept.selectExpr("count(*)", "count_if(doc_id % 10 = 0)").first() == (135_000, 0)
