@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gravamen.llm.batches import bounded_sample
+from gravamen.operators.joins import lookup_join
 
 
 @dataclass(frozen=True)
@@ -77,23 +77,21 @@ class RandomnessModel:
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, at: total + table[at])
 
 
-def label_samples(
-    docs: DataFrame, max_documents: int = 2_000, per_document: int = 16, text: str = "text"
-) -> DataFrame:
-    """Training rows (``sample``, ``is_random``) for a corpus that comes without any.
+def label_samples(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Training rows (``sample``, ``is_random``, ``occurrences``) for a corpus that has none.
 
-    From each of at most ``max_documents`` texts, ``per_document`` evenly spaced runs of words are
-    spelled as identifiers in the usual styles, also with acronyms and version numbers. Their
-    digests, in the usual key alphabets, are the random strings. Texts without words give no rows.
+    Every word of every whole text is counted; copies of a text count once. Each distinct word is
+    spelled, three times in a row, as identifiers in the usual styles, also with acronyms and
+    version numbers, and these occur as often as the word does. Its digests, in the usual key
+    alphabets, are the random strings. They occur once, as a string that repeats is not random.
+    Texts without words give no rows.
     """
-    sample = bounded_sample(docs.select(F.col(text).alias("text")), max_documents, "text")
-    texts = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text").distinct()
-    words = texts.select(F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), 0).alias("words"))
-    step = F.greatest(F.ceil(F.size("words") / per_document).cast("int"), F.lit(3))
-    starts = F.sequence(F.lit(1), F.size("words"), step)
-    runs = F.transform(starts, lambda start: F.slice("words", start, 3))
-    phrases = words.select(F.explode(F.when(F.size("words") > 0, runs)).alias("run")).select(
-        F.lower(F.array_join("run", " ")).alias("phrase")
+    found = F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), 0)
+    words = _distinct_texts(docs, text).select(F.explode(found).alias("word"))
+    counts = words.groupBy(F.lower("word").alias("word")).count()
+    phrases = counts.select(
+        F.concat_ws(" ", "word", "word", "word").alias("phrase"),
+        F.col("count").alias("occurrences"),
     )
 
     def spelled(phrase: Column, separator: str) -> Column:
@@ -124,7 +122,11 @@ def label_samples(
         F.lower(letters_and_digits),
     ]
     labelled = [
-        F.struct(sample.alias("sample"), F.lit(is_random).alias("is_random"))
+        F.struct(
+            sample.alias("sample"),
+            F.lit(is_random).alias("is_random"),
+            (F.lit(1) if is_random else F.col("occurrences")).cast("long").alias("occurrences"),
+        )
         for is_random, samples in ((False, ordinary), (True, random))
         for sample in samples
     ]
@@ -134,16 +136,23 @@ def label_samples(
 def fit_randomness_model(samples: DataFrame, **settings: float) -> RandomnessModel:
     """Count the transitions in all rows of ``sample`` and ``is_random``.
 
-    Rows with a null, and characters that no token can hold, are ignored. Unless both labels occur
-    every ratio is 0, and the model finds nothing. ``settings`` go to :class:`RandomnessModel`.
+    A row counts once, or as often as the column ``occurrences`` says if there is one. Rows with a
+    null, and characters that no token can hold, are ignored. Unless both labels occur every ratio
+    is 0, and the model finds nothing. ``settings`` go to :class:`RandomnessModel`.
     """
     token = F.array_join(F.regexp_extract_all("sample", F.lit(f"{_TOKEN_CHARACTER}+"), 0), "")
-    transitions = samples.where(F.isnotnull("is_random") & (token != "")).select(
-        F.col("is_random").cast("int"), F.explode(_transitions(token))
+    # The lookahead lets pairs overlap. Unlike a lambda over the characters, this is compiled.
+    pairs = F.regexp_extract_all(F.concat(F.lit("\0"), token), F.lit("(?=(..))"), 1)
+    occurrences = F.col("occurrences") if "occurrences" in samples.columns else F.lit(1)
+    transitions = samples.where(F.isnotnull("is_random") & (occurrences > 0)).select(
+        F.col("is_random").cast("int").alias("label"),
+        F.explode(pairs).alias("pair"),
+        occurrences.alias("occurrences"),
     )
+    totals = transitions.groupBy("label", "pair").sum("occurrences")
     counts = np.zeros((2, _CODES * _CODES))
-    for label, transition, count in transitions.groupBy(transitions.columns).count().collect():
-        counts[label, transition] = count
+    for label, (previous, following), count in totals.collect():
+        counts[label, ord(previous) * _CODES + ord(following)] = count
     ratios = np.zeros((_CODES, _CODES))
     if counts.any(axis=1).all():
         letters = [ord(character) for character in _ALPHABET]
@@ -206,6 +215,15 @@ def redact_secrets(
     return docs.withColumn(text, _let(_spans(whole, model), masked))
 
 
+def _distinct_texts(docs: DataFrame, text: str) -> DataFrame:
+    """Each ``text`` once. Only texts whose hash repeats are grouped."""
+    hashed = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    repeats = hashed.groupBy("hash").count().where("count > 1")
+    counted = lookup_join(hashed, repeats, "hash", "left")
+    merged = counted.where("count IS NOT NULL").select("text").distinct()
+    return counted.where("count IS NULL").select("text").union(merged)
+
+
 def _between(pages: Column, start: Column, end: Column) -> Column:
     """A part of a text that was cut into pages. ``substring`` would walk it from its start."""
     first, last = (F.floor(offset / _PAGE).cast("int") for offset in (start, end))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gravamen.llm.arrays import as_numpy, flat_bytes, places_in_runs, scramble, sorted_distinct
-from gravamen.llm.batches import bounded_texts, text_chunks, with_text_results
+from gravamen.llm.batches import text_chunks, with_text_results
 from gravamen.llm.deobfuscation import Decoder, fit_decoder, restore_texts
 from gravamen.llm.labelled import Logistic, fit_logistic
 from gravamen.llm.words import Words, split_words

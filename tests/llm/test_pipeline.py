@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from gravamen.operators.frames import small_frame
 from gravamen.storage.scratch import scratch_table
-from tests.llm.corpus import DOCUMENTS, edited, prose, with_columns_named
+from tests.llm.corpus import DOCUMENTS, edited, prose, text_frame, with_columns_named
 from tests.support import records
 
 ORIGINAL = prose(1, 300)
@@ -109,3 +109,13 @@ def test_the_toxicity_stage_learns_from_every_label_of_a_large_corpus(spark, tmp
     assert models[0].lexicon.toxic_share == (toxic + 1) / (texts + 2)
     assert set(models[0].lexicon.toxic) == {toxic}
     assert kept.selectExpr("count(*)", "count_if(doc_id % 10 = 0)").first() == (135_000, 0)
+
+
+def test_the_secrets_stage_learns_a_word_wherever_it_stands(spark, tmp_path):
+    # The product name and the key are made up for the test.
+    name, key = "qxzjwbfgpc", "Zk8Qw3Rt7Yp2Lm9Xc4Vb6Nh1Jd5Gf0Hs"
+    corpus = [f"{prose(i, 3)} {name} {prose(-i, 150)}" for i in range(50)]
+    corpus.append(f"{prose(50, 3)} {name}_{name} {key} {prose(51, 300)}")
+    masked = corpus_pipeline.mask_secrets(spark, text_frame(spark, corpus), str(tmp_path))
+    expected = [text.replace(key, "[REDACTED]") for text in corpus]
+    assert texts(records(masked)) == dict(enumerate(expected))

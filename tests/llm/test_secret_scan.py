@@ -146,6 +146,28 @@ def test_fit_and_verdict_equal_two_plain_markov_chains(spark):
     assert 5 < sum(bool(row["secrets"]) for row in found) < 35
 
 
+def test_every_word_of_every_distinct_text_is_learned_as_often_as_it_occurs(spark):
+    as_letters = str.maketrans(string.digits, "BCFGHJPQWX")
+    own_words = [f"{i:04}".translate(as_letters) for i in range(2_500)]
+    texts = [f"{word} {prose(i, 60)}" for i, word in enumerate(own_words)]
+    expected = Counter(" ".join(texts).lower().split())
+    samples = secret_scan.label_samples(text_frame(spark, texts + texts[:9] * 3 + [None, None, ""]))
+    paths = records(samples.where("NOT is_random AND contains(sample, '/')"))
+    assert {word for row in paths for word in row["sample"].split("/")} == expected.keys()
+    learned = [(row["sample"].split("/")[0], row["occurrences"]) for row in paths]
+    assert sorted(learned) == sorted(expected.items())
+    assert tuples(samples.where("is_random").select("occurrences").distinct()) == [(1,)]
+
+
+def test_occurrences_count_like_repeated_rows(spark):
+    rows = [("q8Zr", True, 2), ("take_mino", False, 5), ("rusalo", False, 1), ("ven", False, None)]
+    counted = small_frame(spark, rows, "sample string, is_random boolean, occurrences long")
+    copies = [(sample, label) for sample, label, times in rows for _ in range(times or 0)]
+    repeated = small_frame(spark, copies, "sample string, is_random boolean")
+    ratios, expected = (fit_randomness_model(it).log_ratios for it in (counted, repeated))
+    assert expected.any() and (ratios == expected).all()
+
+
 def test_the_query_finds_planted_keys_and_spares_technical_names(spark, corpus_dir, tmp_path):
     draw = random.Random(3)
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=32)) for _ in range(20)]
